@@ -120,7 +120,8 @@ def frequent_category_sets(sales: DataFrame, min_percent: int = 5, min_customers
     else:
         frequent = pairs.groupBy("category").count().where(f"count >= {needed}")
         kept = skew_join(pairs, frequent, ["category"], "left_semi", spread_by="email", profile=Profile(pairs, rows))
-        baskets = materialize(kept.groupBy("email").agg(F.expr("collect_list(category) AS items")).select("items"))
+        baskets = kept.groupBy("email").agg(F.expr("collect_list(category) AS items"))
+        baskets = materialize(baskets.select("items"), "baskets")
         # Half a basket below the limit, so that rounding the share cannot move it.
         support = (needed - 0.5) / max(baskets.count(), needed)
         tasks = sales.sparkSession.sparkContext.defaultParallelism

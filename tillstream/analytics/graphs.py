@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.plans.scratch import Passes, materialize
+from tillstream.plans.scratch import Scratch, materialize
 from tillstream.plans.skew import Profile, skew_join
 
 # PageRank steps that are planned as one job, between two checks for convergence.
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond", 2014). It about halves every chain in each pass, never adds
     links, and needs only the minimum of a node's neighbours, never their list.
     """
-    passes = Passes(links.sparkSession, "components")
+    passes = Scratch(links.sparkSession, "components", newest=1)
     downward = links.where("node != other").selectExpr("greatest(node, other) AS high", "least(node, other) AS low")
     edges = passes.keep(downward.distinct())
     while True:
@@ -57,7 +57,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         "source", "target", "coalesce(try_divide(weight, out_weight), 0) AS share", "out_weight"
     )
     shares = materialize(shares, "edge-shares")
-    passes = Passes(edges.sparkSession, "page-rank")
+    passes = Scratch(edges.sparkSession, "page-rank", newest=1)
     scores = shares.where("source = target").selectExpr("source", "out_weight", "1d AS score", "0d AS before")
     base = 0.0
     while True:
@@ -88,7 +88,7 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.03) -> DataFram
     """
     edges = materialize(edges, "edges")
     profile = Profile(edges)
-    passes = Passes(edges.sparkSession, "communities")
+    passes = Scratch(edges.sparkSession, "communities", newest=1)
     degrees = edges.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS degree"))
     nodes = passes.keep(degrees.selectExpr("*", "node AS community"))
     count, total = nodes.selectExpr("count(*)", "sum(degree)").first()

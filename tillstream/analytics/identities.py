@@ -12,7 +12,7 @@ from tillstream.plans.skew import Profile, skew_join
 
 MAX_EDITS = 2
 
-# Up to this many different names at one address are simply compared with each other.
+# At an address with up to this many customers, the names are simply compared with each other.
 FEW_NAMES = 32
 # Names up to this length are matched through their deletions, whose number grows with its square.
 SHORT_NAME = 48
@@ -72,36 +72,46 @@ def near_duplicate_customers(customers: DataFrame, few_names: int = FEW_NAMES) -
 
 
 def _close_names(people: DataFrame, profile: Profile, few_names: int) -> DataFrame:
-    """Per ``address``, each ``name`` with every ``other_name`` from it on that is close, itself included."""
-    sizes = people.groupBy("address").count().where("count > 1")
-    names = skew_join(people.select("address", "name").distinct(), sizes, ["address"], spread_by="name", profile=profile)
-    # Spread before the signatures multiply the rows.
-    names = names.repartition(people.sparkSession.sparkContext.defaultParallelism, "address", "name")
-    signed = names.selectExpr(
-        "address", "name", f"explode(if(count <= {few_names}, array(0L), {_signatures('name')})) AS signature"
+    """Per ``address``, each close pair of ``name`` and ``other_name`` once; a repeated name pairs with itself."""
+    spellings = people.groupBy("address", "name").agg(F.expr("min(customer_id) AS id"), F.expr("count(*) AS copies"))
+    shared = people.groupBy("address").count().where("count > 1")
+    names = materialize(skew_join(spellings, shared, ["address"], spread_by="id", profile=profile), "names")
+
+    signed = _signatures(names.where(f"count > {few_names}")).union(
+        names.where(f"count <= {few_names}").selectExpr("id", "xxhash64(address)")
     )
-    return (
-        signed.join(signed.withColumnRenamed("name", "other_name"), ["signature", "address"])
-        .where("name <= other_name")
-        .selectExpr("address", "name", "other_name", f"levenshtein(name, other_name, {MAX_EDITS}) AS edits")
-        .where("edits >= 0")
+    # The signatures far outnumber the names that Spark estimates their size from, so no side may be broadcast.
+    candidates = signed.hint("merge").join(signed.toDF("other_id", "signature"), "signature").where("id < other_id")
+    different = (
+        candidates.select("id", "other_id")
         .distinct()
+        .join(names, "id")
+        .join(names.selectExpr("id AS other_id", "address", "name AS other_name"), ["other_id", "address"])
+        .selectExpr("address", "name", "other_name", f"levenshtein(name, other_name, {MAX_EDITS}) AS edits")
     )
+    return different.where("edits >= 0").union(names.where("copies > 1").selectExpr("address", "name", "name", "0"))
 
 
-def _signatures(name: str) -> str:
-    """A SQL array of hashes, of which any two names within two edits share at least one.
+def _signatures(names: DataFrame) -> DataFrame:
+    """Rows of ``id`` and ``signature``. Two names within two edits at one address share at least one.
 
     Short names become equal once at most two characters are deleted from each. Of a long name's three thirds
     one survives the edits, and shows in the other name at most two places away.
     """
-    size = f"length({name})"
-    without_two = f"concat(left({name}, i - 1), substr({name}, i + 1, j - i - 1), substr({name}, j + 1))"
-    deletions = f"""flatten(transform(sequence(1, {size} + 1),
-        i -> transform(sequence(i + 1, greatest(i, {size}) + 1), j -> xxhash64({without_two}))))"""
-    third = f"substr({name}, greatest(piece * width + shift, 0) + 1, width)"
-    widths = f"sequence(CAST(({size} - {MAX_EDITS}) / 3 AS int), CAST({size} / 3 AS int))"
-    thirds = f"""flatten(transform({widths}, width -> flatten(transform(sequence(0, 2),
-        piece -> transform(sequence(-{MAX_EDITS}, {MAX_EDITS}), shift -> xxhash64(piece, {third}))))))"""
-    short, long = f"{size} <= {SHORT_NAME}", f"{size} > {SHORT_NAME - MAX_EDITS}"
-    return f"array_union(if({short}, {deletions}, array()), if({long}, {thirds}, array()))"
+    tasks = names.sparkSession.sparkContext.defaultParallelism
+    sized = names.selectExpr("id", "name", "xxhash64(address) AS place", "length(name) AS size").repartition(tasks, "id")
+    deletions = (
+        sized.where(f"size <= {SHORT_NAME}")
+        .selectExpr("*", "explode(sequence(1, size + 1)) AS first")
+        .selectExpr("*", "overlay(name, '', first, 1) AS shorter")
+        .selectExpr("id", "place", "shorter", "explode(sequence(first, greatest(first, size))) AS second")
+        .selectExpr("id", "xxhash64(place, overlay(shorter, '', second, 1)) AS signature")
+    )
+    thirds = (
+        sized.where(f"size > {SHORT_NAME - MAX_EDITS}")
+        .selectExpr("*", f"explode(sequence(int((size - {MAX_EDITS}) / 3), int(size / 3))) AS width")
+        .selectExpr("*", "explode(sequence(0, 2)) AS piece")
+        .selectExpr("*", f"explode(sequence(greatest(piece * width - {MAX_EDITS}, 0), piece * width + {MAX_EDITS})) AS at")
+        .selectExpr("id", "xxhash64(place, piece, substr(name, at + 1, width))")
+    )
+    return deletions.union(thirds)

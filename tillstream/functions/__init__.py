@@ -1 +1 @@
-"""Column functions. All are built-in Spark expressions, and none fails on dirty input in ANSI mode."""
+"""Column functions of named columns. All are built-in Spark expressions, and none fails on dirty input."""

@@ -3,8 +3,6 @@
 ``from_json`` stops at the end of the first value, so it accepts ``{"a": 1} junk``, and it cannot tell broken
 text from an object of nulls. The decoders here parse ``[<text>,<end mark>]`` instead: the text is one
 complete value exactly when that gives two elements and the second is the mark. This costs no second parse.
-
-The functions take column names, because each reads its column more than once.
 """
 
 from __future__ import annotations
@@ -53,17 +51,16 @@ def json_objects(column: str, *, allow_nan: bool = False) -> Column:
     return F.expr(f"get(transform(array({parsed}), pair -> {whole}), 0)")
 
 
-def member_texts(column: str, decoded: str, members: Sequence[str]) -> Column:
-    """The ``members`` of the struct ``decoded`` from the JSON in ``column``, as an array of text.
+def plain_digits(member: str, column: str) -> str:
+    """SQL for the text ``member`` decoded from the JSON in ``column``, with a fraction in plain digits.
 
-    The parser spells large and small JSON fractions with an exponent (``1.23456785E7``). They are put back
-    into plain digits here, unless the sender wrote that very text as a string.
+    The parser respells very large and small JSON fractions with an exponent (``1.23456785E7``). That is undone
+    here, unless the sender wrote that very text as a string.
     """
-    is_respelled = rf"""contains(value, 'E') AND value RLIKE r'^-?\d\.\d+E(-[4-6]|[7-9]|1[0-5])\z'
-        AND NOT contains({column}, concat('"', value, '"'))"""
-    digits = r"regexp_replace(CAST(CAST(value AS decimal(38,22)) AS string), r'(\.\d+?)0*$', '$1')"
-    values = ", ".join(f"{decoded}.{member}" for member in members)
-    return F.expr(f"transform(array({values}), value -> if({is_respelled}, {digits}, value))")
+    is_respelled = rf"""contains({member}, 'E') AND {member} RLIKE r'^-?\d\.\d+E(-[4-6]|[7-9]|1[0-5])\z'
+        AND NOT contains({column}, concat('"', {member}, '"'))"""
+    digits = rf"regexp_replace(CAST(try_cast({member} AS decimal(38,22)) AS string), r'(\.\d+?)0*$', '$1')"
+    return f"if({is_respelled}, {digits}, {member})"
 
 
 def _from_json(text: str, schema: str, options: dict[str, str]) -> str:

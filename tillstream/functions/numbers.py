@@ -14,19 +14,22 @@ _EXTREME_ZERO = r"^\s*[+-]?(?=\.?\d)(?:0*+\.?0*+[eE][+-]?\d+|\d*+\.?\d*+[eE]-0*[
 _INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 
 
-def money(text: Column | str) -> Column:
+def money(column: str) -> Column:
     """Read decimal text as exact cents, halves away from zero; anything else is null.
 
     A sign, an exponent and outer white space are allowed. Decimals keep every sum independent of how the
     rows are partitioned or batched, which floating point would not.
     """
-    amount = F.when(F.rlike(text, F.lit(_DECIMAL_TEXT)), _column(text)).try_cast(MONEY)
-    return F.coalesce(amount, F.when(F.rlike(text, F.lit(_EXTREME_ZERO)), 0))
+    # Short, unpadded ASCII, as nearly all prices are, is safe to cast without the slower pattern.
+    size = f"octet_length({column})"
+    is_plain = f"{size} <= 7 AND {size} = length({column}) AND {column} > '!' AND substr({column}, -1) > '!'"
+    amount = f"try_cast(if({is_plain} OR {column} RLIKE r'{_DECIMAL_TEXT}', {column}, NULL) AS {MONEY})"
+    return F.expr(f"coalesce({amount}, if({column} RLIKE r'{_EXTREME_ZERO}', 0, NULL))")
 
 
-def whole_number(text: Column | str) -> Column:
+def whole_number(column: str) -> Column:
     """Read signed ASCII digits as a 64-bit integer; anything else, overflow included, is null."""
-    return F.when(F.rlike(text, F.lit(_INTEGER_TEXT)), _column(text)).try_cast("bigint")
+    return F.expr(f"try_cast(if({column} RLIKE r'{_INTEGER_TEXT}', {column}, NULL) AS bigint)")
 
 
 def money_sum(amount: str, alias: str, *, or_zero: bool = False) -> Column:
@@ -35,11 +38,6 @@ def money_sum(amount: str, alias: str, *, or_zero: bool = False) -> Column:
     return F.expr(f"CAST({total} AS double) AS {alias}")
 
 
-def percentage(part: Column | str, whole: Column | str) -> Column:
+def percentage(part: str, whole: str) -> Column:
     """One count as a percentage of another, half up to one decimal, worked out in integers."""
-    part, whole = _column(part), _column(whole)
-    return F.call_function("div", 2000 * part + whole, 2 * whole) / 10
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    return F.expr(f"((2000L * {part} + {whole}) DIV (2L * {whole})) / 10")

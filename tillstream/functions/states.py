@@ -60,7 +60,7 @@ STATE_CODES = {
 }
 
 
-def state_code(state: Column | str) -> Column:
+def state_code(state: str) -> Column:
     """The postal code for the exact name of one of the 50 states; null for any other text."""
     pairs = ", ".join(f"'{name}', '{code}'" for name, code in STATE_CODES.items())
     return F.try_element_at(F.expr(f"map({pairs})"), state)

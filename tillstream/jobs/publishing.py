@@ -72,7 +72,11 @@ def start_file_publisher(
 
 def publish_archive(sales: DataFrame, topic: Location | Topic) -> None:
     """Publish archived flat sales in bulk, keeping their ``seq`` and ``sent_at``."""
-    open_topic(sales.sparkSession, topic).publish(encode_sales(sales))
+    target = open_topic(sales.sparkSession, topic)
+    first_free = target.next_seq()
+    if first_free and not sales.where(f"seq < {first_free}").isEmpty():
+        raise ValueError(f"Consumers of {target.name} would pass over sales with a seq below {first_free}.")
+    target.publish(encode_sales(sales))
 
 
 def screen_messages(messages: DataFrame, output: Location) -> Snapshot:

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import money
-
-PRICES = ("sale_price", "cost_price")
+from tillstream.schemas import PRICES
 
 # How each amount is aggregated. Sums are exact and become doubles last.
 AMOUNTS = {

@@ -104,14 +104,28 @@ def table_counts(warehouse: Warehouse, tables: Sequence[str] = ("sales", "produc
     return reduce(DataFrame.union, rows).selectExpr(*counts)
 
 
+def sales_with_products(warehouse: Warehouse, how: str = "inner") -> DataFrame:
+    """Each fact with its product's columns."""
+    return skew_join(warehouse.sales, warehouse.products.drop("first_seq"), ["product_id"], how, spread_by="sale_id")
+
+
+def sales_with_categories(warehouse: Warehouse, how: str = "inner") -> DataFrame:
+    """Each fact with its product's columns and ``category_name``. The two dimensions are joined first."""
+    categories = warehouse.categories.drop("first_seq")
+    products = skew_join(warehouse.products, categories, ["category_id"], how, spread_by="product_id")
+    return sales_with_products(warehouse._replace(products=products), how)
+
+
+def sales_with_customers(warehouse: Warehouse, facts: DataFrame | None = None) -> DataFrame:
+    """Each fact with its customer's columns. ``facts`` may be the result of one of the two joins above."""
+    rows, customers = warehouse.sales if facts is None else facts, warehouse.customers.drop("first_seq")
+    return skew_join(rows, customers, ["customer_id"], spread_by="sale_id", profile=Profile(warehouse.sales))
+
+
 def sale_details(warehouse: Warehouse) -> DataFrame:
     """One wide row per fact whose product, category and customer are all stored. No card number."""
-    categories = warehouse.categories.select("category_id", "category_name")
-    products = skew_join(_priced(warehouse.products), categories, ["category_id"], spread_by="product_id")
-    customers = warehouse.customers.select("customer_id", "customer_email", *CUSTOMER_GROUPS)
-    profile = Profile(warehouse.sales)
-    details = skew_join(warehouse.sales, customers, ["customer_id"], spread_by="sale_id", profile=profile)
-    details = skew_join(details, products, ["product_id"], spread_by="sale_id", profile=profile)
+    priced = warehouse._replace(products=_priced(warehouse.products))
+    details = sales_with_customers(priced, sales_with_categories(priced))
     return details.selectExpr(
         "sale_id",
         "product_id",
@@ -133,9 +147,7 @@ def sales_cube(warehouse: Warehouse) -> DataFrame:
     card company, so buyers simply add up across those. Only the category needs a distinct count, which takes
     two copies of each customer's rows instead of the eight that a plain cube would shuffle.
     """
-    categories = warehouse.categories.select("category_id", "category_name")
-    products = skew_join(_priced(warehouse.products), categories, ["category_id"], "left", spread_by="product_id")
-    facts = skew_join(warehouse.sales, products, ["product_id"], "left", spread_by="sale_id")
+    facts = sales_with_categories(warehouse._replace(products=_priced(warehouse.products)), "left")
     per_buyer = facts.groupingSets(
         [["customer_id", "category_name"], ["customer_id"]], "customer_id", "category_name"
     ).agg(

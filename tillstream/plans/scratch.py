@@ -1,10 +1,14 @@
-"""Intermediate tables in the cluster's shared folder, which outlive any lost executor."""
+"""Intermediate tables in the cluster's shared folder, where they outlive any lost executor.
+
+Writing rows out cuts their lineage, and gives the optimizer true sizes and prunable columns for what follows.
+"""
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,35 +18,62 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
-    """A new, empty folder under ``spark.checkpoint.dir``.
+    """A new, empty folder under ``spark.checkpoint.dir``. Only in local mode may that setting be missing.
 
     Intermediate rows can hold card numbers, so the folder is removed when the application ends.
     """
-    return TemporaryFolder(Folder(spark, _shared_root(spark)), f"tillstream-{purpose}")
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if spark.sparkContext.master.partition("[")[0] not in ("local", "local-cluster"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+        root = f"file://{tempfile.gettempdir()}"
+    return TemporaryFolder(Folder(spark, root), f"tillstream-{purpose}")
 
 
-def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read that back.
+class Scratch:
+    """The intermediate tables of one piece of work. A ``with`` block removes them at its end.
 
-    This cuts the lineage, and gives the optimizer true sizes and prunable columns for what follows.
+    For an iteration, ``newest`` says how many of the latest tables are still needed; older ones are removed.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose) / "table")
 
+    def __init__(self, spark: SparkSession, purpose: str, newest: int | None = None):
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+        self._numbers = count()
+        self._newest = newest
 
-class Passes:
-    """The successive results of an iteration. Only the two newest are kept, however many passes it takes."""
+    def __enter__(self) -> Scratch:
+        return self
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        self._folder = scratch_folder(spark, purpose)
-        self._written = 0
+    def __exit__(self, *_: object) -> None:
+        self._folder.discard()
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Like ``materialize``, and remove what this object wrote two calls ago."""
-        stored = _write_and_read(rows, self._folder / str(self._written))
-        if self._written >= 2:
-            self._folder.discard(str(self._written - 2))
-        self._written += 1
-        return stored
+        """Compute ``rows`` once, and return them as read back."""
+        path = self._next_folder().path
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def keep_parts(self, rows: DataFrame, column: str, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Like ``keep``, but as one table, of its own size, for each of the plain ``names`` in ``column``."""
+        folder = self._next_folder()
+        rows.write.partitionBy(column).parquet(folder.path)
+        parts = {name: folder / f"{column}={name}" for name in names}
+        for part in parts.values():
+            part.create()
+        reader = self._spark.read.schema(rows.drop(column).schema)
+        return {name: reader.parquet(part.path) for name, part in parts.items()}
+
+    def _next_folder(self) -> Folder:
+        number = next(self._numbers)
+        if self._newest and number > self._newest:
+            self._folder.discard(str(number - self._newest - 1))
+        return self._folder / str(number)
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table that lasts as long as the application."""
+    return Scratch(rows.sparkSession, purpose).keep(rows)
 
 
 @contextmanager
@@ -53,17 +84,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-
-
-def _shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if spark.sparkContext.master.partition("[")[0] not in ("local", "local-cluster"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    return f"file://{tempfile.gettempdir()}"

@@ -69,12 +69,14 @@ def sliced_window(
     order: Sequence[str],
     by: Sequence[str] = (),
     profile: Profile | None = None,
+    like: DataFrame | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, over the groups ``by`` in the ascending, tie-free ``order``.
 
     Without groups the whole table is sliced; with groups only the hot ones are. ``profile`` may be that of
-    a table which the rows were filtered or aggregated from. Sliced rows are read twice.
+    a table which the rows were filtered or aggregated from. The summaries take a second pass, over ``like``
+    if that is given: a cheaper plan with the same rows, as far as the columns used here go.
     """
     profile = profile or Profile(rows)
     hot = profile.hot_keys(by) if by else None
@@ -82,11 +84,14 @@ def sliced_window(
         return rows.selectExpr("*", *_inside_slices(measures, by, order))
 
     slice_number = profile.slice_number(order)
-    sliced = rows.withColumn("_slice", F.when(hot.matches, slice_number).otherwise(-1) if hot else slice_number)
-    windowed = sliced.selectExpr("*", *_inside_slices(measures, [*by, "_slice"], order))
+    if hot:
+        slice_number = F.when(hot.matches, slice_number).otherwise(-1)
+    inside = _inside_slices(measures, [*by, "_slice"], order)
+    windowed = rows.withColumn("_slice", slice_number).selectExpr("*", *inside)
     if profile.slices == 1:
         return windowed.drop("_slice")
 
+    sliced = (rows if like is None else like).withColumn("_slice", slice_number)
     carried = _across_slices(sliced.where(hot.matches) if hot else sliced, measures, by, order)
     if hot is None:
         carried = F.broadcast(carried)  # One row per slice, so MAX_SLICES bounds it.

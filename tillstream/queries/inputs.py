@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.jobs.paths import Workspace
 from tillstream.operators.reports import REPORTS
-from tillstream.plans.scratch import scratch_folder
+from tillstream.plans.scratch import materialize, scratch_folder
+from tillstream.sources.database import Database, embedded_database
 from tillstream.sources.datasets import read_table
 from tillstream.sources.exports import restore_export_files
 from tillstream.sources.folders import Folder
@@ -18,6 +21,9 @@ from tillstream.sources.warehouse import WarehouseStore
 # Into how many micro-batches a table is replayed, where the job's result does not depend on it.
 REPLAY_BATCHES = 3
 
+# The JDBC URL of a database that every executor can reach.
+DATABASE_SETTING = "spark.tillstream.databaseUrl"
+
 
 def new_workspace(spark: SparkSession) -> Workspace:
     return Workspace(spark, scratch_folder(spark, "workspace"))
@@ -37,11 +43,21 @@ def warehouse_copy(spark: SparkSession, data_dir: str, *tables: str) -> Warehous
     return store
 
 
-def replay_sale_topic(
-    spark: SparkSession, data_dir: str, workspace: Workspace, batches: int = REPLAY_BATCHES
-) -> Replay:
+def using_database(spark: SparkSession, url: str | None, work: Callable[[Database], DataFrame]) -> DataFrame:
+    """The result of ``work`` on the database at ``url``, else at the session's ``DATABASE_SETTING``.
+
+    Without either it is an embedded one, which only this process sees, and so works in local mode alone.
+    """
+    url = url or spark.conf.get(DATABASE_SETTING, None)
+    if url:
+        return work(Database(spark, url))
+    with embedded_database(spark) as database:
+        return materialize(work(database), "database-rows")
+
+
+def replay_sale_topic(spark: SparkSession, data_dir: str, workspace: Workspace) -> Replay:
     """A replay of ``sale_messages`` into the workspace's sale topic."""
-    return replay_messages(in_batches(read_table(spark, data_dir, "sale_messages"), batches), workspace)
+    return replay_messages(in_batches(read_table(spark, data_dir, "sale_messages"), REPLAY_BATCHES), workspace)
 
 
 def replay_messages(messages: DataFrame, workspace: Workspace) -> Replay:

@@ -11,7 +11,7 @@ from tillstream.queries import sql_parts as sql
 from tillstream.queries.dashboards import WAREHOUSE_DASHBOARD_SQL
 from tillstream.queries.inputs import new_workspace, replay_table
 from tillstream.sources.datasets import read_table, read_warehouse_tables
-from tillstream.sources.store import Table, TableStore
+from tillstream.sources.store import Snapshot, TableStore
 from tillstream.sources.topics import open_topic
 from tillstream.streaming import alerts, daily_close, dedup, heavy_hitters, totals, visits, windows
 
@@ -36,7 +36,7 @@ def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, messages = replay_table(spark, data_dir, "sale_messages", "msg_value", "sent_at")
     sales = decode_sales(messages, ["category", "sale_price", "cost_price"])
     replay.play(windows.start_hourly_sales(sales, workspace.output, workspace.checkpoints))
-    return _stored(spark, workspace, windows.HOURLY_SALES)
+    return _output(spark, workspace).read(windows.HOURLY_SALES.name)
 
 
 STREAM_HOURLY_SALES_SQL = f"""
@@ -50,7 +50,7 @@ def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark)
     replay, sales = replay_table(spark, data_dir, "sale_events", "seq", "sale_id", "sale_price", "sent_at")
     replay.play(daily_close.start_daily_close(sales, workspace.output, workspace.checkpoints))
-    return daily_close.daily_totals(TableStore(spark, workspace.output, daily_close.TABLES).snapshot())
+    return daily_close.daily_totals(_output(spark, workspace))
 
 
 STREAM_DAILY_CLOSE_SQL = f"""
@@ -71,7 +71,7 @@ def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark)
     replay, sales = replay_table(spark, data_dir, "sale_events", "product_name", "sent_at")
     replay.play(windows.start_trending_products(sales, workspace.output, workspace.checkpoints))
-    return _stored(spark, workspace, windows.TRENDING_PRODUCTS)
+    return _output(spark, workspace).read(windows.TRENDING_PRODUCTS.name)
 
 
 STREAM_TRENDING_PRODUCTS_SQL = """
@@ -88,7 +88,7 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark)
     replay, sales = replay_table(spark, data_dir, "sale_events", "email", "sale_price", "sent_at")
     replay.play(visits.start_visits(sales, workspace.output, workspace.checkpoints))
-    return _stored(spark, workspace, visits.VISITS).withColumn("amount", F.col("amount").cast("double"))
+    return _output(spark, workspace).read(visits.VISITS.name).withColumn("amount", F.col("amount").cast("double"))
 
 
 STREAM_CUSTOMER_SESSIONS_SQL = f"""
@@ -127,7 +127,7 @@ def stream_card_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark)
     replay, sales = replay_table(spark, data_dir, "sale_events", "seq", "email", "credit_card_number", "sent_at")
     replay.play(alerts.start_card_burst_alerts(sales, workspace.output, workspace.checkpoints))
-    return _stored(spark, workspace, alerts.CARD_ALERTS)
+    return _output(spark, workspace).read(alerts.CARD_ALERTS.name)
 
 
 STREAM_CARD_BURSTS_SQL = """
@@ -143,7 +143,7 @@ def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, messages = replay_table(spark, data_dir, "sale_messages", "msg_value")
     archive, live = read_table(spark, data_dir, "sale_events"), decode_sales(messages, ["email", "sale_price"])
     replay.play(totals.start_customer_totals(archive, live, workspace.output, workspace.checkpoints))
-    return totals.customer_report(_stored(spark, workspace, totals.CUSTOMER_TOTALS))
+    return totals.customer_report(_output(spark, workspace).read(totals.CUSTOMER_TOTALS.name))
 
 
 BACKFILL_THEN_STREAM_SQL = f"""
@@ -159,7 +159,7 @@ def stream_wh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace, warehouse = new_workspace(spark), read_warehouse_tables(spark, data_dir)
     replay, facts = replay_table(spark, data_dir, "wh_sales", "customer_id", "product_id")
     replay.play(totals.start_warehouse_counts(facts, warehouse, workspace.output, workspace.checkpoints))
-    return _stored(spark, workspace, totals.WAREHOUSE_COUNTS)
+    return _output(spark, workspace).read(totals.WAREHOUSE_COUNTS.name)
 
 
 STREAM_WH_REPORTS_SQL = f"SELECT report, group_key, total_sales FROM ({WAREHOUSE_DASHBOARD_SQL}) WHERE report != 'totals'"
@@ -170,8 +170,8 @@ def stream_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark)
     replay, sales = replay_table(spark, data_dir, "sale_events", "product_name")
     replay.play(heavy_hitters.start_heavy_hitters(sales, workspace.output, workspace.checkpoints))
-    return heavy_hitters.best_sellers(TableStore(spark, workspace.output, [heavy_hitters.COUNTERS]).snapshot())
+    return heavy_hitters.best_sellers(_output(spark, workspace))
 
 
-def _stored(spark: SparkSession, workspace: Workspace, table: Table) -> DataFrame:
-    return TableStore(spark, workspace.output, [table]).read(table.name)
+def _output(spark: SparkSession, workspace: Workspace) -> Snapshot:
+    return TableStore.open(spark, workspace.output).snapshot()

@@ -14,14 +14,22 @@ from tillstream.plans.windows import values_at
 from tillstream.sources.folders import Folder
 from tillstream.sources.topics import FileBroker
 
+MIN_ROWS_PER_FILE = 5000
+
 
 def in_batches(rows: DataFrame, batches: int, order: str = "seq") -> DataFrame:
-    """Add ``batch_no``: of n rows ranked from 0 by a unique integer column, rank r gets ``batches * r // n``."""
+    """Add ``batch_no``, which cuts the rows into runs of about equal size along a unique integer column."""
+    shares = ", ".join(f"{number / batches}d" for number in range(batches))
+    lasts = rows.selectExpr(f"percentile_approx({order}, array({shares}), 100)").first()[0] or []
+    return _numbered(rows, order, [last + 1 for last in lasts[1:]])
+
+
+def in_equal_batches(rows: DataFrame, batches: int, order: str = "seq") -> DataFrame:
+    """Like ``in_batches``, but exact: of n rows ranked from 0, rank r is in batch ``batches * r // n``."""
     profile = Profile(rows)
     first_ranks = [-(-number * profile.count // batches) for number in range(1, batches)]
     firsts = values_at(rows, order, [rank for rank in first_ranks if rank < profile.count], profile)
-    passed = [f"CAST({order} >= {first} AS int)" for first in firsts]
-    return rows.withColumn("batch_no", F.expr(" + ".join(passed) or "0"))
+    return _numbered(rows, order, firsts)
 
 
 class Replay:
@@ -37,7 +45,11 @@ class Replay:
     @classmethod
     def into_topics(cls, messages: DataFrame, broker: FileBroker) -> Replay:
         """A replay of messages that name their ``topic`` and ``batch_no``."""
-        return cls(broker.stage(messages, "batch_no"), broker.release)
+        # A batch may come from just a few of the table's files; it is cut so that every core gets a share.
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        sizes = [size for _, size in messages.groupBy("batch_no").count().collect()]
+        rows_per_file = max(max(sizes, default=0) // cores + 1, MIN_ROWS_PER_FILE)
+        return cls(broker.stage(messages, "batch_no", rows_per_file=rows_per_file), broker.release)
 
     @classmethod
     def as_stream(cls, rows: DataFrame) -> tuple[Replay, DataFrame]:
@@ -63,6 +75,11 @@ class Replay:
                 query.stop()
 
 
+def _numbered(rows: DataFrame, order: str, firsts: list[int]) -> DataFrame:
+    """Number the batches that start at ``firsts`` from 1, and the rows before them 0."""
+    return rows.withColumn("batch_no", F.expr(" + ".join(["0", *(f"int({order} >= {first})" for first in firsts)])))
+
+
 def _catch_up(queries: tuple[StreamingQuery, ...]) -> None:
     for query in queries:
         query.processAllAvailable()

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cached_property, partial
 from typing import Any, NamedTuple
 
@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.plans.concurrent import together
+from tillstream.plans.skew import ordering_value
 from tillstream.sources.folders import Folder, Location
 
 # A table with more folders than this has its newest, small ones rewritten as one.
 MAX_SEGMENTS = 24
 
 # A lookup narrows a table above this size by broadcasting at most this many eight-byte key hashes.
-NARROW_ABOVE_BYTES = 64 << 20
+NARROW_ABOVE_BYTES = 16 << 20
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -70,6 +71,14 @@ class TableStore:
         self.tables = {table.name: table for table in tables}
         self._latest: Snapshot | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: Location) -> TableStore:
+        """The tables that a job has committed at ``location``, with the definitions that it gave them."""
+        store = cls(spark, location, [])
+        if not store.exists():
+            raise FileNotFoundError(f"Nothing has been committed at {store.folder.path}")
+        return store
+
     def exists(self) -> bool:
         return self.snapshot().number > 0
 
@@ -119,6 +128,8 @@ class TableStore:
         if number == 0:
             return Snapshot(self, 0, {}, {})
         commit = json.loads(self.commits.read_text(_commit_name(number)))
+        for name, columns, key, version in commit["tables"]:
+            self.tables.setdefault(name, Table(name, columns, None if key is None else tuple(key), tuple(version)))
         segments = {name: [Segment(*entry) for entry in entries] for name, entries in commit["segments"].items()}
         return Snapshot(self, number, segments, commit["progress"])
 
@@ -136,14 +147,16 @@ class Snapshot:
         """Whether nothing was ever written to the table."""
         return not self.segments.get(name)
 
-    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+    def read(self, name: str, near: DataFrame | None = None, where: str = "true") -> DataFrame:
         """The table's current rows.
 
         For a lookup, ``near`` holds the wanted values of some columns (of the key, if the table has one).
         Rows with other values may then be left out, so that a small batch never shuffles a large table.
+        The SQL condition ``where`` goes straight to the files. In a keyed table it must therefore hold for all
+        later versions of a row once it holds for one.
         """
         table, segments = self.store.tables[name], self.segments.get(name, [])
-        rows = _scan(self.store, table, segments)
+        rows = _scan(self.store, table, segments).where(where)
         if near is not None and sum(segment.size for segment in segments) > NARROW_ABOVE_BYTES:
             rows = _narrow(rows, near)
         if table.key is None:
@@ -187,7 +200,8 @@ class Transaction:
         for name, table in self._store.tables.items():
             if len(self._segments.get(name, ())) > MAX_SEGMENTS:
                 self._compact(table)
-        commit = {"segments": self._segments, "progress": self.progress}
+        tables = [astuple(table) for table in self._store.tables.values()]
+        commit = {"tables": tables, "segments": self._segments, "progress": self.progress}
         self._store.commits.add_text(_commit_name(self._number), json.dumps(commit))
         return Snapshot(self._store, self._number, self._segments, self.progress)
 
@@ -234,10 +248,10 @@ def _scan(store: TableStore, table: Table, segments: list[Segment]) -> DataFrame
 
 
 def _newest_versions(rows: DataFrame, table: Table) -> DataFrame:
-    values = [column for column in rows.columns if column not in table.key]
-    newest = f"max_by(struct({', '.join(values)}), struct({', '.join([*table.version, '_commit'])})) AS newest"
-    columns = [column if column in table.key else f"newest.{column}" for column in rows.columns]
-    return rows.groupBy(*table.key).agg(F.expr(newest)).selectExpr(*columns)
+    # Column by column, so that a table of numbers is resolved by hashing and needs no sort.
+    version = ordering_value([*table.version, "_commit"])
+    newest = (F.expr(f"max_by({name}, {version}) AS {name}") for name in rows.columns if name not in table.key)
+    return rows.groupBy(*table.key).agg(*newest).selectExpr(*rows.columns)
 
 
 def _narrow(rows: DataFrame, near: DataFrame) -> DataFrame:

@@ -54,13 +54,14 @@ class FileBroker:
         newest = self.spark.read.schema(self.schema).parquet((self.folder / topic / segments[-1]).path)
         return newest.selectExpr("max(seq) + 1").first()[0]
 
-    def stage(self, messages: DataFrame, *split_by: str) -> TemporaryFolder:
+    def stage(self, messages: DataFrame, *split_by: str, rows_per_file: int = 0) -> TemporaryFolder:
         """Write messages where no reader looks, in one ``<column>=<value>`` folder per part."""
         defaults = {"partition": "0", "sent_at": "current_timestamp()"}
         missing = [f"{value} AS {name}" for name, value in defaults.items() if name not in messages.columns]
         staged = TemporaryFolder(self.folder / "_staging", "messages")
         rows = messages.selectExpr("*", *missing, "topic AS destination")
-        rows.write.mode("append").partitionBy(*split_by, "destination").parquet(staged.path)
+        writer = rows.write.mode("append").option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy(*split_by, "destination").parquet(staged.path)
         return staged
 
     def release(self, staged: Folder, label: str) -> None:

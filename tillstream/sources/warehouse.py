@@ -16,6 +16,9 @@ from tillstream.sources.datasets import read_warehouse_tables
 from tillstream.sources.folders import Location
 from tillstream.sources.store import Snapshot, Table, TableStore, Transaction
 
+# Where a commit's progress keeps each table's highest id.
+HIGHEST_IDS = "highest_ids"
+
 REJECTED = Table("rejected", "seq bigint, msg_key string, msg_value string, status string, bad_fields string")
 
 # Each row also records the message that made it, and a fact the category that its message named, which
@@ -51,14 +54,14 @@ class WarehouseStore(TableStore):
 
 def stored_ids(snapshot: Snapshot) -> dict[str, int]:
     """The highest id that each table has ever had, known without a scan."""
-    return snapshot.progress.get("highest_ids", {})
+    return snapshot.progress.get(HIGHEST_IDS, {})
 
 
 def record_ids(change: Transaction, added: Mapping[str, DataFrame]) -> None:
     """Raise the recorded highest ids to cover the ``added`` rows."""
     known = stored_ids(change.base)
     raised = {table: max(highest, known.get(table, highest)) for table, highest in highest_ids(added).items()}
-    change.progress["highest_ids"] = known | raised
+    change.progress[HIGHEST_IDS] = known | raised
 
 
 def create_warehouse(spark: SparkSession, location: Location) -> None:

@@ -13,7 +13,7 @@ from tillstream.functions.json_text import encode
 from tillstream.functions.numbers import MONEY, money
 from tillstream.functions.text import card_number
 from tillstream.operators.dimensions import price_list
-from tillstream.plans.scratch import cached, materialize
+from tillstream.plans.scratch import Scratch, materialize
 from tillstream.plans.skew import skew_join
 from tillstream.sources.folders import Location
 from tillstream.sources.store import Table, TableStore, Transaction
@@ -50,8 +50,8 @@ def start_price_check(
     named = sales.where("product_name IS NOT NULL")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            messages = price_alerts(batch, prices).select(
+        with Scratch(sales.sparkSession, "batch") as scratch:
+            messages = price_alerts(scratch.keep(batch), prices).select(
                 "seq", F.expr("CAST(seq AS string) AS msg_key"), encode(F.struct("*")).alias("msg_value")
             )
             topic.publish(messages, batch_label(batch, batch_id))
@@ -90,10 +90,17 @@ def start_card_burst_alerts(
 
 
 def _recount_bursts(min_uses: int, window_seconds: int, batch: DataFrame, change: Transaction) -> None:
-    # A new use changes counts in its own slot and the next, and counting those takes the slot before too.
     arrived = change.append(CARD_USES.name, batch)
-    around = arrived.selectExpr("card", "explode(array(slot - 1, slot, slot + 1)) AS slot")
-    stored = change.base.read(CARD_USES.name, near=around)
+    first_slot, last_slot = arrived.selectExpr("min(slot)", "max(slot)").first()
+    if first_slot is None:
+        return
+    stored_until = change.progress.get("last_slot", first_slot)
+    change.progress["last_slot"] = max(stored_until, last_slot)
+
+    # A new use changes counts in its own slot and the next, and counting those takes the slot before too.
+    reaching_back = arrived.where(f"slot <= {stored_until + 1}")
+    around = reaching_back.selectExpr("card", "explode(array(slot - 1, slot, slot + 1)) AS slot")
+    stored = change.base.read(CARD_USES.name, near=around, where=f"slot >= {first_slot - 1}")
     uses = arrived.selectExpr("*", "1 AS is_new").union(stored.selectExpr("*", "0 AS is_new"))
 
     def in_window(count: str) -> str:

@@ -36,6 +36,7 @@ def batch_label(batch: DataFrame, batch_id: int) -> str:
 
 def committed_once(store: TableStore, apply: Callable[[DataFrame, Transaction], None]) -> BatchHandler:
     """A handler that commits what ``apply`` writes together with the batch's id, and skips known batches."""
+    store.create()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         change = store.begin()

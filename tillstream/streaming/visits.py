@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.numbers import money
-from tillstream.plans.scratch import cached
+from tillstream.plans.scratch import Scratch
 from tillstream.sources.folders import Location
 from tillstream.sources.store import Table, TableStore, Transaction
 from tillstream.streaming.batches import committed_once, start_query
 
+# ``last_slot`` numbers the stretch of one gap's length in which a visit ends, so that old files can be skipped.
 VISITS = Table(
     "visits",
-    "email string, first_at timestamp, last_at timestamp, purchases bigint, amount decimal(38,2)",
+    "email string, first_at timestamp, last_at timestamp, purchases bigint, amount decimal(38,2), last_slot bigint",
     key=("email", "first_at"),
 )
 
@@ -42,10 +43,14 @@ def start_visits(
 def _merge_visits(gap_seconds: int, purchases: DataFrame, change: Transaction) -> None:
     # Sales in the same slot of one gap's length are always in one visit. Summing them up first leaves even
     # the hottest customer with no more rows than the clock has slots.
-    slot = F.expr(f"floor(unix_seconds(sent_at) / {gap_seconds}) AS slot")
+    slot = F.expr(f"floor(unix_seconds(sent_at) / {gap_seconds}) AS last_slot")
     measures = ("min(sent_at) AS first_at", "max(sent_at) AS last_at", "count(*) AS purchases", "sum(amount) AS amount")
-    with cached(purchases.groupBy("email", slot).agg(*map(F.expr, measures)).drop("slot")) as arrived:
-        stored = change.base.read(VISITS.name, near=arrived.select("email"))
+    with Scratch(change.base.store.spark, "batch") as scratch:
+        arrived = scratch.keep(purchases.groupBy("email", slot).agg(*map(F.expr, measures)))
+        (earliest,) = arrived.selectExpr("min(last_slot)").first()
+        if earliest is None:
+            return
+        stored = change.base.read(VISITS.name, near=arrived.select("email"), where=f"last_slot >= {earliest - 1}")
         spans = arrived.selectExpr("*", "true AS is_new").unionByName(stored.selectExpr("*", "false AS is_new"))
         change.upsert(VISITS.name, _changed_visits(spans, gap_seconds), deleted="absorbed")
 
@@ -62,6 +67,7 @@ def _changed_visits(spans: DataFrame, gap_seconds: int) -> DataFrame:
             "email",
             "first_at",
             f"max(last_at) {visit} AS last_at",
+            f"max(last_slot) {visit} AS last_slot",
             f"sum(purchases) {visit} AS purchases",
             f"sum(amount) {visit} AS amount",
             f"max(is_new) {visit} AS touched",
