@@ -141,11 +141,13 @@ def _pair_blocks(items: DataFrame) -> DataFrame:
         .agg(F.expr("collect_list(product) AS products"))
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
     )
-    tiles = blocks.groupBy("customer_id", F.expr("least(block, other)"), F.expr("greatest(block, other)")).agg(
-        F.expr("collect_list(products) AS sides")
+    tiles = (
+        blocks.groupBy("customer_id", F.expr("least(block, other) AS low"), F.expr("greatest(block, other) AS high"))
+        .agg(F.expr("collect_list(products) AS sides"))
+        .where("low = high OR size(sides) = 2")
     )
     return (
-        tiles.selectExpr("sides[0] AS near", "element_at(sides, -1) AS far", "size(sides) = 2 AS apart")
+        tiles.selectExpr("sides[0] AS near", "element_at(sides, -1) AS far", "low != high AS apart")
         .selectExpr("explode(near) AS one", "far", "apart")
         .selectExpr("one", "explode(far) AS other", "apart")
         .where("apart OR one.id < other.id")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstream.jobs.paths import Workspace
 from tillstream.operators.messages import decode_sales
@@ -88,7 +87,7 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark)
     replay, sales = replay_table(spark, data_dir, "sale_events", "email", "sale_price", "sent_at")
     replay.play(visits.start_visits(sales, workspace.output, workspace.checkpoints))
-    return _output(spark, workspace).read(visits.VISITS.name).withColumn("amount", F.col("amount").cast("double"))
+    return visits.current_visits(_output(spark, workspace))
 
 
 STREAM_CUSTOMER_SESSIONS_SQL = f"""

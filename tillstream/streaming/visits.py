@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.numbers import money
 from tillstream.plans.scratch import Scratch
 from tillstream.sources.folders import Location
-from tillstream.sources.store import Table, TableStore, Transaction
+from tillstream.sources.store import Snapshot, Table, TableStore, Transaction
 from tillstream.streaming.batches import committed_once, start_query
 
 # ``last_slot`` numbers the stretch of one gap's length in which a visit ends, so that old files can be skipped.
@@ -40,6 +40,11 @@ def start_visits(
     return start_query(purchases, handle, checkpoint, **trigger)
 
 
+def current_visits(snapshot: Snapshot) -> DataFrame:
+    """All visits so far, open ones included."""
+    return snapshot.read(VISITS.name).drop("last_slot").withColumn("amount", F.col("amount").cast("double"))
+
+
 def _merge_visits(gap_seconds: int, purchases: DataFrame, change: Transaction) -> None:
     # Sales in the same slot of one gap's length are always in one visit. Summing them up first leaves even
     # the hottest customer with no more rows than the clock has slots.
