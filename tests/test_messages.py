@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import json
 import logging
+import random
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
+from hypothesis import settings as search
 from hypothesis import strategies as st
 
-from tests.builders import body, frame, message, rows_of, sale, stored_rows
+from tests.builders import body, frame, message, rows_of, sale, settings, stored_rows
 from tillstream.jobs import publishing
 from tillstream.operators.messages import check_sales, decode_sales, encode_sales
 from tillstream.queries import ingestion
 from tillstream.schemas import SALE_FIELDS
+from tillstream.sources.exports import WHOLE_FILE_SETTING
 from tillstream.sources.store import TableStore
 from tillstream.sources.topics import open_topic
 from tillstream.sources.warehouse import WarehouseStore
@@ -72,7 +75,7 @@ def test_the_first_reason_that_applies_rejects_a_message(spark):
     assert [row[3] for row in checked] == [*list(outcomes)[:-1], None]
 
 
-@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@search(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.fixed_dictionaries(dict.fromkeys(("sale_id", *SALE_FIELDS), st.none() | st.text())), min_size=5))
 def test_any_text_survives_encoding_and_decoding(spark, contents):
     sales = frame(spark, "sale_events", [sale(seq, **fields) for seq, fields in enumerate(contents)])
@@ -98,7 +101,8 @@ def test_an_archive_is_not_published_behind_the_topics_end(spark, tmp_path):
         publishing.publish_archive(frame(spark, "sale_events", [sale(5), sale(9)]), tmp_path / "sales")
 
 
-def test_published_files_match_a_plain_reading_of_them(spark, awkward_dir, as_if_large):
+@pytest.mark.parametrize("whole_file_bytes", ["1000000", "1000"])
+def test_published_files_match_a_plain_reading_of_them(spark, awkward_dir, as_if_large, whole_file_bytes):
     expected = []
     for file in sorted(stored_rows(awkward_dir, "sale_files"), key=lambda file: file["file_id"]):
         try:
@@ -108,7 +112,8 @@ def test_published_files_match_a_plain_reading_of_them(spark, awkward_dir, as_if
         for item_no, item in enumerate(document if isinstance(document, list) else []):
             if isinstance(item, dict) and "sale_id" in item:
                 expected.append((file["file_id"], item_no, len(expected), str(item["sale_id"]), item))
-    published = rows_of(ingestion.publish_sale_files(spark, awkward_dir))
+    with settings(spark, {WHOLE_FILE_SETTING: whole_file_bytes}):
+        published = rows_of(ingestion.publish_sale_files(spark, awkward_dir))
     assert [(*row[:4], json.loads(row[4])) for row in published] == expected
     assert len(expected) > 100
 
@@ -133,3 +138,40 @@ def test_publishing_sets_problems_aside_and_keeps_what_is_stored(spark, tmp_path
     assert rows_of(publishing.read_sale_files(spark, inbox)[1], "file_id") == [(2,)]
     assert [table.count() for table in warehouse.current()] == [1, 0, 0, 0]
     assert "Published 2 sales" in caplog.text and card not in caplog.text
+
+
+def test_a_file_read_in_pieces_gives_what_it_gives_whole(spark, tmp_path, as_if_large):
+    rng = random.Random(12)
+
+    def value(depth: int):
+        text = "".join(rng.choices(['"', "\\", "{", "}", "[", "]", ",", "},{", "\n", "é", "🎁"], k=rng.randrange(6)))
+        if depth == 0 or rng.random() < 0.3:
+            return rng.choice([text, text, None, 1.5])
+        return [value(depth - 1)] if rng.random() < 0.2 else {"city": value(depth - 1), text: value(depth - 1)}
+
+    sound = [json.dumps([value(3) for _ in range(size)], ensure_ascii=False) for size in (300, 40, 3, 1, 0)]
+    texts = [*sound, "[1, 2]", "[{}]", " [ {} , 7 ] ", "[{}]}", "[{}] x", "[{} {}]", "[{}.5]", "[{},]", "{}", "[{}][{}]"]
+    for _ in range(25):
+        at = rng.randrange(1, len(sound[1]))
+        texts.append(sound[1][:at] + rng.choice(["", sound[1][at + 1 :]]))
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}_sales.json").write_text(text, encoding="utf-8")
+
+    whole = [rows_of(result) for result in publishing.read_sale_files(spark, tmp_path)]
+    with settings(spark, {WHOLE_FILE_SETTING: "0", "spark.sql.files.maxPartitionBytes": "3001"}):
+        assert [rows_of(result) for result in publishing.read_sale_files(spark, tmp_path)] == whole
+    assert len(whole[0]) > 200 and len(whole[1]) > 15
+
+
+def test_an_arriving_large_file_with_a_stray_quote_is_set_aside_unassembled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstream.operators.large_files.MAX_STRETCH_BYTES", 100)
+    inbox, text = tmp_path / "in box", json.dumps([{"sale_id": number} for number in range(30)])
+    inbox.mkdir()
+    for name, content in {"1_stray": text.replace("3", '"', 1), "2_large": text, "3_small": '[{"sale_id": 30}]'}.items():
+        (inbox / name).write_text(content)
+    with settings(spark, {WHOLE_FILE_SETTING: "100"}):
+        places = (tmp_path / name for name in ("sales", "aside", "checkpoint"))
+        publishing.start_file_publisher(spark, inbox, *places, availableNow=True).awaitTermination()
+    assert rows_of(open_topic(spark, tmp_path / "sales").read(), "seq", "msg_key") == [(i, str(i)) for i in range(31)]
+    set_aside = TableStore.open(spark, tmp_path / "aside").read("set_aside")
+    assert rows_of(set_aside, "file_id", "problem") == [(1, "overlong_element")]

@@ -93,9 +93,12 @@ def similar_products(
     facts: DataFrame, min_percent: int = 20, min_buyers: int = 5, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """All pairs of products whose common buyers are at least ``min_percent`` of those who bought either."""
+    # The buyers of either product are at least its own, and at least those and ``min_buyers`` less the common ones.
+    by_own = f"({min_percent} * buyers + 99) DIV 100"
+    by_both = f"({min_percent} * (buyers + {min_buyers}) + {99 + min_percent}) DIV {100 + min_percent}"
     pairs = common_buyers(
         distinct_purchases(facts),
-        needed=f"ceil({min_percent} * greatest(buyers / 100BD, (buyers + {min_buyers}) / {100 + min_percent}BD) - 1e-9)",
+        needed=f"greatest({by_own}, {by_both})",
         min_buyers=min_buyers,
         comparable=f"100 * least(customers_a, customers_b) >= {min_percent} * greatest(customers_a, customers_b)",
         block_size=block_size,

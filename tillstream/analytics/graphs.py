@@ -50,13 +50,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     constant. So b can stay fixed during a pass, and once no score moves by more than a share e of b in a step,
     every score is within e of its limit: the stopping rule bounds each node's error, not only their sum.
     """
-    edges = materialize(edges, "edges")
-    profile = Profile(edges)
-    nodes = edges.groupBy("source").agg(F.expr("sum(weight) AS out_weight"))
-    shares = skew_join(edges, nodes, ["source"], spread_by="target", profile=profile).selectExpr(
-        "source", "target", "coalesce(try_divide(weight, out_weight), 0) AS share", "out_weight"
-    )
-    shares = materialize(shares, "edge-shares")
+    edges, profile = _with_out_weights(edges)
+    shares = edges.selectExpr("source", "target", "out_weight", "coalesce(try_divide(weight, out_weight), 0) AS share")
     passes = Scratch(edges.sparkSession, "page-rank", newest=1)
     scores = shares.where("source = target").selectExpr("source", "out_weight", "1d AS score", "0d AS before")
     base = 0.0
@@ -86,37 +81,45 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.03) -> DataFram
     A hashed quarter of the nodes sits each pass out, as two neighbours would otherwise swap labels for ever.
     The passes end when one raises the modularity by less than the share ``min_gain``.
     """
-    edges = materialize(edges, "edges")
-    profile = Profile(edges)
+    edges, profile = _with_out_weights(edges)
     passes = Scratch(edges.sparkSession, "communities", newest=1)
-    degrees = edges.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS degree"))
-    nodes = passes.keep(degrees.selectExpr("*", "node AS community"))
-    count, total = nodes.selectExpr("count(*)", "sum(degree)").first()
+    nodes = edges.where("source = target").selectExpr("source", "out_weight", "source AS community")
+    count, total = nodes.selectExpr("count(*)", "sum(out_weight)").first()
+    chance = f"CAST(out_weight AS double) * (volume - if(is_own, out_weight, 0)) / {total}"
     reached = -math.inf
     for step in itertools.count() if total else ():
-        volumes = nodes.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-        offers = skew_join(nodes, volumes, ["community"], spread_by="node", profile=Profile(nodes, count))
-        offers = offers.selectExpr("node AS target", "community", "volume")
-        pulls = (
+        volumes = nodes.groupBy("community").agg(F.expr("sum(out_weight) AS volume"))
+        offers = skew_join(nodes, volumes, ["community"], spread_by="source", profile=Profile(nodes, count))
+        offers = offers.selectExpr("source AS target", "community", "volume")
+        choices = (
             skew_join(edges, offers, ["target"], spread_by="source", profile=profile)
-            .groupBy("source", "community", "volume")
+            .groupBy("source", "out_weight", "community", "volume")
             .agg(F.expr("sum(weight) AS weight"), F.expr("max(source = target) AS is_own"))
-        )
-        own = nodes.selectExpr("node AS source", "degree", "community AS current")
-        chance = f"CAST(degree AS double) * (volume - if(is_own, degree, 0)) / {total}"
-        choices = (
-            skew_join(pulls, own, ["source"], spread_by="community", profile=profile)
             .selectExpr("*", f"weight - {chance} AS excess")
-            .groupBy("source", "degree", "current")
-            .agg(F.expr("max((excess, is_own, community)).community AS best"), F.expr("max_by(excess, is_own) AS held"))
+            .groupBy("source", "out_weight")
+            .agg(
+                F.expr("max((excess, is_own, community)).community AS best"),
+                F.expr("max_by(community, is_own) AS own"),
+                F.expr("max_by(excess, is_own) AS held"),
+            )
         )
-        moves = f"if(pmod(xxhash64(source, {step}), 4) = 0, current, best) AS community"
-        nodes = passes.keep(choices.selectExpr("source AS node", "degree", moves, "held", "best != current AS restless"))
-        modularity, restless = nodes.selectExpr(f"sum(held) / {total}", "count_if(restless)").first()
+        sits_out = f"pmod(xxhash64(source, {step}), 4) = 0"
+        nodes = passes.keep(choices.selectExpr("*", f"if({sits_out}, own, best) AS community"))
+        modularity, restless = nodes.selectExpr(f"sum(held) / {total}", "count_if(best != own)").first()
         if not restless or (modularity > 0 and modularity - reached < min_gain * modularity):
             break
         reached = max(reached, modularity)
-    return nodes.select("node", "community")
+    return nodes.selectExpr("source AS node", "community")
+
+
+def _with_out_weights(edges: DataFrame) -> tuple[DataFrame, Profile]:
+    """The edges, stored with their source's ``out_weight`` for the passes to come, and their profile."""
+    with Scratch(edges.sparkSession, "edges") as scratch:
+        edges = scratch.keep(edges)
+        totals = edges.groupBy("source").agg(F.expr("sum(weight) AS out_weight"))
+        profile = Profile(edges)
+        weighted = materialize(skew_join(edges, totals, ["source"], spread_by="target", profile=profile), "edges")
+    return weighted, Profile(weighted, profile.count)
 
 
 def _with_lowest(rows: DataFrame, neighbours: DataFrame, profile: Profile) -> DataFrame:

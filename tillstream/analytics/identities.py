@@ -98,8 +98,8 @@ def _signatures(names: DataFrame) -> DataFrame:
     Short names become equal once at most two characters are deleted from each. Of a long name's three thirds
     one survives the edits, and shows in the other name at most two places away.
     """
-    tasks = names.sparkSession.sparkContext.defaultParallelism
-    sized = names.selectExpr("id", "name", "xxhash64(address) AS place", "length(name) AS size").repartition(tasks, "id")
+    spread = names.repartition(names.sparkSession.sparkContext.defaultParallelism, "id")
+    sized = spread.selectExpr("id", "name", "xxhash64(address) AS place", "length(name) AS size")
     deletions = (
         sized.where(f"size <= {SHORT_NAME}")
         .selectExpr("*", "explode(sequence(1, size + 1)) AS first")
@@ -111,7 +111,7 @@ def _signatures(names: DataFrame) -> DataFrame:
         sized.where(f"size > {SHORT_NAME - MAX_EDITS}")
         .selectExpr("*", f"explode(sequence(int((size - {MAX_EDITS}) / 3), int(size / 3))) AS width")
         .selectExpr("*", "explode(sequence(0, 2)) AS piece")
-        .selectExpr("*", f"explode(sequence(greatest(piece * width - {MAX_EDITS}, 0), piece * width + {MAX_EDITS})) AS at")
-        .selectExpr("id", "xxhash64(place, piece, substr(name, at + 1, width))")
+        .selectExpr("*", f"explode(sequence(-{MAX_EDITS}, {MAX_EDITS})) AS shift")
+        .selectExpr("id", "xxhash64(place, piece, substr(name, greatest(piece * width + shift, 0) + 1, width))")
     )
     return deletions.union(thirds)

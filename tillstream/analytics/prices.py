@@ -53,8 +53,9 @@ def stored_price_drift(sales: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("product_name", "sale_price")
         .agg(F.expr("count(*) AS sales"), F.expr("max(seq) AS last_seq"))
     )
+    stored = price_list(products).where("stored_price IS NOT NULL")
     return (
-        per_price.join(price_list(products).where("stored_price IS NOT NULL"), "product_name")
+        skew_join(per_price, stored, ["product_name"], spread_by="sale_price", profile=Profile(sales))
         .groupBy("product_id", "stored_price")
         .agg(
             F.expr("max_by(sale_price, last_seq) AS latest_price"),

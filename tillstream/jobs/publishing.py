@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.exports import item_messages, item_sales, key_items, split_files
+from tillstream.operators.large_files import split_pieces
 from tillstream.operators.messages import ACCEPTED, check_sales, encode_sales
 from tillstream.plans.concurrent import together
-from tillstream.plans.scratch import cached, materialize
+from tillstream.plans.scratch import Scratch, cached
 from tillstream.schemas import SALE_FIELDS
-from tillstream.sources.exports import read_export_files, watch_export_files
+from tillstream.sources.exports import read_export_files, read_pieces, watch_export_files
 from tillstream.sources.folders import Location
 from tillstream.sources.store import Snapshot, Table, TableStore, Transaction
 from tillstream.sources.topics import Topic, open_topic
@@ -35,8 +38,8 @@ def set_aside_store(spark: SparkSession, location: Location) -> TableStore:
 
 def read_sale_files(spark: SparkSession, inbox: Location) -> tuple[DataFrame, DataFrame]:
     """The flat sales in a folder of export files, and the files that cannot be read. Each is parsed once."""
-    items = materialize(split_files(read_export_files(spark, inbox)), "export-items")
-    return item_sales(items), items.where("problem = 'not_array'").select("file_id", "file_name", "problem")
+    items = _split(read_export_files(spark, inbox), inbox, Scratch(spark, "export-items"))
+    return item_sales(items), items.where("item_no IS NULL").select("file_id", "file_name", "problem")
 
 
 def publish_files(
@@ -48,7 +51,7 @@ def publish_files(
     """
     create_warehouse(spark, warehouse)
     change = set_aside_store(spark, set_aside).begin()
-    _publish_files(read_export_files(spark, inbox), change, open_topic(spark, topic))
+    _publish_files(inbox, open_topic(spark, topic), None, read_export_files(spark, inbox), change)
     change.commit()
 
 
@@ -64,8 +67,8 @@ def start_file_publisher(
     target, store = open_topic(spark, topic), set_aside_store(spark, set_aside)
 
     def handle(files: DataFrame, batch_id: int) -> None:
-        label = batch_label(files, batch_id)
-        committed_once(store, lambda batch, change: _publish_files(batch, change, target, label))(files, batch_id)
+        publish = partial(_publish_files, inbox, target, batch_label(files, batch_id))
+        committed_once(store, publish)(files, batch_id)
 
     return start_query(watch_export_files(spark, inbox), handle, checkpoint, **trigger)
 
@@ -86,8 +89,21 @@ def screen_messages(messages: DataFrame, output: Location) -> Snapshot:
         return store.replace({"accepted": checked.where(ACCEPTED), "rejected": checked.where(f"NOT {ACCEPTED}")})
 
 
-def _publish_files(files: DataFrame, change: Transaction, topic: Topic, label: str | None = None) -> None:
-    with cached(key_items(split_files(files))) as items:
+def _split(
+    files: DataFrame, inbox: Location, scratch: Scratch, then: Callable[[DataFrame], DataFrame] = lambda items: items
+) -> DataFrame:
+    """The elements of all files, whole or read in pieces, passed through ``then`` and kept in ``scratch``."""
+    items = scratch.keep(then(split_files(files)))
+    large = [row.file_name for row in items.where("problem = 'unread'").select("file_name").collect()]
+    if not large:
+        return items
+    from_pieces = split_pieces(read_pieces(items.sparkSession, inbox, large), scratch)
+    return items.where("NOT problem <=> 'unread'").union(scratch.keep(then(from_pieces)))
+
+
+def _publish_files(inbox: Location, topic: Topic, label: str | None, files: DataFrame, change: Transaction) -> None:
+    with Scratch(change.spark, "export-items") as scratch:
+        items = _split(files, inbox, scratch, then=key_items)
         outcomes = dict(items.groupBy("problem").count().collect())
         published = outcomes.pop(None, 0)
         writes = [lambda: topic.publish(item_messages(items, topic.next_seq()), label)] if published else []

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,13 @@ from tillstream.plans.scratch import cached, materialize
 from tillstream.plans.windows import running_sum, sliced_window
 
 # All but the first two fade or are rates, so that a longer history does not shift them.
-FEATURES = ("ln(recency_days)", "ln(active_days)", "log1p(recent_days)", "log1p(recent_purchases)", "recency_days / age_days")
+FEATURES = (
+    "ln(recency_days)",
+    "ln(active_days)",
+    "log1p(recent_days)",
+    "log1p(recent_purchases)",
+    "recency_days / age_days",
+)
 
 
 @dataclass(frozen=True)
@@ -39,7 +45,7 @@ class RepurchaseModel:
             count, returned = rows.selectExpr("count(*)", "count_if(label = 1)").first()
             if returned in (0, count):
                 return cls(2.0, (-1.0,))
-            fitted = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4).fit(rows)
+            fitted = GeneralizedLinearRegression(family="binomial", regParam=0.005, tol=0.01).fit(rows)
         return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
 
     def predict(self, customers: DataFrame) -> DataFrame:

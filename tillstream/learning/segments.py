@@ -29,8 +29,8 @@ class SegmentModel:
     @classmethod
     def fit(cls, activity: DataFrame, segments: int = 5, seed: int = 1) -> SegmentModel:
         """Learn the segments from the rows of ``customer_activity``."""
-        moments = (f"array({', '.join(f'{name}({feature})' for feature in FEATURES)})" for name in ("avg", "stddev_pop"))
-        count, means, deviations = activity.selectExpr("count(*)", *moments).first()
+        moments = (F.array(*(moment(F.expr(feature)) for feature in FEATURES)) for moment in (F.avg, F.stddev_pop))
+        count, means, deviations = activity.agg(F.count("*"), *moments).first()
         if count == 0:
             origin = [0.0] * len(FEATURES)
             return cls(origin, origin, [origin])
@@ -53,8 +53,8 @@ class SegmentModel:
             " + ".join(f"pow({feature} - {value!r}d, 2)" for feature, value in zip(self._scaled(), centre))
             for centre in self.centres
         )
-        nearest = F.expr("CAST(array_position(distances, array_min(distances)) - 1 AS int)")
-        return activity.selectExpr("*", f"array({distances}) AS distances").withColumn("segment", nearest).drop("distances")
+        nearest = "int(array_position(distances, array_min(distances)) - 1) AS segment"
+        return activity.selectExpr("*", f"array({distances}) AS distances").selectExpr(*activity.columns, nearest)
 
     def _scaled(self) -> list[str]:
         return [

@@ -15,17 +15,18 @@ def split_files(files: DataFrame) -> DataFrame:
     """One row per array element: ``file_id``, ``file_name``, ``item_no``, ``msg_value`` and ``problem``.
 
     An element that is no object has the problem ``not_object``. A file that is not one complete array gives
-    a single row with the problem ``not_array``. One task has to split a file, so the elements are spread out
-    again before any further work is done on them.
+    a single row with the problem ``not_array``, and one whose text is null a row with ``unread``. One task
+    splits a file, so the elements are spread out again before any further work is done on them.
     """
-    elements = F.coalesce(json_objects("file_text"), F.expr("array('')"))
+    elements = F.coalesce(json_objects("file_text"), F.expr("array(if(file_text IS NULL, 'unread', 'not_array'))"))
     items = files.select("file_id", "file_name", F.posexplode(elements).alias("item_no", "item"))
+    whole_file = "item IN ('unread', 'not_array')"
     return items.hint("rebalance", "file_name", "item_no").selectExpr(
         "file_id",
         "file_name",
-        "if(item = '', NULL, CAST(item_no AS bigint)) AS item_no",
-        "nullif(item, '') AS msg_value",
-        "CASE WHEN item = '' THEN 'not_array' WHEN item IS NULL THEN 'not_object' END AS problem",
+        f"if({whole_file}, NULL, CAST(item_no AS bigint)) AS item_no",
+        f"if({whole_file}, NULL, item) AS msg_value",
+        f"CASE WHEN {whole_file} THEN item WHEN item IS NULL THEN 'not_object' END AS problem",
     )
 
 

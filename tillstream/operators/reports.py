@@ -109,8 +109,3 @@ def stacked_reports(sales: DataFrame, reports: Sequence[Report] = REPORTS) -> Da
         return f"if({has_it or 'false'}, {amount}, NULL) AS {amount}"
 
     return totals.selectExpr("report", "group_key", "sales_count", *map(where_reported, AMOUNTS))
-
-
-def fields_needed(reports: Sequence[Report]) -> list[str]:
-    """The sale fields that the reports read."""
-    return list(dict.fromkeys([*PRICES, *(key for report in reports for key in report.keys)]))

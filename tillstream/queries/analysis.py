@@ -132,7 +132,8 @@ def customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 _PRODUCT_PAIRS = """
 WITH purchases AS (
     SELECT *, count(*) OVER (PARTITION BY product_id) AS buyers
-    FROM (SELECT DISTINCT customer_id, product_id FROM wh_sales WHERE customer_id IS NOT NULL AND product_id IS NOT NULL)),
+    FROM (SELECT DISTINCT customer_id, product_id FROM wh_sales
+          WHERE customer_id IS NOT NULL AND product_id IS NOT NULL)),
 pairs AS (
     SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS customers_both,
            a.buyers AS customers_a, b.buyers AS customers_b

@@ -159,7 +159,8 @@ def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark)
     FileBroker(spark, workspace.topics).publish(report_topic_messages(spark, data_dir))
     counts, current = refresh_live_dashboard(spark, workspace.topics, data_dir, workspace.output)
-    count_rows = counts.toDF(*(column.removesuffix("_count") for column in counts.columns)).unpivot([], None, "group_key", "n")
+    tables = [column.removesuffix("_count") for column in counts.columns]
+    count_rows = counts.toDF(*tables).unpivot([], None, "group_key", "n")
     return current.selectExpr("topic AS report", "group_key", "sales_count AS n", *AMOUNTS).unionByName(
         count_rows.selectExpr("'table_counts' AS report", "*"), allowMissingColumns=True
     )

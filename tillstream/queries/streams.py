@@ -161,7 +161,8 @@ def stream_wh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return _output(spark, workspace).read(totals.WAREHOUSE_COUNTS.name)
 
 
-STREAM_WH_REPORTS_SQL = f"SELECT report, group_key, total_sales FROM ({WAREHOUSE_DASHBOARD_SQL}) WHERE report != 'totals'"
+STREAM_WH_REPORTS_SQL = f"""
+SELECT report, group_key, total_sales FROM ({WAREHOUSE_DASHBOARD_SQL}) WHERE report != 'totals'"""
 
 
 def stream_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,10 @@ from tillstream.schemas import MAX_TEXT_LENGTH
 
 ROWS_PER_CONNECTION = 20_000
 
+# If an executor is lost just after its task has committed, Spark's retry of that task runs into the primary key.
+# The insert then starts over with what is still missing.
+INSERT_ATTEMPTS = 3
+
 
 class Database:
     """The four tables behind a JDBC ``url``; ``properties`` holds the user, password and the like.
@@ -88,10 +92,15 @@ class Database:
         lowest, count = rows.selectExpr(f"min({key})", "count(*)").first()
         if count == 0:
             return
-        missing = rows.join(self._scan(table, from_id=lowest), key, "left_anti")
-        texts = (f"CAST({column} AS string) AS {column}" for column in _text_columns(table))
-        ordered = missing.selectExpr(key, *texts).repartitionByRange(self._connections(count), key)
-        ordered.sortWithinPartitions(key).write.jdbc(self.url, table, "append", self.properties)
+        texts = [f"CAST({column} AS string) AS {column}" for column in _text_columns(table)]
+        for attempts_left in reversed(range(INSERT_ATTEMPTS)):
+            missing = rows.join(self._scan(table, from_id=lowest), key, "left_anti").selectExpr(key, *texts)
+            ordered = missing.repartitionByRange(self._connections(count), key).sortWithinPartitions(key)
+            try:
+                return ordered.write.jdbc(self.url, table, "append", self.properties)
+            except Py4JJavaError:
+                if not attempts_left:
+                    raise
 
     def _scan(self, table: str, from_id: int | None = None) -> DataFrame:
         key = PRIMARY_KEYS[table]

@@ -1,4 +1,4 @@
-"""Export files: JSON arrays of sales, delivered into a folder.
+"""Export files: JSON arrays of sales in UTF-8, delivered into a folder.
 
 A name such as ``17_store4.json`` carries the file's delivery number. Spark passes over files of zero bytes
 and names that start with a dot or an underscore, so senders can upload under a hidden name and then rename.
@@ -7,31 +7,49 @@ and names that start with a dot or an underscore, so senders can upload under a
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.sources.folders import Folder, Location
 
-_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
+# A file of up to this many bytes is read whole by one task, a larger one in pieces by many.
+WHOLE_FILE_SETTING = "spark.tillstream.wholeFileBytes"
+DEFAULT_WHOLE_FILE_BYTES = 64 << 20
+
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_COLUMNS = (
     "try_cast(regexp_extract(_metadata.file_name, '^(-?[0-9]+)_') AS bigint) AS file_id",
     "_metadata.file_path AS file_name",
-    "value AS file_text",
 )
 
 
 def read_export_files(spark: SparkSession, location: Location) -> DataFrame:
-    """One row per file: ``file_id`` (null without a delivery number), ``file_name`` and ``file_text``."""
-    return spark.read.text(os.fspath(location), **_WHOLE_FILES).selectExpr(*_FILE_COLUMNS)
+    """One row per file: ``file_id`` (null without a delivery number), ``file_name`` and ``file_text``.
+
+    The text of a large file is null; ``read_pieces`` gets it.
+    """
+    return _with_texts(spark.read.load(os.fspath(location), "binaryFile", recursiveFileLookup=True))
 
 
 def watch_export_files(spark: SparkSession, location: Location) -> DataFrame:
     """The same rows as a stream that takes in each file once, as it arrives."""
     folder = Folder(spark, location)
     folder.create()
-    return spark.readStream.text(folder.path, **_WHOLE_FILES).selectExpr(*_FILE_COLUMNS)
+    return _with_texts(spark.readStream.load(folder.path, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True))
+
+
+def read_pieces(spark: SparkSession, location: Location, file_names: Sequence[str]) -> DataFrame:
+    """The named files, cut at every closing brace: ``text`` without that brace, and its rising ``place``."""
+    pieces = spark.read.text(os.fspath(location), lineSep="}", recursiveFileLookup=True)
+    return pieces.where(F.col("_metadata.file_path").isin(list(file_names))).selectExpr(
+        *_FILE_COLUMNS,
+        "_metadata.file_size AS file_size",
+        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS row) AS place",
+        "value AS text",
+    )
 
 
 def restore_export_files(archive: DataFrame, location: Location, split_by: str | None = None) -> None:
@@ -44,7 +62,7 @@ def restore_export_files(archive: DataFrame, location: Location, split_by: str |
     if folder.names():
         raise FileExistsError(folder.path)
     folder.create()
-    root = folder.path if ":" in folder.path else os.path.abspath(folder.path)
+    root = re.sub("^s3a:", "s3:", folder.uri)
 
     def write_files(files: Iterator[Row]) -> None:
         from pyarrow.fs import FileSystem
@@ -61,3 +79,9 @@ def restore_export_files(archive: DataFrame, location: Location, split_by: str |
         F.expr(f"format_string('%d_%s.json', file_id, {stem})"),
         F.expr("CAST(concat(file_text, chr(10)) AS binary)"),
     ).foreachPartition(write_files)
+
+
+def _with_texts(files: DataFrame) -> DataFrame:
+    limit = int(files.sparkSession.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+    whole = files.where(f"_metadata.file_size <= {limit}").selectExpr(*_FILE_COLUMNS, "string(content) AS file_text")
+    return whole.union(files.where(f"_metadata.file_size > {limit}").selectExpr(*_FILE_COLUMNS, "NULL"))

@@ -173,6 +173,7 @@ class Transaction:
 
     def __init__(self, base: Snapshot):
         self.base = base
+        self.spark = base.store.spark
         self.progress = dict(base.progress)
         self._store = base.store
         self._number = base.number + 1

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +22,8 @@ def start_query(
 ) -> StreamingQuery:
     """Call ``handle(batch, batch_id)`` for each micro-batch, recording progress in ``checkpoint``."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", os.fspath(checkpoint))
-    return (writer.trigger(**trigger) if trigger else writer).foreachBatch(handle).start()
+    with _local_state_width(stream.sparkSession):
+        return (writer.trigger(**trigger) if trigger else writer).foreachBatch(handle).start()
 
 
 def query_id(batch: DataFrame) -> str:
@@ -59,3 +61,21 @@ def add_to_totals(change: Transaction, table: Table, increments: DataFrame) -> N
     both = increments.selectExpr("*", "true AS touched").unionByName(stored.selectExpr("*", "false AS touched"))
     totals = both.groupBy(*table.key).agg(F.expr("max(touched) AS touched"), *sums)
     change.upsert(table.name, totals.where("touched"))
+
+
+@contextmanager
+def _local_state_width(spark: SparkSession) -> Iterator[None]:
+    """On one machine, and unless the session says otherwise, start queries with one state partition per core.
+
+    Spark cannot coalesce stateful shuffles, so its default would save 200 state stores in every micro-batch.
+    A query copies the settings when it starts.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if not spark.sparkContext.master.startswith("local") or spark.conf.get(setting, None):
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

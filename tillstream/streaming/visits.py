@@ -50,7 +50,7 @@ def _merge_visits(gap_seconds: int, purchases: DataFrame, change: Transaction) -
     # the hottest customer with no more rows than the clock has slots.
     slot = F.expr(f"floor(unix_seconds(sent_at) / {gap_seconds}) AS last_slot")
     measures = ("min(sent_at) AS first_at", "max(sent_at) AS last_at", "count(*) AS purchases", "sum(amount) AS amount")
-    with Scratch(change.base.store.spark, "batch") as scratch:
+    with Scratch(change.spark, "batch") as scratch:
         arrived = scratch.keep(purchases.groupBy("email", slot).agg(*map(F.expr, measures)))
         (earliest,) = arrived.selectExpr("min(last_slot)").first()
         if earliest is None:
