@@ -52,7 +52,9 @@ def _measured(pieces: DataFrame) -> DataFrame:
         outside = f"array_join(filter(parts, (part, i) -> i % 2 = {starts_in_string}), '')"
         return f"length(translate({outside}, ']}}', '')) - length(translate({outside}, '[{{', ''))"
 
-    marks = r"""regexp_replace(concat(text, '}'), r'\\.|[^"\\\[\]{}]+', '')"""
+    # Only brackets and unpaired quotes matter: plain text, escapes and pairs of quotes around plain text go.
+    plain = r"""[^"\\\[\]{}]"""
+    marks = rf"""regexp_replace(concat(text, '}}'), r'(?:{plain}++|"{plain}*+")++|\\.', '')"""
     return pieces.selectExpr("*", f"""split({marks}, '"') AS parts""").selectExpr(
         "* EXCEPT (parts)",
         "octet_length(text) + 1 AS bytes",

@@ -80,6 +80,7 @@ class Profile:
     def _find_slices(self, order: tuple[str, ...]) -> Column:
         position = ordering_value(order)
         if self.slices == 1:
+            # Always 0. Spark would drop a constant from the window, and warn although the table is known to be small.
             return F.expr(f"pmod(hash({position}), 1)")
         sample, every = self._sample(position), self._samples_per_slice()
         cuts = f"filter(sort_array(collect_list(value)), (value, i) -> (i + 1) % {every} = 0)"
@@ -121,6 +122,8 @@ def skew_join(
     hot = (profile or Profile(rows)).hot_keys(keys)
     if hot is None:
         return rows.join(table, list(keys), how)
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"Hot keys are known by their hash, so {', '.join(keys)} must have one type on both sides.")
     ways = F.when(hot.matches, hot.ways).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways).cast("int"))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))

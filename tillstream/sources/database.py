@@ -150,7 +150,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     try:
-        yield Database(spark, f"{url};create=true")
+        yield Database(spark, f"{url};create=true", max_connections=4)
     finally:
         # Derby reports a dropped database with an exception.
         with suppress(Py4JJavaError):

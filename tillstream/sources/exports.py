@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tillstream.sources.folders import Folder, Location
 
-# A file of up to this many bytes is read whole by one task, a larger one in pieces by many.
+# A file of up to this many bytes is read whole by one task, a larger one in pieces by many. Pieces cost several
+# times the work in all, so the limit is set by what fits a task's memory.
 WHOLE_FILE_SETTING = "spark.tillstream.wholeFileBytes"
-DEFAULT_WHOLE_FILE_BYTES = 64 << 20
+DEFAULT_WHOLE_FILE_BYTES = 256 << 20
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_COLUMNS = (
@@ -38,7 +39,9 @@ def watch_export_files(spark: SparkSession, location: Location) -> DataFrame:
     """The same rows as a stream that takes in each file once, as it arrives."""
     folder = Folder(spark, location)
     folder.create()
-    return _with_texts(spark.readStream.load(folder.path, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True))
+    # By default Spark would ignore a file that arrives with a modification time of more than a week ago.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return _with_texts(reader.load(folder.path, "binaryFile", _BINARY_FILE_SCHEMA))
 
 
 def read_pieces(spark: SparkSession, location: Location, file_names: Sequence[str]) -> DataFrame:

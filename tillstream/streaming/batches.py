@@ -7,11 +7,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.sources.folders import Location
+from tillstream.sources.folders import Folder, Location
 from tillstream.sources.store import Table, TableStore, Transaction
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -22,7 +22,7 @@ def start_query(
 ) -> StreamingQuery:
     """Call ``handle(batch, batch_id)`` for each micro-batch, recording progress in ``checkpoint``."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", os.fspath(checkpoint))
-    with _local_state_width(stream.sparkSession):
+    with _local_defaults(Folder(stream.sparkSession, checkpoint)):
         return (writer.trigger(**trigger) if trigger else writer).foreachBatch(handle).start()
 
 
@@ -64,18 +64,25 @@ def add_to_totals(change: Transaction, table: Table, increments: DataFrame) -> N
 
 
 @contextmanager
-def _local_state_width(spark: SparkSession) -> Iterator[None]:
-    """On one machine, and unless the session says otherwise, start queries with one state partition per core.
+def _local_defaults(checkpoint: Folder) -> Iterator[None]:
+    """Settings for a query on one machine, where the session has none. A query copies them when it starts.
 
     Spark cannot coalesce stateful shuffles, so its default would save 200 state stores in every micro-batch.
-    A query copies the settings when it starts.
+    Its default way of renaming a local checkpoint file starts several shell commands.
     """
-    setting = "spark.sql.shuffle.partitions"
-    if not spark.sparkContext.master.startswith("local") or spark.conf.get(setting, None):
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    spark, defaults = checkpoint.spark, {}
+    if spark.sparkContext.master.startswith("local") and checkpoint.uri.startswith("file:"):
+        defaults = {
+            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
+        }
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
+        for name in missing:
+            spark.conf.set(name, defaults[name])
         yield
     finally:
-        spark.conf.unset(setting)
+        for name in missing:
+            spark.conf.unset(name)
