@@ -47,6 +47,6 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small tables take the plans of large ones: sliced, salted, narrowed and never broadcast by size."""
-    monkeypatch.setattr("tillstream.sources.store.NARROW_ABOVE_BYTES", 0)
+    monkeypatch.setattr("tillstream.plans.sizes.NARROW_ABOVE_BYTES", 0)
     with settings(spark, {SLICE_ROWS_SETTING: "25", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -64,7 +64,8 @@ def test_identities_follow_long_chains_and_a_card_that_many_share(spark, as_if_l
     emails = [f"{number}@example.com" for number in rng.sample(range(1000), 400)]
     uses = [(email, f"chain {place + step}") for place, email in enumerate(emails[:100]) for step in (0, 1)]
     uses += [(email, "sha red") for email in emails[100:250]] + [(f" {emails[0].upper()}", "chain0")]
-    uses += [(rng.choice([*emails[240:], None, " "]), rng.choice([str(rng.randrange(120)), None, " "])) for _ in range(400)]
+    for _ in range(400):
+        uses.append((rng.choice([*emails[240:], None, " "]), rng.choice([str(rng.randrange(120)), None, " "])))
 
     purchases = Counter(cleaned(email) for email, _ in uses if cleaned(email))
     identity, holder = {email: {email} for email in purchases}, {}
@@ -87,9 +88,13 @@ def test_pair_counts_are_exact_beside_giant_baskets(spark, as_if_large, giants):
     for customer, product in purchases:
         buyers[product].add(customer)
     everyone = len({customer for customer, _ in purchases})
-    pairs = [(a, b, len(buyers[a] & buyers[b]), len(buyers[a]), len(buyers[b])) for a, b in combinations(sorted(buyers), 2)]
+    pairs = [
+        (a, b, len(buyers[a] & buyers[b]), len(buyers[a]), len(buyers[b])) for a, b in combinations(sorted(buyers), 2)
+    ]
     together = [(*pair, pair[2] * everyone / (pair[3] * pair[4])) for pair in pairs if pair[2] >= 3]
-    similar = [(a, b, both, both / (m + n - both)) for a, b, both, m, n in pairs if min(m, n) >= 5 and 6 * both >= m + n]
+    similar = [
+        (a, b, both, both / (m + n - both)) for a, b, both, m, n in pairs if min(m, n) >= 5 and 6 * both >= m + n
+    ]
 
     table = facts(spark, [*purchases, (None, 1), (1, None)])
     assert together and rows_of(baskets.bought_together(table, block_size=6)) == together

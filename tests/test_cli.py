@@ -45,7 +45,8 @@ def test_a_second_run_of_a_path_takes_only_the_new_files(spark, tmp_path, run):
 
     run("report-path --inbox @inbox --workspace @work --once")
     run("follow-reports --report-topics @work/topics --output @current --checkpoint @follower --once")
-    assert rows_of(TableStore.open(spark, tmp_path / "current").read("total_sales_summary"), "number_of_sales") == [(7,)]
+    summary = TableStore.open(spark, tmp_path / "current").read("total_sales_summary")
+    assert rows_of(summary, "number_of_sales") == [(7,)]
 
 
 def test_a_query_is_written_to_a_new_folder(spark, tmp_path, run, awkward_dir):

@@ -35,7 +35,8 @@ def test_every_column_survives_and_a_second_export_adds_only_the_rest(spark, dat
 
 def test_reading_tasks_get_even_shares_despite_gaps_in_the_ids(spark, database, empty_dir, monkeypatch):
     monkeypatch.setattr("tillstream.sources.database.ROWS_PER_CONNECTION", 50)
-    sales = spark.range(400).selectExpr("if(id = 0, 1e17, id)::bigint AS sale_id", "id AS customer_id", "1L AS product_id")
+    ids = spark.range(400).selectExpr(f"if(id = 0, {1 << 56}, id) AS sale_id")
+    sales = ids.selectExpr("sale_id", "1L AS customer_id", "1L AS product_id")
     database.append(read_warehouse_tables(spark, empty_dir)._replace(sales=sales))
     sizes = [size for _, size in database.read().sales.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 400 and max(sizes) <= 100

@@ -112,7 +112,8 @@ def test_categories_come_from_training_products_only(spark, as_if_large):
     sales = [sale(seq, product_name=name, category=category) for seq, (name, category) in enumerate(labels)]
     predicted = evaluate_categories(frame(spark, "sale_events", sales)).predictions
     assert rows_of(predicted) == [("", None, "Home"), ("Big KITE", "Secret", "Toys")]
-    assert rows_of(evaluate_categories(frame(spark, "sale_events", sales[:1])).predictions) == [("Red Kite", None, None)]
+    untrained = evaluate_categories(frame(spark, "sale_events", sales[:1])).predictions
+    assert rows_of(untrained) == [("Red Kite", None, None)]
 
 
 def test_cost_estimates_beat_one_ratio_for_all(archive):
@@ -197,7 +198,8 @@ def test_the_forecast_covers_every_day_and_ignores_those_days(spark, awkward_dir
     assert all(0 <= row[4] < math.inf for row in found)
 
     doubled = sales.union(sales.where(f"sent_at >= timestamp'{days[7]} 00:00:00Z'"))
-    assert [row[4] for row in rows_of(evaluate_forecast(doubled).predictions)] == pytest.approx([row[4] for row in found])
+    again = rows_of(evaluate_forecast(doubled).predictions)
+    assert [row[4] for row in again] == pytest.approx([row[4] for row in found])
 
 
 def test_the_curve_follows_trend_and_weekdays_but_not_a_promotion():

@@ -150,7 +150,8 @@ def test_a_file_read_in_pieces_gives_what_it_gives_whole(spark, tmp_path, as_if_
         return [value(depth - 1)] if rng.random() < 0.2 else {"city": value(depth - 1), text: value(depth - 1)}
 
     sound = [json.dumps([value(3) for _ in range(size)], ensure_ascii=False) for size in (300, 40, 3, 1, 0)]
-    texts = [*sound, "[1, 2]", "[{}]", " [ {} , 7 ] ", "[{}]}", "[{}] x", "[{} {}]", "[{}.5]", "[{},]", "{}", "[{}][{}]"]
+    texts = [*sound, "[1, 2]", "[{}]", " [ {} , 7 ] "]
+    texts += ["[{}]}", "[{}] x", "[{} {}]", "[{}.5]", "[{},]", "{}", "[{}][{}]"]
     for _ in range(25):
         at = rng.randrange(1, len(sound[1]))
         texts.append(sound[1][:at] + rng.choice(["", sound[1][at + 1 :]]))
@@ -167,7 +168,8 @@ def test_an_arriving_large_file_with_a_stray_quote_is_set_aside_unassembled(spar
     monkeypatch.setattr("tillstream.operators.large_files.MAX_STRETCH_BYTES", 100)
     inbox, text = tmp_path / "in box", json.dumps([{"sale_id": number} for number in range(30)])
     inbox.mkdir()
-    for name, content in {"1_stray": text.replace("3", '"', 1), "2_large": text, "3_small": '[{"sale_id": 30}]'}.items():
+    files = {"1_stray": text.replace("3", '"', 1), "2_large": text, "3_small": '[{"sale_id": 30}]'}
+    for name, content in files.items():
         (inbox / name).write_text(content)
     with settings(spark, {WHOLE_FILE_SETTING: "100"}):
         places = (tmp_path / name for name in ("sales", "aside", "checkpoint"))

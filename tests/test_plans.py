@@ -45,7 +45,21 @@ def test_sliced_windows_equal_plain_ones(lopsided, as_if_large, by, order):
 def test_salted_joins_equal_plain_ones(spark, lopsided, as_if_large, how):
     table = spark.createDataFrame([("hot", 1), ("hot", 2), ("k3", 3), (None, 4), ("none", 5)], "key string, n int")
     assert Profile(lopsided).hot_keys(["key"]).ways > 8
-    assert rows_of(skew_join(lopsided, table, ["key"], how, spread_by="id")) == rows_of(lopsided.join(table, "key", how))
+    salted = skew_join(lopsided, table, ["key"], how, spread_by="id")
+    assert rows_of(salted) == rows_of(lopsided.join(table, "key", how))
+
+
+@pytest.mark.parametrize(("threshold", "salted"), [("1m", False), ("1k", True)])
+def test_a_table_is_broadcast_only_under_the_threshold(spark, lopsided, capsys, threshold, salted):
+    with settings(spark, {SLICE_ROWS_SETTING: "25", "spark.sql.autoBroadcastJoinThreshold": threshold}):
+        skew_join(lopsided, spark.range(1000).toDF("value"), ["value"], "left", spread_by="id").explain()
+    plan = capsys.readouterr().out
+    assert ("_salt" in plan, "BroadcastHashJoin" in plan) == (salted, not salted)
+
+
+def test_keys_of_different_types_are_not_salted_wrongly(spark, lopsided, as_if_large):
+    with pytest.raises(TypeError, match="one type"):
+        skew_join(lopsided, spark.range(9).selectExpr("int(id) AS value"), ["value"], spread_by="id")
 
 
 def test_a_hot_key_and_a_bunched_order_are_spread_over_tasks(spark):

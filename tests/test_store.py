@@ -82,7 +82,7 @@ def test_a_lookup_narrows_a_large_table_only_by_few_keys(store, rows, as_if_larg
     snapshot = store.replace({"keyed": rows(("a", 1), ("b", 2), (None, 3))})
     wanted = rows(("a", 0), (None, 0)).select("name")
     assert rows_of(snapshot.read("keyed", near=wanted)) == [(None, 3), ("a", 1)]
-    monkeypatch.setattr("tillstream.sources.store.MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr("tillstream.plans.sizes.MAX_BROADCAST_KEYS", 1)
     assert snapshot.read("keyed", near=wanted).count() == 3
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import date
+from operator import methodcaller
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,24 +30,23 @@ def snapshots(rows, batch_no: str, start, tmp_path, **options):
         yield TableStore(rows.sparkSession, tmp_path / "output", []).snapshot()
 
 
-@pytest.mark.parametrize(
-    ("start", "table", "columns", "sql"),
-    [
-        (windows.start_trending_products, "trending_products", ["*"], queries.STREAM_TRENDING_PRODUCTS_SQL),
-        (alerts.start_card_burst_alerts, "card_alerts", ["*"], queries.STREAM_CARD_BURSTS_SQL),
-        (
-            visits.start_visits,
-            "visits",
-            ["email", "first_at", "last_at", "purchases", "double(amount) AS amount"],
-            queries.STREAM_CUSTOMER_SESSIONS_SQL,
-        ),
-    ],
-    ids=["trending", "bursts", "visits"],
-)
-def test_arrival_order_and_restarts_do_not_matter(spark, awkward_dir, as_if_large, tmp_path, start, table, columns, sql):
+ORDER_FREE_JOBS = {
+    "trending": (
+        windows.start_trending_products,
+        methodcaller("read", "trending_products"),
+        queries.STREAM_TRENDING_PRODUCTS_SQL,
+    ),
+    "bursts": (alerts.start_card_burst_alerts, methodcaller("read", "card_alerts"), queries.STREAM_CARD_BURSTS_SQL),
+    "visits": (visits.start_visits, visits.current_visits, queries.STREAM_CUSTOMER_SESSIONS_SQL),
+}
+
+
+@pytest.mark.parametrize("job", ORDER_FREE_JOBS)
+def test_arrival_order_and_restarts_do_not_matter(spark, awkward_dir, as_if_large, tmp_path, job):
+    start, result, sql = ORDER_FREE_JOBS[job]
     *_, last = snapshots(read_table(spark, awkward_dir, "sale_events"), "pmod(hash(seq), 4)", start, tmp_path)
-    assert last.read(table).count() > 10
-    assert_matches_sql(last.read(table).selectExpr(*columns), sql, awkward_dir)
+    assert result(last).count() > 10
+    assert_matches_sql(result(last), sql, awkward_dir)
 
 
 def test_a_late_sale_joins_two_visits(spark, tmp_path):
@@ -80,7 +80,8 @@ def test_a_day_closes_at_the_same_sale_however_the_batches_fall(spark, tmp_path,
 def test_a_very_late_sale_counts_unless_a_lateness_is_set(spark, tmp_path, lateness, first_hour):
     sales = frame(spark, "sale_events", [sale(0, 0), sale(1, 100 * HOUR), sale(2, 100 * HOUR), sale(4, HOUR - 1)])
     *_, last = snapshots(sales, "seq DIV 2", windows.start_hourly_sales, tmp_path, lateness=lateness)
-    assert [count for _, count in rows_of(last.read("hourly_sales"), "hour_start", "number_of_sales")] == [first_hour, 2]
+    hours = rows_of(last.read("hourly_sales"), "hour_start", "number_of_sales")
+    assert [count for _, count in hours] == [first_hour, 2]
 
 
 def test_state_survives_a_batch_that_was_stored_but_not_checkpointed(spark, tmp_path):
@@ -96,7 +97,8 @@ def test_seen_keys_are_remembered_across_restarts(spark, tmp_path):
     keys = ["a", "b", "a", None, "None", "A", "a", None, "None", "b", "c", "c"]
     messages = frame(spark, "sale_messages", [message(sale(seq)) | {"msg_key": key} for seq, key in enumerate(keys)])
     list(snapshots(messages.orderBy(F.desc("seq")), "seq DIV 6", dedup.start_deduplication, tmp_path))
-    assert [seq for (seq,) in rows_of(open_topic(spark, tmp_path / "output").read(), "seq")] == [0, 1, 3, 4, 5, 7, 8, 10]
+    forwarded = rows_of(open_topic(spark, tmp_path / "output").read(), "seq")
+    assert [seq for (seq,) in forwarded] == [0, 1, 3, 4, 5, 7, 8, 10]
 
 
 def test_the_archive_is_counted_once_however_often_the_job_starts(spark, tmp_path):

@@ -52,7 +52,10 @@ def test_a_kafka_location_subscribes_from_the_start(spark):
 
 def test_kafka_records_become_messages_and_back(spark):
     records = spark.createDataFrame(
-        [(b"7", "é".encode(), "sales", 3, 2, START, [("a", b"1"), ("a", b"2")]), (None, None, "sales", 1, 2, START, None)],
+        [
+            (b"7", "é".encode(), "sales", 3, 2, START, [("a", b"1"), ("a", b"2")]),
+            (None, None, "sales", 1, 2, START, None),
+        ],
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
         "headers array<struct<key: string, value: binary>>",
     )

@@ -117,9 +117,8 @@ def _with_out_weights(edges: DataFrame) -> tuple[DataFrame, Profile]:
     with Scratch(edges.sparkSession, "edges") as scratch:
         edges = scratch.keep(edges)
         totals = edges.groupBy("source").agg(F.expr("sum(weight) AS out_weight"))
-        profile = Profile(edges)
-        weighted = materialize(skew_join(edges, totals, ["source"], spread_by="target", profile=profile), "edges")
-    return weighted, Profile(weighted, profile.count)
+        weighted = materialize(skew_join(edges, totals, ["source"], spread_by="target"), "edges")
+    return weighted, Profile(weighted)
 
 
 def _with_lowest(rows: DataFrame, neighbours: DataFrame, profile: Profile) -> DataFrame:

@@ -86,13 +86,12 @@ def price_outliers(sales: DataFrame, factor: int = 3, min_sales: int = 5) -> Dat
 
     The median is exact. It is read off a count per distinct price, so the sales themselves are never sorted.
     """
-    priced, profile = _priced(sales), Profile(sales)
-    positive = priced.where("sale_price > 0")
+    priced = cast_prices(sales, ["sale_price"]).where("product_name IS NOT NULL")
+    per_price = materialize(priced.groupBy("product_name", "sale_price").count(), "price-counts")
     counts = sliced_window(
-        positive.groupBy("product_name", "sale_price").count(),
+        per_price.where("sale_price > 0"),
         by=["product_name"],
         order=["sale_price"],
-        profile=Profile(positive, profile.count),
         reached=running_sum("count"),
         total=group_sum("count"),
     )
@@ -101,7 +100,7 @@ def price_outliers(sales: DataFrame, factor: int = 3, min_sales: int = 5) -> Dat
     direction = f"""CASE WHEN sale_price > {factor} * usual_price THEN 'high'
         WHEN {factor} * sale_price < usual_price THEN 'low' END AS direction"""
     return (
-        skew_join(priced, usual, ["product_name"], spread_by="seq", profile=profile)
+        skew_join(priced, usual, ["product_name"], spread_by="seq", profile=Profile(sales))
         .selectExpr("seq", "product_name", "sale_price", "usual_price", direction)
         .where("direction IS NOT NULL")
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from functools import partial
 from typing import Any
 
@@ -37,7 +36,7 @@ def set_aside_store(spark: SparkSession, location: Location) -> TableStore:
 
 
 def read_sale_files(spark: SparkSession, inbox: Location) -> tuple[DataFrame, DataFrame]:
-    """The flat sales in a folder of export files, and the files that cannot be read. Each is parsed once."""
+    """The flat sales in a folder of export files, and the files that cannot be read."""
     items = _split(read_export_files(spark, inbox), inbox, Scratch(spark, "export-items"))
     return item_sales(items), items.where("item_no IS NULL").select("file_id", "file_name", "problem")
 
@@ -89,21 +88,19 @@ def screen_messages(messages: DataFrame, output: Location) -> Snapshot:
         return store.replace({"accepted": checked.where(ACCEPTED), "rejected": checked.where(f"NOT {ACCEPTED}")})
 
 
-def _split(
-    files: DataFrame, inbox: Location, scratch: Scratch, then: Callable[[DataFrame], DataFrame] = lambda items: items
-) -> DataFrame:
-    """The elements of all files, whole or read in pieces, passed through ``then`` and kept in ``scratch``."""
-    items = scratch.keep(then(split_files(files)))
+def _split(files: DataFrame, inbox: Location, scratch: Scratch) -> DataFrame:
+    """The keyed elements of all files, whether read whole or in pieces, kept in ``scratch``."""
+    items = scratch.keep(key_items(split_files(files)))
     large = [row.file_name for row in items.where("problem = 'unread'").select("file_name").collect()]
     if not large:
         return items
     from_pieces = split_pieces(read_pieces(items.sparkSession, inbox, large), scratch)
-    return items.where("NOT problem <=> 'unread'").union(scratch.keep(then(from_pieces)))
+    return items.where("NOT problem <=> 'unread'").union(scratch.keep(key_items(from_pieces)))
 
 
 def _publish_files(inbox: Location, topic: Topic, label: str | None, files: DataFrame, change: Transaction) -> None:
     with Scratch(change.spark, "export-items") as scratch:
-        items = _split(files, inbox, scratch, then=key_items)
+        items = _split(files, inbox, scratch)
         outcomes = dict(items.groupBy("problem").count().collect())
         published = outcomes.pop(None, 0)
         writes = [lambda: topic.publish(item_messages(items, topic.next_seq()), label)] if published else []

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tillstream.functions.numbers import whole_number
+
 
 class Warehouse(NamedTuple):
     """One state of the four tables. Only their ids are known to be unique and never null."""
@@ -71,3 +74,15 @@ WAREHOUSE_COLUMNS = {
 }
 
 PRIMARY_KEYS = {**{dimension.table: dimension.id for dimension in DIMENSIONS}, "sales": "sale_id"}
+FOREIGN_KEYS = {"products": ("category_id",), "sales": ("customer_id", "product_id")}
+
+
+def cast_keys(rows: DataFrame, table: str) -> DataFrame:
+    """Read a table's text foreign keys as integers; text that is no integer points at nothing."""
+    return rows.withColumns({key: whole_number(key) for key in FOREIGN_KEYS.get(table, ())})
+
+
+def highest_ids(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The highest id of each named table, in one job. An empty table has no entry."""
+    ids = [rows.selectExpr(f"'{name}' AS name", f"{PRIMARY_KEYS[name]} AS id") for name, rows in tables.items()]
+    return dict(reduce(DataFrame.union, ids).groupBy("name").max("id").collect())

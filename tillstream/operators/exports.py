@@ -33,7 +33,7 @@ def split_files(files: DataFrame) -> DataFrame:
 def item_sales(items: DataFrame) -> DataFrame:
     """The objects among split elements as flat sales, each with its origin."""
     fields = ("sale_id", *SALE_FIELDS)
-    return decode_sales(items.where("problem IS NULL"), fields).select("file_id", "item_no", *fields)
+    return decode_sales(items.where("msg_value IS NOT NULL"), fields).select("file_id", "item_no", *fields)
 
 
 def key_items(items: DataFrame) -> DataFrame:

@@ -7,21 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.numbers import whole_number
 from tillstream.functions.text import folded, natural_key
-from tillstream.model import CATEGORIES, CUSTOMERS, PRIMARY_KEYS, PRODUCTS, Dimension, Warehouse
+from tillstream.model import CATEGORIES, CUSTOMERS, PRIMARY_KEYS, PRODUCTS, Dimension, Warehouse, cast_keys
 from tillstream.operators.dimensions import warehouse_columns
 from tillstream.plans.scratch import materialize
 from tillstream.plans.skew import Profile, skew_join
 from tillstream.plans.windows import row_number, sliced_window
 
-FOREIGN_KEYS = {"products": ("category_id",), "sales": ("customer_id", "product_id")}
-
-
-def cast_keys(rows: DataFrame, table: str) -> DataFrame:
-    """Read a table's text foreign keys as integers; text that is no integer points at nothing."""
-    return rows.withColumns({key: whole_number(key) for key in FOREIGN_KEYS.get(table, ())})
-
 
 def unseen_facts(pulled: DataFrame, stored: DataFrame) -> DataFrame:
     """The pulled facts that are not stored yet, once each. Pulled rows of one ``sale_id`` are copies."""

@@ -9,10 +9,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.plans.sizes import fits_broadcast
+
 # Rows that one task may take without being split further.
 SLICE_ROWS_SETTING = "spark.tillstream.sliceRows"
 DEFAULT_SLICE_ROWS = 1 << 17
@@ -33,18 +36,25 @@ class HotKeys:
 class Profile:
     """How large a table is, and how to cut it into slices of about equal size.
 
-    Profile a stored or cached table: it is counted once and sampled once per question. A table that fits
-    one slice is not sampled at all.
+    Profile a stored or cached table: it is counted at the first question, unless the ``count`` is given, and
+    sampled once per question. A table that fits one slice is not sampled at all.
     """
 
     def __init__(self, rows: DataFrame, count: int | None = None):
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        self.count = rows.count() if count is None else count
-        self.slices = min(max(math.ceil(self.count / slice_rows), 1), MAX_SLICES)
         self._rows = rows
+        self._count = count
         self._hot: dict[tuple[str, ...], HotKeys | None] = {}
         self._slice_numbers: dict[tuple[str, ...], Column] = {}
 
+    @cached_property
+    def count(self) -> int:
+        return self._rows.count() if self._count is None else self._count
+
+    @cached_property
+    def slices(self) -> int:
+        slice_rows = int(self._rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        return min(max(math.ceil(self.count / slice_rows), 1), MAX_SLICES)
+
     def hot_keys(self, keys: Sequence[str]) -> HotKeys | None:
         """The values of the ``keys`` columns that fill half a slice or more, if there are any."""
         keys = tuple(keys)
@@ -114,11 +124,13 @@ def skew_join(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key, however lopsided the rows' keys are.
 
-    Rows of a hot key are salted by the column ``spread_by`` and the table's row is repeated once per salt.
-    The salt is a hash, not a random number, so a retried task sends each row where it went before. Nothing
-    is forced to broadcast; Spark does that when it knows the table to be small. ``how`` is one of the joins
-    that keep no unmatched table rows: inner, left, left_semi or left_anti.
+    A table under the session's broadcast threshold is broadcast, and the rows stay where they are. Otherwise the
+    rows of each hot key are salted by the column ``spread_by``, and the table's row is repeated once per salt.
+    The salt is a hash, not a random number, so a retried task sends each row where it went before. ``how`` is
+    one of the joins that keep no unmatched table rows: inner, left, left_semi or left_anti.
     """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
     hot = (profile or Profile(rows)).hot_keys(keys)
     if hot is None:
         return rows.join(table, list(keys), how)

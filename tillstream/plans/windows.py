@@ -45,6 +45,12 @@ def row_number(after: int = 0) -> Measure:
     return running_sum("1L", after)
 
 
+def running_max(value: str) -> Measure:
+    """The highest ``value`` of this and all earlier rows."""
+    inside, across = (f"max({{value}}) OVER ({{window}} {frame})" for frame in (_SO_FAR, _BEFORE))
+    return Measure(value, inside, "max({value})", across, "greatest({inside}, {across})")
+
+
 def group_sum(value: str) -> Measure:
     """The sum of ``value`` over the row's whole group."""
     total = f"sum({{value}}) OVER ({{window}} {_ALL})"

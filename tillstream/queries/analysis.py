@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.analytics import baskets, customers, identities, product_graph, revenue, sketches
-from tillstream.jobs.dashboards import deliver
 from tillstream.queries import sql_parts as sql
 from tillstream.queries.inputs import new_workspace
 from tillstream.sources.datasets import read_table
+from tillstream.sources.store import deliver
 
 
 def geo_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

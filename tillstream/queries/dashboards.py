@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.states import STATE_CODES
-from tillstream.jobs.dashboards import deliver, refresh_live_dashboard, refresh_warehouse_dashboard, stack_dashboard
+from tillstream.jobs.dashboards import refresh_live_dashboard, refresh_warehouse_dashboard, stack_dashboard
 from tillstream.jobs.paths import run_warehouse_path, start_report_path
 from tillstream.operators import warehouse_reports as reports
 from tillstream.operators.reports import AMOUNTS
@@ -15,6 +15,7 @@ from tillstream.queries.reports import AMOUNT, LATEST_UPDATES_SQL, current_repor
 from tillstream.sources.datasets import read_table, read_warehouse_tables
 from tillstream.sources.exports import restore_export_files
 from tillstream.sources.replay import Replay, in_batches
+from tillstream.sources.store import deliver
 from tillstream.sources.topics import FileBroker
 
 _PRODUCTS = f"""(

@@ -95,7 +95,7 @@ WITH pauses AS (
     SELECT *, epoch_us(sent_at) - lag(epoch_us(sent_at)) OVER (PARTITION BY email ORDER BY sent_at) AS pause
     FROM {sql.PRICED_EVENTS} WHERE email != ''),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY email ORDER BY sent_at) AS visit FROM pauses)
+    SELECT *, sum(if(pause > 1800000000, 1, 0)) OVER (PARTITION BY email ORDER BY sent_at) AS visit FROM pauses)
 SELECT email, min(sent_at) AS first_at, max(sent_at) AS last_at, count(*) AS purchases,
        CAST(sum(sale_price) AS DOUBLE) AS amount
 FROM numbered GROUP BY email, visit"""

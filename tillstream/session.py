@@ -29,3 +29,8 @@ def build_session(
     """Start or reuse a session. No job depends on these defaults for its results."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def prefixed_settings(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose names start with ``prefix``, under the rest of their names."""
+    return {name.removeprefix(prefix): value for name, value in spark.conf.getAll.items() if name.startswith(prefix)}

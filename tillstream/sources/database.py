@@ -7,15 +7,20 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from functools import partial
+from itertools import pairwise
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.model import DIMENSIONS, PRIMARY_KEYS, WAREHOUSE_COLUMNS, Warehouse
-from tillstream.operators.maintenance import cast_keys
+from tillstream.model import DIMENSIONS, PRIMARY_KEYS, WAREHOUSE_COLUMNS, Warehouse, cast_keys
 from tillstream.plans.concurrent import together
 from tillstream.schemas import MAX_TEXT_LENGTH
+from tillstream.session import prefixed_settings
+
+# Session settings with this prefix are options of Spark's JDBC source, such as ``user`` and ``password``.
+OPTION_PREFIX = "spark.tillstream.jdbcOption."
+DEFAULT_PROPERTIES = {"batchsize": "5000", "fetchsize": "5000"}
 
 ROWS_PER_CONNECTION = 20_000
 
@@ -40,7 +45,7 @@ class Database:
     ):
         self.spark = spark
         self.url = url
-        self.properties = {"batchsize": "5000", "fetchsize": "5000", **(properties or {})}
+        self.properties = {**DEFAULT_PROPERTIES, **prefixed_settings(spark, OPTION_PREFIX), **(properties or {})}
         self.max_connections = max_connections
 
     def create(self) -> None:
@@ -76,11 +81,12 @@ class Database:
     @contextmanager
     def connection(self) -> Iterator[Any]:
         """A ``java.sql.Connection``, for the statements that Spark's JDBC source cannot send."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        # Opened the way Spark opens its own, so that a connector given with --jars or --packages is found.
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap(self.properties)
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self.url, "sales", settings)
+        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        connection = dialect.createConnectionFactory(options).apply(-1)
         try:
             yield connection
         finally:
@@ -103,38 +109,31 @@ class Database:
                     raise
 
     def _scan(self, table: str, from_id: int | None = None) -> DataFrame:
-        key = PRIMARY_KEYS[table]
-        with self.connection() as connection:
-            ranges = self._id_ranges(connection, table, "1 = 1" if from_id is None else f"{key} >= {from_id}")
+        key, ranges = PRIMARY_KEYS[table], self._id_ranges(table, from_id)
         if not ranges:
             return self.spark.read.schema(WAREHOUSE_COLUMNS[table]).parquet().limit(0)
-        predicates = [f"{key} BETWEEN {low} AND {high}" for _, low, high in ranges]
+        predicates = [f"{key} BETWEEN {first} AND {last}" for first, last in ranges]
         rows = self.spark.read.jdbc(self.url, table, predicates=predicates, properties=self.properties)
         texts = (f"CAST({column} AS string) AS {column}" for column in _text_columns(table))
         return cast_keys(rows.selectExpr(f"CAST({key} AS bigint) AS {key}", *texts), table)
 
-    def _id_ranges(self, connection: Any, table: str, condition: str) -> list[tuple[int, int, int]]:
-        """``(rows, lowest id, highest id)`` per reading task.
+    def _id_ranges(self, table: str, from_id: int | None) -> list[tuple[int, int]]:
+        """The first and last id of each reading task.
 
-        Ids have gaps, so equal strides could put nearly all rows in one task. The fullest range is halved
-        instead, until there are enough.
+        Ids have gaps, so equal strides could put nearly all rows in one task. The ranges come from one walk
+        along the primary key instead, in steps of equally many rows.
         """
         key = PRIMARY_KEYS[table]
-
-        def measure(where: str) -> tuple[int, int, int]:
-            query = f"SELECT COUNT(*), MIN({key}), MAX({key}) FROM {table} WHERE {where}"
-            result = connection.createStatement().executeQuery(query)
-            result.next()
-            return result.getLong(1), result.getLong(2), result.getLong(3)
-
-        whole = measure(condition)
-        ranges = [whole] if whole[0] else []
-        while 0 < len(ranges) < self._connections(whole[0]):
-            _, low, high = ranges.pop()
-            middle = (low + high) // 2
-            halves = (f"{key} BETWEEN {low} AND {middle}", f"{key} BETWEEN {middle + 1} AND {high}")
-            ranges = sorted([*ranges, *map(measure, halves)])
-        return ranges
+        with self.connection() as connection:
+            wanted = "" if from_id is None else f"WHERE {key} >= {from_id}"
+            count, first, last = _numbers(connection, f"SELECT COUNT(*), MIN({key}), MAX({key}) FROM {table} {wanted}")
+            if count == 0:
+                return []
+            starts, tasks = [first], self._connections(count)
+            step = f"ORDER BY {key} OFFSET {count // tasks} ROWS FETCH FIRST 1 ROW ONLY"
+            while len(starts) < tasks:
+                starts += _numbers(connection, f"SELECT {key} FROM {table} WHERE {key} >= {starts[-1]} {step}")
+        return [(start, end - 1) for start, end in pairwise([*starts, last + 1])]
 
     def _connections(self, rows: int) -> int:
         return min(math.ceil(rows / ROWS_PER_CONNECTION), self.max_connections)
@@ -153,8 +152,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
         yield Database(spark, f"{url};create=true", max_connections=4)
     finally:
         # Derby reports a dropped database with an exception.
-        with suppress(Py4JJavaError):
-            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
+        with suppress(Py4JJavaError), Database(spark, f"{url};drop=true").connection():
+            pass
 
 
 def _text_columns(table: str) -> list[str]:
@@ -166,6 +165,12 @@ def _overlong(table: str) -> str:
     return f"greatest(0, {lengths}) > {MAX_TEXT_LENGTH}"
 
 
+def _numbers(connection: Any, query: str) -> list[int]:
+    result = connection.createStatement().executeQuery(query)
+    result.next()
+    return [result.getLong(column + 1) for column in range(result.getMetaData().getColumnCount())]
+
+
 def _table_names(connection: Any) -> set[str]:
     tables, names = connection.getMetaData().getTables(None, connection.getSchema(), "%", None), set()
     while tables.next():

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.session import prefixed_settings
+
 KAFKA_SCHEME = "kafka://"
 
 # Session settings with this prefix are passed to the connector, such as ``maxOffsetsPerTrigger`` or
@@ -19,11 +21,7 @@ class KafkaBroker:
 
     def __init__(self, spark: SparkSession, servers: str):
         self.spark = spark
-        self.options = {"kafka.bootstrap.servers": servers} | {
-            name.removeprefix(OPTION_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(OPTION_PREFIX)
-        }
+        self.options = {"kafka.bootstrap.servers": servers} | prefixed_settings(spark, OPTION_PREFIX)
 
     def read(self, *topics: str) -> DataFrame:
         return from_records(self.spark.read.format("kafka").options(**self.read_options(*topics)).load())

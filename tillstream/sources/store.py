@@ -25,16 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.plans.concurrent import together
+from tillstream.plans.sizes import narrow
 from tillstream.plans.skew import ordering_value
 from tillstream.sources.folders import Folder, Location
 
 # A table with more folders than this has its newest, small ones rewritten as one.
 MAX_SEGMENTS = 24
 
-# A lookup narrows a table above this size by broadcasting at most this many eight-byte key hashes.
-NARROW_ABOVE_BYTES = 16 << 20
-MAX_BROADCAST_KEYS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Table:
@@ -157,8 +154,8 @@ class Snapshot:
         """
         table, segments = self.store.tables[name], self.segments.get(name, [])
         rows = _scan(self.store, table, segments).where(where)
-        if near is not None and sum(segment.size for segment in segments) > NARROW_ABOVE_BYTES:
-            rows = _narrow(rows, near)
+        if near is not None:
+            rows = narrow(rows, near)
         if table.key is None:
             return rows
         current = _newest_versions(rows, table) if len(segments) > 1 else rows
@@ -228,6 +225,14 @@ class Transaction:
         self._add(table, rows)
 
 
+def deliver(tables: Mapping[str, DataFrame], output: Location) -> dict[str, DataFrame]:
+    """Replace the named tables at ``output`` in one commit, and return them as read back."""
+    spark = next(iter(tables.values())).sparkSession
+    definitions = [Table(name, ", ".join(map(" ".join, rows.dtypes))) for name, rows in tables.items()]
+    snapshot = TableStore(spark, output, definitions).replace(tables)
+    return {name: snapshot.read(name) for name in tables}
+
+
 def _commit_name(number: int) -> str:
     return f"{number:010d}.json"
 
@@ -253,11 +258,3 @@ def _newest_versions(rows: DataFrame, table: Table) -> DataFrame:
     version = ordering_value([*table.version, "_commit"])
     newest = (F.expr(f"max_by({name}, {version}) AS {name}") for name in rows.columns if name not in table.key)
     return rows.groupBy(*table.key).agg(*newest).selectExpr(*rows.columns)
-
-
-def _narrow(rows: DataFrame, near: DataFrame) -> DataFrame:
-    if near.count() > MAX_BROADCAST_KEYS:
-        return rows
-    key_hash = F.xxhash64(*near.columns)
-    wanted = F.broadcast(near.select(key_hash.alias("_wanted")).distinct())
-    return rows.join(wanted, key_hash == F.col("_wanted"), "left_semi")

@@ -8,8 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.model import DIMENSIONS, WAREHOUSE_COLUMNS, Warehouse
-from tillstream.operators.dimensions import highest_ids
+from tillstream.model import DIMENSIONS, WAREHOUSE_COLUMNS, Warehouse, highest_ids
 from tillstream.plans.concurrent import together
 from tillstream.sources.database import Database
 from tillstream.sources.datasets import read_warehouse_tables

@@ -14,6 +14,7 @@ from tillstream.functions.numbers import MONEY, money
 from tillstream.functions.text import card_number
 from tillstream.operators.dimensions import price_list
 from tillstream.plans.scratch import Scratch, materialize
+from tillstream.plans.sizes import narrow
 from tillstream.plans.skew import skew_join
 from tillstream.sources.folders import Location
 from tillstream.sources.store import Table, TableStore, Transaction
@@ -36,7 +37,7 @@ def price_alerts(sales: DataFrame, prices: DataFrame, max_move_percent: int = 20
         WHEN sale_price < stored_cost THEN 'below_cost'
         WHEN stored_price > 0 AND abs(sale_price - stored_price) * 100 > stored_price * {max_move_percent}
             THEN 'price_moved' END AS alert"""
-    matched = skew_join(sales, prices, ["product_name"], "left", spread_by="seq")
+    matched = skew_join(sales, narrow(prices, sales.select("product_name")), ["product_name"], "left", spread_by="seq")
     checked = matched.selectExpr("seq", "product_id", "sale_price", "stored_price", "stored_cost", alert)
     return checked.where("alert IS NOT NULL")
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.plans.scratch import cached
+from tillstream.plans.sizes import worth_narrowing
 from tillstream.sources.folders import Folder, Location
 from tillstream.sources.store import Table, TableStore, Transaction
 
@@ -57,10 +59,12 @@ def committed_once(store: TableStore, apply: Callable[[DataFrame, Transaction],
 def add_to_totals(change: Transaction, table: Table, increments: DataFrame) -> None:
     """Add ``increments`` to a keyed table of sums, writing only the rows of the keys that they touch."""
     sums = [F.expr(f"sum({column}) AS {column}") for column in increments.columns if column not in table.key]
-    stored = change.base.read(table.name, near=increments.select(*table.key))
-    both = increments.selectExpr("*", "true AS touched").unionByName(stored.selectExpr("*", "false AS touched"))
-    totals = both.groupBy(*table.key).agg(F.expr("max(touched) AS touched"), *sums)
-    change.upsert(table.name, totals.where("touched"))
+    # Narrowing a large table reads the increments twice more.
+    with cached(increments) if worth_narrowing(change.base.read(table.name)) else nullcontext():
+        stored = change.base.read(table.name, near=increments.select(*table.key))
+        both = increments.selectExpr("*", "true AS touched").unionByName(stored.selectExpr("*", "false AS touched"))
+        totals = both.groupBy(*table.key).agg(F.expr("max(touched) AS touched"), *sums)
+        change.upsert(table.name, totals.where("touched"))
 
 
 @contextmanager

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.model import Warehouse
 from tillstream.operators import warehouse_reports
 from tillstream.operators.reports import cast_prices
+from tillstream.plans.sizes import narrow
 from tillstream.sources.folders import Location
 from tillstream.sources.store import Table, TableStore, Transaction
 from tillstream.streaming.batches import add_to_totals, committed_once, start_query
@@ -59,7 +60,10 @@ def start_warehouse_counts(
     """
 
     def add(batch: DataFrame, change: Transaction) -> None:
-        add_to_totals(change, WAREHOUSE_COUNTS, warehouse_reports.stacked_counts(dimensions._replace(sales=batch)))
+        products = narrow(dimensions.products, batch.select("product_id"))
+        customers = narrow(dimensions.customers, batch.select("customer_id"))
+        counts = warehouse_reports.stacked_counts(Warehouse(dimensions.categories, products, customers, batch))
+        add_to_totals(change, WAREHOUSE_COUNTS, counts)
 
     store = TableStore(facts.sparkSession, output, [WAREHOUSE_COUNTS])
     return start_query(facts.select("customer_id", "product_id"), committed_once(store, add), checkpoint, **trigger)
