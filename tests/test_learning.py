@@ -177,8 +177,9 @@ def test_repurchase_chances_ignore_the_period_that_they_predict(spark, awkward_d
     assert [row[4] for row in again] == pytest.approx([row[4] for row in found])
 
 
-def test_the_forecast_beats_repeating_last_week(archive):
-    evaluation = evaluate_forecast(archive)
+@pytest.mark.parametrize("resent", [0, 5000])
+def test_the_forecast_beats_repeating_last_week_even_after_a_storm_of_copies(spark, archive, resent):
+    evaluation = evaluate_forecast(archive.union(frame(spark, "sale_events", [sale(0, category="Toys")] * resent)))
     rows = evaluation.predictions.collect()
     assert evaluation.model == pytest.approx(sum(abs(row.forecast_sales - row.actual_sales) for row in rows))
     assert evaluation.model < evaluation.baseline == sum(abs(row.naive_sales - row.actual_sales) for row in rows)
@@ -207,6 +208,6 @@ def test_the_curve_follows_trend_and_weekdays_but_not_a_promotion():
     true = (200 + days) * np.array([1, 1, 1.2, 1.5, 2, 1.7, 0])[days % 7]
     seen = true[:100].copy()
     seen[95] *= 3
-    assert extend_totals(seen, 14) == pytest.approx(true[100:], rel=0.01)
-    assert extend_totals(np.array([6.0]), 3) == pytest.approx([6, 6, 6])
-    assert extend_totals(np.zeros(40), 2).tolist() == [0, 0]
+    assert extend_totals(seen, 14)[0] == pytest.approx(true[100:], rel=0.01)
+    assert extend_totals(np.array([6.0]), 3)[0] == pytest.approx([6, 6, 6])
+    assert extend_totals(np.zeros(40), 2)[0].tolist() == [0, 0]

@@ -10,7 +10,16 @@ from tests.builders import rows_of, settings
 from tillstream.plans.concurrent import together
 from tillstream.plans.scratch import CHECKPOINT_SETTING, Scratch, materialize, scratch_folder
 from tillstream.plans.skew import SLICE_ROWS_SETTING, Profile, skew_join
-from tillstream.plans.windows import following, group_sum, previous, row_number, running_sum, sliced_window, values_at
+from tillstream.plans.windows import (
+    following,
+    group_sum,
+    previous,
+    row_number,
+    running_max,
+    running_sum,
+    sliced_window,
+    values_at,
+)
 
 
 @pytest.fixture
@@ -33,11 +42,12 @@ def test_sliced_windows_equal_plain_ones(lopsided, as_if_large, by, order):
         total=group_sum("value"),
         before=previous("value"),
         after=following("id"),
+        highest=running_max("id % 1000"),
     )
     group = "PARTITION BY key" if by else ""
     over = f"OVER ({group} ORDER BY {', '.join(order)})"
     functions = (f"{1 << 40} + row_number() {over}", f"sum(value) {over}", f"sum(value) OVER ({group})")
-    plain = lopsided.selectExpr("*", *functions, f"lag(value) {over}", f"lead(id) {over}")
+    plain = lopsided.selectExpr("*", *functions, f"lag(value) {over}", f"lead(id) {over}", f"max(id % 1000) {over}")
     assert rows_of(sliced) == rows_of(plain)
 
 

@@ -53,7 +53,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     edges, profile = _with_out_weights(edges)
     shares = edges.selectExpr("source", "target", "out_weight", "coalesce(try_divide(weight, out_weight), 0) AS share")
     passes = Scratch(edges.sparkSession, "page-rank", newest=1)
-    scores = shares.where("source = target").selectExpr("source", "out_weight", "1d AS score", "0d AS before")
+    # Any start will do; a node's own traffic is a good guess, and saves a pass.
+    loops = shares.where("source = target")
+    scores = loops.selectExpr("source", "out_weight", "out_weight + 3d AS score", "0d AS before")
     base = 0.0
     while True:
         count, total, stuck, moved = scores.selectExpr(

@@ -28,10 +28,11 @@ def daily_counts(sales: DataFrame) -> DataFrame:
     return sales.groupBy("category", F.unix_date(utc_day("sent_at")).alias("day")).count()
 
 
-def extend_totals(totals: np.ndarray, horizon_days: int) -> np.ndarray:
-    """Continue daily totals as a straight trend times a factor per weekday.
+def extend_totals(totals: np.ndarray, horizon_days: int) -> tuple[np.ndarray, np.ndarray]:
+    """Continue daily totals as a straight trend times a factor per weekday. Also gives each past day's weight.
 
-    Days far off the curve, such as promotions and outages, lose their weight from one refit to the next.
+    Days far off the curve, as in a promotion, an outage or a storm of resent sales, lose their weight from one
+    refit to the next.
     """
     days = np.arange(len(totals) + horizon_days)
     past, weekday = days[: len(totals)], days % 7
@@ -46,7 +47,7 @@ def extend_totals(totals: np.ndarray, horizon_days: int) -> np.ndarray:
         curve = level * factors
         misses = np.abs(totals - curve[past]) / np.sqrt(curve[past] + 1)
         weights = 1 / (1 + (misses / (4 * np.median(misses) + 1e-9)) ** 4)
-    return curve[len(totals) :]
+    return curve[len(totals) :], weights
 
 
 def forecast_sales(counts: DataFrame, first_day: int, horizon_days: int) -> DataFrame:
@@ -55,19 +56,20 @@ def forecast_sales(counts: DataFrame, first_day: int, horizon_days: int) -> Data
     sold = dict(training.where(f"day >= {first_day - CURVE_DAYS}").groupBy("day").sum("count").collect())
     offsets = np.arange(min(sold, default=first_day - 1) - first_day, 0)
     totals = np.array([sold.get(first_day + offset, 0) for offset in offsets], dtype=float)
-    faded = np.bincount(offsets % 7, totals * 0.5 ** (-offsets / HALF_LIFE_DAYS), 7).tolist()
+    expected, trust = extend_totals(totals, horizon_days)
+    day_weights = trust * 0.5 ** (-offsets / HALF_LIFE_DAYS)
+    faded = np.bincount(offsets % 7, totals * day_weights, 7).tolist()
 
-    ahead = ", ".join(
-        f"{offset}, {total!r}d, {faded[offset % 7]!r}d"
-        for offset, total in enumerate(extend_totals(totals, horizon_days).tolist())
-    )
-    weight = f"count * pow(0.5d, ({first_day} - day) / {HALF_LIFE_DAYS})"
-    weekdays = ", ".join(f"sum(if(pmod(day - {first_day}, 7) = {weekday}, {weight}, 0))" for weekday in range(7))
+    ahead = ", ".join(f"{offset}, {total!r}d, {faded[offset % 7]!r}d" for offset, total in enumerate(expected.tolist()))
+    listed = ", ".join(f"{value!r}d" for value in day_weights.tolist())
+    weight = f"count * coalesce(try_element_at(array({listed}), day - {first_day}), 0) AS weight"
+    weekdays = ", ".join(f"sum(if(pmod(day - {first_day}, 7) = {weekday}, weight, 0))" for weekday in range(7))
     habit = f"(weekdays[offset % 7] + {HABIT_SALES}) / (share * weekday_total + {HABIT_SALES})"
     return (
         training.where("category IS NOT NULL")
+        .selectExpr("*", weight)
         .groupBy("category")
-        .agg(F.expr(f"sum({weight}) / {max(sum(faded), 1.0)!r}d AS share"), F.expr(f"array({weekdays}) AS weekdays"))
+        .agg(F.expr(f"sum(weight) / {max(sum(faded), 1.0)!r}d AS share"), F.expr(f"array({weekdays}) AS weekdays"))
         .selectExpr("*", f"stack({horizon_days}, {ahead}) AS (offset, total, weekday_total)")
         .selectExpr("category", f"{first_day} + offset AS day", f"total * share * {habit} AS forecast_sales")
     )

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from tillstream.plans.sizes import fits_broadcast
 
-# Rows that one task may take without being split further.
+# Rows per slice. Slices are hashed to tasks, so many small ones even out better than a few large ones.
 SLICE_ROWS_SETTING = "spark.tillstream.sliceRows"
-DEFAULT_SLICE_ROWS = 1 << 17
+DEFAULT_SLICE_ROWS = 1 << 15
+
+# A table that would give no more slices than this is not worth sampling, and stays in one.
+FEW_SLICES = 4
 
 # These two bound the sample, and with it everything that a profile collects, whatever the table's size.
 MAX_SLICES = 1 << 14
@@ -37,7 +40,7 @@ class Profile:
     """How large a table is, and how to cut it into slices of about equal size.
 
     Profile a stored or cached table: it is counted at the first question, unless the ``count`` is given, and
-    sampled once per question. A table that fits one slice is not sampled at all.
+    sampled once per question. A small table is not sampled at all.
     """
 
     def __init__(self, rows: DataFrame, count: int | None = None):
@@ -53,7 +56,8 @@ class Profile:
     @cached_property
     def slices(self) -> int:
         slice_rows = int(self._rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        return min(max(math.ceil(self.count / slice_rows), 1), MAX_SLICES)
+        slices = math.ceil(self.count / slice_rows)
+        return 1 if slices <= FEW_SLICES else min(slices, MAX_SLICES)
 
     def hot_keys(self, keys: Sequence[str]) -> HotKeys | None:
         """The values of the ``keys`` columns that fill half a slice or more, if there are any."""
