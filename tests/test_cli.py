@@ -7,6 +7,8 @@ import pytest
 from tests.builders import body, rows_of, seven_sales
 from tillstream.cli import main
 from tillstream.sources.store import TableStore
+from tillstream.sources.topics import open_topic
+from tillstream.streaming.alerts import read_price_alerts
 
 
 @pytest.fixture
@@ -49,6 +51,27 @@ def test_a_second_run_of_a_path_takes_only_the_new_files(spark, tmp_path, run):
     assert rows_of(summary, "number_of_sales") == [(7,)]
 
 
+def test_a_deduplicated_topic_feeds_the_other_jobs(spark, tmp_path, run):
+    deliver(tmp_path, "sales.json", [*seven_sales(), seven_sales()[0] | {"sale_id": "107", "first_name": "ANA "}])
+    run("watch-files --inbox @inbox --topic @raw --set-aside @aside --checkpoint @c0 --once")
+    run("deduplicate --topic @raw --output-topic @sales --checkpoint @c1 --once")
+    run("load-warehouse --topic @sales --warehouse @warehouse --checkpoint @c2 --once")
+    run("check-prices --topic @sales --warehouse @warehouse --alert-topic @alerts --checkpoint @c3 --once")
+    run("track --job heavy-hitters --topic @sales --output @best --checkpoint @c4 --once")
+    run("fold-customers --warehouse @warehouse")
+    run("audit --warehouse @warehouse --output @audit")
+
+    def stored(location: str, table: str) -> list[tuple]:
+        return rows_of(TableStore.open(spark, tmp_path / location).read(table))
+
+    assert [fact[1] for fact in stored("warehouse", "sales")] == [1, 2, 1, 3, 4, 5, 1]
+    assert stored("best", "counters") == [("Atlas", 3), ("Kite", 2), ("Yo-yo", 2)]
+    findings = [("categories", 3, "unused"), ("customers", 4, "null_key"), ("customers", 5, "null_key")]
+    assert stored("audit", "findings") == findings
+    alerts = read_price_alerts(open_topic(spark, tmp_path / "alerts").read())
+    assert rows_of(alerts, "seq", "alert") == [(2, "price_moved"), (5, "no_price")]
+
+
 def test_a_query_is_written_to_a_new_folder(spark, tmp_path, run, awkward_dir):
     run(f"query --name wh_table_counts --data-dir {awkward_dir} --output @counts")
     assert rows_of(spark.read.parquet(str(tmp_path / "counts"))) == [(400, 20, 7)]

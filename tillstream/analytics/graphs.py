@@ -88,6 +88,7 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.03) -> DataFram
     nodes = edges.where("source = target").selectExpr("source", "out_weight", "source AS community")
     count, total = nodes.selectExpr("count(*)", "sum(out_weight)").first()
     chance = f"CAST(out_weight AS double) * (volume - if(is_own, out_weight, 0)) / {total}"
+    tie_break = "if(is_own, 1e-4, xxhash64(community) * 1e-24)"
     reached = -math.inf
     for step in itertools.count() if total else ():
         volumes = nodes.groupBy("community").agg(F.expr("sum(out_weight) AS volume"))
@@ -100,7 +101,7 @@ def modularity_communities(edges: DataFrame, min_gain: float = 0.03) -> DataFram
             .selectExpr("*", f"weight - {chance} AS excess")
             .groupBy("source", "out_weight")
             .agg(
-                F.expr("max((excess, is_own, community)).community AS best"),
+                F.expr(f"max_by(community, excess + {tie_break}) AS best"),
                 F.expr("max_by(community, is_own) AS own"),
                 F.expr("max_by(excess, is_own) AS held"),
             )

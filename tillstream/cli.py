@@ -11,18 +11,33 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.analytics.identities import near_duplicate_customers
 from tillstream.jobs import dashboards, paths, publishing, upkeep
+from tillstream.operators.maintenance import integrity_findings
+from tillstream.operators.messages import decode_sales
 from tillstream.queries.catalogue import all_queries
+from tillstream.schemas import SALE_FIELDS
 from tillstream.session import build_session
 from tillstream.sources.database import Database
-from tillstream.sources.store import TableStore
-from tillstream.sources.warehouse import read_warehouse
-from tillstream.streaming import reports
+from tillstream.sources.store import TableStore, deliver
+from tillstream.sources.topics import open_topic
+from tillstream.sources.warehouse import WarehouseStore, read_warehouse
+from tillstream.streaming import alerts, daily_close, dedup, heavy_hitters, reports, visits, windows
 from tillstream.streaming.warehouse import start_warehouse_loader
 
 # Columns that can hold a card number, and are therefore never printed.
 PRIVATE_COLUMNS = ("credit_card_number", "customer_cc_number", "msg_value")
 
+# The stream jobs that take flat sales and keep tables at an output location.
+TRACKING_JOBS = {
+    "hourly-sales": windows.start_hourly_sales,
+    "trending-products": windows.start_trending_products,
+    "daily-close": daily_close.start_daily_close,
+    "visits": visits.start_visits,
+    "card-bursts": alerts.start_card_burst_alerts,
+    "heavy-hitters": heavy_hitters.start_heavy_hitters,
+}
+
 
 class Command(NamedTuple):
     """A function of the session, and the names of its required and optional arguments."""
@@ -53,6 +68,33 @@ def report_path(spark: SparkSession, inbox: str, workspace: str, **trigger: Any)
     return paths.start_report_path(spark, inbox, paths.Workspace(spark, workspace), **trigger)
 
 
+def deduplicate(spark: SparkSession, topic: str, **arguments: Any) -> StreamingQuery:
+    """Forward the first message of each sale to another topic."""
+    return dedup.start_deduplication(open_topic(spark, topic).stream(), **arguments)
+
+
+def check_prices(spark: SparkSession, topic: str, warehouse: str, **arguments: Any) -> StreamingQuery:
+    """Publish an alert for each sale of an unknown product or at a suspicious price."""
+    return alerts.start_price_check(_sale_stream(spark, topic), read_warehouse(spark, warehouse).products, **arguments)
+
+
+def track(spark: SparkSession, job: str, topic: str, **arguments: Any) -> StreamingQuery:
+    """Keep the tables of one more stream job current from the sale topic."""
+    return TRACKING_JOBS[job](_sale_stream(spark, topic), **arguments)
+
+
+def audit(spark: SparkSession, warehouse: str, output: str) -> None:
+    """Deliver the warehouse's integrity findings and its near-duplicate customers."""
+    tables = read_warehouse(spark, warehouse)
+    suspects = near_duplicate_customers(tables.customers)
+    deliver({"findings": integrity_findings(tables), "near_duplicates": suspects}, output)
+
+
+def fold_customers(spark: SparkSession, warehouse: str) -> None:
+    """Merge the customers that differ only in case or outer spaces. Stop the loader first."""
+    upkeep.fold_duplicate_customers(WarehouseStore(spark, warehouse))
+
+
 def show_table(spark: SparkSession, location: str, table: str) -> None:
     """Print the first rows of a table that a job has committed."""
     _show(TableStore.open(spark, location).read(table))
@@ -82,6 +124,11 @@ COMMANDS = {
     "export-database": Command(export_database, ("warehouse", "database", "set_aside")),
     "warehouse-path": Command(warehouse_path, ("inbox", "workspace")),
     "report-path": Command(report_path, ("inbox", "workspace"), streams=True),
+    "deduplicate": Command(deduplicate, ("topic", "output_topic", "checkpoint"), streams=True),
+    "check-prices": Command(check_prices, ("topic", "warehouse", "alert_topic", "checkpoint"), streams=True),
+    "track": Command(track, ("job", "topic", "output", "checkpoint"), streams=True),
+    "audit": Command(audit, ("warehouse", "output")),
+    "fold-customers": Command(fold_customers, ("warehouse",)),
     "show": Command(show_table, ("location", "table")),
     "query": Command(run_query, ("name", "data_dir"), ("output",)),
 }
@@ -90,16 +137,13 @@ COMMANDS = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstream", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    choices = {"name": list(all_queries()), "job": list(TRACKING_JOBS)}
     for name, command in COMMANDS.items():
         summary = inspect.getdoc(command.run).splitlines()[0]
         options = commands.add_parser(name, help=summary, description=summary)
         for argument in (*command.required, *command.optional):
-            options.add_argument(
-                f"--{argument.replace('_', '-')}",
-                required=argument in command.required,
-                choices=list(all_queries()) if argument == "name" else None,
-                metavar=argument.upper(),
-            )
+            flag = f"--{argument.replace('_', '-')}"
+            options.add_argument(flag, required=argument in command.required, choices=choices.get(argument))
         if command.streams:
             when = options.add_mutually_exclusive_group()
             when.add_argument("--once", action="store_true", help="work off what is there, then stop")
@@ -131,5 +175,9 @@ def _await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def _sale_stream(spark: SparkSession, topic: str) -> DataFrame:
+    return decode_sales(open_topic(spark, topic).stream(), ("sale_id", *SALE_FIELDS))
+
+
 def _show(rows: DataFrame) -> None:
     rows.drop(*PRIVATE_COLUMNS).show(truncate=40)

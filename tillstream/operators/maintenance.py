@@ -59,10 +59,8 @@ def apply_customer_changes(customers: DataFrame, changes: DataFrame) -> DataFram
 def duplicate_customers(customers: DataFrame) -> DataFrame:
     """Each ``customer_id`` whose name and email, but for case and outer spaces, are a lower ``kept_id``'s."""
     key = list(CUSTOMERS.key)
-    people = (
-        customers.withColumns({column: folded(column) for column in key})
-        .select("customer_id", natural_key(key, alone_by="customer_id").alias("person"))
-    )
+    cleaned = customers.withColumns({column: folded(column) for column in key})
+    people = materialize(cleaned.select("customer_id", natural_key(key, "customer_id").alias("person")), "people")
     kept = people.groupBy("person").agg(F.expr("min(customer_id) AS kept_id"), F.expr("count(*) AS rows"))
     matched = skew_join(people, kept.where("rows > 1"), ["person"], spread_by="customer_id")
     return matched.where("customer_id != kept_id").select("customer_id", "kept_id")

@@ -18,6 +18,8 @@ DEFAULTS = {
     # would give each streaming query a class loader, and so a cache, of its own.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A file stream would otherwise start one task for each new file, just to look at its size.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of every column expression slows each micro-batch down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

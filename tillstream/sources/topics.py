@@ -32,8 +32,8 @@ class FileBroker:
 
     def read(self, *topics: str) -> DataFrame:
         """Everything published to the topics so far."""
-        paths = [(self.folder / topic / "segment-*").path for topic in topics if self._segments(topic)]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        paths = [folder.path for topic in topics if (folder := self.folder / topic).exists()]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def stream(self, *topics: str) -> DataFrame:
         """The topics from their start, and whatever is published later."""

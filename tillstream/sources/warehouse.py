@@ -74,4 +74,6 @@ def read_warehouse(spark: SparkSession, location: Location) -> Warehouse:
     if os.fspath(location).startswith("jdbc:"):
         return Database(spark, os.fspath(location)).read()
     store = WarehouseStore(spark, location)
+    if not store.folder.exists():
+        raise FileNotFoundError(f"There is no warehouse at {store.folder.path}")
     return store.current() if store.exists() else read_warehouse_tables(spark, location)

@@ -80,6 +80,6 @@ def _book(sales: DataFrame, change: Transaction) -> None:
         together(
             sales.sparkSession,
             partial(add_to_totals, change, DAY_TOTALS, increments),
-            partial(change.append, LATE_SALES.name, booked.where("late")),
+            partial(change.append, LATE_SALES.name, booked.where("late").hint("rebalance", "seq")),
             partial(change.replace, BOOKS.name, open_day),
         )
