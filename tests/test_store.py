@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.builders import in_order, rows_of
 from tillstream.sources.store import Table, TableStore
@@ -53,6 +54,11 @@ def test_the_slower_of_two_writers_fails(store, rows):
     assert rows_of(store.read("log")) == [("a", 1)]
 
 
+def test_a_write_that_lacks_a_column_fails(store, rows):
+    with pytest.raises(AnalysisException, match="`n`"):
+        store.begin().append("log", rows(("a", 1)).drop("n"))
+
+
 def test_opening_a_location_without_commits_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         TableStore.open(spark, tmp_path)

@@ -44,7 +44,6 @@ def common_buyers(
     buyers as both of its products need is returned. ``comparable``, a SQL condition on ``customers_a`` and
     ``customers_b``, rules pairs out before they are shuffled.
     """
-    profile = Profile(purchases)
     big_baskets = purchases.groupBy("customer_id").count().where(f"count > {block_size}")
     biggest = big_baskets.orderBy(F.desc("count"), "customer_id").limit(MASK_BITS).collect()
     bits = " ".join(f"WHEN {row.customer_id}L THEN {1 << place}L" for place, row in enumerate(biggest))
@@ -59,11 +58,10 @@ def common_buyers(
         .selectExpr("*", f"aggregate({clearings}, mask, (rest, step) -> rest & (rest - 1)) AS paired")
         .selectExpr("product_id", f"struct(product_id AS id, buyers, {needed} AS needed, mask, paired) AS product")
     )
-    items = skew_join(marked, products, ["product_id"], spread_by="customer_id", profile=profile)
-    items = items.where("bit = 0 OR (bit & product.paired) != 0")
-    items = skew_join(items, big_baskets, ["customer_id"], "left", spread_by="product_id", profile=profile)
+    items = skew_join(marked, products, ["product_id"], spread_by="customer_id")
+    items = items.where("bit = 0 OR (bit & product.paired) != 0").select("customer_id", "product")
 
-    pairs = _pair_blocks(items.withColumn("blocks", F.expr(f"coalesce(ceil(count / {block_size}), 1)"))).selectExpr(
+    pairs = _pair_blocks(materialize(items, "basket-items"), block_size).selectExpr(
         "a.id AS product_a",
         "b.id AS product_b",
         "a.buyers AS customers_a",
@@ -137,10 +135,13 @@ def frequent_category_sets(sales: DataFrame, min_percent: int = 5, min_customers
     )
 
 
-def _pair_blocks(items: DataFrame) -> DataFrame:
+def _pair_blocks(items: DataFrame, block_size: int) -> DataFrame:
     """Each two products ``a`` and ``b`` of a basket, the lower id first, made one pair of blocks at a time."""
+    sizes = items.groupBy("customer_id").count().where(f"count > {block_size}")
     blocks = (
-        items.groupBy("customer_id", "blocks", F.expr("pmod(xxhash64(product_id), blocks) AS block"))
+        skew_join(items, sizes, ["customer_id"], "left", spread_by="product.id")
+        .selectExpr("*", f"coalesce(ceil(count / {block_size}), 1) AS blocks")
+        .groupBy("customer_id", "blocks", F.expr("pmod(xxhash64(product.id), blocks) AS block"))
         .agg(F.expr("collect_list(product) AS products"))
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
     )

@@ -38,7 +38,7 @@ def set_aside_store(spark: SparkSession, location: Location) -> TableStore:
 def read_sale_files(spark: SparkSession, inbox: Location) -> tuple[DataFrame, DataFrame]:
     """The flat sales in a folder of export files, and the files that cannot be read."""
     items = _split(read_export_files(spark, inbox), inbox, Scratch(spark, "export-items"))
-    return item_sales(items), items.where("item_no IS NULL").select("file_id", "file_name", "problem")
+    return item_sales(items), items.where("item_no IS NULL").select(*SET_ASIDE.schema.names)
 
 
 def publish_files(

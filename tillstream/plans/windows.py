@@ -20,7 +20,11 @@ from tillstream.plans.skew import Profile, ordering_value
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function in four SQL templates, so that it can be put together from slices."""
+    """A window function of ``value``, as SQL templates that let it be put together from slices.
+
+    ``inside`` is the function within one slice, and ``summary`` the aggregate of a slice that the others need.
+    ``across`` is a window function over those summaries, and ``combined`` makes the result from both windows.
+    """
 
     value: str
     inside: str

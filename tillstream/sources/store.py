@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import astuple, dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import cached_property, partial
 from typing import Any, NamedTuple
 
@@ -39,12 +39,14 @@ class Table:
 
     With a ``key`` it takes upserts: per key, the row highest in ``version`` counts, and of those the one
     committed last. A null in a key is a value like any other, and the empty key makes a table of one row.
+    A write may leave out the ``optional`` columns, which are then null.
     """
 
     name: str
     columns: str
-    key: tuple[str, ...] | None = None
-    version: tuple[str, ...] = ()
+    key: Sequence[str] | None = None
+    version: Sequence[str] = ()
+    optional: Sequence[str] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -125,8 +127,8 @@ class TableStore:
         if number == 0:
             return Snapshot(self, 0, {}, {})
         commit = json.loads(self.commits.read_text(_commit_name(number)))
-        for name, columns, key, version in commit["tables"]:
-            self.tables.setdefault(name, Table(name, columns, None if key is None else tuple(key), tuple(version)))
+        for definition in commit["tables"]:
+            self.tables.setdefault(definition["name"], Table(**definition))
         segments = {name: [Segment(*entry) for entry in entries] for name, entries in commit["segments"].items()}
         return Snapshot(self, number, segments, commit["progress"])
 
@@ -198,7 +200,7 @@ class Transaction:
         for name, table in self._store.tables.items():
             if len(self._segments.get(name, ())) > MAX_SEGMENTS:
                 self._compact(table)
-        tables = [astuple(table) for table in self._store.tables.values()]
+        tables = [asdict(table) for table in self._store.tables.values()]
         commit = {"tables": tables, "segments": self._segments, "progress": self.progress}
         self._store.commits.add_text(_commit_name(self._number), json.dumps(commit))
         return Snapshot(self._store, self._number, self._segments, self.progress)
@@ -238,10 +240,10 @@ def _commit_name(number: int) -> str:
 
 
 def _conformed(rows: DataFrame, table: Table) -> list[str]:
-    """The table's columns in its own order and types; null for those that ``rows`` lacks."""
-    given = set(rows.columns)
+    """The table's columns in its own order and types."""
+    values = dict.fromkeys(set(table.optional) - set(rows.columns), "NULL")
     return [
-        f"CAST({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+        f"CAST({values.get(field.name, field.name)} AS {field.dataType.simpleString()}) AS {field.name}"
         for field in table.schema
     ]
 

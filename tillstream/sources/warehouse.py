@@ -23,8 +23,15 @@ REJECTED = Table("rejected", "seq bigint, msg_key string, msg_value string, stat
 # Each row also records the message that made it, and a fact the category that its message named, which
 # need not be its product's. These columns are null in rows that came from elsewhere.
 TABLES = (
-    *(Table(dimension.table, f"{WAREHOUSE_COLUMNS[dimension.table]}, first_seq bigint") for dimension in DIMENSIONS),
-    Table("sales", f"{WAREHOUSE_COLUMNS['sales']}, seq bigint, sent_category_id bigint"),
+    *(
+        Table(dimension.table, f"{WAREHOUSE_COLUMNS[dimension.table]}, first_seq bigint", optional=["first_seq"])
+        for dimension in DIMENSIONS
+    ),
+    Table(
+        "sales",
+        f"{WAREHOUSE_COLUMNS['sales']}, seq bigint, sent_category_id bigint",
+        optional=["seq", "sent_category_id"],
+    ),
     REJECTED,
 )
 
