@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Running reports never expire their state, so it is kept off the heap and saved as changes only.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,11 +31,20 @@ DEFAULTS = {
 def build_session(
     app_name: str = "tillstream", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. No job depends on these defaults for its results."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})})
+    """Start or reuse a session. The defaults change no result, and yield to ``spark-submit --conf``."""
+    submitted = _submitted_settings()
+    defaults = {name: value for name, value in DEFAULTS.items() if not submitted.contains(name)}
+    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def prefixed_settings(spark: SparkSession, prefix: str) -> dict[str, str]:
     """The session's settings whose names start with ``prefix``, under the rest of their names."""
     return {name.removeprefix(prefix): value for name, value in spark.conf.getAll.items() if name.startswith(prefix)}
+
+
+def _submitted_settings() -> SparkConf:
+    # Under spark-submit the JVM is running already, and has the settings.
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        SparkContext._ensure_initialized()
+    return SparkConf()
