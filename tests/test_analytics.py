@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tests.builders import facts, frame, in_order, rows_of, sale, stored_rows
-from tillstream.analytics import baskets, identities, product_graph, sketches
+from tillstream.analytics import baskets, identities, name_matching, product_graph, sketches
 from tillstream.queries import analysis
 
 
@@ -28,7 +28,7 @@ def cleaned(text: str | None) -> str:
     return (text or "").strip(" ").lower()
 
 
-@pytest.mark.parametrize("few_names", [0, 1000])
+@pytest.mark.parametrize("few_names", [0, 5, 1000])
 def test_near_duplicates_equal_comparing_everyone(spark, as_if_large, few_names):
     rng = random.Random(2)
 
@@ -56,7 +56,8 @@ def test_near_duplicates_equal_comparing_everyone(spark, as_if_large, few_names)
         if a[3:] == b[3:] and (edits := edit_distance(" ".join(a[1:3]), " ".join(b[1:3]))) <= 2
     ]
     assert {edits for *_, edits in expected} == {0, 1, 2}
-    assert rows_of(identities.near_duplicate_customers(frame(spark, "wh_customers", customers), few_names)) == expected
+    found = name_matching.near_duplicate_customers(frame(spark, "wh_customers", customers), few_names)
+    assert rows_of(found) == expected
 
 
 def test_identities_follow_long_chains_and_a_card_that_many_share(spark, as_if_large):

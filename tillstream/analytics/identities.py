@@ -1,4 +1,4 @@
-"""Customer records that belong to one person or household."""
+"""Emails that belong to one person or household."""
 
 from __future__ import annotations
 
@@ -6,16 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.analytics.graphs import connected_components
-from tillstream.functions.text import card_number, folded, natural_key
+from tillstream.functions.text import card_number, folded
 from tillstream.plans.scratch import materialize
-from tillstream.plans.skew import Profile, skew_join
-
-MAX_EDITS = 2
-
-# At an address with up to this many customers, the names are simply compared with each other.
-FEW_NAMES = 32
-# Names up to this length are matched through their deletions, whose number grows with its square.
-SHORT_NAME = 48
+from tillstream.plans.skew import skew_join
 
 
 def linked_emails(sales: DataFrame) -> DataFrame:
@@ -26,9 +19,8 @@ def linked_emails(sales: DataFrame) -> DataFrame:
     """
     uses = sales.select(folded("email").alias("email"), card_number("credit_card_number").alias("card"))
     uses = materialize(uses.where("email IS NOT NULL").groupBy("email", "card").count(), "card-holders")
-    profile = Profile(uses)
     shared = uses.groupBy("card").agg(F.expr("min(email) AS other"), F.expr("count(*) AS holders")).where("holders > 1")
-    links = skew_join(uses, shared, ["card"], spread_by="email", profile=profile)
+    links = skew_join(uses, shared, ["card"], spread_by="email")
     components = connected_components(links.selectExpr("email AS node", "other"))
 
     emails = (
@@ -43,75 +35,3 @@ def linked_emails(sales: DataFrame) -> DataFrame:
     )
     sized = skew_join(emails, identities, ["identity_email"], spread_by="email")
     return sized.select("email", "identity_email", "identity_size", "identity_purchases")
-
-
-def near_duplicate_customers(customers: DataFrame, few_names: int = FEW_NAMES) -> DataFrame:
-    """All pairs of customers at one address whose full names are at most two edits apart.
-
-    Equal names are compared once. At a crowded address, such as a parcel depot, only names that share a
-    signature are compared at all; names within two edits always share one, so no pair is lost.
-    """
-    parts = {part: folded(f"customer_{part}") for part in ("first_name", "last_name", "zip_code", "street")}
-    people = (
-        customers.withColumns(parts)
-        .withColumn("address", natural_key(["street", "zip_code"]))
-        .selectExpr("customer_id", "address", "concat(first_name, ' ', last_name) AS name")
-    )
-    people = materialize(people, "people").where("address IS NOT NULL AND name IS NOT NULL")
-    profile = Profile(people)
-
-    def with_ids(pairs: DataFrame, alias: str) -> DataFrame:
-        matched = skew_join(people, pairs, ["address", "name"], spread_by="customer_id", profile=profile)
-        return matched.withColumnRenamed("customer_id", alias)
-
-    close = with_ids(_close_names(people, profile, few_names), "one")
-    pairs = with_ids(close.selectExpr("address", "other_name AS name", "edits", "one"), "other")
-    return pairs.where("edits > 0 OR one < other").selectExpr(
-        "least(one, other) AS customer_a", "greatest(one, other) AS customer_b", "edits"
-    )
-
-
-def _close_names(people: DataFrame, profile: Profile, few_names: int) -> DataFrame:
-    """Per ``address``, each close pair of ``name`` and ``other_name`` once; a repeated name pairs with itself."""
-    spellings = people.groupBy("address", "name").agg(F.expr("min(customer_id) AS id"), F.expr("count(*) AS copies"))
-    shared = people.groupBy("address").count().where("count > 1")
-    names = materialize(skew_join(spellings, shared, ["address"], spread_by="id", profile=profile), "names")
-
-    signed = _signatures(names.where(f"count > {few_names}")).union(
-        names.where(f"count <= {few_names}").selectExpr("id", "xxhash64(address)")
-    )
-    # The signatures far outnumber the names that Spark estimates their size from, so no side may be broadcast.
-    candidates = signed.hint("merge").join(signed.toDF("other_id", "signature"), "signature").where("id < other_id")
-    different = (
-        candidates.select("id", "other_id")
-        .distinct()
-        .join(names, "id")
-        .join(names.selectExpr("id AS other_id", "address", "name AS other_name"), ["other_id", "address"])
-        .selectExpr("address", "name", "other_name", f"levenshtein(name, other_name, {MAX_EDITS}) AS edits")
-    )
-    return different.where("edits >= 0").union(names.where("copies > 1").selectExpr("address", "name", "name", "0"))
-
-
-def _signatures(names: DataFrame) -> DataFrame:
-    """Rows of ``id`` and ``signature``. Two names within two edits at one address share at least one.
-
-    Short names become equal once at most two characters are deleted from each. Of a long name's three thirds
-    one survives the edits, and shows in the other name at most two places away.
-    """
-    spread = names.repartition(names.sparkSession.sparkContext.defaultParallelism, "id")
-    sized = spread.selectExpr("id", "name", "xxhash64(address) AS place", "length(name) AS size")
-    deletions = (
-        sized.where(f"size <= {SHORT_NAME}")
-        .selectExpr("*", "explode(sequence(1, size + 1)) AS first")
-        .selectExpr("*", "overlay(name, '', first, 1) AS shorter")
-        .selectExpr("id", "place", "shorter", "explode(sequence(first, greatest(first, size))) AS second")
-        .selectExpr("id", "xxhash64(place, overlay(shorter, '', second, 1)) AS signature")
-    )
-    thirds = (
-        sized.where(f"size > {SHORT_NAME - MAX_EDITS}")
-        .selectExpr("*", f"explode(sequence(int((size - {MAX_EDITS}) / 3), int(size / 3))) AS width")
-        .selectExpr("*", "explode(sequence(0, 2)) AS piece")
-        .selectExpr("*", f"explode(sequence(-{MAX_EDITS}, {MAX_EDITS})) AS shift")
-        .selectExpr("id", "xxhash64(place, piece, substr(name, greatest(piece * width + shift, 0) + 1, width))")
-    )
-    return deletions.union(thirds)

@@ -11,7 +11,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.analytics.identities import near_duplicate_customers
+from tillstream.analytics.name_matching import near_duplicate_customers
 from tillstream.jobs import dashboards, paths, publishing, upkeep
 from tillstream.operators.maintenance import integrity_findings
 from tillstream.operators.messages import decode_sales
