@@ -25,8 +25,8 @@ from tillstream.sources.warehouse import WarehouseStore, read_warehouse
 from tillstream.streaming import alerts, daily_close, dedup, heavy_hitters, reports, visits, windows
 from tillstream.streaming.warehouse import start_warehouse_loader
 
-# Columns that can hold a card number, and are therefore never printed.
-PRIVATE_COLUMNS = ("credit_card_number", "customer_cc_number", "msg_value")
+# Columns that can give a card number away, and are therefore never printed.
+PRIVATE_COLUMNS = ("credit_card_number", "customer_cc_number", "msg_value", "card")
 
 # The stream jobs that take flat sales and keep tables at an output location.
 TRACKING_JOBS = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillstream.functions.text import folded, natural_key
 from tillstream.model import CATEGORIES, CUSTOMERS, PRIMARY_KEYS, PRODUCTS, Dimension, Warehouse, cast_keys
 from tillstream.operators.dimensions import warehouse_columns
+from tillstream.plans.concurrent import together
 from tillstream.plans.scratch import materialize
-from tillstream.plans.skew import Profile, skew_join
+from tillstream.plans.skew import skew_join
 from tillstream.plans.windows import row_number, sliced_window
 
 
@@ -74,26 +75,23 @@ def repoint_sales(sales: DataFrame, duplicates: DataFrame) -> DataFrame:
 
 def integrity_findings(warehouse: Warehouse) -> DataFrame:
     """One row of ``table_name``, ``id`` and ``problem`` per broken link, bad natural key or unused row."""
-    facts, products = Profile(warehouse.sales), Profile(warehouse.products)
-    links = (
-        ("sales", facts, CUSTOMERS, "no_customer"),
-        ("sales", facts, PRODUCTS, "no_product"),
-        ("products", products, CATEGORIES, "no_category"),
-    )
-    findings = []
-    for table, profile, dimension, problem in links:
-        users, members = getattr(warehouse, table), getattr(warehouse, dimension.table)
-        used = users.select(dimension.id).distinct()
-        ids = members.select(dimension.id)
-        broken = skew_join(users, ids, [dimension.id], "left_anti", spread_by=PRIMARY_KEYS[table], profile=profile)
-        findings += [
-            _finding(broken, table, f"'{problem}'"),
-            _finding(ids.join(used, dimension.id, "left_anti"), dimension.table, "'unused'"),
-            _key_findings(members, dimension),
-        ]
+    links = (("sales", CUSTOMERS), ("sales", PRODUCTS), ("products", CATEGORIES))
+    findings = together(warehouse.sales.sparkSession, *(partial(_link_findings, warehouse, *link) for link in links))
+    findings += [_key_findings(getattr(warehouse, dimension.table), dimension) for _, dimension in links]
     return reduce(DataFrame.union, findings)
 
 
+def _link_findings(warehouse: Warehouse, table: str, dimension: Dimension) -> DataFrame:
+    """Compare the distinct foreign keys with the ids first, so that a table only meets its few broken keys."""
+    users, key = getattr(warehouse, table), dimension.id
+    mentions = users.selectExpr(key, "true AS used").union(getattr(warehouse, dimension.table).selectExpr(key, "false"))
+    compared = mentions.groupBy(key).agg(F.expr("min(used) AS dangling"), F.expr("NOT max(used) AS unused"))
+    unmatched = materialize(compared.where("dangling OR unused"), "unmatched-keys")
+    marked = skew_join(users, unmatched.where("dangling"), [key], "left", spread_by=PRIMARY_KEYS[table])
+    broken = _finding(marked.where(f"dangling OR {key} IS NULL"), table, f"'no_{key.removesuffix('_id')}'")
+    return broken.union(_finding(unmatched.where("unused"), dimension.table, "'unused'"))
+
+
 def _key_findings(members: DataFrame, dimension: Dimension) -> DataFrame:
     keyed = members.select(dimension.id, natural_key(list(dimension.key)).alias("key"))
     sound = keyed.where("key IS NOT NULL").groupBy("key").agg(F.min(dimension.id).alias(dimension.id))

@@ -25,7 +25,8 @@ PRICE_ALERT_COLUMNS = (
     f"seq bigint, product_id bigint, sale_price {MONEY}, stored_price {MONEY}, stored_cost {MONEY}, alert string"
 )
 
-# The job's own memory. A card is kept as a digest, and ``slot`` numbers the stretches of one window's length.
+# The job's own memory; ``slot`` numbers the stretches of one window's length. A card is kept as a digest, but there
+# are few enough card numbers to try them all, so guard this table like the customers.
 CARD_USES = Table("card_uses", "card binary, slot bigint, seq bigint, email string, sent_at timestamp")
 CARD_ALERTS = Table("card_alerts", "seq bigint, email string, sent_at timestamp, uses bigint", key=("seq",))
 
