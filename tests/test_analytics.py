@@ -128,7 +128,10 @@ def test_frequent_sets_equal_counting_every_subset(spark, as_if_large):
     assert rows_of(baskets.frequent_category_sets(sales.where("category LIKE 'rare%'"))) == []
 
 
-def test_product_rank_is_the_solution_of_its_equations(spark, as_if_large):
+@pytest.mark.parametrize("large", [False, True])
+def test_product_rank_is_the_solution_of_its_equations(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     rng = random.Random(8)
     purchases = [(rng.choice([0, rng.randrange(40)]), rng.choice([0, rng.randrange(30)])) for _ in range(300)]
     # A dead end, a product without links, and a loop of two that score flows into but never out of.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.plans.scratch import Scratch, materialize
+from tillstream.plans.sizes import fits_broadcast
 from tillstream.plans.skew import Profile, skew_join
 
 # PageRank steps that are planned as one job, between two checks for convergence.
@@ -55,7 +56,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     passes = Scratch(edges.sparkSession, "page-rank", newest=1)
     # Any start will do; a node's own traffic is a good guess, and saves a pass.
     loops = shares.where("source = target")
-    scores = loops.selectExpr("source", "out_weight", "out_weight + 3d AS score", "0d AS before")
+    scores = passes.keep(loops.selectExpr("source", "out_weight", "out_weight + 3d AS score", "0d AS before"))
     base = 0.0
     while True:
         count, total, stuck, moved = scores.selectExpr(
@@ -65,8 +66,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         if count == 0 or moved <= base * tolerance / (2 + tolerance):
             return scores.selectExpr("source AS node", "out_weight", f"score / {total or 1!r}d AS score")
         base = ((1 - damping) * total + damping * stuck) / count
+        # Spark cannot estimate the later steps' scores, but they have the same rows as the stored ones.
+        is_small = fits_broadcast(scores)
         for _ in range(STEPS_PER_PASS):
-            flows = skew_join(shares, scores.select("source", "score"), ["source"], spread_by="target", profile=profile)
+            sent = scores.select("source", "score")
+            if is_small:
+                flows = shares.join(F.broadcast(sent), "source")
+            else:
+                flows = skew_join(shares, sent, ["source"], spread_by="target", profile=profile)
             scores = flows.groupBy(F.expr("target AS source")).agg(
                 F.expr("max(if(source = target, out_weight, NULL)) AS out_weight"),
                 F.expr(f"{base!r}d + {damping!r}d * sum(score * share) AS score"),
