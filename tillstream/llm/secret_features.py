@@ -42,7 +42,7 @@ CANDIDATE = r"(?<![\w+/-])(?:{})".format(
             # An assigned value: quoted, or with a digit, or after a telling name.
             r"""(?<=["'])(?<=[=:>][ \t]{0,3}.)[^\s"']{6,}+(?=["'])""",
             rf"(?<=[=:] ?)(?:(?={_UNQUOTED}{{0,64}}?\d)|(?<=(?i:{_NAMES}) ?[=:] ?))"
-            rf"(?!/){_UNQUOTED}{{6,}}+(?!:/)=*+(?![\w\"'])",
+            rf"(?!/|(?i:bearer) ){_UNQUOTED}{{6,}}+(?!:/)=*+(?![\w\"'])",
             # A long run that is no plain word.
             r"(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]|A[KS]IA))[\w+/-]++(?:\.[\w-]{10,}+){0,2}={0,2}",
         )
