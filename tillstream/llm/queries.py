@@ -81,3 +81,44 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of everything in the documents that might be a credential, with the forest's verdict."""
     forest = fit_forest(example_findings(spark))
     return scan_secrets(read_corpus(spark, data_dir, "documents"), forest, path=F.col("source"))
+
+
+# DuckDB SQL that states results, or those of their columns that SQL can state.
+
+_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+LICENSE_PHRASES_SQL = rf"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents
+), phrases(phrase, label) AS (
+    VALUES (['under', 'the', 'mit', 'license'], 'mit'), (['apache', 'license', 'version', '2'], 'apache-2'),
+           (['cc', 'by', 'nc'], 'cc-by-nc')
+), places AS (
+    SELECT doc_id, label, unnest(list_filter(range(len(words)),
+        lambda i: words[i + 1 : i + len(phrase)] = phrase)) AS place
+    FROM split JOIN phrases ON list_has_all(words, phrase)
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base, min(place) AS first_word,
+       max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN places USING (doc_id) GROUP BY doc_id
+"""
+
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents
+), sets AS MATERIALIZED (
+    SELECT doc_id, if(len(words) < 2, words,
+        list_distinct(list_transform(list_zip(words[:-2], words[2:]), lambda p: p[1] || ' ' || p[2]))) AS shingles
+    FROM split
+), members AS MATERIALIZED (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other FROM members a JOIN members b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sets
+    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
+"""
