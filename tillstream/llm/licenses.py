@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from tillstream.llm.corpus import ascii_lower, row_key, texts
 from tillstream.llm.license_templates import PHRASES, TEMPLATES, Template
 from tillstream.plans.scratch import materialize
-from tillstream.plans.skew import Profile, skew_join
 
 # Digits, small letters and anything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -57,10 +56,7 @@ def scan_licenses(
     )
     places = F.flatten(F.array(*(_phrase_places(phrase, label) for phrase, label in phrases.items()), _no_places()))
     named = rows.withColumn("words", _words()).select("doc_id", "key", F.size("words").alias("n"), places.alias("at"))
-    joined = skew_join(
-        named, materialize(found, "licenses"), ["key"], "left", spread_by="doc_id", profile=Profile(rows)
-    )
-    return joined.selectExpr(
+    return named.join(materialize(found, "licenses"), "key", "left").selectExpr(
         "doc_id",
         "CAST(n AS bigint) AS n_words",
         "CAST(size(at) AS bigint) AS n_base",
