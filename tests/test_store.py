@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.builders import in_order, rows_of
+from tillstream.plans.sizes import narrow
 from tillstream.sources.store import Table, TableStore
 from tillstream.streaming.batches import add_to_totals, committed_once
 
@@ -84,12 +85,16 @@ def test_upserts_and_deletes_equal_a_dictionary_across_compactions(store, rows,
     assert rows_of(store.read("highest")) == in_order(highest.items())
 
 
-def test_a_lookup_narrows_a_large_table_only_by_few_keys(store, rows, as_if_large, monkeypatch):
+def test_a_lookup_narrows_a_large_table_however_many_rows_name_its_keys(spark, store, rows, as_if_large):
     snapshot = store.replace({"keyed": rows(("a", 1), ("b", 2), (None, 3))})
-    wanted = rows(("a", 0), (None, 0)).select("name")
+    wanted = spark.range(1_500_000).selectExpr("if(id % 2 = 0, 'a', NULL) AS name")
     assert rows_of(snapshot.read("keyed", near=wanted)) == [(None, 3), ("a", 1)]
-    monkeypatch.setattr("tillstream.plans.sizes.MAX_BROADCAST_KEYS", 1)
-    assert snapshot.read("keyed", near=wanted).count() == 3
+
+
+def test_more_keys_than_the_filter_has_words_still_narrow(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("tillstream.plans.sizes.FILTER_WORDS", 200)
+    kept = narrow(spark.range(100_000), spark.range(1000))
+    assert kept.where("id < 1000").count() == 1000 and kept.count() < 3000
 
 
 def test_a_batch_delivered_twice_is_added_once(store, rows):

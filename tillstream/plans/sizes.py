@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup narrows a table above this size by broadcasting at most this many eight-byte key hashes.
+# A lookup narrows a table above this size, with a Bloom filter of at most this many 64-bit words.
 NARROW_ABOVE_BYTES = 16 << 20
-MAX_BROADCAST_KEYS = 1_000_000
+FILTER_WORDS = 1 << 21
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -28,11 +28,14 @@ def worth_narrowing(table: DataFrame) -> bool:
 def narrow(table: DataFrame, near: DataFrame) -> DataFrame:
     """At least those rows of ``table`` whose values in the columns of ``near`` occur there, nulls included.
 
-    A large table is cut down while it is scanned, so that joining it to a small batch does not shuffle all of
-    it. A small table, or a batch with too many rows to broadcast, leaves the table as it is.
+    A large table is cut down while it is scanned, so that joining it to a batch does not shuffle all of it. Each
+    key sets four bits in one word of the filter, and only words with a set bit are broadcast. Few keys so make a
+    tiny, all but exact filter, and ten million still keep out 99 in 100 of the other rows.
     """
-    if not worth_narrowing(table) or near.count() > MAX_BROADCAST_KEYS:
+    if not worth_narrowing(table):
         return table
-    key_hash = F.xxhash64(*near.columns)
-    wanted = F.broadcast(near.select(key_hash.alias("_wanted")).distinct())
-    return table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+    key_hash = f"xxhash64({', '.join(near.columns)})"
+    word = f"pmod({key_hash} >> 24, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int({key_hash} >> {shift} & 63))" for shift in range(0, 24, 6))
+    words = near.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return table.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")
