@@ -1,12 +1,12 @@
 """What the same customers buy: pairs of products and sets of categories.
 
-Pairing up every basket is hopeless once a guest account has bought most of the catalogue. Two things keep the
-work in hand without changing any count:
+Pairing up every basket is hopeless once guest accounts have bought most of the catalogue. Two things keep the work
+in hand without changing any count:
 
-* A pair that needs k common buyers is still found if each product sits out the baskets of its k - 1 biggest
-  buyers: the pair's smallest common buyer is then left in both (prefix filtering; Chaudhuri et al., 2006).
-  The biggest baskets thus drop out, and a bit mask on each product adds their share back to the counts.
-* The remaining baskets are cut into blocks, and a task pairs just two blocks at a time.
+* Baskets are ordered by size. A pair that needs k common buyers has them all still to come at its first, so a basket
+  pairs two products only if both have k buyers left from there on (positional filtering; Xiao et al., 2008). Every
+  product thus sits out its own biggest buyers. For the pairs that were found, those are added back by a join.
+* In a big basket, like products are put into blocks. A task pairs two blocks, and only if they may hold a pair.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from tillstream.analytics.customers import HAS_EMAIL
 from tillstream.plans.scratch import materialize
 from tillstream.plans.skew import Profile, skew_join
+from tillstream.plans.windows import group_sum, row_number, sliced_window
 
 # A block holds about this many products; a basket with more counts as big.
 BLOCK_SIZE = 128
-# So many of the big baskets have a bit in the mask.
-MASK_BITS = 63
+# A pair's sat-out buyers are looked up in stretches of this many, so that those of best sellers spread over tasks.
+STRETCH = 4096
 
 
 def distinct_purchases(facts: DataFrame) -> DataFrame:
@@ -31,59 +32,67 @@ def distinct_purchases(facts: DataFrame) -> DataFrame:
     return materialize(pairs.distinct(), "purchases")
 
 
-def common_buyers(
-    purchases: DataFrame,
-    needed: str,
-    min_buyers: int = 1,
-    comparable: str = "true",
-    block_size: int = BLOCK_SIZE,
-) -> DataFrame:
-    """Pairs of products with exact counts: ``customers_both``, ``customers_a`` and ``customers_b``.
+def rank_buyers(purchases: DataFrame) -> DataFrame:
+    """Add the product's number of ``buyers``, and how many are ``to_come`` from this one on, the biggest last."""
+    profile = Profile(purchases)
+    sizes = purchases.groupBy("customer_id").agg(F.expr("count(*) AS basket"))
+    sized = materialize(skew_join(purchases, sizes, ["customer_id"], spread_by="product_id", profile=profile), "sized")
+    ranked = sliced_window(
+        sized, by=["product_id"], order=["-basket", "customer_id"], to_come=row_number(), buyers=group_sum("1L")
+    )
+    return materialize(ranked, "buyers")
 
-    ``needed`` is a SQL expression of a product's number of ``buyers``; every pair that has as many common
-    buyers as both of its products need is returned. ``comparable``, a SQL condition on ``customers_a`` and
-    ``customers_b``, rules pairs out before they are shuffled.
-    """
-    big_baskets = purchases.groupBy("customer_id").count().where(f"count > {block_size}")
-    biggest = big_baskets.orderBy(F.desc("count"), "customer_id").limit(MASK_BITS).collect()
-    bits = " ".join(f"WHEN {row.customer_id}L THEN {1 << place}L" for place, row in enumerate(biggest))
-    marked = purchases.withColumn("bit", F.expr(f"CASE customer_id {bits} ELSE 0L END" if bits else "0L"))
-
-    # Bits go from the biggest basket up, and ``rest & (rest - 1)`` clears the lowest one that is set.
-    clearings = f"array_repeat(0, CAST(least(bit_count(mask), ({needed}) - 1) AS int))"
-    products = (
-        marked.groupBy("product_id")
-        .agg(F.expr("count(*) AS buyers"), F.expr("bit_or(bit) AS mask"))
-        .where(f"buyers >= greatest({min_buyers}, {needed})")
-        .selectExpr("*", f"aggregate({clearings}, mask, (rest, step) -> rest & (rest - 1)) AS paired")
-        .selectExpr("product_id", f"struct(product_id AS id, buyers, {needed} AS needed, mask, paired) AS product")
+
+def candidate_pairs(items: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """One row for each two ``items`` of a basket if neither has more ``buyers`` than the other's ``reach``."""
+    packed = items.selectExpr("*", "struct(product_id AS id, buyers, reach) AS product")
+    small = packed.where(f"basket <= {block_size}").groupBy("customer_id").agg(F.expr("collect_list(product) AS near"))
+    tiles = small.selectExpr("near", "near AS far", "false AS apart")
+    return (
+        tiles.union(_tiles(packed.where(f"basket > {block_size}"), block_size))
+        .selectExpr("explode(near) AS one", "far", "apart")
+        .selectExpr("one", "explode(far) AS other", "apart")
+        .where("(apart OR one.id < other.id) AND one.buyers <= other.reach AND other.buyers <= one.reach")
+        .selectExpr("if(one.id < other.id, one, other) AS a", "if(one.id < other.id, other, one) AS b")
+        .selectExpr("a.id AS product_a", "b.id AS product_b", "a.buyers AS customers_a", "b.buyers AS customers_b")
     )
-    items = skew_join(marked, products, ["product_id"], spread_by="customer_id")
-    items = items.where("bit = 0 OR (bit & product.paired) != 0").select("customer_id", "product")
-
-    pairs = _pair_blocks(materialize(items, "basket-items"), block_size).selectExpr(
-        "a.id AS product_a",
-        "b.id AS product_b",
-        "a.buyers AS customers_a",
-        "b.buyers AS customers_b",
-        "greatest(a.needed, b.needed) AS needed",
-        "bit_count(a.mask & b.mask & ~(a.paired & b.paired)) AS sat_out",
+
+
+def common_buyers(ranked: DataFrame, candidates: DataFrame, needed: str) -> DataFrame:
+    """The candidates that have the ``needed`` common buyers, with their exact number as ``customers_both``.
+
+    ``needed`` is SQL on ``customers_a`` and ``customers_b``. A pair must be a candidate in exactly those baskets in
+    which both products have that many buyers to come.
+    """
+    pair = candidates.columns
+    counted = materialize(candidates.groupBy(*pair).count().selectExpr("*", f"{needed} AS needed"), "pairs")
+    sat_out = (
+        counted.where("needed > 1")
+        .selectExpr(*pair, "needed", f"explode(sequence(1L, needed - 1, {STRETCH})) AS start")
+        .hint("rebalance", "product_a", "product_b", "start")
+        .selectExpr("*", f"explode(sequence(start, least(start + {STRETCH}, needed) - 1)) AS to_come")
+        .selectExpr("*", "stack(2, product_a, product_b, product_b, product_a) AS (product_id, partner)")
     )
-    return (
-        pairs.where(comparable)
-        .groupBy(*pairs.columns)
-        .count()
-        .where("count + sat_out >= needed")
-        .selectExpr("product_a", "product_b", "count + sat_out AS customers_both", "customers_a", "customers_b")
+    buyers = ranked.select("product_id", "to_come", "customer_id")
+    partners = buyers.toDF("partner", "partner_to_come", "customer_id")
+    # A buyer whom both products sat out is found from both sides, and counted from the first.
+    added = (
+        skew_join(sat_out, buyers, ["product_id", "to_come"], spread_by="partner")
+        .join(partners, ["partner", "customer_id"])
+        .where("product_id = product_a OR partner_to_come >= needed")
+        .selectExpr(*pair, "1L AS count", "needed")
     )
+    totals = counted.union(added).groupBy(*pair, "needed").agg(F.expr("sum(count) AS customers_both"))
+    return totals.where("customers_both >= needed").select(*pair[:2], "customers_both", *pair[2:])
 
 
 def bought_together(facts: DataFrame, min_customers: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
     """All pairs of products that at least ``min_customers`` of the same customers bought, with their lift."""
-    purchases = distinct_purchases(facts)
-    customers = purchases.selectExpr("count(DISTINCT customer_id)").scalar()
+    ranked = rank_buyers(distinct_purchases(facts))
+    items = ranked.where(f"to_come >= {min_customers}").withColumn("reach", F.lit(1 << 62))
+    pairs = common_buyers(ranked, candidate_pairs(items, block_size), needed=f"{min_customers}L")
+    customers = ranked.selectExpr("count(DISTINCT customer_id)").scalar()
     lift = "CAST(customers_both AS double) * customers / (CAST(customers_a AS double) * customers_b) AS lift"
-    pairs = common_buyers(purchases, needed=str(min_customers), block_size=block_size)
     return pairs.withColumn("customers", customers).selectExpr("* EXCEPT (customers)", lift)
 
 
@@ -91,20 +100,14 @@ def similar_products(
     facts: DataFrame, min_percent: int = 20, min_buyers: int = 5, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """All pairs of products whose common buyers are at least ``min_percent`` of those who bought either."""
-    # The buyers of either product are at least its own, and at least those and ``min_buyers`` less the common ones.
-    by_own = f"({min_percent} * buyers + 99) DIV 100"
-    by_both = f"({min_percent} * (buyers + {min_buyers}) + {99 + min_percent}) DIV {100 + min_percent}"
-    pairs = common_buyers(
-        distinct_purchases(facts),
-        needed=f"greatest({by_own}, {by_both})",
-        min_buyers=min_buyers,
-        comparable=f"100 * least(customers_a, customers_b) >= {min_percent} * greatest(customers_a, customers_b)",
-        block_size=block_size,
-    )
-    either = "(customers_a + customers_b - customers_both)"
-    return pairs.where(f"100 * customers_both >= {min_percent} * {either}").selectExpr(
-        "product_a", "product_b", "customers_both", f"customers_both / {either} AS similarity"
-    )
+    # With a and b buyers a pair needs p * (a + b) / (100 + p) common ones. Solved for b, that is a product's reach.
+    needed = f"({min_percent} * (customers_a + customers_b) + {99 + min_percent}) DIV {100 + min_percent}"
+    reach = f"{100 + min_percent} * to_come DIV {min_percent} - buyers AS reach"
+    ranked = rank_buyers(distinct_purchases(facts))
+    items = ranked.selectExpr("*", reach).where(f"least(buyers, reach) >= {min_buyers}")
+    similarity = "customers_both / (customers_a + customers_b - customers_both) AS similarity"
+    pairs = common_buyers(ranked, candidate_pairs(items, block_size), needed)
+    return pairs.selectExpr("product_a", "product_b", "customers_both", similarity)
 
 
 def frequent_category_sets(sales: DataFrame, min_percent: int = 5, min_customers: int = 10) -> DataFrame:
@@ -135,25 +138,26 @@ def frequent_category_sets(sales: DataFrame, min_percent: int = 5, min_customers
     )
 
 
-def _pair_blocks(items: DataFrame, block_size: int) -> DataFrame:
-    """Each two products ``a`` and ``b`` of a basket, the lower id first, made one pair of blocks at a time."""
-    sizes = items.groupBy("customer_id").count().where(f"count > {block_size}")
+def _tiles(items: DataFrame, block_size: int) -> DataFrame:
+    """The blocks, ``near`` and ``far``, that may hold a pair. A kind is a narrow range of buyers and of reach."""
+    kind = "xxhash64(customer_id, floor(8 * ln(buyers)), floor(8 * ln(reach)), buyers <= reach) AS kind"
+    items, keys = items.selectExpr("*", kind), ["customer_id", "kind"]
+    limits = (f"ceil(count(*) / {block_size}) AS blocks", "min(buyers) AS buyers", "max(reach) AS reach")
+    kinds = items.groupBy(*keys, F.expr("buyers <= reach AS is_open")).agg(*map(F.expr, limits))
+    kinds = materialize(kinds, "kinds")
     blocks = (
-        skew_join(items, sizes, ["customer_id"], "left", spread_by="product.id")
-        .selectExpr("*", f"coalesce(ceil(count / {block_size}), 1) AS blocks")
-        .groupBy("customer_id", "blocks", F.expr("pmod(xxhash64(product.id), blocks) AS block"))
-        .agg(F.expr("collect_list(product) AS products"))
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
-    )
-    tiles = (
-        blocks.groupBy("customer_id", F.expr("least(block, other) AS low"), F.expr("greatest(block, other) AS high"))
-        .agg(F.expr("collect_list(products) AS sides"))
-        .where("low = high OR size(sides) = 2")
+        skew_join(items, kinds.select(*keys, "blocks"), keys, spread_by="product_id")
+        .groupBy(*keys, F.expr("pmod(xxhash64(product_id), blocks) AS block"))
+        .agg(F.expr("collect_list(product) AS near"))
     )
+    # Two products that cannot even reach their own number of buyers cannot both reach the other's.
+    may_pair = "buyers <= other.reach AND other.buyers <= reach AND (is_open OR other.is_open)"
     return (
-        tiles.selectExpr("sides[0] AS near", "element_at(sides, -1) AS far", "low != high AS apart")
-        .selectExpr("explode(near) AS one", "far", "apart")
-        .selectExpr("one", "explode(far) AS other", "apart")
-        .where("apart OR one.id < other.id")
-        .selectExpr("if(one.id < other.id, one, other) AS a", "if(one.id < other.id, other, one) AS b")
+        kinds.join(kinds.selectExpr("customer_id", "struct(*) AS other"), "customer_id")
+        .where(f"kind <= other.kind AND {may_pair}")
+        .selectExpr("*", "other.kind AS far_kind", "explode(sequence(0L, blocks - 1)) AS block")
+        .join(blocks, [*keys, "block"])
+        .selectExpr("*", "explode(sequence(if(kind = far_kind, block, 0L), other.blocks - 1)) AS far_block")
+        .join(blocks.toDF("customer_id", "far_kind", "far_block", "far"), ["customer_id", "far_kind", "far_block"])
+        .selectExpr("near", "far", "kind != far_kind OR block != far_block AS apart")
     )
