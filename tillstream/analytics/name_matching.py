@@ -1,15 +1,18 @@
 """Customers at one address whose names differ by a typing error.
 
 Most addresses have a few names, which are simply compared. A parcel depot can have a third of them all. There,
-two filters pick the names worth comparing, and neither can lose a pair:
+filters pick the names worth comparing, and none can lose a pair:
 
 1. Two edits touch at most two fifths of a name, so the other three fifths show unchanged in its partner.
-2. Where many names share those three fifths too, as numbered accounts do, the dearer filter takes over: two close
-   names become equal once at most two characters are deleted from each.
+2. Where many names share those three fifths too, as numbered accounts do, the other two fifths are split again in
+   the same way, for as long as they are long.
+3. What is left is short, and the last filter takes over: two close texts become equal once at most two characters
+   are deleted from each.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
@@ -24,8 +27,8 @@ PIECES = 5
 
 # Up to this many names are compared with each other without a further filter.
 FEW_NAMES = 32
-# The number of deletions grows with the square of a name's length, so longer names go without the second filter.
-SHORT_NAME = 48
+# The number of deletions grows with the square of a text's length, so a longer one is split again first.
+SHORT_TEXT = 16
 
 
 def near_duplicate_customers(customers: DataFrame, few_names: int = FEW_NAMES) -> DataFrame:
@@ -59,7 +62,7 @@ def _close_names(people: DataFrame, profile: Profile, few_names: int) -> DataFra
     households = names.where(f"count <= {few_names}").selectExpr("id", "xxhash64(address) AS signature")
     candidates, crowded = _sharing(households, households), names.where(f"count > {few_names}")
     if not crowded.isEmpty():
-        candidates = candidates.union(_filtered_candidates(crowded, few_names))
+        candidates = candidates.union(crowded_candidates(crowded, few_names))
     different = (
         candidates.distinct()
         .join(names, "id")
@@ -69,23 +72,46 @@ def _close_names(people: DataFrame, profile: Profile, few_names: int) -> DataFra
     return different.where("edits >= 0").union(names.where("copies > 1").selectExpr("address", "name", "name", "0"))
 
 
-def _filtered_candidates(names: DataFrame, few_names: int) -> DataFrame:
-    spread = names.repartition(names.sparkSession.sparkContext.defaultParallelism, "id")
-    sized = spread.selectExpr("id", "name", "xxhash64(address) AS place", "length(name) AS size")
-    sought = _without_two_pieces(sized)
-    common = sought.where("is_own").groupBy("signature").count().where(f"count > {few_names}")
-    sought = sought.join(materialize(common, "common-pieces"), "signature", "left")
-
-    offered = sought.where(f"is_own AND (count IS NULL OR size > {SHORT_NAME - MAX_EDITS})")
-    left_over = materialize(sought.where(f"count > 0 AND size <= {SHORT_NAME}").select("id").distinct(), "look-alikes")
-    deletions = _without_two_characters(sized.join(left_over, "id"))
-    return _sharing(sought, offered).union(_sharing(deletions, deletions))
+def crowded_candidates(names: DataFrame, few_names: int = FEW_NAMES) -> DataFrame:
+    """Pairs of ``id`` and ``other_id`` that include all whose ``name``s at one ``address`` are close."""
+    tasks, found = names.sparkSession.sparkContext.defaultParallelism, []
+    texts = names.selectExpr("id", "name", "xxhash64(address) AS place", "length(name) AS size")
+    while True:
+        sought = _without_two_pieces(texts.repartition(tasks, "id"))
+        common = sought.where("is_own").groupBy("signature").count().where(f"count > {few_names}")
+        common = materialize(common, "common-pieces")
+        sought = skew_join(sought, common, ["signature"], "left", spread_by="id")
+        rare = sought.where("count IS NULL")
+        found.append(_sharing(rare, rare.where("is_own")))
+        if common.isEmpty():
+            break
+        texts = _without_common_ends(sought.where("count > 0").selectExpr("id", "rest AS name", "signature AS place"))
+        deletions = _without_two_characters(texts.where(f"size <= {SHORT_TEXT + MAX_EDITS}").repartition(tasks, "id"))
+        found.append(_sharing(deletions, deletions))
+        texts = texts.where(f"size > {SHORT_TEXT}")
+        if texts.isEmpty():
+            break
+    return reduce(DataFrame.union, found)
+
+
+def _without_common_ends(texts: DataFrame) -> DataFrame:
+    """Cut off the start and the end that all texts of a ``place`` share, which changes no distance."""
+
+    def shared(name: str) -> str:
+        agrees = f"left(min({name}), n) = left(max({name}), n)"
+        return f"array_max(filter(sequence(0, min(length(name))), n -> {agrees}))"
+
+    texts = materialize(texts.distinct(), "look-alikes")
+    measures = (f"{shared('name')} AS head", f"{shared('reverse(name)')} AS tail", "min(length(name)) AS shortest")
+    ends = skew_join(texts, texts.groupBy("place").agg(*map(F.expr, measures)), ["place"], spread_by="id")
+    sized = ends.selectExpr("*", "length(name) - least(head + tail, shortest) AS size")
+    return materialize(sized.selectExpr("id", "substr(name, head + 1, size) AS name", "place", "size"), "look-alikes")
 
 
 def _without_two_pieces(names: DataFrame) -> DataFrame:
     """A ``signature`` for each way in which a name can come from one no longer than it by changing two pieces.
 
-    The ways that keep both pieces' lengths are the name's ``is_own`` signatures.
+    The ways that keep both pieces' lengths are the name's ``is_own`` signatures. ``rest`` is those two pieces.
     """
     ways = ", ".join(
         f"({first}, {second}, {one}, {one + other})"
@@ -100,12 +126,15 @@ def _without_two_pieces(names: DataFrame) -> DataFrame:
     before = f"left(name, {start('first')})"
     between = f"substr(name, {start('first + 1')} + shift + 1, {start('second')} - {start('first + 1')})"
     after = f"right(name, shorter - {start('second + 1')})"
+    lengths = [f"{start(f'{piece} + 1')} - {start(piece)}" for piece in ("first", "second")]
+    rest = f"""concat(substr(name, {start("first")} + 1, {lengths[0]} + shift),
+        substr(name, {start("second")} + shift + 1, {lengths[1]} + growth - shift)) AS rest"""
     return (
         names.selectExpr("*", f"inline(array({ways})) AS (first, second, shift, growth)")
         .selectExpr("*", "size - growth AS shorter")
         .selectExpr(
             "id",
-            "size",
+            rest,
             "shift = 0 AND growth = 0 AS is_own",
             f"xxhash64(place, shorter, first, second, {before}, {between}, {after}) AS signature",
         )
