@@ -15,9 +15,6 @@ from tillstream.learning.splits import newest_share
 from tillstream.plans.scratch import materialize
 from tillstream.plans.skew import skew_join
 
-# A category with a smaller share of a word's products gets no vote from it.
-MIN_SHARE = 0.1
-
 
 def product_labels(sales: DataFrame) -> DataFrame:
     """Each product name with its ``first_seq`` and the first non-empty ``category`` that it was sold under."""
@@ -35,8 +32,7 @@ def learn_word_votes(products: DataFrame) -> DataFrame:
         .groupBy("word", "category")
         .count()
         .selectExpr("word", "category", "count / (sum(count) OVER (PARTITION BY word) + 1) AS share")
-        .where(f"share >= {MIN_SHARE}")
-        .selectExpr("word", "category", "CAST(1e9 * pow(share, 3) AS bigint) AS vote")
+        .selectExpr("word", "category", "ceil(1e12 * pow(share, 3)) AS vote")
     )
 
 

@@ -8,6 +8,7 @@ only as far as it has the sales to show them.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +16,8 @@ from tillstream.functions.dates import utc_day
 from tillstream.learning.evaluation import Evaluation
 from tillstream.plans.scratch import materialize
 
-# The curve is fitted to the totals of at most this many days, which is all that is collected.
-CURVE_DAYS = 364
-# A day's weight in a category's share halves over this many days.
+# Every day counts. Its weight in the curve, and in a category's share, halves over this many days.
+CURVE_HALF_LIFE_DAYS = 182
 HALF_LIFE_DAYS = 56
 # With this many sales on a weekday, a category's own habit counts half.
 HABIT_SALES = 2000
@@ -32,28 +32,33 @@ def extend_totals(totals: np.ndarray, horizon_days: int) -> tuple[np.ndarray, np
     """Continue daily totals as a straight trend times a factor per weekday. Also gives each past day's weight.
 
     Days far off the curve, as in a promotion, an outage or a storm of resent sales, lose their weight from one
-    refit to the next.
+    refit to the next. A long run of days without any sale is a gap in the feed, and says nothing.
     """
     days = np.arange(len(totals) + horizon_days)
     past, weekday = days[: len(totals)], days % 7
-    level, weights = np.ones(len(days)), np.ones(len(totals))
+    has_sales_in_week = np.convolve(totals, np.ones(7)) > 0
+    is_known = (has_sales_in_week[:-6] & has_sales_in_week[6:]) | ~totals.any()
+    fading = is_known * 0.5 ** (np.maximum(past[is_known][-1] - past, 0) / CURVE_HALF_LIFE_DAYS)
+    level, trust = np.ones(len(days)), np.ones(len(totals))
     for _ in range(10):
+        weights = fading * trust
         sold, usual = (np.bincount(weekday[past], weights * values, 7) for values in (totals, level[past]))
         factors = np.divide(sold, usual, out=np.full(7, sold.sum() / usual.sum()), where=usual > 0)[weekday]
-        if len(totals) >= 28 and sold.any():
+        if is_known.sum() >= 28 and sold.any():
             design = np.column_stack([factors, factors * days])[past] * np.sqrt(weights)[:, None]
             start, slope = np.linalg.lstsq(design, totals * np.sqrt(weights))[0]
             level = np.maximum(start + slope * days, 1e-6)
         curve = level * factors
         misses = np.abs(totals - curve[past]) / np.sqrt(curve[past] + 1)
-        weights = 1 / (1 + (misses / (4 * np.median(misses) + 1e-9)) ** 4)
-    return curve[len(totals) :], weights
+        trust = 1 / (1 + (misses / (4 * np.median(misses[is_known]) + 0.1)) ** 4)
+    return curve[len(totals) :], trust
 
 
 def forecast_sales(counts: DataFrame, first_day: int, horizon_days: int) -> DataFrame:
     """``forecast_sales`` per category and ``day`` from ``first_day`` on, learned from earlier counts only."""
     training = counts.where(f"day < {first_day}")
-    sold = dict(training.where(f"day >= {first_day - CURVE_DAYS}").groupBy("day").sum("count").collect())
+    # One row per calendar day is all that is collected or broadcast.
+    sold = dict(training.groupBy("day").sum("count").collect())
     offsets = np.arange(min(sold, default=first_day - 1) - first_day, 0)
     totals = np.array([sold.get(first_day + offset, 0) for offset in offsets], dtype=float)
     expected, trust = extend_totals(totals, horizon_days)
@@ -61,13 +66,13 @@ def forecast_sales(counts: DataFrame, first_day: int, horizon_days: int) -> Data
     faded = np.bincount(offsets % 7, totals * day_weights, 7).tolist()
 
     ahead = ", ".join(f"{offset}, {total!r}d, {faded[offset % 7]!r}d" for offset, total in enumerate(expected.tolist()))
-    listed = ", ".join(f"{value!r}d" for value in day_weights.tolist())
-    weight = f"count * coalesce(try_element_at(array({listed}), day - {first_day}), 0) AS weight"
+    listed = pa.table({"day": (offsets + first_day).astype(np.int32), "day_weight": day_weights}).filter(totals > 0)
     weekdays = ", ".join(f"sum(if(pmod(day - {first_day}, 7) = {weekday}, weight, 0))" for weekday in range(7))
     habit = f"(weekdays[offset % 7] + {HABIT_SALES}) / (share * weekday_total + {HABIT_SALES})"
     return (
         training.where("category IS NOT NULL")
-        .selectExpr("*", weight)
+        .join(F.broadcast(counts.sparkSession.createDataFrame(listed)), "day")
+        .selectExpr("*", "count * day_weight AS weight")
         .groupBy("category")
         .agg(F.expr(f"sum(weight) / {max(sum(faded), 1.0)!r}d AS share"), F.expr(f"array({weekdays}) AS weekdays"))
         .selectExpr("*", f"stack({horizon_days}, {ahead}) AS (offset, total, weekday_total)")
