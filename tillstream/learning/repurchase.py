@@ -1,15 +1,17 @@
 """The chance that a customer buys again soon.
 
-The model learns from the past in the very way that it is used: it is shown the customers as they stood one
-horizon before the forecast's first day, and which of them then came back.
+Each customer shops at a steady rate of their own, and after any shopping day may leave for good. Rates are gamma
+distributed and the chances of leaving beta distributed (the modified BG/NBD model; Batislam, Denizel and Filiztekin,
+2007). The four parameters are learned from all days so far. They are rates per day, so the forecast holds for a
+history and a horizon of any length.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,38 +22,58 @@ from tillstream.plans.concurrent import together
 from tillstream.plans.scratch import cached, materialize
 from tillstream.plans.windows import running_sum, sliced_window
 
-# All but the first two fade or are rates, so that a longer history does not shift them.
-FEATURES = (
-    "ln(recency_days)",
-    "ln(active_days)",
-    "log1p(recent_days)",
-    "log1p(recent_purchases)",
-    "recency_days / age_days",
-)
+HISTORY = ("return_days", "recency_days", "age_days")
+
+# For fitting, customers are averaged in bins of this many to each doubling of a measure. Ten years of history make
+# fewer than 30,000 bins, and nothing else is collected.
+BINS_PER_DOUBLING = 4
 
 
 @dataclass(frozen=True)
 class RepurchaseModel:
-    """A logistic regression on ``FEATURES``."""
+    """Daily rates follow Gamma(``visits``, ``days``), and the chances of leaving Beta(``leaves``, ``stays``)."""
 
-    intercept: float
-    weights: tuple[float, ...]
+    visits: float
+    days: float
+    leaves: float
+    stays: float
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> RepurchaseModel:
-        """Learn from rows of ``customers_on``. Without both outcomes, the odds simply fall with recency."""
-        features = array_to_vector(F.expr(f"array({', '.join(FEATURES)})")).alias("features")
-        with cached(examples.select(features, F.expr("CAST(bought_again AS double) AS label"))) as rows:
-            count, returned = rows.selectExpr("count(*)", "count_if(label = 1)").first()
-            if returned in (0, count):
-                return cls(2.0, (-1.0,))
-            fitted = GeneralizedLinearRegression(family="binomial", regParam=0.005, tol=0.01).fit(rows)
-        return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+    def fit(cls, customers: DataFrame) -> RepurchaseModel:
+        """The likeliest parameters for rows of ``customers_on``. A wide prior keeps them finite on few rows."""
+        bins = (F.expr(f"floor({BINS_PER_DOUBLING} * log2({name} + 1))") for name in HISTORY)
+        binned = customers.groupBy(*bins).agg(F.count("*"), *map(F.avg, HISTORY))
+        counts, *history = np.array(sorted(row[len(HISTORY) :] for row in binned.collect()), float).reshape(-1, 4).T
+
+        def worth(logs: np.ndarray) -> float:
+            return counts @ cls(*np.exp(logs))._log_likelihoods(*history) - logs @ logs / 18
+
+        # A compass search over the logarithms, along each parameter and each distribution's two together.
+        directions = np.vstack([np.eye(4), np.eye(2).repeat(2, axis=1)])
+        logs, step = np.zeros(4), 1.0
+        while step > 0.005:
+            best = max([logs, *(logs + step * directions), *(logs - step * directions)], key=worth)
+            logs, step = best, step / 2 if best is logs else step
+        return cls(*np.exp(logs).tolist())
 
     def predict(self, customers: DataFrame) -> DataFrame:
-        """Add ``probability`` to rows of ``customers_on``."""
-        terms = " + ".join(f"{weight!r}d * {feature}" for weight, feature in zip(self.weights, FEATURES))
-        return customers.selectExpr("*", f"1 / (1 + exp(-({self.intercept!r}d + {terms}))) AS probability")
+        """Add to rows of ``customers_on`` the ``probability`` of not having left, and shopping within the horizon."""
+        shape, seen = f"{self.visits!r}d + return_days", f"({self.days!r}d + age_days - 1)"
+        silence = f"pow({seen} / ({seen} - recency_days + 1), {shape})"
+        odds_gone = f"{self.leaves!r}d / ({self.stays!r}d + return_days) * {silence}"
+        shops = f"1 - pow({seen} / ({seen} + horizon_days), {shape})"
+        return customers.selectExpr("*", f"({shops}) / (1 + {odds_gone}) AS probability")
+
+    def _log_likelihoods(self, returns: np.ndarray, recency: np.ndarray, age: np.ndarray) -> np.ndarray:
+        def rising(start: float, steps: np.ndarray) -> np.ndarray:
+            return np.fromiter(map(math.lgamma, start + steps), float) - math.lgamma(start)
+
+        shape = self.visits + returns
+        still_here = -shape * np.log(self.days + age - 1)
+        gone = np.log(self.leaves / (self.stays + returns)) - shape * np.log(self.days + age - recency)
+        shopping = rising(self.visits, returns) + self.visits * math.log(self.days)
+        staying = rising(self.stays, returns + 1) - rising(self.leaves + self.stays, returns + 1)
+        return shopping + staying + np.logaddexp(still_here, gone)
 
 
 def customer_days(sales: DataFrame) -> DataFrame:
@@ -61,14 +83,13 @@ def customer_days(sales: DataFrame) -> DataFrame:
 
 def customers_on(days: DataFrame, first_day: int, horizon_days: int) -> DataFrame:
     """The customers as known before ``first_day``, and whether each ``bought_again`` within the horizon."""
-    before, fade = f"FILTER (WHERE day < {first_day})", f"exp((day - {first_day}) / {horizon_days})"
+    before = f"FILTER (WHERE day < {first_day})"
     measures = (
         f"sum(count) {before} AS purchases_before",
         f"{first_day} - max(day) {before} AS recency_days",
         f"{first_day} - min(day) AS age_days",
-        f"count(*) {before} AS active_days",
-        f"sum({fade}) {before} AS recent_days",
-        f"sum(count * {fade}) {before} AS recent_purchases",
+        f"count(*) {before} - 1 AS return_days",
+        f"{horizon_days} AS horizon_days",
         f"max(day) >= {first_day} AS bought_again",
     )
     known = days.where(f"{HAS_EMAIL} AND day < {first_day + horizon_days}")
@@ -89,8 +110,8 @@ def evaluate_repurchase(sales: DataFrame, horizon_days: int = 30) -> Evaluation:
     """Predict the last ``horizon_days`` from what came before. The baseline ranks customers by recency."""
     days = materialize(customer_days(sales), "customer-days")
     first_day = (days.selectExpr("max(day)").first()[0] or 0) - horizon_days + 1
-    model = RepurchaseModel.fit(customers_on(days, first_day - horizon_days, horizon_days))
-    predictions = model.predict(customers_on(days, first_day, horizon_days))
+    customers = customers_on(days, first_day, horizon_days)
+    predictions = RepurchaseModel.fit(customers).predict(customers)
     predictions = materialize(
         predictions.select("email", "purchases_before", "recency_days", "bought_again", "probability"), "repurchase"
     )
