@@ -109,6 +109,31 @@ def test_a_guest_who_bought_the_whole_catalogue_costs_no_pairs(spark):
     assert [row[:5] for row in rows_of(baskets.bought_together(table))] == [(7, 8, 3, 5, 5)]
 
 
+@pytest.mark.parametrize(
+    ("search", "products", "big_buyers"),
+    [(baskets.similar_products, 4000, "array(-1L, -2L)"), (baskets.bought_together, 70_000, "array(-1 - id % 70)")],
+    ids=["two guests", "seventy big baskets"],
+)
+def test_big_baskets_make_no_candidates_that_cannot_qualify(spark, monkeypatch, search, products, big_buyers):
+    buyers = f"explode(concat({big_buyers}, sequence(5 * id, 5 * id + 4))) AS customer_id"
+    counts, count_exactly = [], baskets.common_buyers
+
+    def watched(ranked, candidates, needed):
+        counts.append(candidates.count())
+        return count_exactly(ranked, candidates, needed)
+
+    monkeypatch.setattr(baskets, "common_buyers", watched)
+    search(spark.range(products).selectExpr("id AS product_id", buyers))
+    assert counts == [0]
+
+
+@pytest.mark.parametrize("stem", [44, 240])
+def test_long_names_with_a_common_stem_make_few_candidates(spark, stem):
+    name = f"repeat('x', {stem}) || left(md5(string(id DIV 2)), 12) || id % 2 AS name"
+    names = spark.range(2000).selectExpr("id", "'depot' AS address", name)
+    assert rows_of(name_matching.crowded_candidates(names).distinct()) == [(n, n + 1) for n in range(0, 2000, 2)]
+
+
 def test_frequent_sets_equal_counting_every_subset(spark, as_if_large):
     rng = random.Random(6)
     choices = ["a", "a", "a", "B", "B", "c", "é", "Ｚ", "🎁", "", None]
@@ -152,17 +177,14 @@ def test_product_rank_is_the_solution_of_its_equations(spark, request, large):
     assert sum(scores) == pytest.approx(1)
 
 
-def test_neighbours_are_counted_once_across_stretches(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(product_graph, "STRETCH", 16)
-    orders = [random.Random(seed).sample(range(70), size) for seed, size in enumerate([70, 17, 5, 1])]
-    expected = Counter({(product, product): 0 for product in range(70)})
-    for order in orders:
-        for place, product in enumerate(order):
-            for other in order[place + 1 : place + 1 + product_graph.CONTEXT]:
-                expected.update([(product, other), (other, product)])
-    table = facts(spark, [(customer, product) for customer, order in enumerate(orders) for product in order * 2])
-    graph = product_graph.neighbour_graph(product_graph.histories(table))
-    assert rows_of(graph) == sorted((*edge, weight) for edge, weight in expected.items())
+def test_purchases_far_apart_in_a_history_count_like_any_others(spark):
+    rng = random.Random(3)
+    purchases = [(customer, customer % 3 * 30 + rng.randrange(30)) for customer in range(30) for _ in range(20)]
+    as_bought, reordered = (
+        rows_of(product_graph.product_communities(facts(spark, order))) for order in (purchases, sorted(purchases))
+    )
+    assert as_bought == reordered
+    assert all(product // 30 == community // 30 and size > 1 for product, community, size in as_bought)
 
 
 def test_planted_communities_are_found_despite_a_hub_and_a_guest(spark):

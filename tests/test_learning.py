@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import facts, frame, rows_of, sale, stored_rows
 from tillstream.analytics.customers import customer_activity
-from tillstream.learning.categories import evaluate_categories
+from tillstream.learning.categories import evaluate_categories, learn_word_votes, predict_categories
 from tillstream.learning.costs import evaluate_costs
 from tillstream.learning.forecast import evaluate_forecast, extend_totals
 from tillstream.learning.recommendations import evaluate_recommendations
@@ -116,6 +116,12 @@ def test_categories_come_from_training_products_only(spark, as_if_large):
     assert rows_of(untrained) == [("Red Kite", None, None)]
 
 
+def test_a_word_that_many_categories_share_still_votes(spark):
+    products = spark.range(31).selectExpr("'thing ' || id AS product_name", "string(id % 30) AS category")
+    wanted = spark.range(1).selectExpr("'new thing' AS product_name")
+    assert rows_of(predict_categories(wanted, learn_word_votes(products), "none")) == [("new thing", "0")]
+
+
 def test_cost_estimates_beat_one_ratio_for_all(archive):
     evaluation = evaluate_costs(archive)
     rows = evaluation.predictions.collect()
@@ -158,6 +164,14 @@ def test_repurchase_chances_rank_well_and_are_calibrated(archive):
     assert abs(chance.mean() - bought.mean()) <= 0.1
 
 
+@pytest.mark.parametrize("start", ["2025-01-01", "2025-10-15", "2025-10-28", "2025-11-05"])
+def test_repurchase_chances_hold_for_a_history_of_any_length(spark, data_root, start):
+    sales = read_table(spark, data_root / "sf0.1", "sale_events").where(f"sent_at >= timestamp'{start} 00:00:00Z'")
+    evaluation = evaluate_repurchase(sales)
+    assert evaluation.model >= evaluation.baseline - 0.03
+    assert abs(evaluation.predictions.selectExpr("avg(probability - int(bought_again))").first()[0]) <= 0.1
+
+
 def test_repurchase_chances_ignore_the_period_that_they_predict(spark, awkward_dir, as_if_large):
     events, days = stored_rows(awkward_dir, "sale_events"), defaultdict(list)
     first_day = max(event["sent_at"] for event in events).date() - timedelta(days=6)
@@ -203,6 +217,13 @@ def test_the_forecast_covers_every_day_and_ignores_those_days(spark, awkward_dir
     assert [row[4] for row in again] == pytest.approx([row[4] for row in found])
 
 
+def test_a_sale_of_long_ago_still_counts_in_the_forecast(spark):
+    sales = [sale(seq, seq % 60 * 86_400) for seq in range(120)] + [sale(-1, -400 * 86_400, category="Old")]
+    totals = evaluate_forecast(frame(spark, "sale_events", sales)).predictions.groupBy("category").sum("forecast_sales")
+    (_, old), (_, usual) = rows_of(totals)
+    assert 0 < old < 0.1 and usual == pytest.approx(28, rel=0.05)
+
+
 def test_the_curve_follows_trend_and_weekdays_but_not_a_promotion():
     days = np.arange(114)
     true = (200 + days) * np.array([1, 1, 1.2, 1.5, 2, 1.7, 0])[days % 7]

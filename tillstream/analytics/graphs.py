@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from tillstream.plans.scratch import Scratch, materialize
 from tillstream.plans.sizes import fits_broadcast
 from tillstream.plans.skew import Profile, skew_join
+from tillstream.plans.windows import group_sum, sliced_window, top_rows
 
 # PageRank steps that are planned as one job, between two checks for convergence.
 STEPS_PER_PASS = 4
 
+# The labels that a group proposes to its nodes in one pass. Plain label propagation proposes one.
+LEADERS = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links between ``node`` and ``other``, each ``node`` with the smallest one of its ``component``.
@@ -82,44 +86,66 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         scores = passes.keep(scores)
 
 
-def modularity_communities(edges: DataFrame, min_gain: float = 0.03) -> DataFrame:
-    """Each ``node`` with a ``community``, by label propagation that raises modularity (Barber and Clark, 2009).
+def membership_communities(members: DataFrame, resolution: float = 2.0, min_gain: float = 0.03) -> DataFrame:
+    """Each ``node`` with a ``community`` of nodes that share groups, by label propagation (Barber and Clark, 2009).
 
-    ``edges`` is as for ``page_rank``, with every edge given both ways. In a pass a node joins the neighbouring
-    community to which it has the most weight beyond what chance would give, so a hub cannot swallow the graph.
-    A hashed quarter of the nodes sits each pass out, as two neighbours would otherwise swap labels for ever.
-    The passes end when one raises the modularity by less than the share ``min_gain``.
+    ``members`` has each ``node`` of each ``group`` once, with the group's ``size``. A group ties every two of its
+    nodes with the weight 1 / sqrt(size - 1), but those pairs are never made. In a pass each group tallies the labels
+    of all its nodes, and tells each node the count of its own label and of the leading ones. The node takes the label
+    with the most weight beyond ``resolution`` times chance, so a hub cannot swallow the graph. A hashed quarter of
+    the nodes sits each pass out, as two neighbours would otherwise swap labels for ever. The passes end when one
+    raises the modularity by less than the share ``min_gain``.
     """
-    edges, profile = _with_out_weights(edges)
-    passes = Scratch(edges.sparkSession, "communities", newest=1)
-    nodes = edges.where("source = target").selectExpr("source", "out_weight", "source AS community")
-    count, total = nodes.selectExpr("count(*)", "sum(out_weight)").first()
-    chance = f"CAST(out_weight AS double) * (volume - if(is_own, out_weight, 0)) / {total}"
-    tie_break = "if(is_own, 1e-4, xxhash64(community) * 1e-24)"
+    spark, profile = members.sparkSession, Profile(members)
+    passes = Scratch(spark, "communities", newest=1)
+    # In millionths, so that sums are exact and ties do not depend on the order of adding.
+    members = members.selectExpr("*", "bigint(1e6 / sqrt(greatest(size - 1, 1))) AS tie")
+    degrees = members.groupBy("node").agg(F.expr("sum(CAST(tie * (size - 1) AS decimal(20))) AS degree"))
+    nodes = passes.keep(degrees.selectExpr("*", "node AS community"))
+    count, total = nodes.selectExpr("count(*)", "sum(degree)").first()
+    chance = f"{resolution}d * degree * (volume - if(is_own, degree, 0)) / {total}"
     reached = -math.inf
     for step in itertools.count() if total else ():
-        volumes = nodes.groupBy("community").agg(F.expr("sum(out_weight) AS volume"))
-        offers = skew_join(nodes, volumes, ["community"], spread_by="source", profile=Profile(nodes, count))
-        offers = offers.selectExpr("source AS target", "community", "volume")
-        choices = (
-            skew_join(edges, offers, ["target"], spread_by="source", profile=profile)
-            .groupBy("source", "out_weight", "community", "volume")
-            .agg(F.expr("sum(weight) AS weight"), F.expr("max(source = target) AS is_own"))
-            .selectExpr("*", f"weight - {chance} AS excess")
-            .groupBy("source", "out_weight")
-            .agg(
-                F.expr(f"max_by(community, excess + {tie_break}) AS best"),
-                F.expr("max_by(community, is_own) AS own"),
-                F.expr("max_by(excess, is_own) AS held"),
+        labels = sliced_window(
+            nodes, by=["community"], order=["node"], profile=Profile(nodes, count), volume=group_sum("degree")
+        ).select("node", "degree", "community", "volume")
+        with Scratch(spark, "tallies") as scratch:
+            labelled = skew_join(members, labels, ["node"], spread_by="group", profile=profile)
+            choices = (
+                _votes(labelled, resolution / float(total), profile, scratch)
+                .groupBy("node", "degree", "community", "volume", "is_own")
+                .agg(F.expr("sum(tally * tie) AS weight"))
+                .selectExpr("*", f"weight - {chance} AS excess")
+                .groupBy("node", "degree")
+                .agg(
+                    F.expr("max_by(community, (excess, is_own, xxhash64(community))) AS best"),
+                    F.expr("max_by(community, is_own) AS own"),
+                    F.expr("max_by(excess, is_own) AS held"),
+                )
             )
-        )
-        sits_out = f"pmod(xxhash64(source, {step}), 4) = 0"
-        nodes = passes.keep(choices.selectExpr("*", f"if({sits_out}, own, best) AS community"))
+            sits_out = f"pmod(xxhash64(node, {step}), 4) = 0"
+            nodes = passes.keep(choices.selectExpr("*", f"if({sits_out}, own, best) AS community"))
         modularity, restless = nodes.selectExpr(f"sum(held) / {total}", "count_if(best != own)").first()
         if not restless or (modularity > 0 and modularity - reached < min_gain * modularity):
             break
         reached = max(reached, modularity)
-    return nodes.selectExpr("source AS node", "community")
+    return nodes.select("node", "community")
+
+
+def _votes(labelled: DataFrame, chance: float, profile: Profile, scratch: Scratch) -> DataFrame:
+    """For each node of a group, the ``tally`` of the others under its own label and under the group's leaders."""
+    tallies = scratch.keep(labelled.groupBy("group", "size", "community", "volume").agg(F.expr("count(*) AS tally")))
+    # Among nearly equal labels all groups lean the same way, which lets communities form quickly.
+    lead = f"tally - {chance!r}d * size * volume + xxhash64(community) / 6e19 DESC"
+    leaders = top_rows(tallies, by=["group"], order=[lead, "community"], count=LEADERS)
+    leaders = leaders.groupBy("group").agg(F.expr("collect_list(struct(community, volume, tally)) AS leaders"))
+    told = skew_join(labelled, leaders, ["group"], spread_by="node", profile=profile)
+    by_label = Profile(labelled, profile.count)
+    told = skew_join(told, tallies.drop("size", "volume"), ["group", "community"], spread_by="node", profile=by_label)
+    own = "struct(community, volume, tally - 1 AS tally)"
+    heard = f"inline(array_append(filter(leaders, leader -> leader.community != community), {own}))"
+    votes = told.selectExpr("node", "degree", "tie", "community AS own", heard)
+    return votes.selectExpr("*", "community = own AS is_own")
 
 
 def _with_out_weights(edges: DataFrame) -> tuple[DataFrame, Profile]:

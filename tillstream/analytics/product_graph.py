@@ -1,22 +1,17 @@
-"""Products as a graph, linked by what the same customers buy one after the other."""
+"""Products as a graph, linked by what the same customers buy."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.analytics.graphs import modularity_communities, page_rank
+from tillstream.analytics.graphs import membership_communities, page_rank
 from tillstream.plans.scratch import materialize
 from tillstream.plans.skew import Profile, skew_join
 from tillstream.plans.windows import group_sum, previous, row_number, sliced_window
 
 HAS_KEYS = "customer_id IS NOT NULL AND product_id IS NOT NULL"
 
-# Two products are neighbours in a history if they are at most this many places apart.
-CONTEXT = 8
-# A history is paired up in stretches of this many places, so that a long one is shared among tasks.
-STRETCH = 1024
-
 
 def product_rank(facts: DataFrame) -> DataFrame:
     """Each product's PageRank in the graph where two consecutive purchases link the earlier to the later."""
@@ -42,29 +37,15 @@ def histories(facts: DataFrame) -> DataFrame:
     return materialize(placed.drop("sale_id"), "histories")
 
 
-def neighbour_graph(history: DataFrame) -> DataFrame:
-    """Edges both ways between products, whose ``weight`` counts the histories in which they are neighbours.
-
-    Every product also has a loop of weight 0. A purchase makes a fixed number of edges, so an account shared
-    by many people weighs in by its length and not by its square.
-    """
-    stretches = f"array_distinct(array(position DIV {STRETCH}, greatest(position - {CONTEXT}, 0) DIV {STRETCH}))"
-    ahead = f"PARTITION BY customer_id, stretch ORDER BY position ROWS BETWEEN CURRENT ROW AND {CONTEXT} FOLLOWING"
-    pairs = (
-        history.selectExpr("customer_id", "product_id", "position", f"explode({stretches}) AS stretch")
-        .selectExpr("*", f"collect_list(product_id) OVER ({ahead}) AS ahead")
-        .where(f"stretch = position DIV {STRETCH}")
-        .selectExpr("product_id", "explode(ahead) AS other")
-        .groupBy(F.expr("least(product_id, other) AS low"), F.expr("greatest(product_id, other) AS high"))
-        .agg(F.expr("count_if(product_id != other) AS weight"))
-    )
-    both_ways = pairs.selectExpr("stack(2, low, high, nullif(high, low), low) AS (source, target)", "weight")
-    return both_ways.where("source IS NOT NULL")
+def basket_communities(history: DataFrame, **settings: float) -> DataFrame:
+    """Each product, as ``node``, with its ``community``. Every purchase counts, wherever it stands in a history."""
+    members = history.selectExpr("customer_id AS group", "product_id AS node", "basket AS size")
+    return membership_communities(members, **settings)
 
 
 def product_communities(facts: DataFrame) -> DataFrame:
     """Each product's community of products that the same customers buy, named after its lowest id."""
-    members = modularity_communities(neighbour_graph(histories(facts)))
+    members = basket_communities(histories(facts))
     names = members.groupBy("community").agg(F.expr("min(node) AS community_id"), F.expr("count(*) AS community_size"))
     named = skew_join(members, names, ["community"], spread_by="node")
     return named.selectExpr("node AS product_id", "community_id", "community_size")

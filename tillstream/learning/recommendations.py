@@ -1,8 +1,9 @@
-"""Products to recommend, from what other customers bought around the same products.
+"""Products to recommend, from the communities of products in which a customer buys.
 
-A product's score is its share of all purchases plus how strongly the customer's own products lead to it. A
-customer about whom the links say nothing so gets the best sellers, and no one is scored against the whole
-catalogue: a product that is neither linked nor among their next best sellers could not make the list.
+A product's score is the chance that the customer's next purchase falls in its community, times the product's share
+there. That chance is the customer's own record, smoothed towards everybody's, so someone with a short history gets
+the best sellers. No one is scored against the whole catalogue, and yet the lists are exact: within a community the
+order is that of popularity, so only a customer's next best sellers there, or overall, can make the list.
 """
 
 from __future__ import annotations
@@ -10,39 +11,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.analytics.product_graph import histories, neighbour_graph
+from tillstream.analytics.product_graph import basket_communities, histories
 from tillstream.learning.evaluation import Evaluation
 from tillstream.plans.concurrent import together
 from tillstream.plans.scratch import materialize
-from tillstream.plans.skew import Profile, skew_join
+from tillstream.plans.skew import skew_join
 from tillstream.plans.windows import following, group_sum, row_number, sliced_window, top_rows
 
-# Weaker links count as noise. A product's links add up to less than 1, so it has fewer than 1 / this many.
-MIN_STRENGTH = 0.01
-# Added to a product's weight, so that the links of a rarely bought one are trusted less.
-SHRINKAGE = 5
-# How much the links count against plain popularity.
-LINK_WEIGHT = 4.0
+# Everybody's taste counts as much as this many of a customer's own products.
+PRIOR_PRODUCTS = 8
+
+# Small communities say more about the next purchase than broad ones, and need not have settled fully.
+COMMUNITY_SETTINGS = {"resolution": 6.0, "min_gain": 0.15}
 
 
 def recommend(history: DataFrame, places: int = 5) -> tuple[DataFrame, DataFrame]:
     """Each customer's recommendations, and for comparison the best sellers that they have not bought."""
-    profile = Profile(history)
-    popularity, links = together(history.sparkSession, lambda: _popularity(history), lambda: _links(history))
-    best_sellers = materialize(_next_best_sellers(history, profile, popularity, places), "best-sellers")
-
-    columns = ("customer_id", "product_id")
-    linked = skew_join(history, links, ["product_id"], spread_by="customer_id", profile=profile)
-    candidates = (
-        linked.selectExpr("customer_id", "target AS product_id", "strength / basket AS pull", "false AS owned")
-        .union(best_sellers.selectExpr(*columns, "0d", "false"))
-        .union(history.selectExpr(*columns, "0d", "true"))
+    communities = basket_communities(history, **COMMUNITY_SETTINGS).toDF("product_id", "shelf")
+    products = materialize(history.groupBy("product_id").count().join(communities, "product_id"), "buyers")
+    near, best_sellers = together(
+        history.sparkSession,
+        lambda: _next_best_sellers(history, products, places),
+        lambda: _next_best_sellers(history, products.withColumn("shelf", F.lit(0)), places),
+    )
+    everybody = f"{PRIOR_PRODUCTS} * count / {max(history.count(), 1)}"
+    columns = ("customer_id", "product_id", "basket")
+    # A best seller that is missing from ``near`` although the customer buys in its community is outranked there.
+    scored = (
+        near.selectExpr(*columns, f"owned * (count / shelf_total) + {everybody} AS weight")
+        .union(best_sellers.selectExpr(*columns, everybody))
         .groupBy(*columns)
-        .agg(F.expr("sum(pull) AS pull"), F.expr("max(owned) AS owned"))
-        .where("NOT owned")
+        .agg(F.expr(f"max(weight / (basket + {PRIOR_PRODUCTS})) AS score"))
     )
-    scored = skew_join(candidates, popularity, ["product_id"], spread_by="customer_id", profile=Profile(best_sellers))
-    scored = scored.selectExpr(*columns, f"share + {LINK_WEIGHT}d * pull AS score")
     return top_rows(scored, by=["customer_id"], order=["score DESC", "product_id"], count=places), best_sellers
 
 
@@ -66,40 +66,21 @@ def evaluate_recommendations(facts: DataFrame, places: int = 5, min_products: in
     return Evaluation(lists, "hit rate", model, baseline, tested)
 
 
-def _popularity(history: DataFrame) -> DataFrame:
-    """Each product's ``rank`` by buyers from 1, and its ``share`` of all purchases."""
-    buyers = materialize(history.groupBy("product_id").count(), "buyers")
-    ranked = sliced_window(buyers, order=["-count", "product_id"], rank=row_number(), total=group_sum("count"))
-    return materialize(ranked.selectExpr("product_id", "rank", "count / total AS share"), "popularity")
-
+def _next_best_sellers(history: DataFrame, products: DataFrame, places: int) -> DataFrame:
+    """On each ``shelf`` of which a customer has ``owned`` products, the first ``places`` best sellers they lack.
 
-def _links(history: DataFrame) -> DataFrame:
-    """How strongly a product leads to a ``target``: the share of its neighbours that chance does not explain."""
-    edges = materialize(neighbour_graph(history), "neighbours")
-    degrees = materialize(edges.groupBy("source").agg(F.expr("CAST(sum(weight) AS double) AS degree")), "degrees")
-    repeated, profile = edges.where("weight > 1"), Profile(edges)
-    for end, far_end in (("source", "target"), ("target", "source")):
-        repeated = skew_join(repeated, degrees.toDF(end, f"{end}_degree"), [end], spread_by=far_end, profile=profile)
-    strength = f"(weight - 1 - 2 * source_degree * target_degree / total) / (source_degree + {SHRINKAGE}) AS strength"
-    return (
-        repeated.withColumn("total", degrees.selectExpr("sum(degree)").scalar())
-        .selectExpr("source AS product_id", "target", strength)
-        .where(f"strength >= {MIN_STRENGTH}")
+    These are read off the gaps between the ranks of the customer's own products.
+    """
+    ranked = sliced_window(
+        products, by=["shelf"], order=["-count", "product_id"], rank=row_number(), shelf_total=group_sum("count")
     )
-
-
-def _next_best_sellers(history: DataFrame, profile: Profile, popularity: DataFrame, places: int) -> DataFrame:
-    """Each customer's first ``places`` best sellers that they lack, read off the gaps between their ranks."""
-    owned = skew_join(history, popularity, ["product_id"], spread_by="customer_id", profile=profile)
+    ranked, by = materialize(ranked, "ranks"), ["customer_id", "shelf"]
+    taken = skew_join(history, ranked, ["product_id"], spread_by="customer_id").select(*by, "basket", "rank")
+    taken = materialize(taken.union(taken.selectExpr(*by, "basket", "0L").distinct()), "taken-ranks")
+    gaps = sliced_window(taken, by=by, order=["rank"], next=following("rank"), owned=group_sum("int(rank > 0)"))
     # With n products of their own, a customer's first free ranks are all within n + places.
-    taken = (
-        owned.where(f"rank <= basket + {places}")
-        .select("customer_id", "rank")
-        .union(history.where("position = 1").selectExpr("customer_id", "0L"))
-    )
-    gaps = sliced_window(materialize(taken, "taken-ranks"), by=["customer_id"], order=["rank"], next=following("rank"))
-    free = gaps.where("NOT next <=> rank + 1").selectExpr(
-        "customer_id", f"explode(sequence(rank + 1, least(next - 1, rank + {places}))) AS rank"
+    free = gaps.where(f"rank < owned + {places} AND NOT next <=> rank + 1").selectExpr(
+        *by, "basket", "owned", f"explode(sequence(rank + 1, least(next - 1, rank + {places}))) AS rank"
     )
-    first = materialize(top_rows(free, by=["customer_id"], order=["rank"], count=places), "free-ranks")
-    return skew_join(first, popularity, ["rank"], spread_by="customer_id").select("customer_id", "product_id")
+    first = materialize(top_rows(free, by=by, order=["rank"], count=places), "free-ranks")
+    return skew_join(first, ranked, ["shelf", "rank"], spread_by="customer_id")
