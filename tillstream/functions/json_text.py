@@ -3,10 +3,14 @@
 ``from_json`` stops at the end of the first value, so it accepts ``{"a": 1} junk``, and it cannot tell broken
 text from an object of nulls. The decoders here parse ``[<text>,<end mark>]`` instead: the text is one
 complete value exactly when that gives two elements and the second is the mark. This costs no second parse.
+
+The parser also rounds long fractions, respells large and small ones, and refuses very long numbers. The few texts
+that hold such a number are parsed with it shielded in a marked string.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -14,7 +18,11 @@ from pyspark.sql import functions as F
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_END_MARK = "end_of_json_text"
+# Drawn anew in each process and never written out, so that no sender can forge it.
+_MARK = f"m{secrets.token_hex(8)}"
+
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+_FRAGILE_NUMBER = rf"(?=-?(?:[\d.]++[eE]|[\d.]{{16}}|\d{{8,}}+\.|0\.000)){_NUMBER}(?=\s*+[,\]}}])"
 
 
 def encode(value: Column) -> Column:
@@ -25,42 +33,75 @@ def encode(value: Column) -> Column:
 def json_object(column: str, members: Sequence[str], member_type: str = "string") -> Column:
     """A struct of the named top-level members, or null unless the text is one complete JSON object.
 
+    As text, a fraction has its shortest spelling, which is in plain digits from 0.000001 up to 10^16.
+
     The result is a generator of exactly one row, so select it under an alias before using its fields.
     Filters on it then stay above the parse instead of being pushed down as further parses.
     """
-    fields = ",".join(f"{member}:{member_type}" for member in members)
-    marked = f"""concat('[', {column}, ',{{"{_END_MARK}":"{_END_MARK}"}}]')"""
-    parsed = _from_json(marked, f"array<struct<{fields},{_END_MARK}:string>>", STRICT)
-    whole = f"CASE WHEN size(pair) = 2 AND get(pair, 1).{_END_MARK} = '{_END_MARK}' THEN get(pair, 0) END"
-    return F.explode_outer(F.expr(f"transform(array({parsed}), pair -> {whole})"))
+    schema = f"array<struct<{','.join(f'{member}:{member_type}' for member in members)},{_MARK}:string>>"
+
+    def values(text: str) -> str:
+        parsed = _from_json(f"""concat('[', {text}, ',{{"{_MARK}":""}}]')""", schema, STRICT)
+        listed = ", ".join(f"pair[0].{member}" for member in members)
+        is_whole = f"size(pair) = 2 AND pair[0] IS NOT NULL AND pair[1].{_MARK} = ''"
+        return _bound("pair", parsed, f"if({is_whole}, array({listed}), NULL)")
 
+    again, is_suspect = values(_shielded(column)), "found IS NULL"
+    if member_type == "string":
+        again = f"transform({again}, value -> {_shortest('value')})"
+        respelled = r"contains(value, 'E') AND value RLIKE r'\dE-?\d' OR contains(value, 'Infinity')"
+        is_suspect += f" OR exists(found, value -> {respelled})"
+    fields = ", ".join(f"final[{place}] AS {member}" for place, member in enumerate(members))
+    final = _bound("found", values(column), f"if({is_suspect}, {again}, found)")
+    return F.explode_outer(F.expr(f"transform(array({final}), final -> if(final IS NULL, NULL, struct({fields})))"))
 
-def json_objects(column: str, *, allow_nan: bool = False) -> Column:
+
+def json_objects(column: str, *, floats: bool = False) -> Column:
     """The elements of a JSON array as compact text, with null in the place of each that is no object.
 
-    The result is null unless the text is one complete JSON array.
+    The result is null unless the text is one complete JSON array. Numbers keep their exact value, unless they are
+    ``floats``, which may also be a bare ``NaN``.
     """
-    options = {**STRICT, "allowNonNumericNumbers": str(allow_nan).lower()}
-    parsed = _from_json(f"""concat('[', {column}, ',["{_END_MARK}"]]')""", "array<array<string>>", options)
+    options = {**STRICT, "allowNonNumericNumbers": str(floats).lower()}
+    parsed = _from_json(f"""concat('[', text, ',["{_MARK}"]]')""", "array<array<string>>", options)
     # A string element that starts with a brace decodes to the same text as an object. Only texts that
     # hold such a string are parsed once more, with that brace blanked, to tell the two apart.
-    blanked = _from_json(rf"""regexp_replace({column}, r'"(\{{|\\u007[bB])', '" ')""", "array<string>", options)
-    kinds = rf"""if(contains({column}, '"{{') OR contains({column}, r'"\u007'), {blanked}, get(pair, 0))"""
-    objects = f"zip_with(get(pair, 0), {kinds}, (element, kind) -> if(startswith(kind, '{{'), element, NULL))"
-    whole = f"CASE WHEN size(pair) = 2 AND get(get(pair, 1), 0) = '{_END_MARK}' THEN {objects} END"
-    return F.expr(f"get(transform(array({parsed}), pair -> {whole}), 0)")
+    blanked = _from_json(r"""regexp_replace(text, r'"(\{|\\u007[bB])', '" ')""", "array<string>", options)
+    kinds = rf"""if(contains(text, '"{{') OR contains(text, r'"\u007'), {blanked}, get(pair, 0))"""
+    element = "element" if floats else _unshielded("element")
+    objects = f"zip_with(get(pair, 0), {kinds}, (element, kind) -> if(startswith(kind, '{{'), {element}, NULL))"
+    whole = f"CASE WHEN size(pair) = 2 AND get(get(pair, 1), 0) = '{_MARK}' THEN {objects} END"
+    return F.expr(_bound("text", column if floats else _shielded(column), _bound("pair", parsed, whole)))
 
 
-def plain_digits(member: str, column: str) -> str:
-    """SQL for the text ``member`` decoded from the JSON in ``column``, with a fraction in plain digits.
+def member_names(column: str) -> str:
+    """SQL for the names of a JSON object's top-level members."""
+    return f"coalesce(json_object_keys({column}), json_object_keys({_shielded(column)}))"
 
-    The parser respells very large and small JSON fractions with an exponent (``1.23456785E7``). That is undone
-    here, unless the sender wrote that very text as a string.
-    """
-    is_respelled = rf"""contains({member}, 'E') AND {member} RLIKE r'^-?\d\.\d+E(-[4-6]|[7-9]|1[0-5])\z'
-        AND NOT contains({column}, concat('"', {member}, '"'))"""
-    digits = rf"regexp_replace(CAST(try_cast({member} AS decimal(38,22)) AS string), r'(\.\d+?)0*$', '$1')"
-    return f"if({is_respelled}, {digits}, {member})"
+
+def _shielded(text: str) -> str:
+    """Each match starts where the last one ended and skips whole strings, so it never looks inside one."""
+    skipped = rf"""(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_FRAGILE_NUMBER})[\d-][\d.eE+-]*+)*+"""
+    return rf"""regexp_replace({text}, r'\G({skipped})({_FRAGILE_NUMBER})', '$1"{_MARK}$2"')"""
+
+
+def _unshielded(text: str) -> str:
+    return f"""if(contains({text}, '{_MARK}'), regexp_replace({text}, '"{_MARK}([^"]*)"', '$1'), {text})"""
+
+
+def _shortest(value: str) -> str:
+    """A decoded member without shields. A whole number keeps its digits, and so does one beyond a double's range."""
+    written = f"substr({value}, {len(_MARK) + 1})"
+    rounded = f"string(double({written}))"
+    plain = rf"regexp_replace(string(CAST({rounded} AS decimal(38,22))), r'(\.\d+?)0*$', '$1')"
+    return rf"""CASE WHEN NOT startswith({value}, '{_MARK}') THEN {_unshielded(value)}
+        WHEN {written} RLIKE r'^-?\d+$' OR endswith({rounded}, 'Infinity') THEN {written}
+        WHEN {rounded} RLIKE 'E(-[4-6]|[7-9]|1[0-5])$' THEN {plain} ELSE {rounded} END"""
+
+
+def _bound(name: str, value: str, use: str) -> str:
+    """``use`` with ``name`` standing for ``value``, which is computed once."""
+    return f"get(transform(array({value}), {name} -> {use}), 0)"
 
 
 def _from_json(text: str, schema: str, options: dict[str, str]) -> str:

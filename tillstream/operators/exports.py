@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.json_text import json_objects
+from tillstream.functions.json_text import json_objects, member_names
 from tillstream.operators.messages import decode_sales
 from tillstream.plans.windows import row_number, sliced_window
 from tillstream.schemas import NULL_KEY, SALE_FIELDS
@@ -38,7 +38,7 @@ def item_sales(items: DataFrame) -> DataFrame:
 
 def key_items(items: DataFrame) -> DataFrame:
     """Add ``msg_key`` to split elements. An object without a ``sale_id`` gets the problem ``no_sale_id``."""
-    lacks_id = "sale_id IS NULL AND NOT array_contains(json_object_keys(msg_value), 'sale_id')"
+    lacks_id = f"sale_id IS NULL AND NOT array_contains({member_names('msg_value')}, 'sale_id')"
     return decode_sales(items, ["sale_id"]).selectExpr(
         "* EXCEPT (is_object, sale_id, problem)",
         f"coalesce(sale_id, '{NULL_KEY}') AS msg_key",

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.json_text import encode, json_object, plain_digits
-from tillstream.schemas import MAX_TEXT_LENGTH, NULL_KEY, PRICES, SALE_FIELDS
+from tillstream.functions.json_text import encode, json_object, member_names
+from tillstream.schemas import MAX_TEXT_LENGTH, NULL_KEY, SALE_FIELDS
 
 ACCEPTED = "status = 'accepted'"
 
@@ -30,10 +30,8 @@ def decode_sales(messages: DataFrame, fields: Sequence[str] = SALE_FIELDS) -> Da
     A message that is not one complete JSON object keeps its row, with every field null. Ask only for the
     fields that are needed: the parser skips the others without building their text.
     """
-    texts = {field: f"_sale.{field}" for field in fields}
-    texts |= {price: plain_digits(texts[price], "msg_value") for price in PRICES if price in texts}
     return messages.withColumn("_sale", json_object("msg_value", fields)).selectExpr(
-        "* EXCEPT (_sale)", "_sale IS NOT NULL AS is_object", *(f"{text} AS {field}" for field, text in texts.items())
+        "* EXCEPT (_sale)", "_sale IS NOT NULL AS is_object", *(f"_sale.{field} AS {field}" for field in fields)
     )
 
 
@@ -46,7 +44,7 @@ def check_sales(messages: DataFrame) -> DataFrame:
     """
     names = sorted(SALE_FIELDS)
     any_null = " OR ".join(f"{name} IS NULL" for name in names)
-    absent = f"array_except(array({', '.join(map(repr, names))}), json_object_keys(msg_value))"
+    absent = f"array_except(array({', '.join(map(repr, names))}), {member_names('msg_value')})"
     overlong = ", ".join(f"if(length({name}) > {MAX_TEXT_LENGTH}, '{name}', NULL)" for name in names)
     findings = decode_sales(messages).selectExpr(
         "*",
