@@ -32,7 +32,7 @@ def test_both_paths_step_by_step(spark, tmp_path, run, capsys):
     run("live-dashboard --report-topics @topics --warehouse @warehouse --output @live")
     shown = TableStore.open(spark, tmp_path / "live")
     assert rows_of(shown.read("table_counts")) == [(7, 3, 3)]
-    assert rows_of(shown.read("total_sales_summary")) == [(78, 39, 40, 7)]
+    assert [row[:4] for row in rows_of(shown.read("total_sales_summary"))] == [(78, 39, 40, 7)]
 
     run("show --location @warehouse --table customers")
     printed = capsys.readouterr().out

@@ -5,14 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, message, rows_of, seven_sales
+from tests.builders import frame, message, rows_of, sale, seven_sales
 from tillstream.jobs.upkeep import export_to_database
 from tillstream.model import Warehouse
 from tillstream.sources.database import embedded_database
 from tillstream.sources.datasets import read_warehouse_tables
 from tillstream.sources.store import TableStore
+from tillstream.sources.topics import open_topic
 from tillstream.sources.warehouse import WarehouseStore, read_warehouse
-from tillstream.streaming.warehouse import WarehouseLoader
+from tillstream.streaming.warehouse import WarehouseLoader, start_warehouse_loader
 
 
 @pytest.fixture
@@ -53,3 +54,23 @@ def test_a_batch_that_failed_after_reaching_the_database_is_not_doubled(spark, d
     loader.load(messages)
     for mirrored, stored in zip(database.read(), loader.store.current()):
         assert rows_of(mirrored) == rows_of(stored, *mirrored.columns)
+
+
+@pytest.mark.parametrize("mirrored", [False, True])
+def test_loading_reuses_a_databases_members_and_continues_its_ids(spark, database, empty_dir, tmp_path, mirrored):
+    def store_category(number: int, name: str) -> None:
+        rows = frame(spark, "wh_categories", [{"category_id": number, "category_name": name}])
+        database.append(read_warehouse_tables(spark, empty_dir)._replace(categories=rows))
+
+    store_category(40, "Toys")
+    topic = open_topic(spark, tmp_path / "sales")
+    topic.publish(frame(spark, "sale_messages", [message(event) for event in [*seven_sales(), sale(9, city="c" * 256)]]))
+    target, mirror = (tmp_path / "warehouse", database) if mirrored else (database.url, None)
+    start_warehouse_loader(spark, topic, target, tmp_path / "progress", None, mirror, availableNow=True).awaitTermination()
+
+    assert rows_of(database.read().categories) == [(40, "Toys"), (41, "Books"), (42, "Maps")]
+    assert database.counts(["sales"]) == {"sales": 7}
+    quarantine = TableStore.open(spark, target if mirrored else tmp_path / "progress" / "journal")
+    assert rows_of(quarantine.read("rejected"), "seq", "status") == [(9, "too_long")]
+    with pytest.raises(ValueError, match="different row under category_id 41"):
+        store_category(41, "Games")

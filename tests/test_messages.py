@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import logging
 import random
+import zlib
+from collections import Counter
+from decimal import Decimal
 
 import pytest
 from hypothesis import given
@@ -26,7 +29,7 @@ def messages_of(spark, values):
     return frame(spark, "sale_messages", [{"seq": seq, "msg_value": value} for seq, value in enumerate(values)])
 
 
-def test_members_of_any_type_become_text(spark):
+def test_members_of_any_type_become_text_in_every_field(spark):
     spellings = {
         "19.90": "19.9",
         "15.00": "15.0",
@@ -34,7 +37,13 @@ def test_members_of_any_type_become_text(spark):
         "1e2": "100.0",
         "12345678.50": "12345678.5",
         "0.00025": "0.00025",
+        "-1.5E7": "-15000000.0",
+        "1e999": "1e999",
+        "7" * 1200: "7" * 1200,
         '"1.5E7"': "1.5E7",
+        '12345678.5, "note": "1.23456785E7"': "12345678.5",
+        r'"\" 1.5E7, ", "n": 1.5E7': '" 1.5E7, ',
+        "[12345678.5]": "[12345678.5]",
         "true": "true",
         '{"a": [1, 2]}': '{"a":[1,2]}',
         r'"é\n"': "é\n",
@@ -42,21 +51,24 @@ def test_members_of_any_type_become_text(spark):
         '"first", "sale_price": null': None,
         'null, "Sale_Price": "1", "till": {"sale_price": "2"}': None,
     }
-    decoded = decode_sales(messages_of(spark, [f' {{"sale_price": {value}}} ' for value in spellings]))
-    assert rows_of(decoded, "seq", "sale_price") == list(enumerate(spellings.values()))
+    fields = ("sale_id", *SALE_FIELDS)
+    texts = [f' {{"sale_price": {value}}} '.replace("sale_price", field) for field in fields for value in spellings]
+    decoded = decode_sales(messages_of(spark, texts), fields).orderBy("seq").collect()
+    assert [row[fields[row.seq // len(spellings)]] for row in decoded] == list(spellings.values()) * len(fields)
 
 
 def test_anything_but_one_whole_object_decodes_to_nulls(spark):
     whole = '{"city": "a"}'
     values = [None, "", "oops", "17", "null", f"[{whole}]", whole[:-1], '{"city": "a", "b"', "{'city': 'a'}"]
     values += [whole + tail for tail in (" x", "}", "]", whole, f",{whole}")]
+    values += [whole + ',{"end_of_json_text":"end_of_json_text"}] junk', "{1e9: 2}", '{"city": 01e9}', '{"city": 1e9e}']
     assert set(rows_of(decode_sales(messages_of(spark, values)), "is_object", "city")) == {(False, None)}
 
 
 def test_a_filter_on_fields_does_not_parse_again(spark, awkward_dir, capsys):
     messages = spark.read.parquet(f"{awkward_dir}/sale_messages.parquet")
     decode_sales(messages).where("city = 'a' AND email IS NOT NULL").explain("formatted")
-    assert capsys.readouterr().out.count("from_json(") == 1
+    assert sum("from_json(" in line for line in capsys.readouterr().out.splitlines()) == 1
 
 
 def test_the_first_reason_that_applies_rejects_a_message(spark):
@@ -68,7 +80,8 @@ def test_the_first_reason_that_applies_rejects_a_message(spark):
         "oops": ("not_object", None),
         without("state", "city", street="s" * 256): ("missing_key", "city,state"),
         without(street="s" * 256, email="é" * 256): ("too_long", "email,street"),
-        without("sale_id", city=None, street="🎁" * 255, note="n" * 999, sale_price="$5"): ("accepted", None),
+        without("city", note=10**1200): ("missing_key", "city"),
+        without("sale_id", city=None, street="🎁" * 255, note="n" * 999, n=10**1200, sale_price="$5"): ("accepted", None),
     }
     checked = rows_of(check_sales(messages_of(spark, outcomes)), "seq", "status", "bad_fields", "msg_value")
     assert [row[1:3] for row in checked] == list(outcomes.values())
@@ -122,6 +135,7 @@ def test_publishing_sets_problems_aside_and_keeps_what_is_stored(spark, tmp_path
     inbox, card = tmp_path / "in box", "0000111122223333"
     inbox.mkdir()
     (inbox / "2_cut.json").write_text('[{"sale_id": 1}, {"sale')
+    (inbox / "3_empty.json").touch()
     (inbox / "10_mixed.json").write_text(json.dumps([7, {"credit_card_number": card}, {"sale_id": None}]))
     (inbox / "unnumbered.json").write_text(json.dumps([body(sale(3, credit_card_number=card))], indent=2))
     warehouse, topic = WarehouseStore(spark, tmp_path / "warehouse"), open_topic(spark, tmp_path / "sales")
@@ -133,9 +147,9 @@ def test_publishing_sets_problems_aside_and_keeps_what_is_stored(spark, tmp_path
 
     assert rows_of(topic.read(), "seq", "msg_key") == [(41, "41"), (42, "3"), (43, "None")]
     set_aside = TableStore.open(spark, tmp_path / "aside").read("set_aside")
-    problems = [(2, None, "not_array"), (10, 0, "not_object"), (10, 1, "no_sale_id")]
+    problems = [(2, None, "not_array"), (3, None, "not_array"), (10, 0, "not_object"), (10, 1, "no_sale_id")]
     assert rows_of(set_aside, "file_id", "item_no", "problem") == problems
-    assert rows_of(publishing.read_sale_files(spark, inbox)[1], "file_id") == [(2,)]
+    assert rows_of(publishing.read_sale_files(spark, inbox)[1], "file_id") == [(2,), (3,)]
     assert [table.count() for table in warehouse.current()] == [1, 0, 0, 0]
     assert "Published 2 sales" in caplog.text and card not in caplog.text
 
@@ -150,7 +164,7 @@ def test_a_file_read_in_pieces_gives_what_it_gives_whole(spark, tmp_path, as_if_
         return [value(depth - 1)] if rng.random() < 0.2 else {"city": value(depth - 1), text: value(depth - 1)}
 
     sound = [json.dumps([value(3) for _ in range(size)], ensure_ascii=False) for size in (300, 40, 3, 1, 0)]
-    texts = [*sound, "[1, 2]", "[{}]", " [ {} , 7 ] "]
+    texts = [*sound, "[1, 2]", "[{}]", " [ {} , 7 ] ", json.dumps([{}, *["}", 1.5] * 2000, {"city": "far"}])]
     texts += ["[{}]}", "[{}] x", "[{} {}]", "[{}.5]", "[{},]", "{}", "[{}][{}]"]
     for _ in range(25):
         at = rng.randrange(1, len(sound[1]))
@@ -164,8 +178,7 @@ def test_a_file_read_in_pieces_gives_what_it_gives_whole(spark, tmp_path, as_if_
     assert len(whole[0]) > 200 and len(whole[1]) > 15
 
 
-def test_an_arriving_large_file_with_a_stray_quote_is_set_aside_unassembled(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillstream.operators.large_files.MAX_STRETCH_BYTES", 100)
+def test_an_arriving_large_file_with_a_stray_quote_is_set_aside_unassembled(spark, tmp_path):
     inbox, text = tmp_path / "in box", json.dumps([{"sale_id": number} for number in range(30)])
     inbox.mkdir()
     files = {"1_stray": text.replace("3", '"', 1), "2_large": text, "3_small": '[{"sale_id": 30}]'}
@@ -176,4 +189,26 @@ def test_an_arriving_large_file_with_a_stray_quote_is_set_aside_unassembled(spar
         publishing.start_file_publisher(spark, inbox, *places, availableNow=True).awaitTermination()
     assert rows_of(open_topic(spark, tmp_path / "sales").read(), "seq", "msg_key") == [(i, str(i)) for i in range(31)]
     set_aside = TableStore.open(spark, tmp_path / "aside").read("set_aside")
-    assert rows_of(set_aside, "file_id", "problem") == [(1, "overlong_element")]
+    assert rows_of(set_aside, "file_id", "problem") == [(1, "not_array")]
+
+
+def test_published_numbers_keep_their_exact_value(spark, tmp_path):
+    text = '[{"sale_id": 1, "a": 1e999, "b": [0.12345678901234567890123, -2.50], "c": "1e9,", "d": %s}]' % ("9" * 1200)
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "1_sales.json").write_text(text)
+    publishing.publish_files(spark, *(tmp_path / name for name in ("inbox", "sales", "warehouse", "aside")))
+    ((value,),) = rows_of(open_topic(spark, tmp_path / "sales").read(), "msg_value")
+    assert json.loads(f"[{value}]", parse_float=Decimal) == json.loads(text, parse_float=Decimal)
+
+
+def test_partitions_get_their_messages_in_file_order_over_several_runs(spark, awkward_dir, as_if_large):
+    sizes, expected = Counter(), []
+    for *origin, key, value in rows_of(ingestion.publish_sale_files(spark, awkward_dir)):
+        partition = zlib.crc32(key.encode()) % 8
+        expected.append((*origin, partition, sizes[partition], key, value))
+        sizes[partition] += 1
+    published = ingestion.publish_partitioned_topic(spark, awkward_dir)
+    assert rows_of(published) == expected
+    for path in published.inputFiles():
+        written = spark.read.parquet(path).select("partition", "seq").collect()
+        assert written == sorted(written)

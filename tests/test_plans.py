@@ -20,6 +20,7 @@ from tillstream.plans.windows import (
     sliced_window,
     values_at,
 )
+from tillstream.streaming.batches import touched_ranges
 
 
 @pytest.fixture
@@ -121,3 +122,11 @@ def test_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         together(spark, lambda: 1 / 0, lambda: done.append(spark.range(5).count()))
     assert done == [5]
+
+
+def test_a_very_late_row_adds_only_its_own_day_to_the_ranges(spark, monkeypatch):
+    hours = spark.range(1).selectExpr("explode(array(-2000, 50, 240, 270, 300)) AS slot")
+    assert touched_ranges(hours, "slot", 3600) == [(-2000, -2000), (50, 50), (240, 300)]
+    assert touched_ranges(hours.limit(0), "slot", 3600) == []
+    monkeypatch.setattr("tillstream.streaming.batches.MAX_RANGES", 2)
+    assert touched_ranges(hours, "slot", 3600) == [(-2000, -2000), (50, 300)]

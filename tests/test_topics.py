@@ -62,4 +62,16 @@ def test_kafka_records_become_messages_and_back(spark):
     messages = from_records(records)
     assert ", ".join(map(" ".join, messages.dtypes)) == MESSAGE_SCHEMA
     assert rows_of(messages, "seq", "msg_key", "msg_value") == [(2 << 16 | 1, None, None), (2 << 16 | 3, "7", "é")]
-    assert rows_of(to_records(messages)) == [("sales", None, None, None), ("sales", "7", "é", [("a", b"2")])]
+    resent = to_records(messages).selectExpr("*", "9L AS offset", "current_timestamp() AS timestamp")
+    kept = ("topic", "partition", "msg_key", "msg_value", "sent_at", "headers.a")
+    assert rows_of(from_records(resent), *kept) == rows_of(messages, *kept)
+    assert rows_of(from_records(resent).selectExpr("bigint(headers.seq)")) == rows_of(messages, "seq")
+
+
+def test_one_task_sends_each_partition_in_order(spark):
+    messages = spark.range(3000).selectExpr("'sales' AS topic", "id AS seq", "string(id) AS msg_key", "'' AS msg_value")
+    records = to_records(spread_by_key(messages, 8).repartition(7)).selectExpr("*", "spark_partition_id() AS task")
+    sent = records.collect()
+    for partition in range(8):
+        own = [(int(dict(record.headers)["seq"]), record.task) for record in sent if record.partition == partition]
+        assert own == sorted(own) and len({task for _, task in own}) == 1

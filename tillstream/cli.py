@@ -49,7 +49,7 @@ class Command(NamedTuple):
 
 
 def load_topic(spark: SparkSession, database: str | None, **arguments: Any) -> StreamingQuery:
-    """Load the sale topic into the warehouse, and into a relational database too if its URL is given."""
+    """Load the sale topic into the warehouse. One in a folder can also keep a database in step."""
     return start_warehouse_loader(spark, database=Database(spark, database) if database else None, **arguments)
 
 
@@ -75,7 +75,8 @@ def deduplicate(spark: SparkSession, topic: str, **arguments: Any) -> StreamingQ
 
 def check_prices(spark: SparkSession, topic: str, warehouse: str, **arguments: Any) -> StreamingQuery:
     """Publish an alert for each sale of an unknown product or at a suspicious price."""
-    return alerts.start_price_check(_sale_stream(spark, topic), read_warehouse(spark, warehouse).products, **arguments)
+    sales = _sale_stream(spark, topic)
+    return alerts.start_price_check(sales, lambda: read_warehouse(spark, warehouse).products, **arguments)
 
 
 def track(spark: SparkSession, job: str, topic: str, **arguments: Any) -> StreamingQuery:
@@ -91,10 +92,15 @@ def audit(spark: SparkSession, warehouse: str, output: str) -> None:
 
 
 def fold_customers(spark: SparkSession, warehouse: str) -> None:
-    """Merge the customers that differ only in case or outer spaces. Stop the loader first."""
+    """Merge a folder warehouse's customers that differ only in case or outer spaces. Stop the loader first."""
     upkeep.fold_duplicate_customers(WarehouseStore(spark, warehouse))
 
 
+def remove_reloads(spark: SparkSession, warehouse: str) -> None:
+    """Set aside the facts of a folder warehouse that were loaded a second time. Stop the loader first."""
+    upkeep.remove_reloads(WarehouseStore(spark, warehouse))
+
+
 def show_table(spark: SparkSession, location: str, table: str) -> None:
     """Print the first rows of a table that a job has committed."""
     _show(TableStore.open(spark, location).read(table))
@@ -110,9 +116,9 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None)
 
 
 COMMANDS = {
-    "publish-files": Command(publishing.publish_files, ("inbox", "topic", "warehouse", "set_aside")),
+    "publish-files": Command(publishing.publish_files, ("inbox", "topic", "warehouse", "set_aside"), ("partitions",)),
     "watch-files": Command(
-        publishing.start_file_publisher, ("inbox", "topic", "set_aside", "checkpoint"), streams=True
+        publishing.start_file_publisher, ("inbox", "topic", "set_aside", "checkpoint"), ("partitions",), streams=True
     ),
     "load-warehouse": Command(load_topic, ("topic", "warehouse", "checkpoint"), ("database",), streams=True),
     "run-reports": Command(reports.start_running_reports, ("topic", "report_topics", "checkpoint"), streams=True),
@@ -129,6 +135,7 @@ COMMANDS = {
     "track": Command(track, ("job", "topic", "output", "checkpoint"), streams=True),
     "audit": Command(audit, ("warehouse", "output")),
     "fold-customers": Command(fold_customers, ("warehouse",)),
+    "remove-reloads": Command(remove_reloads, ("warehouse",)),
     "show": Command(show_table, ("location", "table")),
     "query": Command(run_query, ("name", "data_dir"), ("output",)),
 }
@@ -137,13 +144,17 @@ COMMANDS = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstream", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    choices = {"name": list(all_queries()), "job": list(TRACKING_JOBS)}
+    details = {
+        "name": {"choices": list(all_queries())},
+        "job": {"choices": list(TRACKING_JOBS)},
+        "partitions": {"type": int, "default": 1},
+    }
     for name, command in COMMANDS.items():
         summary = inspect.getdoc(command.run).splitlines()[0]
         options = commands.add_parser(name, help=summary, description=summary)
         for argument in (*command.required, *command.optional):
             flag = f"--{argument.replace('_', '-')}"
-            options.add_argument(flag, required=argument in command.required, choices=choices.get(argument))
+            options.add_argument(flag, required=argument in command.required, **details.get(argument, {}))
         if command.streams:
             when = options.add_mutually_exclusive_group()
             when.add_argument("--once", action="store_true", help="work off what is there, then stop")

@@ -42,15 +42,21 @@ def read_sale_files(spark: SparkSession, inbox: Location) -> tuple[DataFrame, Da
 
 
 def publish_files(
-    spark: SparkSession, inbox: Location, topic: Location | Topic, warehouse: Location, set_aside: Location
+    spark: SparkSession,
+    inbox: Location,
+    topic: Location | Topic,
+    warehouse: Location,
+    set_aside: Location,
+    partitions: int = 1,
 ) -> None:
     """Create the warehouse if it is missing, and publish one keyed message per sale in the export files.
 
-    Every call publishes the whole folder. ``start_file_publisher`` remembers which files it has taken.
+    Each of the topic's ``partitions`` gets its messages in file order. Every call publishes the whole folder,
+    after what the topic has already. ``start_file_publisher`` remembers which files it has taken.
     """
     create_warehouse(spark, warehouse)
     change = set_aside_store(spark, set_aside).begin()
-    _publish_files(inbox, open_topic(spark, topic), None, read_export_files(spark, inbox), change)
+    _publish_files(inbox, open_topic(spark, topic), partitions, None, read_export_files(spark, inbox), change)
     change.commit()
 
 
@@ -60,25 +66,26 @@ def start_file_publisher(
     topic: Location | Topic,
     set_aside: Location,
     checkpoint: Location,
+    partitions: int = 1,
     **trigger: Any,
 ) -> StreamingQuery:
     """Publish each export file once, as it arrives in ``inbox``."""
     target, store = open_topic(spark, topic), set_aside_store(spark, set_aside)
 
     def handle(files: DataFrame, batch_id: int) -> None:
-        publish = partial(_publish_files, inbox, target, batch_label(files, batch_id))
+        publish = partial(_publish_files, inbox, target, partitions, batch_label(files, batch_id))
         committed_once(store, publish)(files, batch_id)
 
     return start_query(watch_export_files(spark, inbox), handle, checkpoint, **trigger)
 
 
-def publish_archive(sales: DataFrame, topic: Location | Topic) -> None:
+def publish_archive(sales: DataFrame, topic: Location | Topic, partitions: int = 1) -> None:
     """Publish archived flat sales in bulk, keeping their ``seq`` and ``sent_at``."""
     target = open_topic(sales.sparkSession, topic)
     first_free = target.next_seq()
     if first_free and not sales.where(f"seq < {first_free}").isEmpty():
         raise ValueError(f"Consumers of {target.name} would pass over sales with a seq below {first_free}.")
-    target.publish(encode_sales(sales))
+    _send(encode_sales(sales), target, partitions)
 
 
 def screen_messages(messages: DataFrame, output: Location) -> Snapshot:
@@ -91,20 +98,30 @@ def screen_messages(messages: DataFrame, output: Location) -> Snapshot:
 def _split(files: DataFrame, inbox: Location, scratch: Scratch) -> DataFrame:
     """The keyed elements of all files, whether read whole or in pieces, kept in ``scratch``."""
     items = scratch.keep(key_items(split_files(files)))
-    large = [row.file_name for row in items.where("problem = 'unread'").select("file_name").collect()]
-    if not large:
+    large = items.where("problem = 'unread'").select("file_name")
+    if not large.count():
         return items
-    from_pieces = split_pieces(read_pieces(items.sparkSession, inbox, large), scratch)
+    from_pieces = split_pieces(read_pieces(items.sparkSession, inbox, scratch.keep(large)), scratch)
     return items.where("NOT problem <=> 'unread'").union(scratch.keep(key_items(from_pieces)))
 
 
-def _publish_files(inbox: Location, topic: Topic, label: str | None, files: DataFrame, change: Transaction) -> None:
+def _publish_files(
+    inbox: Location, topic: Topic, partitions: int, label: str | None, files: DataFrame, change: Transaction
+) -> None:
     with Scratch(change.spark, "export-items") as scratch:
         items = _split(files, inbox, scratch)
         outcomes = dict(items.groupBy("problem").count().collect())
         published = outcomes.pop(None, 0)
-        writes = [lambda: topic.publish(item_messages(items, topic.next_seq()), label)] if published else []
+        writes = [lambda: _send(item_messages(items, topic.next_seq()), topic, partitions, label)] if published else []
         if outcomes:
             writes.append(lambda: change.append(SET_ASIDE.name, items.where("problem IS NOT NULL")))
         together(files.sparkSession, *writes)
     log.info("Published %d sales to %s; set aside: %s", published, topic.name, outcomes or "nothing")
+
+
+def _send(messages: DataFrame, topic: Topic, partitions: int, label: str | None = None) -> None:
+    if partitions == 1:
+        topic.publish(messages.selectExpr("*", "0 AS partition"), label)
+        return
+    with Scratch(messages.sparkSession, "messages") as scratch:
+        topic.publish(topic.place(scratch.keep(messages), partitions), label)

@@ -16,9 +16,6 @@ from tillstream.plans.scratch import Scratch
 from tillstream.plans.skew import Profile, skew_join
 from tillstream.plans.windows import following, running_sum, sliced_window
 
-# No sale is this long. A longer stretch comes from a stray quote or bracket, and would be the rest of the file.
-MAX_STRETCH_BYTES = 256 << 20
-
 
 def split_pieces(pieces: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows that ``split_files`` gives for whole files, from the rows of ``read_pieces``."""
@@ -26,7 +23,7 @@ def split_pieces(pieces: DataFrame, scratch: Scratch) -> DataFrame:
     profile = Profile(pieces)
     stretches = scratch.keep(_parsed(_in_stretches(pieces, profile, scratch)))
 
-    faults = stretches.where("elements IS NULL").groupBy("file_id", "file_name").agg(F.expr("min(fault) AS problem"))
+    faults = stretches.where("elements IS NULL").selectExpr("file_id", "file_name", "'not_array' AS problem").distinct()
     sound = skew_join(stretches, faults, ["file_name"], "left_anti", spread_by="stretch", profile=profile)
     counted = sliced_window(
         sound, by=["file_name"], order=["stretch"], profile=Profile(stretches), reached=running_sum("size(elements)")
@@ -65,7 +62,7 @@ def _measured(pieces: DataFrame) -> DataFrame:
 
 
 def _in_stretches(pieces: DataFrame, profile: Profile, scratch: Scratch) -> DataFrame:
-    """Add each piece's ``stretch`` from 0, whether it ``is_last`` in its file, and any ``fault`` seen so far.
+    """Add each piece's ``stretch`` from 0, whether it ``is_last`` in its file, and if that file ``is_broken``.
 
     The sums run over the measures alone; the text is joined back at the end.
     """
@@ -77,31 +74,31 @@ def _in_stretches(pieces: DataFrame, profile: Profile, scratch: Scratch) -> Data
         scratch.keep(quoted), **in_file, depth=running_sum("if((quoted - quotes) % 2 = 0, from_outside, from_inside)")
     )
     ends_element = "int(quoted % 2 = 0 AND depth = 1)"
+    # A stray quote or bracket would make the rest of the file one stretch, but it shows in the sums at the file's end.
+    # Each piece was measured with a closing brace, so a balanced file ends at depth -1.
     numbered = sliced_window(scratch.keep(nested), **in_file, ended=running_sum(ends_element)).selectExpr(
         "file_name",
         "place",
-        "bytes",
         f"ended - {ends_element} AS stretch",
         "next IS NULL AS is_last",
-        "read = file_size AND next IS NULL AS ends_in_brace",
+        "next IS NULL AND (read = file_size OR quoted % 2 = 1 OR depth != -1) AS is_broken",
     )
-    numbered, key = scratch.keep(numbered), ["file_name", "stretch"]
-    overlong = numbered.groupBy(*key).agg(F.expr("sum(bytes) AS total")).where(f"total > {MAX_STRETCH_BYTES}")
-    fault = "CASE WHEN ends_in_brace THEN 'not_array' WHEN total IS NOT NULL THEN 'overlong_element' END AS fault"
-    checked = skew_join(numbered, overlong, key, "left", spread_by="place")
-    return pieces.join(checked.selectExpr(*key, "place", "is_last", fault), ["file_name", "place"])
+    numbered = scratch.keep(numbered)
+    broken = numbered.where("is_broken").select("file_name", "is_broken")
+    checked = skew_join(numbered.drop("is_broken"), broken, ["file_name"], "left", spread_by="place")
+    return pieces.join(checked, ["file_name", "place"])
 
 
 def _parsed(pieces: DataFrame) -> DataFrame:
-    """Each stretch's ``elements`` as in ``json_objects``; where they are null, ``fault`` says why."""
-    in_order = "sort_array(collect_list(struct(place, text)) FILTER (WHERE fault IS NULL))"
+    """Each stretch's ``elements`` as in ``json_objects``. Those of a broken file are not even put together."""
+    in_order = "sort_array(collect_list(struct(place, text)) FILTER (WHERE is_broken IS NULL))"
     stretches = pieces.groupBy("file_id", "file_name", "stretch").agg(
         F.expr(f"array_join({in_order}.text, '}}') AS text"),
         F.expr("max(is_last) AS is_last"),
-        F.expr("min(fault) AS fault"),
+        F.expr("max(is_broken) AS is_broken"),
     )
     # A stretch from the middle starts with a comma, so an object is put before it and taken off again.
-    array = "if(fault IS NULL, concat(if(stretch = 0, '', '[{}'), text, if(is_last, '', '}]')), NULL) AS array_text"
+    array = "if(is_broken, NULL, concat(if(stretch = 0, '', '[{}'), text, if(is_last, '', '}]'))) AS array_text"
     return (
         stretches.selectExpr("*", array)
         .withColumn("elements", json_objects("array_text"))
@@ -110,6 +107,5 @@ def _parsed(pieces: DataFrame) -> DataFrame:
             "file_name",
             "stretch",
             "slice(elements, if(stretch = 0, 1, 2), size(elements)) AS elements",
-            "coalesce(fault, 'not_array') AS fault",
         )
     )

@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.states import STATE_CODES
-from tillstream.jobs.dashboards import refresh_live_dashboard, refresh_warehouse_dashboard, stack_dashboard
+from tillstream.jobs.dashboards import (
+    COUNTED,
+    refresh_live_dashboard,
+    refresh_warehouse_dashboard,
+    stack_dashboard,
+    stack_live_dashboard,
+)
 from tillstream.jobs.paths import run_warehouse_path, start_report_path
+from tillstream.model import PRIMARY_KEYS, Warehouse
 from tillstream.operators import warehouse_reports as reports
 from tillstream.operators.reports import AMOUNTS
 from tillstream.queries import sql_parts as sql
-from tillstream.queries.inputs import REPLAY_BATCHES, export_inbox, new_workspace, report_topic_messages
-from tillstream.queries.reports import AMOUNT, LATEST_UPDATES_SQL, current_reports
+from tillstream.queries.inputs import REPLAY_BATCHES, export_inbox, new_workspace, report_topic_messages, with_database
+from tillstream.queries.reports import AMOUNT, LATEST_UPDATES_SQL, UNPACK_REPORT_SQL, current_reports
+from tillstream.sources.database import Database
 from tillstream.sources.datasets import read_table, read_warehouse_tables
 from tillstream.sources.exports import restore_export_files
-from tillstream.sources.replay import Replay, in_batches
+from tillstream.sources.replay import Replay, in_batches, in_equal_batches
 from tillstream.sources.store import deliver
 from tillstream.sources.topics import FileBroker
 
+# In how many parts the tables reach a dashboard that is kept open.
+DELIVERIES = 4
+
 _PRODUCTS = f"""(
     SELECT *, {sql.money("product_sale_price")} AS sale_price, {sql.money("product_cost_price")} AS cost_price
     FROM wh_products)"""
@@ -159,12 +172,7 @@ def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the live dashboard, and return its row counts and the six current reports stacked."""
     workspace = new_workspace(spark)
     FileBroker(spark, workspace.topics).publish(report_topic_messages(spark, data_dir))
-    counts, current = refresh_live_dashboard(spark, workspace.topics, data_dir, workspace.output)
-    tables = [column.removesuffix("_count") for column in counts.columns]
-    count_rows = counts.toDF(*tables).unpivot([], None, "group_key", "n")
-    return current.selectExpr("topic AS report", "group_key", "sales_count AS n", *AMOUNTS).unionByName(
-        count_rows.selectExpr("'table_counts' AS report", "*"), allowMissingColumns=True
-    )
+    return stack_live_dashboard(refresh_live_dashboard(spark, workspace.topics, data_dir, workspace.output))
 
 
 LIVE_DASHBOARD_SQL = f"""
@@ -175,6 +183,52 @@ SELECT 'table_counts' AS report, unnest(['sales', 'products', 'categories']) AS
 FROM ({WH_TABLE_COUNTS_SQL})"""
 
 
+def follow_live_dashboard(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Refresh the live dashboard after each of four deliveries to the topics and a database, and once more."""
+    workspace, empty = new_workspace(spark), Warehouse(*(t.limit(0) for t in read_warehouse_tables(spark, data_dir)))
+
+    def in_deliveries(table: str) -> DataFrame:
+        rows = read_table(spark, data_dir, table)
+        return in_equal_batches(rows, DELIVERIES, rows.columns[0])
+
+    broker, tables = FileBroker(spark, workspace.topics), {name: in_deliveries(f"wh_{name}") for name in COUNTED}
+    waiting = broker.stage(in_deliveries("report_messages"), "batch_no")
+
+    def refresh(database: Database, number: int) -> DataFrame:
+        if number < DELIVERIES:
+            broker.release(waiting / f"batch_no={number}", str(number))
+            database.append(empty._replace(**{name: t.where(f"batch_no = {number}") for name, t in tables.items()}))
+        shown = stack_live_dashboard(refresh_live_dashboard(spark, workspace.topics, database, workspace.output))
+        return shown.selectExpr(f"{number} AS refresh_no", "report", "group_key", "n", AMOUNT)
+
+    def follow(database: Database) -> DataFrame:
+        database.create()
+        return reduce(DataFrame.union, (refresh(database, number) for number in range(DELIVERIES + 1)))
+
+    return with_database(spark, url, follow)
+
+
+def _delivered(table: str, order: str) -> str:
+    rank = f"row_number() OVER (ORDER BY {order}) - 1"
+    return f"(SELECT *, {DELIVERIES} * ({rank}) // count(*) OVER () AS delivery FROM {table})"
+
+
+_DELIVERED_COUNTS = ", ".join(
+    f"(SELECT count(*) FROM {sql.storable(_delivered(f'wh_{name}', PRIMARY_KEYS[name]))} WHERE delivery <= refresh_no)"
+    for name in COUNTED
+)
+
+FOLLOW_LIVE_DASHBOARD_SQL = f"""
+WITH refreshes AS (SELECT CAST(unnest(range({DELIVERIES + 1})) AS INTEGER) AS refresh_no)
+SELECT refresh_no, topic AS report, group_key, sales_count AS n,
+       if(topic = 'customer_insights', average_purchase_amount, total_sales_amount) AS amount
+FROM ({UNPACK_REPORT_SQL}) JOIN {_delivered("report_messages", "seq")} USING (seq, topic)
+JOIN refreshes ON delivery <= refresh_no
+QUALIFY row_number() OVER (PARTITION BY refresh_no, topic, group_key ORDER BY seq DESC, item_no DESC) = 1
+UNION ALL
+SELECT refresh_no, 'table_counts', unnest({list(COUNTED)}), unnest([{_DELIVERED_COUNTS}]), NULL FROM refreshes"""
+
+
 def files_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the warehouse path from the export files, and return its counts by category, place and card."""
     workspace = new_workspace(spark)

@@ -13,10 +13,14 @@ from tillstream.queries import sql_parts as sql
 from tillstream.queries.inputs import export_inbox, new_workspace
 from tillstream.schemas import SALE_FIELDS
 from tillstream.sources.datasets import read_table
+from tillstream.sources.exports import restore_export_files
+from tillstream.sources.replay import in_batches
 from tillstream.sources.topics import open_topic
 
 log = logging.getLogger(__name__)
 
+_ORIGIN = [f"CAST(headers['{name}'] AS bigint) AS {name}" for name in ("file_id", "item_no")]
+
 
 def read_sales_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export files as flat sales, each with its file and position. Unreadable files are listed aside."""
@@ -37,8 +41,17 @@ def publish_sale_files(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark)
     inbox = export_inbox(spark, data_dir, workspace)
     publishing.publish_files(spark, inbox, workspace.sale_topic, workspace.warehouse, workspace.set_aside)
-    origin = (f"CAST(headers['{name}'] AS bigint) AS {name}" for name in ("file_id", "item_no"))
-    return open_topic(spark, workspace.sale_topic).read().selectExpr(*origin, "seq", "msg_key", "msg_value")
+    return open_topic(spark, workspace.sale_topic).read().selectExpr(*_ORIGIN, "seq", "msg_key", "msg_value")
+
+
+def publish_partitioned_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the export files in two runs to a topic of eight partitions, and return it with every offset."""
+    workspace = new_workspace(spark)
+    inbox, topic = workspace.root / "inbox", open_topic(spark, workspace.sale_topic)
+    restore_export_files(in_batches(read_table(spark, data_dir, "sale_files"), 2, "file_id"), inbox, "batch_no")
+    for run in inbox.names():
+        publishing.publish_files(spark, inbox / run, topic, workspace.warehouse, workspace.set_aside, partitions=8)
+    return topic.read().selectExpr(*_ORIGIN, "seq", "partition AS partition_no", "msg_offset", "msg_key", "msg_value")
 
 
 def publish_sales(spark: SparkSession, data_dir: str) -> DataFrame:

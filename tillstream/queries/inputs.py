@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.jobs.paths import Workspace
 from tillstream.operators.reports import REPORTS
-from tillstream.plans.scratch import scratch_folder
+from tillstream.plans.scratch import materialize, scratch_folder
+from tillstream.sources.database import Database, embedded_database
 from tillstream.sources.datasets import read_table
 from tillstream.sources.exports import restore_export_files
 from tillstream.sources.folders import Folder
@@ -18,6 +22,9 @@ from tillstream.sources.warehouse import WarehouseStore
 # Into how many micro-batches a table is replayed, where the job's result does not depend on it.
 REPLAY_BATCHES = 3
 
+# The JDBC URL of a database that every executor can reach.
+DATABASE_SETTING = "spark.tillstream.databaseUrl"
+
 
 def new_workspace(spark: SparkSession) -> Workspace:
     return Workspace(spark, scratch_folder(spark, "workspace"))
@@ -57,3 +64,28 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, *columns: str)
 def report_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``report_messages`` that belong to the six report topics."""
     return read_table(spark, data_dir, "report_messages").where(F.col("topic").isin([r.name for r in REPORTS]))
+
+
+def with_database(spark: SparkSession, url: str | None, work: Callable[[Database], DataFrame]) -> DataFrame:
+    """The result of ``work`` on the database of ``url``, else on that of the session's ``DATABASE_SETTING``.
+
+    Without either it is an embedded one, which only this process sees and which therefore works in local mode alone.
+    """
+    url = url or spark.conf.get(DATABASE_SETTING, None)
+    if url:
+        return work(Database(spark, url))
+    with embedded_database(spark) as database:
+        return materialize(work(database), "database-rows")
+
+
+def database_rows(database: Database) -> DataFrame:
+    """One row for each in the four tables: ``table_name``, ``id``, a ``label``, and the price and foreign keys."""
+    shown = {
+        "categories": ("category_id AS id", "category_name AS label"),
+        "products": ("product_id AS id", "product_name AS label", "category_id", "product_sale_price"),
+        "customers": ("customer_id AS id", "customer_email AS label"),
+        "sales": ("sale_id AS id", "customer_id", "product_id"),
+    }
+    tables = database.read()
+    rows = [getattr(tables, name).selectExpr(f"'{name}' AS table_name", *columns) for name, columns in shown.items()]
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), rows)

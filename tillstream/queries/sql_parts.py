@@ -50,6 +50,11 @@ def accepted(sales: str) -> str:
     return f"(SELECT seq, {FIELD_LIST} FROM {checked(sales)} WHERE doc IS NOT NULL AND absent = [] AND overlong = [])"
 
 
+def storable(table: str) -> str:
+    """The rows that a relational database takes."""
+    return f"(SELECT * FROM {table} WHERE coalesce(length(CAST(COLUMNS(*) AS VARCHAR)), 0) <= 255)"
+
+
 def loaded(sales: str, onto_stored: bool = False) -> str:
     """The table ``loaded``: each sale with its four ids, and ``adds_<dimension>`` if it inserts that row."""
     keep = f"WHERE {onto_stored}"

@@ -107,7 +107,7 @@ def stream_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     output = open_topic(spark, workspace.topics / "price_alerts")
     replay, messages = replay_table(spark, data_dir, "sale_messages", "seq", "msg_value")
     sales, products = decode_sales(messages, ["product_name", "sale_price"]), read_table(spark, data_dir, "wh_products")
-    replay.play(alerts.start_price_check(sales, products, output, workspace.checkpoints))
+    replay.play(alerts.start_price_check(sales, lambda: products, output, workspace.checkpoints))
     return alerts.read_price_alerts(output.read())
 
 

@@ -27,8 +27,12 @@ MAX_TEXT_LENGTH = 255
 # The message key of a sale whose ``sale_id`` is null.
 NULL_KEY = "None"
 
-# A message in any topic. ``seq`` is unique within the topic and rises within each partition.
+# A message in any topic. ``seq`` is unique within the topic and rises within each partition. ``msg_offset`` counts
+# a partition's messages; in a folder topic it is null unless the publisher was given a number of partitions.
 MESSAGE_SCHEMA = (
-    "topic string, partition int, seq bigint, msg_key string, msg_value string, "
+    "topic string, partition int, msg_offset bigint, seq bigint, msg_key string, msg_value string, "
     "sent_at timestamp, headers map<string,string>"
 )
+
+# What Spark's ``binaryFile`` source gives. A stream has to be told.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"

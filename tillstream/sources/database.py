@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from functools import partial
 from itertools import pairwise
@@ -66,13 +66,29 @@ class Database:
         Each is read only up to the id that it has now, facts first. A loader that appends dimensions before
         facts can then go on without the result showing a fact whose dimension rows are missing.
         """
-        return Warehouse(**{table: self._scan(table) for table in reversed(Warehouse._fields)})
+        return Warehouse(**{table: self.scan(table) for table in reversed(Warehouse._fields)})
+
+    def scan(self, table: str, from_id: int | None = None) -> DataFrame:
+        """One table, or its rows from an id on, up to the id that it has now."""
+        return self._read_ranges(table, self._id_ranges(table, from_id))
+
+    def counts(self, tables: Sequence[str]) -> dict[str, int]:
+        """The tables' numbers of rows, as counted by the database."""
+        with self.connection() as connection:
+            return {table: _numbers(connection, f"SELECT COUNT(*) FROM {table}")[0] for table in tables}
+
+    def highest_ids(self) -> dict[str, int]:
+        """Each table's highest id; 0 for an empty one."""
+        with self.connection() as connection:
+            return {
+                table: _numbers(connection, f"SELECT MAX({key}) FROM {table}")[0] for table, key in PRIMARY_KEYS.items()
+            }
 
     def append(self, warehouse: Warehouse) -> dict[str, DataFrame]:
         """Insert the rows whose id is not stored yet, and return, per table, those too long to store.
 
         Dimensions go before facts. Each task inserts in one transaction, so after a failure the same call
-        adds just what is still missing.
+        adds just what is still missing. An id that is stored with other contents is a ``ValueError``.
         """
         together(self.spark, *(partial(self._insert, dimension.table, warehouse) for dimension in DIMENSIONS))
         self._insert("sales", warehouse)
@@ -100,7 +116,7 @@ class Database:
             return
         texts = [f"CAST({column} AS string) AS {column}" for column in _text_columns(table)]
         for attempts_left in reversed(range(INSERT_ATTEMPTS)):
-            missing = rows.join(self._scan(table, from_id=lowest), key, "left_anti").selectExpr(key, *texts)
+            missing = self._missing(table, rows, lowest).selectExpr(key, *texts)
             ordered = missing.repartitionByRange(self._connections(count), key).sortWithinPartitions(key)
             try:
                 return ordered.write.jdbc(self.url, table, "append", self.properties)
@@ -108,8 +124,18 @@ class Database:
                 if not attempts_left:
                     raise
 
-    def _scan(self, table: str, from_id: int | None = None) -> DataFrame:
-        key, ranges = PRIMARY_KEYS[table], self._id_ranges(table, from_id)
+    def _missing(self, table: str, rows: DataFrame, lowest: int) -> DataFrame:
+        key, ranges = PRIMARY_KEYS[table], self._id_ranges(table, lowest)
+        if not ranges:
+            return rows
+        contents = f"struct({', '.join(_text_columns(table))})"
+        both = rows.join(self._read_ranges(table, ranges).selectExpr(key, f"{contents} AS stored"), key, "left")
+        if taken := both.where(f"stored IS NOT NULL AND NOT stored <=> {contents}").select(key).take(1):
+            raise ValueError(f"The database has a different row under {key} {taken[0][0]} in {table}.")
+        return both.where("stored IS NULL")
+
+    def _read_ranges(self, table: str, ranges: list[tuple[int, int]]) -> DataFrame:
+        key = PRIMARY_KEYS[table]
         if not ranges:
             return self.spark.read.schema(WAREHOUSE_COLUMNS[table]).parquet().limit(0)
         predicates = [f"{key} BETWEEN {first} AND {last}" for first, last in ranges]

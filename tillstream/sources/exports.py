@@ -1,58 +1,69 @@
 """Export files: JSON arrays of sales in UTF-8, delivered into a folder.
 
-A name such as ``17_store4.json`` carries the file's delivery number. Spark passes over files of zero bytes
-and names that start with a dot or an underscore, so senders can upload under a hidden name and then rename.
+A name such as ``17_store4.json`` carries the file's delivery number. Spark passes over names that start with a
+dot or an underscore, so senders can upload under a hidden name and then rename.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.plans.skew import skew_join
+from tillstream.schemas import BINARY_FILE_SCHEMA
 from tillstream.sources.folders import Folder, Location
+from tillstream.sources.topics import batch_bytes
 
 # A file of up to this many bytes is read whole by one task, a larger one in pieces by many. Pieces cost several
 # times the work in all, so the limit is set by what fits a task's memory.
 WHOLE_FILE_SETTING = "spark.tillstream.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 256 << 20
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_COLUMNS = (
-    "try_cast(regexp_extract(_metadata.file_name, '^(-?[0-9]+)_') AS bigint) AS file_id",
-    "_metadata.file_path AS file_name",
-)
-
 
 def read_export_files(spark: SparkSession, location: Location) -> DataFrame:
     """One row per file: ``file_id`` (null without a delivery number), ``file_name`` and ``file_text``.
 
     The text of a large file is null; ``read_pieces`` gets it.
     """
-    return _with_texts(spark.read.load(os.fspath(location), "binaryFile", recursiveFileLookup=True))
+    files = spark.read.load(os.fspath(location), "binaryFile", recursiveFileLookup=True)
+    # A file of zero bytes is in the listing that Spark holds for the scan, but gives no row.
+    if len(files._jdf.inputFiles()) == files.count():
+        return _with_texts(files)
+    listed = spark.createDataFrame(pa.table({"uri": files.inputFiles()})).selectExpr("replace(uri, ':///', ':/') path")
+    empty = listed.join(files.selectExpr("_metadata.file_path AS path"), "path", "left_anti")
+    return _with_texts(files).union(empty.selectExpr(*_file_columns("path"), "''"))
 
 
 def watch_export_files(spark: SparkSession, location: Location) -> DataFrame:
-    """The same rows as a stream that takes in each file once, as it arrives."""
+    """The same rows as a stream that takes in each file once, as it arrives. It does not see empty files."""
     folder = Folder(spark, location)
     folder.create()
     # By default Spark would ignore a file that arrives with a modification time of more than a week ago.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return _with_texts(reader.load(folder.path, "binaryFile", _BINARY_FILE_SCHEMA))
+    reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
+    return _with_texts(reader.load(folder.path, "binaryFile", BINARY_FILE_SCHEMA))
+
 
+def read_pieces(spark: SparkSession, location: Location, wanted: DataFrame) -> DataFrame:
+    """The large files whose ``file_name`` is ``wanted``, cut at every closing brace.
 
-def read_pieces(spark: SparkSession, location: Location, file_names: Sequence[str]) -> DataFrame:
-    """The named files, cut at every closing brace: ``text`` without that brace, and its rising ``place``."""
-    pieces = spark.read.text(os.fspath(location), lineSep="}", recursiveFileLookup=True)
-    return pieces.where(F.col("_metadata.file_path").isin(list(file_names))).selectExpr(
-        *_FILE_COLUMNS,
+    A piece has its ``text`` without that brace, and its rising ``place``.
+    """
+    files = spark.read.text(os.fspath(location), lineSep="}", recursiveFileLookup=True)
+    # The range of the names lets Spark skip the files of earlier batches without opening them.
+    in_range = F.col("_metadata.file_path").between(*wanted.agg(F.min("file_name"), F.max("file_name")).first())
+    pieces = files.where(_is_large(spark)).where(in_range).selectExpr(
+        *_file_columns(),
         "_metadata.file_size AS file_size",
         "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS row) AS place",
         "value AS text",
     )
+    return skew_join(pieces, wanted, ["file_name"], "left_semi", spread_by="place")
 
 
 def restore_export_files(archive: DataFrame, location: Location, split_by: str | None = None) -> None:
@@ -85,6 +96,14 @@ def restore_export_files(archive: DataFrame, location: Location, split_by: str |
 
 
 def _with_texts(files: DataFrame) -> DataFrame:
-    limit = int(files.sparkSession.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    whole = files.where(f"_metadata.file_size <= {limit}").selectExpr(*_FILE_COLUMNS, "string(content) AS file_text")
-    return whole.union(files.where(f"_metadata.file_size > {limit}").selectExpr(*_FILE_COLUMNS, "NULL"))
+    is_large = _is_large(files.sparkSession)
+    whole = files.where(f"NOT {is_large}").selectExpr(*_file_columns(), "string(content) AS file_text")
+    return whole.union(files.where(is_large).selectExpr(*_file_columns(), "NULL"))
+
+
+def _is_large(spark: SparkSession) -> str:
+    return f"_metadata.file_size > {int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))}"
+
+
+def _file_columns(path: str = "_metadata.file_path") -> tuple[str, str]:
+    return f"try_cast(regexp_extract({path}, '/(-?[0-9]+)_[^/]*$') AS bigint) AS file_id", f"{path} AS file_name"

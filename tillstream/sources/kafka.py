@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import prefixed_settings
@@ -26,40 +28,63 @@ class KafkaBroker:
     def read(self, *topics: str) -> DataFrame:
         return from_records(self.spark.read.format("kafka").options(**self.read_options(*topics)).load())
 
-    def stream(self, *topics: str) -> DataFrame:
+    def stream(self, *topics: str, any_order: bool = False) -> DataFrame:
+        """Batches keep each partition's order anyway; the connector's ``maxOffsetsPerTrigger`` bounds them."""
         return from_records(self.spark.readStream.format("kafka").options(**self.read_options(*topics)).load())
 
+    def arrivals(self, topic: str) -> DataFrame:
+        return self.stream(topic)
+
+    def portions(self, topic: str, arrived: DataFrame) -> Iterator[DataFrame]:
+        yield arrived
+
+    def address(self, topic: str) -> str:
+        return f"{KAFKA_SCHEME}{self.options['kafka.bootstrap.servers']}/{topic}"
+
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Send each message to the topic that it names. Kafka takes a repeated ``label`` again."""
         to_records(messages).write.format("kafka").options(**self.options).save()
 
-    def next_seq(self, topic: str) -> int:
+    def next_seq(self, *topics: str) -> int:
         """Kafka gives out the positions itself; a publisher's ``seq`` only orders one publication."""
         return 0
 
+    def next_offsets(self, topic: str, partitions: int) -> dict[int, int]:
+        return {}
+
     def read_options(self, *topics: str) -> dict[str, str]:
         subscription = {"subscribe": ",".join(topics), "startingOffsets": "earliest", "includeHeaders": "true"}
         return subscription | self.options
 
 
 def from_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. Of a repeated header the last counts."""
+    """Kafka records as messages. Of a repeated header the last counts, and the sender's clock over Kafka's."""
     last_value = "CAST(element_at(filter(headers, header -> header.key = name), -1).value AS string)"
-    return records.selectExpr(
+    headers = f"map_from_entries(transform(array_distinct(headers.key), name -> (name, {last_value}))) AS headers"
+    return records.selectExpr("* EXCEPT (headers)", headers).selectExpr(
         "topic",
         "partition",
+        "offset AS msg_offset",
         f"shiftleft(offset, {PARTITION_BITS}) + partition AS seq",
         "CAST(key AS string) AS msg_key",
         "CAST(value AS string) AS msg_value",
-        "timestamp AS sent_at",
-        f"map_from_entries(transform(array_distinct(headers.key), name -> (name, {last_value}))) AS headers",
+        "coalesce(timestamp_micros(try_cast(headers['sent_at'] AS bigint)), timestamp) AS sent_at",
+        "headers",
     )
 
 
 def to_records(messages: DataFrame) -> DataFrame:
-    """Messages as Kafka records. Each task sends its own in ``seq`` order."""
-    columns = ["topic", "msg_key AS key", "msg_value AS value"]
-    if "headers" in messages.columns:
-        header = "named_struct('key', entry.key, 'value', CAST(entry.value AS binary))"
-        columns.append(f"transform(map_entries(headers), entry -> {header}) AS headers")
-    return messages.sortWithinPartitions("seq").selectExpr(*columns)
+    """Messages as Kafka records, with ``seq`` and ``sent_at`` (in microseconds) among the headers.
+
+    One task sends all of a ``partition``, in ``seq`` order. Messages without that column are placed by Kafka, and
+    then one task sends all of a key.
+    """
+    given = set(messages.columns)
+    own = "map('seq', string(seq)" + (", 'sent_at', string(unix_micros(sent_at)))" if "sent_at" in given else ")")
+    others = "coalesce(headers, map())" if "headers" in given else "map()"
+    merged = f"map_concat(map_filter({others}, (name, value) -> name NOT IN ('seq', 'sent_at')), {own})"
+    header = "named_struct('key', entry.key, 'value', CAST(entry.value AS binary))"
+    placement = sorted(given & {"partition"})
+    ordered = messages.repartition("topic", *(placement or ["msg_key"])).sortWithinPartitions("seq")
+    headers = f"transform(map_entries({merged}), entry -> {header}) AS headers"
+    return ordered.selectExpr("topic", *placement, "msg_key AS key", "msg_value AS value", headers)

@@ -39,7 +39,8 @@ class Table:
 
     With a ``key`` it takes upserts: per key, the row highest in ``version`` counts, and of those the one
     committed last. A null in a key is a value like any other, and the empty key makes a table of one row.
-    A write may leave out the ``optional`` columns, which are then null.
+    A write may leave out the ``optional`` columns, which are then null. Each file is written in the order of
+    ``sorted_by``, so that a condition on those columns skips most of it.
     """
 
     name: str
@@ -47,6 +48,7 @@ class Table:
     key: Sequence[str] | None = None
     version: Sequence[str] = ()
     optional: Sequence[str] = ()
+    sorted_by: Sequence[str] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -208,7 +210,7 @@ class Transaction:
     def _add(self, table: Table, rows: DataFrame) -> Segment:
         name = f"{self._number:010d}-{uuid.uuid4().hex[:12]}"
         folder = self._store.folder / table.name / name
-        rows.write.parquet(folder.path)
+        (rows.sortWithinPartitions(*table.sorted_by) if table.sorted_by else rows).write.parquet(folder.path)
         segment = Segment(name, folder.size())
         self._segments.setdefault(table.name, []).append(segment)
         return segment

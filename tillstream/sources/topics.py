@@ -8,15 +8,21 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.schemas import MESSAGE_SCHEMA
+from tillstream.plans.windows import row_number, sliced_window
+from tillstream.schemas import BINARY_FILE_SCHEMA, MESSAGE_SCHEMA
 from tillstream.sources.folders import Folder, Location, TemporaryFolder
 from tillstream.sources.kafka import KAFKA_SCHEME, KafkaBroker
 
+# A backlog in a folder is worked off in batches of about this many stored bytes.
+BATCH_BYTES_SETTING = "spark.tillstream.batchBytes"
+DEFAULT_BATCH_BYTES = 16 << 30
+
 
 class FileBroker:
     """Topics as folders of Parquet segments: ``<location>/<topic>/segment-<number>-<label>/``.
@@ -35,10 +41,33 @@ class FileBroker:
         paths = [folder.path for topic in topics if (folder := self.folder / topic).exists()]
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def stream(self, *topics: str) -> DataFrame:
-        """The topics from their start, and whatever is published later."""
+    def stream(self, *topics: str, any_order: bool = False) -> DataFrame:
+        """The topics from their start, and whatever is published later.
+
+        If the consumer takes messages in ``any_order``, a backlog comes in bounded batches that may split segments.
+        """
         pattern = self.folder / f"{{{','.join(topics)}}}" / "segment-*"
-        return self.spark.readStream.schema(self.schema).parquet(pattern.path)
+        limit = {"maxBytesPerTrigger": batch_bytes(self.spark)} if any_order else {}
+        return self.spark.readStream.schema(self.schema).options(**limit).parquet(pattern.path)
+
+    def arrivals(self, topic: str) -> DataFrame:
+        """A stream for ``portions``: the sizes of new files, by segment."""
+        pattern = self.folder / f"{{{topic}}}" / "segment-*"
+        files = self.spark.readStream.load(pattern.path, "binaryFile", BINARY_FILE_SCHEMA)
+        return files.selectExpr("split_part(path, '/', -2) AS segment", "length")
+
+    def portions(self, topic: str, arrived: DataFrame) -> Iterator[DataFrame]:
+        """The messages of one batch of ``arrivals``, in order, as bounded runs of whole segments."""
+        runs, room = [], 0
+        for segment, size in sorted(arrived.groupBy("segment").sum("length").collect()):
+            if size > room:
+                runs, room = [*runs, []], batch_bytes(self.spark)
+            runs[-1].append((self.folder / topic / segment).path)
+            room -= size
+        return (self.spark.read.schema(self.schema).parquet(*paths) for paths in runs)
+
+    def address(self, topic: str) -> str:
+        return (self.folder / topic).uri
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Send each message to the topic that it names. A topic takes the same ``label`` only once."""
@@ -46,13 +75,20 @@ class FileBroker:
         self.release(staged, label or uuid.uuid4().hex)
         staged.discard()
 
-    def next_seq(self, topic: str) -> int:
-        """The first ``seq`` that follows all published ones."""
-        segments = self._segments(topic)
-        if not segments:
-            return 0
-        newest = self.spark.read.schema(self.schema).parquet((self.folder / topic / segments[-1]).path)
-        return newest.selectExpr("max(seq) + 1").first()[0]
+    def next_seq(self, *topics: str) -> int:
+        """The first ``seq`` that follows all that were published to the topics."""
+        newest = self._newest(*topics)
+        return 0 if newest is None else newest.selectExpr("max(seq) + 1").first()[0]
+
+    def next_offsets(self, topic: str, partitions: int) -> dict[int, int]:
+        """The number of messages in each partition. Older segments are read only if the newest lacks a partition."""
+        newest = self._newest(topic)
+        if newest is None:
+            return {}
+        lasts = newest.where("msg_offset IS NOT NULL").groupBy("partition").max("msg_offset").collect()
+        if {partition for partition, _ in lasts} >= set(range(partitions)):
+            return {partition: last + 1 for partition, last in lasts}
+        return dict(self.read(topic).groupBy("partition").count().collect())
 
     def stage(self, messages: DataFrame, *split_by: str, rows_per_file: int = 0) -> TemporaryFolder:
         """Write messages where no reader looks, in one ``<column>=<value>`` folder per part."""
@@ -60,6 +96,8 @@ class FileBroker:
         missing = [f"{value} AS {name}" for name, value in defaults.items() if name not in messages.columns]
         staged = TemporaryFolder(self.folder / "_staging", "messages")
         rows = messages.selectExpr("*", *missing, "topic AS destination")
+        if "msg_offset" in rows.columns:
+            rows = rows.orderBy(*split_by, "destination", "partition", "msg_offset")
         writer = rows.write.mode("append").option("maxRecordsPerFile", rows_per_file)
         writer.partitionBy(*split_by, "destination").parquet(staged.path)
         return staged
@@ -75,6 +113,10 @@ class FileBroker:
                 number = int(segments[-1].split("-")[1]) + 1 if segments else 0
                 (staged / name).move_to(self.folder / topic / f"segment-{number:010d}-{label}")
 
+    def _newest(self, *topics: str) -> DataFrame | None:
+        paths = [(self.folder / topic / last).path for topic in topics for last in self._segments(topic)[-1:]]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else None
+
     def _segments(self, topic: str) -> list[str]:
         return [name for name in (self.folder / topic).names() if name.startswith("segment-")]
 
@@ -92,8 +134,21 @@ class Topic:
     def read(self) -> DataFrame:
         return self.broker.read(self.name)
 
-    def stream(self) -> DataFrame:
-        return self.broker.stream(self.name)
+    @property
+    def address(self) -> str:
+        """Tells this topic from any other, also one of the same name."""
+        return self.broker.address(self.name)
+
+    def stream(self, any_order: bool = False) -> DataFrame:
+        return self.broker.stream(self.name, any_order=any_order)
+
+    def place(self, messages: DataFrame, partitions: int) -> DataFrame:
+        """Give stored messages their ``partition``, and the ``msg_offset`` that continues it in ``seq`` order."""
+        reached = self.broker.next_offsets(self.name, partitions)
+        firsts = ", ".join(f"{reached.get(partition, 0)}L" for partition in range(partitions))
+        keyed = spread_by_key(messages, partitions)
+        numbered = sliced_window(keyed, by=["partition"], order=["seq"], msg_offset=row_number(after=-1))
+        return numbered.withColumn("msg_offset", F.expr(f"msg_offset + array({firsts})[partition]"))
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         self.broker.publish(messages.withColumn("topic", F.lit(self.name)), label)
@@ -102,6 +157,10 @@ class Topic:
         return self.broker.next_seq(self.name)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+
+
 def open_broker(spark: SparkSession, location: Location) -> Broker:
     """The topics at ``kafka://<servers>`` or in a folder."""
     location = os.fspath(location)
@@ -119,6 +178,6 @@ def open_topic(spark: SparkSession, location: Location | Topic) -> Topic:
 
 
 def spread_by_key(messages: DataFrame, partitions: int) -> DataFrame:
-    """Give each message the partition of its key, as a keyed producer does. Keyless ones go anywhere."""
+    """Give each message the partition of its key's CRC-32, as keyed producers do. Keyless ones go anywhere."""
     key = "coalesce(msg_key, CAST(seq AS string))"
-    return messages.withColumn("partition", F.expr(f"pmod(hash({key}), {partitions})"))
+    return messages.withColumn("partition", F.expr(f"int(crc32({key}) % {partitions})"))

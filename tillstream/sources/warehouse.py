@@ -19,6 +19,7 @@ from tillstream.sources.store import Snapshot, Table, TableStore, Transaction
 HIGHEST_IDS = "highest_ids"
 
 REJECTED = Table("rejected", "seq bigint, msg_key string, msg_value string, status string, bad_fields string")
+RELOADED = Table("reloaded", f"{WAREHOUSE_COLUMNS['sales']}, original_sale_id bigint")
 
 # Each row also records the message that made it, and a fact the category that its message named, which
 # need not be its product's. These columns are null in rows that came from elsewhere.
@@ -33,11 +34,12 @@ TABLES = (
         optional=["seq", "sent_category_id"],
     ),
     REJECTED,
+    RELOADED,
 )
 
 
 class WarehouseStore(TableStore):
-    """The four tables and the quarantine. Each commit records every table's highest id."""
+    """The four tables, the quarantine and the facts set aside. Each commit records every table's highest id."""
 
     def __init__(self, spark: SparkSession, location: Location):
         super().__init__(spark, location, TABLES)
@@ -70,16 +72,22 @@ def record_ids(change: Transaction, added: Mapping[str, DataFrame]) -> None:
     change.progress[HIGHEST_IDS] = known | raised
 
 
-def create_warehouse(spark: SparkSession, location: Location) -> None:
-    """Make the four tables at a JDBC URL or in a folder, if they are missing. Stored rows stay."""
-    path = os.fspath(location)
-    (Database(spark, path) if path.startswith("jdbc:") else WarehouseStore(spark, path)).create()
+def open_database(spark: SparkSession, location: Location | Database) -> Database | None:
+    """The database that a warehouse location stands for, if it is a connection or a JDBC URL."""
+    if isinstance(location, Database):
+        return location
+    return Database(spark, os.fspath(location)) if os.fspath(location).startswith("jdbc:") else None
 
 
-def read_warehouse(spark: SparkSession, location: Location) -> Warehouse:
-    """One state of the warehouse at a JDBC URL, in a ``WarehouseStore`` or in a folder of ``wh_`` tables."""
-    if os.fspath(location).startswith("jdbc:"):
-        return Database(spark, os.fspath(location)).read()
+def create_warehouse(spark: SparkSession, location: Location | Database) -> None:
+    """Make the four tables in a database or a folder, if they are missing. Stored rows stay."""
+    (open_database(spark, location) or WarehouseStore(spark, location)).create()
+
+
+def read_warehouse(spark: SparkSession, location: Location | Database) -> Warehouse:
+    """One state of the warehouse in a database, in a ``WarehouseStore`` or in a folder of ``wh_`` tables."""
+    if database := open_database(spark, location):
+        return database.read()
     store = WarehouseStore(spark, location)
     if not store.folder.exists():
         raise FileNotFoundError(f"There is no warehouse at {store.folder.path}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from typing import Any
 
@@ -13,13 +14,13 @@ from tillstream.functions.json_text import encode
 from tillstream.functions.numbers import MONEY, money
 from tillstream.functions.text import card_number
 from tillstream.operators.dimensions import price_list
-from tillstream.plans.scratch import Scratch, materialize
+from tillstream.plans.scratch import Scratch
 from tillstream.plans.sizes import narrow
 from tillstream.plans.skew import skew_join
 from tillstream.sources.folders import Location
 from tillstream.sources.store import Table, TableStore, Transaction
 from tillstream.sources.topics import Topic, open_topic
-from tillstream.streaming.batches import batch_label, committed_once, start_query
+from tillstream.streaming.batches import batch_label, committed_once, start_query, touched_ranges
 
 PRICE_ALERT_COLUMNS = (
     f"seq bigint, product_id bigint, sale_price {MONEY}, stored_price {MONEY}, stored_cost {MONEY}, alert string"
@@ -27,33 +28,39 @@ PRICE_ALERT_COLUMNS = (
 
 # The job's own memory; ``slot`` numbers the stretches of one window's length. A card is kept as a digest, but there
 # are few enough card numbers to try them all, so guard this table like the customers.
-CARD_USES = Table("card_uses", "card binary, slot bigint, seq bigint, email string, sent_at timestamp")
+CARD_USES = Table(
+    "card_uses", "card binary, slot bigint, seq bigint, email string, sent_at timestamp", sorted_by=("slot",)
+)
 CARD_ALERTS = Table("card_alerts", "seq bigint, email string, sent_at timestamp, uses bigint", key=("seq",))
 
 
-def price_alerts(sales: DataFrame, prices: DataFrame, max_move_percent: int = 20) -> DataFrame:
-    """The sales (``seq``, ``product_name``, money ``sale_price``) that look wrong beside a ``price_list``."""
+def price_alerts(sales: DataFrame, products: DataFrame, max_move_percent: int = 20) -> DataFrame:
+    """The sales (``seq``, ``product_name``, money ``sale_price``) that look wrong beside the stored products."""
     alert = f"""CASE WHEN product_id IS NULL THEN 'unknown_product'
         WHEN sale_price IS NULL THEN 'no_price'
         WHEN sale_price < stored_cost THEN 'below_cost'
         WHEN stored_price > 0 AND abs(sale_price - stored_price) * 100 > stored_price * {max_move_percent}
             THEN 'price_moved' END AS alert"""
-    matched = skew_join(sales, narrow(prices, sales.select("product_name")), ["product_name"], "left", spread_by="seq")
+    prices = price_list(narrow(products, sales.select("product_name")))
+    matched = skew_join(sales, prices, ["product_name"], "left", spread_by="seq")
     checked = matched.selectExpr("seq", "product_id", "sale_price", "stored_price", "stored_cost", alert)
     return checked.where("alert IS NOT NULL")
 
 
 def start_price_check(
-    sales: DataFrame, products: DataFrame, alert_topic: Location | Topic, checkpoint: Location, **trigger: Any
+    sales: DataFrame,
+    products: Callable[[], DataFrame],
+    alert_topic: Location | Topic,
+    checkpoint: Location,
+    **trigger: Any,
 ) -> StreamingQuery:
-    """Publish one JSON message per price alert. The stored ``products`` are read once, at the start."""
+    """Publish one JSON message per price alert. ``products`` gives the stored ones, anew for each batch."""
     topic = open_topic(sales.sparkSession, alert_topic)
-    prices = materialize(price_list(products), "price-list")
     named = sales.where("product_name IS NOT NULL")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with Scratch(sales.sparkSession, "batch") as scratch:
-            messages = price_alerts(scratch.keep(batch), prices).select(
+            messages = price_alerts(scratch.keep(batch), products()).select(
                 "seq", F.expr("CAST(seq AS string) AS msg_key"), encode(F.struct("*")).alias("msg_value")
             )
             topic.publish(messages, batch_label(batch, batch_id))
@@ -93,16 +100,17 @@ def start_card_burst_alerts(
 
 def _recount_bursts(min_uses: int, window_seconds: int, batch: DataFrame, change: Transaction) -> None:
     arrived = change.append(CARD_USES.name, batch)
-    first_slot, last_slot = arrived.selectExpr("min(slot)", "max(slot)").first()
-    if first_slot is None:
+    ranges = touched_ranges(arrived, "slot", window_seconds)
+    if not ranges:
         return
-    stored_until = change.progress.get("last_slot", first_slot)
-    change.progress["last_slot"] = max(stored_until, last_slot)
+    stored_until = change.progress.get("last_slot", ranges[0][0])
+    change.progress["last_slot"] = max(stored_until, ranges[-1][1])
 
     # A new use changes counts in its own slot and the next, and counting those takes the slot before too.
     reaching_back = arrived.where(f"slot <= {stored_until + 1}")
     around = reaching_back.selectExpr("card", "explode(array(slot - 1, slot, slot + 1)) AS slot")
-    stored = change.base.read(CARD_USES.name, near=around, where=f"slot >= {first_slot - 1}")
+    nearby = " OR ".join(f"slot BETWEEN {first - 1} AND {last + 1}" for first, last in ranges)
+    stored = change.base.read(CARD_USES.name, near=around, where=nearby)
     uses = arrived.selectExpr("*", "1 AS is_new").union(stored.selectExpr("*", "0 AS is_new"))
 
     def in_window(count: str) -> str:

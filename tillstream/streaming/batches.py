@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from tillstream.sources.store import Table, TableStore, Transaction
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+MAX_RANGES = 64
+
 
 def start_query(
     stream: DataFrame, handle: BatchHandler, checkpoint: Location, mode: str = "append", **trigger: Any
@@ -67,6 +70,18 @@ def add_to_totals(change: Transaction, table: Table, increments: DataFrame) -> N
         change.upsert(table.name, totals.where("touched"))
 
 
+def touched_ranges(rows: DataFrame, slot: str, slot_seconds: int) -> list[tuple[int, int]]:
+    """The lowest and highest ``slot`` of each run of days that has rows. One row per day is collected.
+
+    Beyond ``MAX_RANGES`` runs the nearest are joined, which only makes a reader skip less.
+    """
+    per_day = max(86_400 // slot_seconds, 1)
+    days = sorted(rows.groupBy(F.expr(f"floor({slot} / {per_day})")).agg(F.min(slot), F.max(slot)).collect())
+    gaps = sorted(((days[i][0] - days[i - 1][0], i) for i in range(1, len(days))), reverse=True)
+    cuts = sorted(i for gap, i in gaps[: MAX_RANGES - 1] if gap > 1)
+    return [(days[start][1], days[end - 1][2]) for start, end in pairwise([0, *cuts, len(days)]) if days]
+
+
 @contextmanager
 def _local_defaults(checkpoint: Folder) -> Iterator[None]:
     """Settings for a query on one machine, where the session has none. A query copies them when it starts.

@@ -17,13 +17,14 @@ from tillstream.functions.numbers import money
 from tillstream.plans.scratch import Scratch
 from tillstream.sources.folders import Location
 from tillstream.sources.store import Snapshot, Table, TableStore, Transaction
-from tillstream.streaming.batches import committed_once, start_query
+from tillstream.streaming.batches import committed_once, start_query, touched_ranges
 
 # ``last_slot`` numbers the stretch of one gap's length in which a visit ends, so that old files can be skipped.
 VISITS = Table(
     "visits",
     "email string, first_at timestamp, last_at timestamp, purchases bigint, amount decimal(38,2), last_slot bigint",
     key=("email", "first_at"),
+    sorted_by=("last_slot",),
 )
 
 
@@ -52,10 +53,13 @@ def _merge_visits(gap_seconds: int, purchases: DataFrame, change: Transaction) -
     measures = ("min(sent_at) AS first_at", "max(sent_at) AS last_at", "count(*) AS purchases", "sum(amount) AS amount")
     with Scratch(change.spark, "batch") as scratch:
         arrived = scratch.keep(purchases.groupBy("email", slot).agg(*map(F.expr, measures)))
-        (earliest,) = arrived.selectExpr("min(last_slot)").first()
-        if earliest is None:
+        nearby = " OR ".join(
+            f"last_slot >= {first - 1} AND first_at < timestamp_seconds({(last + 2) * gap_seconds})"
+            for first, last in touched_ranges(arrived, "last_slot", gap_seconds)
+        )
+        if not nearby:
             return
-        stored = change.base.read(VISITS.name, near=arrived.select("email"), where=f"last_slot >= {earliest - 1}")
+        stored = change.base.read(VISITS.name, near=arrived.select("email"), where=nearby)
         spans = arrived.selectExpr("*", "true AS is_new").unionByName(stored.selectExpr("*", "false AS is_new"))
         change.upsert(VISITS.name, _changed_visits(spans, gap_seconds), deleted="absorbed")
 
