@@ -43,6 +43,12 @@ LAYOUTS = {
         {wrapped("p", PARAGRAPHS[2:])}</section></div><div><ul>{LINKS}</ul></div>""",
     "list, unclosed and cut off": f"<article><h1>{TITLE}</h1><p>{PARAGRAPHS[0]}<ul><li>{'<li>'.join(PARAGRAPHS[1:])}<a",
     "no structure": STORY,
+    "headline in a box of its own": f"""<div><div><h1>Site</h1><ul>{LINKS}</ul></div><div><h1>{TITLE}</h1></div>
+        <div>{wrapped("p")}</div><div><p>{ASIDE}</p></div></div>""",
+    "comments known by their heading": f"<div>{STORY}<div><h3>2 Comments</h3>{wrapped('p', [COMMENT] * 2)}</div></div>",
+    "misleading names": f"""<div class=content-sidebar-wrap><article class="post comments-open">{STORY}</article></div>
+        <footer>{wrapped("p", [COMMENT] * 3)}</footer>""",
+    "much text beside the article": f"<article>{STORY}</article><div>{wrapped('p', [COMMENT] * 99)}</div>",
 }
 
 
@@ -90,7 +96,7 @@ def test_markup_goes_and_references_are_decoded_once():
 
 @pytest.mark.parametrize("filler", ["<div>", "<b>x<p>", "<", "<a b='", "</i>", "&#" + "9" * 50, "<p a=b c", "<ul><li>x"])
 def test_hostile_markup_takes_linear_time(filler):
-    assert content(f"<article><p>{ASIDE}</p></article>" + filler * 30_000, BlockClassifier()) is not None
+    assert content(f"<article>{STORY}</article>" + filler * 30_000) == [TITLE, *PARAGRAPHS]
 
 
 def test_stored_pages_give_their_articles(spark, corpus_dir):

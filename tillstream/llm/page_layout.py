@@ -6,8 +6,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from enum import Enum
+from itertools import takewhile
 
-from tillstream.llm.html_blocks import Block, Element
+from tillstream.llm.html_blocks import HEADINGS, Block, Element
 
 # Elements, and words in a class, id or role, that usually mark the furniture around an article, or the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -22,6 +23,13 @@ _FURNITURE_WORDS = frozenset(
 _HEADER_WORDS = frozenset("head header".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
+# Headings that open a box of furniture, whatever the box is named.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments?|replies|responses)(?: \(\d+\))?|leave a (?:comment|reply)|advertisement"
+    r"|related(?: articles| posts| stories)?|share(?: this)?|most (?:popular|read)|you (?:may|might) also like",
+    re.IGNORECASE,
+)
+
 # Names such as "has-sidebar" or "tag-social" describe the page, not the element.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|without|category|tag)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -68,30 +76,47 @@ def _furniture(
     words: dict[Element, frozenset[str]],
     is_marked: dict[Element, bool],
 ) -> set[Element]:
-    """All elements in marked furniture. A mark does not count on a wrapper of the headline and most of the text."""
+    """All elements in marked furniture. A mark does not count on what wraps the article itself."""
     sizes: Counter[Element | None] = Counter()
     for block in blocks:
         sizes[block.element] += 0 if block.holder.tag == "h1" else len(block.text) * (1 - block.link_share)
-    with_headline = set()
+    with_headline, with_article = set(), set()
     for element in reversed(elements):
         sizes[element.parent] += sizes[element]
-        if element.tag in ("h1", "main") or element in with_headline:
+        if element.tag == "h1" or element in with_headline:
             with_headline.add(element.parent)
+        if element.tag == "main" or (element.tag == "article" and element in with_headline):
+            with_article.add(element)
+        if element in with_article and element.parent and element.parent.tag not in ("aside", "footer", "nav"):
+            with_article.add(element.parent)
+    headed = _headed_boxes(blocks)
 
     furniture, in_article = set(), set()
     for element in elements:
         if element.parent in in_article or is_marked[element]:
             in_article.add(element)
         is_header = element.tag == "header" or not _HEADER_WORDS.isdisjoint(words[element])
-        has_mark = element.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words[element])
+        has_mark = element.tag in _FURNITURE_TAGS or element in headed or not _FURNITURE_WORDS.isdisjoint(words[element])
         # An article's own header holds its headline.
         has_mark = has_mark or (is_header and not (element.parent in in_article and element in with_headline))
         is_wrapper = element in with_headline and 2 * sizes[element] > sizes[None] and not is_header
-        if element.parent in furniture or (has_mark and not is_wrapper):
+        if element.parent in furniture or (has_mark and not is_wrapper and element not in with_article):
             furniture.add(element)
     return furniture
 
 
+def _headed_boxes(blocks: Sequence[Block]) -> set[Element]:
+    """The boxes whose first block is a heading such as "3 comments"."""
+    boxes, started = set(), set()
+    for block in blocks:
+        box = _container(block)
+        is_heading = block.holder.tag in HEADINGS and block.holder.tag != "h1"
+        if is_heading and box not in started and not _is_page(box) and _FURNITURE_HEADING.fullmatch(block.text):
+            boxes.add(box)
+        started.update(takewhile(lambda element: element not in started, _upward(box)))
+    return boxes
+
+
 def _article_roots(
     blocks: Sequence[Block], elements: Sequence[Element], is_marked: dict[Element, bool]
 ) -> list[Element]:
@@ -101,7 +126,9 @@ def _article_roots(
         weights[_container(block)] += len(block.text) * (1 - block.link_share)
     if not weights:
         return []
-    headline = next((_container(block) for block in blocks if block.holder.tag == "h1"), None)
+    # A site's name is often an h1 too, but then a link, or the first of two.
+    headlines = [block for block in blocks if block.holder.tag == "h1" and block.link_share < 0.5][:2]
+    headline = max(map(_container, reversed(headlines)), key=weights.get, default=None)
     around_headline = set(_upward(headline))
 
     def promise(element: Element) -> float:
@@ -111,12 +138,18 @@ def _article_roots(
 
     best = max(weights, key=promise)
     above = [element for element in _upward(best) if not _is_page(element)]
-    articles = (element for element in above if element.tag == "article")
-    with_headline = (element for element in above[:3] if element in around_headline)
-    root = next(articles, None) or next(with_headline, None) or next(filter(is_marked.get, above[:2]), best)
-    if root is not best or root.tag == "article" or root is headline or not (root.names or root.tag == "section"):
-        return [root]
-    return [e for e in elements if (e.parent, e.tag, e.names) == (root.parent, root.tag, root.names)]
+    wider = (
+        *(element for element in (*above, *_upward(headline)) if element.tag == "article"),
+        *(element for element in above[:3] if element is headline),
+        *(element for element in above[:3] if element in around_headline and is_marked[element]),
+    )
+    if wider:
+        return [wider[0]]
+    roots = [next(filter(is_marked.get, above[:2]), best)]
+    if best.names or best.tag == "section":
+        roots += [e for e in elements if (e.parent, e.tag, e.names) == (best.parent, best.tag, best.names)]
+    opening = next(number for number, block in enumerate(blocks) if _container(block) is best)
+    return roots + [block.holder for block in blocks[max(opening - 2, 0) : opening] if block in headlines[-1:]]
 
 
 def _container(block: Block) -> Element:
