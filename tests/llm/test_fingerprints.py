@@ -47,12 +47,21 @@ def test_likeness_follows_the_share_of_common_text(spark):
     text = prose(0, 600)
     pairs = [(text, text), (text, edited(text, 10, 0)), (text, edited(text, 80, 0)), (text, prose(1, 600))]
     pairs += [(None, ""), ("word", None), ("Word!", "word"), ("?", "!")]
-    rows = frame(spark, pairs, "one string, other string").select(anchors("one").alias("a"), anchors("other").alias("b"))
+    rows = frame(spark, pairs, "a string, b string").select(anchors("a").alias("a"), anchors("b").alias("b"))
     found = [row[0] for row in rows.select(likeness(F.col("a"), F.col("b"))).collect()]
     assert found[0] == 1 > found[1] > 0.7 > found[2] > 0.1 > found[3] == 0
     assert found[4:] == [1, 0, 1, 0]
 
 
+def test_moved_passages_match_but_scattered_anchors_do_not(spark):
+    first, second = prose(0, 300), prose(1, 300)
+    runs = [" ".join(first.split()[at : at + 6]) for at in syncmer_places(first, 6, 2)[::8]]
+    pairs = [(f"{first} {second}", f"{second} {first} {first}"), (first, "other " * 400 + " and ".join(runs[::-1]))]
+    rows = frame(spark, pairs, "a string, b string").select(anchors("a").alias("a"), anchors("b").alias("b"))
+    moved, scattered = rows.select(likeness(F.col("a"), F.col("b")), F.array_intersect("a.hash", "b.hash")).collect()
+    assert moved[0] > 0.95 and scattered[0] == 0 and len(scattered[1]) == len(runs)
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     result = fingerprint_documents(odd_docs)
     found = result.collect()

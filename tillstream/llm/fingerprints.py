@@ -58,9 +58,19 @@ def digest(fingerprint: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The Jaccard similarity of two fingerprints' anchors, from 0 to 1. Two empty fingerprints are alike."""
+    """The share of two fingerprints' distinct anchors that match by position, from 0 to 1.
+
+    An anchor matches if both have it, and it stands in the same place or has moved as far as another one has. A few
+    words that two texts share by chance therefore count for nothing. Two empty fingerprints are alike.
+    """
     either = F.size(F.array_union(one["hash"], other["hash"]))
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(one["hash"], other["hash"])), either), F.lit(1.0))
+    shares_any = F.size(F.array_intersect(one["hash"], other["hash"])) > 0
+
+    def supported(shifts: Column) -> Column:
+        return F.size(F.filter(shifts, lambda by, at: by.isin(F.lit(0), F.get(shifts, at - 1), F.get(shifts, at + 1))))
+
+    matched = F.when(shares_any, let(F.sort_array(_shifts(one, other)), supported)).otherwise(0)
+    return F.coalesce(F.try_divide(matched, either), F.lit(1.0))
 
 
 def fingerprint_documents(docs: DataFrame, k: int = KMER_WORDS, s: int = INNER_WORDS) -> DataFrame:
@@ -95,3 +105,22 @@ def locate_passages(queries: DataFrame, corpus: DataFrame, k: int = KMER_WORDS,
             "query_id", "doc_id", "low query_word", "low + shift doc_word", f"high - low + {k} n_words", "n_anchors"
         )
     )
+
+
+def _shifts(one: Column, other: Column) -> Column:
+    """How far the first occurrence of each shared anchor has moved.
+
+    With the places of ``one`` made negative, sorting by hash and place puts those two occurrences side by side.
+    """
+    left = F.transform(one, lambda anchor: F.struct(anchor["hash"].alias("hash"), (-1 - anchor["place"]).alias("at")))
+    right = F.transform(other, lambda anchor: F.struct(anchor["hash"].alias("hash"), anchor["place"].alias("at")))
+
+    def between_neighbours(merged: Column) -> Column:
+        def shift(entry: Column, index: Column) -> Column:
+            after = F.get(merged, index + 1)
+            is_pair = (entry["at"] < 0) & (after["at"] >= 0) & (entry["hash"] == after["hash"])
+            return F.when(is_pair, after["at"] + entry["at"] + 1)
+
+        return F.array_compact(F.transform(merged, shift))
+
+    return let(F.sort_array(F.concat(left, right)), between_neighbours)
