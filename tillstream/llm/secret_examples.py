@@ -124,7 +124,8 @@ def _values() -> dict[str, str]:
 
 
 def _contexts() -> dict[str, str]:
-    prose = _word("prose", ["", "and so it was ", "see also ", "export ", "das ist ", "  ", "of the ", "la suite, "])
+    openings = ["", "and so it was ", "see also ", "export ", "das ist ", "  ", "of the ", "la suite, "]
+    prose = _word("prose", [*openings, "id = 7, ", "in order to ", "a key step is to go to "])
     owner = _word("owner", ["", "", "", "api_", "access_", "db_", "client "])
     sign = _word("sign", [' = "', ' = "', "=", ": ", '": "', '="', " = ", " ", " is "])
 
