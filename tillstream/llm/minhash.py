@@ -30,7 +30,7 @@ class MinHash:
     A text's set is its distinct runs of ``shingle_words`` words, with A to Z in lower case; a shorter text is one
     shingle. Sets are linked if their Jaccard similarity is at least ``threshold``. ``miss_probability`` is both the
     chance that a pair at the threshold shares no band of ``band_rows`` places, which sets the number of bands, and
-    the posterior chance below which a candidate is dropped after a ``batch`` of places.
+    the posterior chance that the tests after each ``batch`` of places may together leave a dropped candidate.
     """
 
     shingle_words: int = 5
@@ -55,11 +55,12 @@ class MinHash:
         above t equals the chance of at most m successes in n + 1 trials of chance t.
         """
         places, needed = len(self._multipliers), []
-        for seen in [*range(self.batch, places, self.batch), places]:
+        stops = [*range(self.batch, places, self.batch), places]
+        for seen in stops:
             matches = np.arange(1, seen + 2)
             steps = np.log((seen + 2 - matches) / matches * self.threshold / (1 - self.threshold))
             chances = np.exp((seen + 1) * math.log1p(-self.threshold) + np.cumsum(np.append(0, steps)))
-            needed.append((seen, int(np.searchsorted(np.cumsum(chances), self.miss_probability))))
+            needed.append((seen, int(np.searchsorted(np.cumsum(chances), self.miss_probability / len(stops)))))
         return needed
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
