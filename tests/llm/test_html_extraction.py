@@ -77,8 +77,9 @@ def test_cut_is_the_best_of_all_labellings(gains, edges):
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_article_is_found_in_layouts_that_were_not_trained_on(classifiers, layout):
     assert classifiers[0] != classifiers[1]
+    page = f"<html><head><title>T</title></head><body>{LAYOUTS[layout]}"
     for classifier in classifiers:
-        assert content(f"<html><head><title>T</title></head><body>{LAYOUTS[layout]}", classifier) == [TITLE, *PARAGRAPHS]
+        assert content(page, classifier) == [TITLE, *PARAGRAPHS]
 
 
 def test_neighbours_keep_a_link_that_would_go_on_its_own():
@@ -94,7 +95,9 @@ def test_markup_goes_and_references_are_decoded_once():
     assert content(page) == ["x &lt; y é bold 1 < 2", "end"]
 
 
-@pytest.mark.parametrize("filler", ["<div>", "<b>x<p>", "<", "<a b='", "</i>", "&#" + "9" * 50, "<p a=b c", "<ul><li>x"])
+@pytest.mark.parametrize(
+    "filler", ["<div>", "<b>x<p>", "<", "<a b='", "</i>", "&#" + "9" * 50, "<p a=b c", "<ul><li>x"]
+)
 def test_hostile_markup_takes_linear_time(filler):
     assert content(f"<article>{STORY}</article>" + filler * 30_000) == [TITLE, *PARAGRAPHS]
 

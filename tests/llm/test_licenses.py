@@ -58,7 +58,7 @@ def test_stored_documents_match_their_sql(spark, corpus_dir):
     found = queries.license_labels(spark, str(corpus_dir)).collect()
     assert in_any_order(row[:6] for row in found) == in_any_order(expected)
     assert all(set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) for row in found)
-    general = {doc["doc_id"] for doc in stored(corpus_dir, "documents") if "under the GNU General Public" in doc["text"]}
+    general = {doc["doc_id"] for doc in stored(corpus_dir, "documents") if "the GNU General Public" in doc["text"]}
     assert general and general == {row.doc_id for row in found if "gpl" in row.labels}
 
 

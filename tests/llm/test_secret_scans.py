@@ -48,8 +48,8 @@ def test_forest_is_accurate_on_held_out_findings(spark, forest):
     unseen = example_findings(spark, 200).subtract(example_findings(spark))
     described = features(*map(F.col, ("value", "before", "after", "path")))
     rows = unseen.select("is_secret", F.array(F.struct(*(v.alias(k) for k, v in described.items()))).alias("one"))
-    verdict = f"transform(one, features -> {forest.votes})[0] >= 0.5"
-    accuracy, count = rows.selectExpr(f"avg(int(({verdict}) = is_secret))", "count(*)").first()
+    guess = f"transform(one, features -> {forest.votes})[0] >= 0.5"
+    accuracy, count = rows.selectExpr(f"avg(int(({guess}) = is_secret))", "count(*)").first()
     assert count > 900 and accuracy > 0.95
 
 

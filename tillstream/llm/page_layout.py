@@ -96,7 +96,7 @@ def _furniture(
         if element.parent in in_article or is_marked[element]:
             in_article.add(element)
         is_header = element.tag == "header" or not _HEADER_WORDS.isdisjoint(words[element])
-        has_mark = element.tag in _FURNITURE_TAGS or element in headed or not _FURNITURE_WORDS.isdisjoint(words[element])
+        has_mark = element.tag in _FURNITURE_TAGS or element in headed or bool(_FURNITURE_WORDS & words[element])
         # An article's own header holds its headline.
         has_mark = has_mark or (is_header and not (element.parent in in_article and element in with_headline))
         is_wrapper = element in with_headline and 2 * sizes[element] > sizes[None] and not is_header

@@ -78,7 +78,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of everything in the documents that might be a credential, with the forest's verdict."""
+    """The place of everything in the documents that might be a credential, with the forest's decision."""
     forest = fit_forest(example_findings(spark))
     return scan_secrets(read_corpus(spark, data_dir, "documents"), forest, path=F.col("source"))
 
