@@ -63,10 +63,11 @@ def test_loading_reuses_a_databases_members_and_continues_its_ids(spark, databas
         database.append(read_warehouse_tables(spark, empty_dir)._replace(categories=rows))
 
     store_category(40, "Toys")
-    topic = open_topic(spark, tmp_path / "sales")
-    topic.publish(frame(spark, "sale_messages", [message(event) for event in [*seven_sales(), sale(9, city="c" * 256)]]))
+    topic, sales = open_topic(spark, tmp_path / "sales"), [*seven_sales(), sale(9, city="c" * 256)]
+    topic.publish(frame(spark, "sale_messages", [message(event) for event in sales]))
     target, mirror = (tmp_path / "warehouse", database) if mirrored else (database.url, None)
-    start_warehouse_loader(spark, topic, target, tmp_path / "progress", None, mirror, availableNow=True).awaitTermination()
+    loader = start_warehouse_loader(spark, topic, target, tmp_path / "progress", database=mirror, availableNow=True)
+    loader.awaitTermination()
 
     assert rows_of(database.read().categories) == [(40, "Toys"), (41, "Books"), (42, "Maps")]
     assert database.counts(["sales"]) == {"sales": 7}

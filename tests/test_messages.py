@@ -81,7 +81,8 @@ def test_the_first_reason_that_applies_rejects_a_message(spark):
         without("state", "city", street="s" * 256): ("missing_key", "city,state"),
         without(street="s" * 256, email="é" * 256): ("too_long", "email,street"),
         without("city", note=10**1200): ("missing_key", "city"),
-        without("sale_id", city=None, street="🎁" * 255, note="n" * 999, n=10**1200, sale_price="$5"): ("accepted", None),
+        without("sale_id", city=None, street="🎁" * 255, note="n" * 999, sale_price="$5"): ("accepted", None),
+        without(city=None, note=10**1200): ("accepted", None),
     }
     checked = rows_of(check_sales(messages_of(spark, outcomes)), "seq", "status", "bad_fields", "msg_value")
     assert [row[1:3] for row in checked] == list(outcomes.values())

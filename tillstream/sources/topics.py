@@ -81,14 +81,13 @@ class FileBroker:
         return 0 if newest is None else newest.selectExpr("max(seq) + 1").first()[0]
 
     def next_offsets(self, topic: str, partitions: int) -> dict[int, int]:
-        """The number of messages in each partition. Older segments are read only if the newest lacks a partition."""
+        """Each partition's next offset. Older segments are read only if the newest lacks a partition."""
         newest = self._newest(topic)
         if newest is None:
             return {}
-        lasts = newest.where("msg_offset IS NOT NULL").groupBy("partition").max("msg_offset").collect()
-        if {partition for partition, _ in lasts} >= set(range(partitions)):
-            return {partition: last + 1 for partition, last in lasts}
-        return dict(self.read(topic).groupBy("partition").count().collect())
+        end = F.expr("greatest(max(msg_offset) + 1, count(*))")
+        ends = dict(newest.where("msg_offset IS NOT NULL").groupBy("partition").agg(end).collect())
+        return ends if len(ends) >= partitions else dict(self.read(topic).groupBy("partition").agg(end).collect())
 
     def stage(self, messages: DataFrame, *split_by: str, rows_per_file: int = 0) -> TemporaryFolder:
         """Write messages where no reader looks, in one ``<column>=<value>`` folder per part."""
