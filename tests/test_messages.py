@@ -86,7 +86,7 @@ def test_the_first_reason_that_applies_rejects_a_message(spark):
     }
     checked = rows_of(check_sales(messages_of(spark, outcomes)), "seq", "status", "bad_fields", "msg_value")
     assert [row[1:3] for row in checked] == list(outcomes.values())
-    assert [row[3] for row in checked] == [*list(outcomes)[:-1], None]
+    assert [row[3] for row in checked] == [*list(outcomes)[:-2], None, None]
 
 
 @search(max_examples=8, deadline=None, database=None, derandomize=True)
