@@ -67,8 +67,9 @@ def test_markup_and_addresses_are_read(spark):
 
 def test_stored_pages_get_the_language_of_their_section(spark, corpus_dir):
     sections = {page["page_id"]: re.search(r"/([a-z]{2})/", page["url"]) for page in stored(corpus_dir, "pages")}
-    found = queries.page_languages(spark, str(corpus_dir)).collect()
-    assert len(found) == len(sections)
+    result = queries.corpus_languages(spark, str(corpus_dir))
+    found = result.where("page_id IS NOT NULL").collect()
+    assert len(found) == len(sections) == result.count() - len(stored(corpus_dir, "documents"))
     assert sum(row.language == sections[row.page_id][1] for row in found) >= 0.98 * len(found)
 
 

@@ -63,13 +63,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's language, from its article, its markup and its address. The documents teach the languages."""
-    model = fit_text_model(read_corpus(spark, data_dir, "documents"))
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each page, from its article, markup and address, and of each document, from text and source.
+
+    A row has either a ``page_id`` or a ``doc_id``. The documents' labels teach the languages, and are no evidence.
+    """
+    docs = read_corpus(spark, data_dir, "documents")
     pages = read_corpus(spark, data_dir, "pages").withColumn("declared", declared_language("html"))
-    articles = extract_main_text(pages).withColumnRenamed("page_id", "doc_id")
-    found = identify_languages(articles, model, declared=F.col("declared"), host=host_of("url"))
-    return found.withColumnRenamed("doc_id", "page_id")
+    articles, model = extract_main_text(pages).withColumnRenamed("page_id", "doc_id"), fit_text_model(docs)
+    of_pages = identify_languages(articles, model, declared=F.col("declared"), host=host_of("url"))
+    of_docs = identify_languages(docs, model, host=F.col("source"))
+    return of_docs.unionByName(of_pages.withColumnRenamed("doc_id", "page_id"), allowMissingColumns=True)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
