@@ -42,7 +42,9 @@ LAYOUTS = {
     "sections": f"""<div><h1>{TITLE}</h1><section>{wrapped("p", PARAGRAPHS[:2])}</section><section>
         {wrapped("p", PARAGRAPHS[2:])}</section></div><div><ul>{LINKS}</ul></div>""",
     "list, unclosed and cut off": f"<article><h1>{TITLE}</h1><p>{PARAGRAPHS[0]}<ul><li>{'<li>'.join(PARAGRAPHS[1:])}<a",
-    "no structure": STORY,
+    "no structure": f"<div><p>We use cookies.</p></div>{STORY}<div><h3>More</h3><p>{ASIDE}</p></div>",
+    "headline before the article": f"<main><h1>{TITLE}</h1><article>{wrapped('p')}</article></main>",
+    "comments known by their signatures": f"<main>{STORY}{wrapped('div class=k', [f'me said:<p>{COMMENT}'] * 2)}",
     "headline in a box of its own": f"""<div><div><h1>Site</h1><ul>{LINKS}</ul></div><div><h1>{TITLE}</h1></div>
         <div>{wrapped("p")}</div><div><p>{ASIDE}</p></div></div>""",
     "comments known by their heading": f"<div>{STORY}<div><h3>2 Comments</h3>{wrapped('p', [COMMENT] * 2)}</div></div>",

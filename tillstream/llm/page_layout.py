@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from enum import Enum
-from itertools import takewhile
+from itertools import dropwhile, pairwise, takewhile
 
 from tillstream.llm.html_blocks import HEADINGS, Block, Element
 
@@ -52,11 +52,13 @@ def zones(blocks: Sequence[Block], elements: Sequence[Element]) -> list[Zone]:
     words = {element: _name_words(element) for element in elements}
     is_marked = {e: e.tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words[e]) for e in elements}
     furniture = _furniture(blocks, elements, words, is_marked)
-    roots = _article_roots([block for block in blocks if block.element not in furniture], elements, is_marked)
+    eligible = [block for block in blocks if block.element not in furniture]
+    roots = _article_roots(eligible, elements, is_marked)
     region = set(roots)
     for element in elements:
         if element.parent in region:
             region.add(element)
+    region.update(_outer_headline(eligible, region))
     inside = Zone.ARTICLE if any(is_marked[root] for root in roots) else Zone.LIKELY
     return [
         Zone.FURNITURE if block.element in furniture else inside if block.element in region else Zone.OUTSIDE
@@ -89,16 +91,17 @@ def _furniture(
             with_article.add(element)
         if element in with_article and element.parent and element.parent.tag not in ("aside", "footer", "nav"):
             with_article.add(element.parent)
-    headed = _headed_boxes(blocks)
+    unnamed = _headed_boxes(blocks) | _signed_boxes(blocks)
+    with_heading = with_headline | {block.holder.parent for block in blocks if block.holder.tag == "h2"}
 
     furniture, in_article = set(), set()
     for element in elements:
         if element.parent in in_article or is_marked[element]:
             in_article.add(element)
         is_header = element.tag == "header" or not _HEADER_WORDS.isdisjoint(words[element])
-        has_mark = element.tag in _FURNITURE_TAGS or element in headed or bool(_FURNITURE_WORDS & words[element])
+        has_mark = element.tag in _FURNITURE_TAGS or element in unnamed or bool(_FURNITURE_WORDS & words[element])
         # An article's own header holds its headline.
-        has_mark = has_mark or (is_header and not (element.parent in in_article and element in with_headline))
+        has_mark = has_mark or (is_header and not (element.parent in in_article and element in with_heading))
         is_wrapper = element in with_headline and 2 * sizes[element] > sizes[None] and not is_header
         if element.parent in furniture or (has_mark and not is_wrapper and element not in with_article):
             furniture.add(element)
@@ -117,6 +120,17 @@ def _headed_boxes(blocks: Sequence[Block]) -> set[Element]:
     return boxes
 
 
+def _signed_boxes(blocks: Sequence[Block]) -> set[Element]:
+    """Alike sibling boxes, after some running text, that each have a short line and then more: reader comments."""
+    contents, alike = defaultdict(list), defaultdict(list)
+    for block in dropwhile(lambda block: block.holder.tag not in ("h1", "p"), blocks):
+        contents[_container(block)].append(block)
+    for box, (first, *rest) in contents.items():
+        if rest and box.names and len(first.text) < 60 and first.holder.tag not in _TEXT_TAGS:
+            alike[box.parent, box.tag, box.names].append(box)
+    return {box for boxes in alike.values() if len(boxes) > 1 for box in boxes}
+
+
 def _article_roots(
     blocks: Sequence[Block], elements: Sequence[Element], is_marked: dict[Element, bool]
 ) -> list[Element]:
@@ -145,11 +159,23 @@ def _article_roots(
     )
     if wider:
         return [wider[0]]
+    if _is_page(best):
+        return [block.holder for block in blocks if _container(block) is best]
     roots = [next(filter(is_marked.get, above[:2]), best)]
     if best.names or best.tag == "section":
         roots += [e for e in elements if (e.parent, e.tag, e.names) == (best.parent, best.tag, best.names)]
-    opening = next(number for number, block in enumerate(blocks) if _container(block) is best)
-    return roots + [block.holder for block in blocks[max(opening - 2, 0) : opening] if block in headlines[-1:]]
+    return roots
+
+
+def _outer_headline(blocks: Sequence[Block], region: set[Element]) -> list[Element]:
+    """The headline just before a region that does not open with one."""
+    for before, block in pairwise(blocks):
+        if before.element in region:
+            break
+        is_headline, has_own = (each.holder.tag in ("h1", "h2") for each in (before, block))
+        if block.element in region and is_headline and not has_own and before.link_share < 0.5:
+            return [before.element]
+    return []
 
 
 def _container(block: Block) -> Element:
