@@ -66,7 +66,7 @@ class SharedTokenizer:
 
 
 class PieceTokenizer:
-    """A sentencepiece model, without begin or end tokens."""
+    """A sentencepiece BPE model, without begin or end tokens."""
 
     def __init__(self, contents: bytes):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=contents)
