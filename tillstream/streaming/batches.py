@@ -62,7 +62,7 @@ def committed_once(store: TableStore, apply: Callable[[DataFrame, Transaction],
 def add_to_totals(change: Transaction, table: Table, increments: DataFrame) -> None:
     """Add ``increments`` to a keyed table of sums, writing only the rows of the keys that they touch."""
     sums = [F.expr(f"sum({column}) AS {column}") for column in increments.columns if column not in table.key]
-    # Narrowing a large table reads the increments twice more.
+    # Narrowing a large table reads the increments once more.
     with cached(increments) if worth_narrowing(change.base.read(table.name)) else nullcontext():
         stored = change.base.read(table.name, near=increments.select(*table.key))
         both = increments.selectExpr("*", "true AS touched").unionByName(stored.selectExpr("*", "false AS touched"))

@@ -21,6 +21,7 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Forward the message with the lowest ``seq`` of each key, and all messages that have no key.
 
+    A message keeps its partition, so an output topic on Kafka needs as many as the input has.
     ``dropDuplicates`` would keep an arbitrary copy within a batch and send all copies of a hot key to one
     task. Here the state is each key's lowest ``seq``, which is pre-aggregated, and it meets the messages by
     ``seq``, which no two of them share.
@@ -34,6 +35,6 @@ def start_deduplication(
     def forward(batch: DataFrame, batch_id: int) -> None:
         marked = batch.selectExpr("*", "max(is_mark) OVER (PARTITION BY seq) AS is_first")
         passed = marked.where(f"NOT is_mark AND (is_first OR NOT {_HAS_IDENTITY})")
-        topic.publish(passed.drop("is_mark", "is_first"), batch_label(batch, batch_id))
+        topic.publish(passed.drop("is_mark", "is_first", "msg_offset"), batch_label(batch, batch_id))
 
     return start_query(with_marks, forward, checkpoint, "update", **trigger)
