@@ -12,7 +12,7 @@ The number of shards follows the number of blocks, so a task's memory does not g
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -67,12 +67,16 @@ def score_texts(
         # Once stored, blocks and their numbers stay the same however often a later task is repeated.
         blocks = rows.mapInArrow(partial(_make_blocks, block_bytes), _BLOCK)
         blocks = scratch.keep(blocks.withColumn("block", F.monotonically_increasing_id()))
-        requests = blocks.mapInArrow(partial(_request_counts, order, blocks.count()), _REQUEST)
-        answers = scratch.keep(requests.groupBy("length", "shard").applyInArrow(_add_up, _ANSWER))
+        n_shards, answers = blocks.count(), []
+        # One length at a time, so that only one length's requests are on disk at once.
+        for length in range(1, order + 1):
+            requests = blocks.mapInArrow(partial(_request_counts, length, n_shards), _REQUEST)
+            answers.append(scratch.keep(requests.groupBy("shard").applyInArrow(_add_up, _ANSWER)))
 
-        word_shards = answers.where("length = 1").select("shard", "shard_total", "shard_distinct").distinct()
+        word_shards = answers[0].select("shard", "shard_total", "shard_distinct").distinct()
         total, distinct = word_shards.agg(F.sum("shard_total"), F.sum("shard_distinct")).first()
-        together = blocks.groupBy("block").cogroup(answers.drop("shard_total", "shard_distinct").groupBy("block"))
+        totals = reduce(DataFrame.union, answers).drop("shard_total", "shard_distinct")
+        together = blocks.groupBy("block").cogroup(totals.groupBy("block"))
         scored = together.applyInArrow(
             lambda block, counts: _score_block(block, counts, order, smoothing, total, distinct), _SCORES
         )
@@ -88,17 +92,17 @@ class _Block:
         self.lengths = _unpack(rows["lengths"][row].as_py()).astype(np.int64)
         self.tokens = _unpack(rows["tokens"][row].as_py()).astype(np.int32)
 
-    def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per length: the sorted hashes of the distinct n-grams, the places where one ends, and which one it is."""
-        words, place = self.hashes[self.tokens], places_within(self.lengths).astype(np.int32)
-        keys, rank = np.unique(self.hashes, return_inverse=True)
-        yield keys, place >= 0, rank[self.tokens]
-        ending_here = words
-        for length in range(2, order + 1):
+    def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted hashes of the distinct n-grams, the places where one ends, and which one it is."""
+        fits = places_within(self.lengths) >= length - 1
+        if length == 1:
+            keys, rank = np.unique(self.hashes, return_inverse=True)
+            return keys, fits, rank[self.tokens]
+        ending_here = words = self.hashes[self.tokens]
+        for _ in range(1, length):
             ending_here = extend(np.roll(ending_here, 1), words)
-            fits = place >= length - 1
-            keys, which = np.unique(ending_here[fits] & _NGRAM_BITS, return_inverse=True)
-            yield keys, fits, which
+        keys, which = np.unique(ending_here[fits] & _NGRAM_BITS, return_inverse=True)
+        return keys, fits, which
 
 
 def _make_blocks(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,27 +120,28 @@ def _make_blocks(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterato
         )
 
 
-def _request_counts(order: int, n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _request_counts(length: int, n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, number in enumerate(batch["block"].to_pylist()):
             block = _Block(batch, row)
+            keys, fits, which = block.ngrams(length)
             is_counted = np.repeat(block.trains.to_numpy(zero_copy_only=False), block.lengths)
             is_counted[starts_of(block.lengths)] = False
-            for length, (keys, fits, which) in enumerate(block.ngrams(order), 1):
-                counts = np.bincount(which[is_counted[fits]], minlength=len(keys))
-                owners = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int64)
-                cuts = np.flatnonzero(np.diff(owners, prepend=-1))
-                parts = [slice(start, end) for start, end in zip(cuts, [*cuts[1:], None])]
-                gaps = [_pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts]
-                yield pa.record_batch(
-                    {
-                        "length": np.full(len(cuts), length, np.int32),
-                        "shard": owners[cuts],
-                        "block": np.full(len(cuts), number),
-                        "gaps": pa.array(gaps, pa.binary()),
-                        "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary()),
-                    }
-                )
+            counts = np.bincount(which[is_counted[fits]], minlength=len(keys))
+
+            owners = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int64)
+            cuts = np.flatnonzero(np.diff(owners, prepend=-1))
+            parts = [slice(start, end) for start, end in zip(cuts, [*cuts[1:], None])]
+            gaps = [_pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts]
+            yield pa.record_batch(
+                {
+                    "length": np.full(len(cuts), length, np.int32),
+                    "shard": owners[cuts],
+                    "block": np.full(len(cuts), number),
+                    "gaps": pa.array(gaps, pa.binary()),
+                    "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary()),
+                }
+            )
 
 
 def _add_up(requests: pa.Table) -> pa.Table:
@@ -179,7 +184,8 @@ def _levels(block: _Block, answers: pa.Table, order: int) -> Iterator[Level]:
     """Shards own ascending ranges of hashes, so their answers, in order, line up with the block's sorted n-grams."""
     parts = list(zip(answers["length"].to_pylist(), answers["counts"].to_pylist()))
     shorter = np.zeros(len(block.tokens), np.int32)
-    for length, (keys, fits, which) in enumerate(block.ngrams(order), 1):
+    for length in range(1, order + 1):
+        keys, fits, which = block.ngrams(length)
         counts = np.concatenate([keys[:0], *(_unpack(part) for of, part in parts if of == length)]).view(np.int64)
         end = np.empty(len(keys), np.int32)
         end[which] = np.flatnonzero(fits)
