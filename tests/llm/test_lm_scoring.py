@@ -47,10 +47,10 @@ def assert_same_scores(result, expected):
     assert [x for row in found for x in row[4:]] == pytest.approx([x for row in expected for x in row[4:]])
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 5])
-def test_automaton_equals_the_formula_across_many_blocks(spark, data_root, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 100), (2, 100), (3, 100), (5, 100), (3, 2)])
+def test_automaton_equals_the_formula_across_many_blocks_and_relays(spark, data_root, order, fan_out):
     rows = [(doc["doc_id"], doc["text"]) for doc in stored(data_root / "sf0.001", "documents")[:60]]
-    result = score_texts(frame(spark, rows), F.expr("doc_id % 3 > 0"), order, block_bytes=20_000)
+    result = score_texts(frame(spark, rows), F.expr("doc_id % 3 > 0"), order, block_bytes=20_000, fan_out=fan_out)
     assert_same_scores(result.select(*COLUMNS), by_formula(rows, lambda i: i % 3 > 0, order))
 
 

@@ -6,7 +6,9 @@
    one entry per block, so no shard is hot.
 3. Each block builds the states and arcs that its own texts can reach, and walks them from left to right.
 
-The number of shards follows the number of blocks, so a task's memory does not grow with the corpus.
+The number of shards follows the number of blocks, so a task's memory does not grow with the corpus. Where there are
+more blocks than ``FAN_OUT``, relays merge the messages of that many and pass them on to finer shards. Each further hop
+serves a corpus that many times larger, and gives the same counts.
 """
 
 from __future__ import annotations
@@ -27,13 +29,16 @@ from tillstream.plans.scratch import Scratch, materialize
 
 BLOCK_BYTES = 5 << 20
 
+# No task writes to more shards than this, which keeps messages long and their number linear in the corpus.
+FAN_OUT = 8192
+
 # Words are known by 64 bits of hash and longer n-grams by 56, which is most of what is shuffled.
 _NGRAM_BITS = np.uint64(0xFFFF_FFFF_FFFF_FF00)
 _BOUNDARY_HASH = np.uint64(0x5851F42D4C957F2D)
 
 _BLOCK = "doc_ids array<bigint>, trains array<boolean>, lengths binary, hashes binary, tokens binary"
 _REQUEST = "length int, shard bigint, block bigint, gaps binary, counts binary"
-_ANSWER = "length int, shard bigint, block bigint, counts binary, shard_total bigint, shard_distinct bigint"
+_ANSWER = "length int, shard bigint, block bigint, counts binary"
 _SCORES = (
     "doc_id bigint, trains boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
@@ -46,6 +51,7 @@ def score_texts(
     order: int = 3,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Learn a model of that ``order`` from the rows where ``trains`` is true, and score every row.
 
@@ -59,30 +65,58 @@ def score_texts(
     A null or empty text is the end token alone. Repeated rows and rows without an id train and are scored like any
     other. A null in ``trains`` is false. Without training rows every token is the one unknown word, and scores 0.
     """
-    if order < 1:
-        raise ValueError("The order must be 1 or more.")
+    if order < 1 or fan_out < 2:
+        raise ValueError("The order must be 1 or more, and the fan-out 2 or more.")
     spark = docs.sparkSession
     rows = texts(docs, F.coalesce(trains, F.lit(False)).alias("trains"))
     with Scratch(spark, "ngrams") as scratch, prompt_shuffle_cleanup(spark):
         # Once stored, blocks and their numbers stay the same however often a later task is repeated.
         blocks = rows.mapInArrow(partial(_make_blocks, block_bytes), _BLOCK)
         blocks = scratch.keep(blocks.withColumn("block", F.monotonically_increasing_id()))
-        n_shards, answers = blocks.count(), []
-        # One length at a time, so that only one length's requests are on disk at once.
-        for length in range(1, order + 1):
-            requests = blocks.mapInArrow(partial(_request_counts, length, n_shards), _REQUEST)
-            answers.append(scratch.keep(requests.groupBy("shard").applyInArrow(_add_up, _ANSWER)))
-
-        word_shards = answers[0].select("shard", "shard_total", "shard_distinct").distinct()
-        total, distinct = word_shards.agg(F.sum("shard_total"), F.sum("shard_distinct")).first()
-        totals = reduce(DataFrame.union, answers).drop("shard_total", "shard_distinct")
-        together = blocks.groupBy("block").cogroup(totals.groupBy("block"))
+        count = partial(_count_ngrams, blocks, blocks.count(), fan_out, scratch)
+        answers, totals, sizes = zip(*(count(length) for length in range(1, order + 1)))
+        together = blocks.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("block"))
         scored = together.applyInArrow(
-            lambda block, counts: _score_block(block, counts, order, smoothing, total, distinct), _SCORES
+            lambda block, counts: _score_block(block, counts, order, smoothing, totals[0], sizes[0]), _SCORES
         )
         return materialize(scored, "scores").withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
+def _count_ngrams(
+    blocks: DataFrame, senders: int, fan_out: int, scratch: Scratch, length: int
+) -> tuple[DataFrame, int, int]:
+    """The answers to all blocks, and the number of all and of distinct training n-grams of one length.
+
+    Lengths take turns, so that only one length's requests are on disk at once.
+    """
+    n_shards, hops = min(senders, fan_out), []
+    requests = blocks.mapInArrow(partial(_request_counts, length, n_shards), _REQUEST)
+    with Scratch(blocks.sparkSession, "relays") as relayed:
+        while senders > fan_out:
+            senders = -(-senders // fan_out)
+            finer = min(senders, fan_out)
+            teams = relayed.keep(requests.withColumn("relay", F.pmod(F.xxhash64("block"), senders)))
+            hops.append((teams, finer))
+            n_shards *= finer
+            requests = _pass_on(teams, n_shards)
+        summed = requests.groupBy("shard").applyInArrow(_add_up, f"{_ANSWER}, total bigint, size bigint")
+        summed = scratch.keep(summed)
+        answers = summed.drop("total", "size")
+        for teams, finer in reversed(hops):
+            back = answers.selectExpr(f"shard DIV {finer} AS shard", "block AS relay", "shard AS part", "counts")
+            together = teams.groupBy("shard", "relay").cogroup(back.groupBy("shard", "relay"))
+            answers = scratch.keep(together.applyInArrow(_pass_back, _ANSWER))
+    return answers, *summed.select("shard", "total", "size").distinct().agg(F.sum("total"), F.sum("size")).first()
+
+
+def _pass_on(teams: DataFrame, n_shards: int) -> DataFrame:
+    def relay(requests: pa.Table) -> pa.Table:
+        merged, length, sender = _Merged(requests), requests["length"][0].as_py(), requests["relay"][0].as_py()
+        return pa.table(_messages(merged.keys, merged.counts, length, sender, n_shards))
+
+    return teams.groupBy("shard", "relay").applyInArrow(relay, _REQUEST)
+
+
 class _Block:
     """A stored block. ``tokens`` are indices into ``hashes``, and each text stands between two boundaries."""
 
@@ -128,34 +162,51 @@ def _request_counts(length: int, n_shards: int, batches: Iterable[pa.RecordBatch
             is_counted = np.repeat(block.trains.to_numpy(zero_copy_only=False), block.lengths)
             is_counted[starts_of(block.lengths)] = False
             counts = np.bincount(which[is_counted[fits]], minlength=len(keys))
+            yield _messages(keys, counts, length, number, n_shards)
+
+
+def _messages(keys: np.ndarray, counts: np.ndarray, length: int, sender: int, n_shards: int) -> pa.RecordBatch:
+    """One request to each shard that owns some of the sorted keys."""
+    owners = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(owners, prepend=-1))
+    parts = [slice(start, end) for start, end in zip(cuts, [*cuts[1:], None])]
+    return pa.record_batch(
+        {
+            "length": np.full(len(cuts), length, np.int32),
+            "shard": owners[cuts],
+            "block": np.full(len(cuts), sender),
+            "gaps": pa.array([_pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts], pa.binary()),
+            "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary()),
+        }
+    )
 
-            owners = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int64)
-            cuts = np.flatnonzero(np.diff(owners, prepend=-1))
-            parts = [slice(start, end) for start, end in zip(cuts, [*cuts[1:], None])]
-            gaps = [_pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts]
-            yield pa.record_batch(
-                {
-                    "length": np.full(len(cuts), length, np.int32),
-                    "shard": owners[cuts],
-                    "block": np.full(len(cuts), number),
-                    "gaps": pa.array(gaps, pa.binary()),
-                    "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary()),
-                }
-            )
+
+class _Merged:
+    """The distinct ``keys`` of some requests, in order, with their summed ``counts``."""
+
+    def __init__(self, requests: pa.Table):
+        asked = [np.cumsum(_unpack(gaps)) for gaps in requests["gaps"].to_pylist()]
+        self._requests, self._ends = requests, np.cumsum([len(keys) for keys in asked])
+        self.keys, self._which = np.unique(np.concatenate(asked), return_inverse=True)
+        self.counts = np.bincount(self._which, _counts(requests)).astype(np.int64)
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        packed = [_pack(part) for part in np.split(totals[self._which], self._ends[:-1])]
+        return self._requests.select(["length", "shard", "block"]).append_column("counts", pa.array(packed))
 
 
 def _add_up(requests: pa.Table) -> pa.Table:
-    keys = [np.cumsum(_unpack(gaps)) for gaps in requests["gaps"].to_pylist()]
-    which = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    counts = np.concatenate([_unpack(counts) for counts in requests["counts"].to_pylist()])
-    totals = np.bincount(which, counts).astype(np.int64)
-    answers = np.split(totals[which], np.cumsum([len(part) for part in keys])[:-1])
-    summary = {"shard_total": totals.sum(), "shard_distinct": np.count_nonzero(totals)}
-    return pa.table(
-        {name: requests[name] for name in ("length", "shard", "block")}
-        | {"counts": [_pack(answer) for answer in answers]}
-        | {name: np.full(len(answers), value) for name, value in summary.items()}
-    )
+    merged = _Merged(requests)
+    answers = merged.answers(merged.counts).append_column("total", pa.repeat(merged.counts.sum(), len(requests)))
+    return answers.append_column("size", pa.repeat(np.count_nonzero(merged.counts), len(requests)))
+
+
+def _pass_back(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    return _Merged(requests).answers(_counts(answers.sort_by("part")))
+
+
+def _counts(messages: pa.Table) -> np.ndarray:
+    return np.concatenate([np.empty(0, "<u8"), *map(_unpack, messages["counts"].to_pylist())]).view(np.int64)
 
 
 def _score_block(
@@ -182,11 +233,10 @@ def _score_block(
 
 def _levels(block: _Block, answers: pa.Table, order: int) -> Iterator[Level]:
     """Shards own ascending ranges of hashes, so their answers, in order, line up with the block's sorted n-grams."""
-    parts = list(zip(answers["length"].to_pylist(), answers["counts"].to_pylist()))
     shorter = np.zeros(len(block.tokens), np.int32)
     for length in range(1, order + 1):
         keys, fits, which = block.ngrams(length)
-        counts = np.concatenate([keys[:0], *(_unpack(part) for of, part in parts if of == length)]).view(np.int64)
+        counts = _counts(answers.filter(answers["length"].to_numpy() == length))
         end = np.empty(len(keys), np.int32)
         end[which] = np.flatnonzero(fits)
         yield Level(context=shorter[end - 1], suffix=shorter[end], word=block.tokens[end], count=counts)
