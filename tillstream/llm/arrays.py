@@ -32,6 +32,8 @@ def slices(
             ends = np.unique(np.searchsorted(reached, np.arange(1, parts + 1) * reached[-1] // parts) + 1)
             for start, end in zip([0, *ends], ends):
                 yield batch.slice(start, end - start)
+        # A worker outlives its task, and would keep all that it has ever used.
+        pa.default_memory_pool().release_unused()
 
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:

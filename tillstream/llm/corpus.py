@@ -26,7 +26,10 @@ WORD = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9]++(?:[.,][0-9]++){{0,6}}|[{_UN
 # Up to this many eight-byte keys are broadcast. More are joined by a shuffle.
 MAX_BROADCAST_IDS = 1_000_000
 
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "9m",
+}
 
 
 def read_corpus(spark: SparkSession, folder: Location, name: str) -> DataFrame:
@@ -71,11 +74,13 @@ def filter_by_keys(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> D
 
 
 @contextmanager
-def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action in the block when it ends, not at some later collection."""
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, "true")
+def frugal_execution(spark: SparkSession) -> Iterator[None]:
+    """Actions in this block hand texts to Python in small batches, and free their shuffle files when they end."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

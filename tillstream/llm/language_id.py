@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import slices, starts_of
-from tillstream.llm.corpus import filter_by_keys, let, row_key, texts, whole_text
+from tillstream.llm.corpus import filter_by_keys, frugal_execution, let, row_key, texts, whole_text
 from tillstream.plans.scratch import Scratch, materialize
 from tillstream.plans.skew import Profile, skew_join
 
@@ -58,7 +58,8 @@ def fit_text_model(labelled: DataFrame) -> TextModel:
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
     partial_counts = rows.mapInArrow(partial(_count_trigrams, languages), "cell bigint, count bigint")
-    totals = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    with frugal_execution(labelled.sparkSession):
+        totals = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((len(languages) + 1, BUCKETS))
     counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
     counts[-1], counts[:, 0] = 1, 0
@@ -116,7 +117,7 @@ def identify_languages(
     # A declared language that the model lacks counts as a declaration of the last class.
     said = F.when(F.col("declared").isNotNull(), F.pmod(F.array_position(names, F.col("declared")) - 1, width))
 
-    with Scratch(spark, "languages") as scratch:
+    with Scratch(spark, "languages") as scratch, frugal_execution(spark):
         evidence = scratch.keep(scored.withColumns({"belief": belief, "said": said.cast("int")}))
         by_declaration = dict(evidence.groupBy("said").agg(_total("belief", width)).collect())
         overall = sum(map(np.array, by_declaration.values()), np.ones(width))

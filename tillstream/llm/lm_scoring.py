@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import extend, hashed_words, places_within, slices, starts_of
 from tillstream.llm.backoff_automaton import BOUNDARY, BackoffAutomaton, Level, Smoothing
-from tillstream.llm.corpus import prompt_shuffle_cleanup, texts
+from tillstream.llm.corpus import frugal_execution, texts
 from tillstream.plans.scratch import Scratch, materialize
 
 BLOCK_BYTES = 5 << 20
@@ -69,7 +69,7 @@ def score_texts(
         raise ValueError("The order must be 1 or more, and the fan-out 2 or more.")
     spark = docs.sparkSession
     rows = texts(docs, F.coalesce(trains, F.lit(False)).alias("trains"))
-    with Scratch(spark, "ngrams") as scratch, prompt_shuffle_cleanup(spark):
+    with Scratch(spark, "ngrams") as scratch, frugal_execution(spark):
         # Once stored, blocks and their numbers stay the same however often a later task is repeated.
         blocks = rows.mapInArrow(partial(_make_blocks, block_bytes), _BLOCK)
         blocks = scratch.keep(blocks.withColumn("block", F.monotonically_increasing_id()))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillstream.analytics.graphs import connected_components
 from tillstream.llm.arrays import slices
-from tillstream.llm.corpus import filter_by_keys, prompt_shuffle_cleanup, texts
+from tillstream.llm.corpus import filter_by_keys, frugal_execution, texts
 from tillstream.llm.minhash import MinHash
 from tillstream.plans.scratch import Scratch, materialize
 from tillstream.plans.sizes import narrow
@@ -41,7 +41,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), part_doc
     get the same result. Different texts under one id may join their groups.
     """
     spark, rows = docs.sparkSession, texts(docs)
-    with Scratch(spark, "near-duplicates") as scratch, prompt_shuffle_cleanup(spark):
+    with Scratch(spark, "near-duplicates") as scratch, frugal_execution(spark):
         signed = rows.mapInArrow(partial(_sign, minhash), "doc_id long, size long, digest binary, buckets array<long>")
         signed = scratch.keep(signed)
         is_linkable = F.expr("size > 0 AND doc_id IS NOT NULL")

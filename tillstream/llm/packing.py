@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import places_within, slices, starts_of
 from tillstream.llm.bin_completion import complete_bins
-from tillstream.llm.corpus import texts
+from tillstream.llm.corpus import frugal_execution, texts
 from tillstream.llm.vocabularies import SharedTokenizer
 from tillstream.plans.scratch import materialize
 from tillstream.plans.skew import Profile
@@ -46,7 +46,8 @@ def pack_pieces(
     in the order of their ids, so the result does not depend on the partitioning.
     """
     rows = pieces.drop("sequence_id", "offset").select("doc_id", "piece", "length", F.struct("*").alias("row"))
-    rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()), "pieces")
+    with frugal_execution(pieces.sparkSession):
+        rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()), "pieces")
     count, shortest, longest = rows.selectExpr("count(*)", "min(coalesce(length, 0))", "max(length)").first()
     if count and not 0 < shortest <= longest <= capacity:
         raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
