@@ -129,3 +129,11 @@ def test_best_sellers_of_the_stored_archive(spark, data_root):
     for name, row in found.items():
         assert true[name] >= 0.004 * total and abs(row.estimated_sales - true[name]) <= 0.001 * total
         assert row.total_sales == total
+
+
+def test_the_price_check_sees_products_that_were_stored_after_its_start(spark, tmp_path):
+    stored, topic = [], open_topic(spark, tmp_path / "alerts")
+    replay, sales = Replay.as_stream(frame(spark, "sale_events", [sale(0), sale(1)]).selectExpr("*", "seq AS batch_no"))
+    query = alerts.start_price_check(sales, lambda: frame(spark, "wh_products", stored), topic, tmp_path / "checkpoint")
+    replay.play(query, after_each=lambda: stored.append({"product_id": 1, "product_name": "x"}))
+    assert rows_of(alerts.read_price_alerts(topic.read()), "seq", "alert") == [(0, "unknown_product")]
