@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import pytest
 
@@ -40,6 +41,7 @@ CASES = {
 @pytest.mark.parametrize("broadcast_limit", [10**6, 0])
 def test_planted_cases(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr("tillstream.llm.decontamination.MAX_BROADCAST_WINDOWS", broadcast_limit)
+    monkeypatch.setattr("tillstream.plans.sizes.NARROW_ABOVE_BYTES", 0)
     rows = [(i, f"{prose(50 + i, 30)} {text} {prose(90 + i, 30)}") for i, (text, _) in enumerate(CASES.values())]
     benchmark = frame(spark, enumerate([ORIGINAL, PASSAGE, "Spell 17 backwards aloud", "1 2 3 4 5 6 7"]), ITEMS)
     found = {list(CASES)[row.doc_id]: row for row in find_leaks(frame(spark, rows), benchmark).collect()}
@@ -49,6 +51,30 @@ def test_planted_cases(spark, monkeypatch, broadcast_limit):
     assert found["inconsistent slots"].coverage == 1
 
 
+def test_stock_phrases_pair_nothing_but_still_count_towards_a_leak(spark, monkeypatch, as_if_large):
+    stock, preamble = "which of the following statements is not true of", prose(2, 13)
+    items = [f"{stock} {prose(100 + n, 9)}" for n in range(40)] + [f"{preamble} {prose(n, 30)}" for n in range(3, 23)]
+    rows = [(n, f"{prose(200 + n, 9)} {stock} zzz") for n in range(40)]
+    rows += [(n, f"{preamble} zzz") for n in range(40, 60)] + [(None, " ".join(items[8].split()[:11]))]
+    docs, benchmark = frame(spark, rows), frame(spark, enumerate(items), ITEMS)
+    found = find_leaks(docs, benchmark).collect()
+    expected = [(None, 8), *product(range(40, 60), repeat=2)]
+    assert in_any_order(row[:2] for row in found) == in_any_order(expected)
+
+    monkeypatch.setattr("tillstream.llm.decontamination.STOCK_PLACES", 10**6)
+    of_all_pairs = find_leaks(docs, benchmark).collect()
+    assert len(of_all_pairs) == 41 * 40 + 20 * 20
+    assert in_any_order(found) == in_any_order(row for row in of_all_pairs if row.is_leak)
+
+
+def test_a_page_with_a_whole_benchmark_leaks_each_item_in_its_place(spark, monkeypatch):
+    monkeypatch.setattr("tillstream.llm.decontamination.STRETCH_WORDS", 7)
+    items = [f"which of the following statements is not true of {prose(number, 9)}" for number in range(60)]
+    found = find_leaks(frame(spark, [(1, " ".join(items))]), frame(spark, enumerate(items), ITEMS))
+    expected = [(number, 18 * number, 18, True) for number in range(60)]
+    assert sorted(found.select("item_id", "first_word", "verbatim_run", "is_leak").collect()) == expected
+
+
 def test_stored_documents_leak_exactly_the_items_that_they_contain(spark, corpus_dir):
     docs, items = (
         {row[key]: f" {' '.join(re.findall(r'\w+', row['text'].lower()))} " for row in stored(corpus_dir, table)}

@@ -4,7 +4,11 @@ Both sides become templates, with a typed placeholder in each such slot. Windows
 and the windows of one occurrence line an item's words up with a document's. A re-parameterised question fills its
 slots consistently: one name is replaced by one other throughout. Text that merely has the same shape does not.
 
-All of this is built-in Spark functions. While the benchmark fits a broadcast, only matched windows are shuffled.
+A stock phrase, such as "which of the following is true", stands in many items and in many documents. It is looked up
+only near another matching window of the item, unless such phrases alone could amount to a leak. So they do not pair
+every item with every document, nor with every question on a page that holds a whole benchmark.
+
+All of this is built-in Spark functions. The corpus is read once, and only windows like the benchmark's are shuffled.
 """
 
 from __future__ import annotations
@@ -16,10 +20,18 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.corpus import WORD, filter_by_keys, row_key, texts, whole_text
 from tillstream.plans.scratch import materialize
+from tillstream.plans.sizes import narrow
+from tillstream.plans.skew import skew_join
 
-# Up to this many benchmark windows, of some 40 bytes each, are broadcast. More are joined by a shuffle.
+# The hashes of up to this many benchmark windows are broadcast. For more, a Bloom filter of bounded size is.
 MAX_BROADCAST_WINDOWS = 2_000_000
 
+# A window is a stock phrase if it stands in more places than this, both in the benchmark and in the corpus.
+STOCK_PLACES = 16
+
+# Stock phrases are looked up by stretches of a document that have this many words.
+STRETCH_WORDS = 1024
+
 # English number words, units of measure (singular; a plural s is added), and pronouns that change with a name.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
@@ -60,21 +72,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     Beside the two ids, a row has the occurrence's ``first_word`` and ``last_word`` in the document, its ``coverage``
     of the item, its longest ``verbatim_run``, its ``n_slots``, the ``n_changed`` of them and their ``consistency``,
     and whether it ``is_leak``. Of equally good occurrences the first is taken. Case and punctuation play no part.
+    A pair that shares only stock phrases has no row, unless those of the item are enough for a leak.
     Null and empty texts match nothing. Rows with one id, or with none, count as one document or one item.
     """
     items = _templates(benchmark.select("item_id", whole_text("text").alias("text")).distinct())
     items = materialize(items.withColumn("item", F.xxhash64("item_id", "words", "named")), "benchmark")
-    item_windows = _item_windows(items, rule)
-    widths = dict(item_windows.groupBy("width").count().collect())
-    if sum(widths.values()) <= MAX_BROADCAST_WINDOWS:
-        item_windows = F.broadcast(item_windows)
-
-    # The outer form keeps Spark from computing the templates a second time, to filter out empty ones.
-    places = _templates(texts(docs)).selectExpr("*", "posexplode_outer(words) AS (at, word)")
-    hashes = [_window_hash(view, width) for width in sorted(widths) or [rule.window] for view in ("plain", "named")]
-    doc_windows = places.select("doc_id", "at", "words", F.stack(F.lit(len(hashes)), *hashes).alias("window"))
-    doc_windows = doc_windows.selectExpr("doc_id", "at", "window", f"slice(words, at + 1, {rule.window}) AS found")
-    occurrences = _occurrences(doc_windows.join(item_windows, "window"), rule).join(items, "item")
+    item_windows = materialize(_item_windows(items, rule), "benchmark-windows")
+    doc_windows = materialize(_doc_windows(docs, item_windows, rule), "document-windows")
+    occurrences = materialize(_occurrences(_matches(doc_windows, item_windows, rule), rule), "occurrences")
+    occurrences = skew_join(occurrences, items, ["item"], spread_by="doc_id")
 
     best = "max_by(struct(* EXCEPT (doc_id, item_id)), struct(is_leak, coverage, -first_word, -last_word)) AS best"
     found = _judge(occurrences, rule).groupBy("doc_id", "item_id").agg(F.expr(best))
@@ -135,7 +141,62 @@ def _item_windows(items: DataFrame, rule: LeakRule) -> DataFrame:
         for view in ("plain", "named")
     ]
     windows = F.explode(F.array_distinct(F.array_compact(F.array(*hashes))))
-    return places.select("item", F.col("at").alias("item_at"), "width", windows.alias("window"))
+    columns = (F.size("words").alias("item_words"), F.col("at").alias("item_at"), "width", windows.alias("window"))
+    return places.select("item", *columns)
+
+
+def _doc_windows(docs: DataFrame, item_windows: DataFrame, rule: LeakRule) -> DataFrame:
+    """At least those windows of the documents that an item has too, each with the words ``found`` there."""
+    widths = dict(item_windows.groupBy("width").count().collect())
+    # The outer form keeps Spark from computing the templates a second time, to filter out empty ones.
+    places = _templates(texts(docs)).selectExpr("*", "posexplode_outer(words) AS (at, word)")
+    hashes = [_window_hash(view, width) for width in sorted(widths) or [rule.window] for view in ("plain", "named")]
+    windows = places.select("doc_id", "at", "words", F.stack(F.lit(len(hashes)), *hashes).alias("window"))
+    if sum(widths.values()) <= MAX_BROADCAST_WINDOWS:
+        windows = windows.join(F.broadcast(item_windows.select("window")), "window", "left_semi")
+    else:
+        windows = narrow(windows, item_windows.select("window"))
+    return windows.selectExpr("doc_id", "at", "window", f"slice(words, at + 1, {rule.window}) AS found")
+
+
+def _matches(doc_windows: DataFrame, item_windows: DataFrame, rule: LeakRule) -> DataFrame:
+    """All equal windows of each document and item that may be a leak."""
+    stock = materialize(_harmless_stock_phrases(doc_windows, item_windows, rule), "stock-phrases")
+    if stock.isEmpty():
+        return skew_join(doc_windows, item_windows, ["window"], spread_by="doc_id")
+    telling = materialize(item_windows.join(stock, ["item", "window"], "left_anti"), "telling-windows")
+    matches = materialize(skew_join(doc_windows, telling, ["window"], spread_by="doc_id"), "matches")
+    # An occurrence is this long if it drifts as far as it may after every word.
+    reach = f"item_words * {rule.max_drift + 1}L"
+    around = f"explode(sequence(greatest(at - {reach}, 0) DIV {STRETCH_WORDS}, (at + {reach}) DIV {STRETCH_WORDS}))"
+    stretches = matches.selectExpr("doc_id", "item", f"{around} AS stretch").distinct()
+    wanted = skew_join(stretches, stock, ["item"], spread_by="doc_id")
+    same_place = f"wanted.doc_id <=> seen.doc_id AND wanted.window = seen.window AND stretch = at DIV {STRETCH_WORDS}"
+    more = wanted.alias("wanted").join(doc_windows.alias("seen"), F.expr(same_place))
+    return matches.unionByName(more.select("wanted.*", "at", "found").drop("stretch"))
+
+
+def _harmless_stock_phrases(doc_windows: DataFrame, item_windows: DataFrame, rule: LeakRule) -> DataFrame:
+    """The stock phrases of the items in which all of them together are too few and too short for a leak."""
+    in_docs, in_items = (
+        windows.groupBy("window").count().where(F.col("count") > STOCK_PLACES).select("window")
+        for windows in (doc_windows, item_windows)
+    )
+    stock = item_windows.join(in_items.join(in_docs, "window"), "window", "left_semi")
+    places = "array_sort(array_distinct(flatten(collect_list(sequence(item_at, item_at + width - 1))))) AS places"
+    covered = stock.groupBy("item", "item_words").agg(F.expr(places))
+    too_few = F.size("places") / F.col("item_words") < rule.min_coverage
+    too_short = F.expr(_longest_run("places")) < rule.verbatim_words
+    return stock.join(covered.where(too_few & too_short), "item", "left_semi")
+
+
+def _longest_run(places: str) -> str:
+    """SQL for the most consecutive numbers in an ascending array."""
+    return f"""aggregate({places}, struct(0 AS start, -2 AS last, 0 AS longest),
+        (run, place) -> if(place = run.last + 1,
+            struct(run.start AS start, place AS last, greatest(run.longest, place - run.start + 1) AS longest),
+            struct(place AS start, place AS last, greatest(run.longest, 1) AS longest)),
+        run -> run.longest)"""
 
 
 def _occurrences(matches: DataFrame, rule: LeakRule) -> DataFrame:
@@ -162,18 +223,13 @@ def _judge(occurrences: DataFrame, rule: LeakRule) -> DataFrame:
     # One value may not turn into two, and two people may not turn into one.
     clash = "a.kind = b.kind AND if(a.old = b.old, a.new != b.new, a.new = b.new AND a.kind = '<name>')"
     unchanged = "transform(filter(pairs, pair -> pair.word = words[pair.place]), pair -> pair.place)"
-    longest_run = f"""aggregate({unchanged}, struct(0 AS start, -2 AS last, 0 AS longest),
-        (run, place) -> if(place = run.last + 1,
-            struct(run.start AS start, place AS last, greatest(run.longest, place - run.start + 1) AS longest),
-            struct(place AS start, place AS last, greatest(run.longest, 1) AS longest)),
-        run -> run.longest)"""
     measured = occurrences.withColumn("slots", F.expr(slots)).selectExpr(
         "doc_id",
         "item_id",
         "first_word",
         "last_word",
         "size(array_distinct(pairs.place)) / size(words) AS coverage",
-        f"{longest_run} AS verbatim_run",
+        f"{_longest_run(unchanged)} AS verbatim_run",
         "size(slots) AS n_slots",
         "size(filter(slots, slot -> slot.old != slot.new)) AS n_changed",
         f"1 - size(filter(slots, a -> exists(slots, b -> {clash}))) / greatest(size(slots), 1) AS consistency",
