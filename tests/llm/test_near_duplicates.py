@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.samples import ODD_ROWS, edited, frame, in_any_order, plain_words, prose
-from tillstream.llm import queries
+from tillstream.llm import near_duplicates, queries
 from tillstream.llm.minhash import MinHash
 from tillstream.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 
@@ -36,6 +36,35 @@ def test_groups_equal_those_of_all_pairs(spark, as_if_large, width):
     assert in_any_order(found.collect()) == in_any_order(by_all_pairs(rows, width))
 
 
+@pytest.mark.parametrize("own_words", [17, 30])
+def test_pages_from_one_template_do_not_all_meet_each_other(spark, monkeypatch, own_words):
+    placed, verify = [], near_duplicates._verify
+
+    def counting(cells, *more):
+        placed.append(cells.count())
+        return verify(cells, *more)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    rows = [(number, f"{prose(0, 100)} {prose(number, own_words)}") for number in range(1, 601)]
+    rows += [(1000 + number, f"{text} more") for number, text in rows[300:302]]
+    found = find_near_duplicates(frame(spark, rows), part_docs=8).collect()
+    assert in_any_order(found) == in_any_order(by_all_pairs(rows, 5))
+    # Tiling a single crowd of them all would place each page 75 times.
+    assert sum(not row.kept for row in found) == 2 and sum(placed) < 25 * len(rows)
+
+
+def test_thinning_out_a_crowd_keeps_links_at_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FEW_PARTS", 0)
+    template = prose(0, 84)
+    rows = [(number, f"{template} {prose(number, 21)}") for number in range(1, 30)]
+    for one, other in ((10, 10), (20, 0)):
+        # Id 50 also has a second text, which is far from all others.
+        endings = [(50, prose(50, one)), (51, prose(51, other)), (50, prose(52, 60))]
+        more = [(number, f"{template} {ending}") for number, ending in endings]
+        found = find_near_duplicates(frame(spark, rows + more)).where("NOT kept")
+        assert found.select("doc_id", "component_id").collect() == [(51, 50)]
+
+
 def test_stored_documents_match_their_sql(spark, data_root):
     folder = data_root / "sf0.001"
     with duckdb.connect() as connection:

@@ -103,7 +103,7 @@ class MinHash:
     def is_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
         """The exact test, in whole numbers."""
         shared = int(np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one))
-        return shared * self._ratio.denominator >= (len(one) + len(other) - shared) * self._ratio.numerator
+        return shared * self.ratio.denominator >= (len(one) + len(other) - shared) * self.ratio.numerator
 
     def merge_groups(self, sets: Sequence[np.ndarray], groups: np.ndarray, split: int = 0) -> np.ndarray:
         """The sets' ``groups`` after linked ones have taken the lowest number among them.
@@ -128,7 +128,8 @@ class MinHash:
         return extend(numbers, numbers).astype(np.uint32) | np.uint32(1)
 
     @cached_property
-    def _ratio(self) -> Fraction:
+    def ratio(self) -> Fraction:
+        """The threshold as it was written, for tests in whole numbers."""
         return Fraction(str(self.threshold))
 
 

@@ -7,6 +7,9 @@ there (see ``minhash``), and only links that join two groups leave a cell. There
 1. Each candidate meets its pivot, the lowest id in any of its buckets. This is linear, and settles most groups.
 2. Buckets that still span several groups are compared in tiles, but never within their largest group. So no
    candidate pair that could change the result is left out, however large a bucket is.
+
+Pages from one template share buckets without being near duplicates. Before a large crowd is tiled, an exact bound
+rules out the pairs that have too many shingles of their own, so that such pages do not all meet each other.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.analytics.graphs import connected_components
-from tillstream.llm.arrays import slices
+from tillstream.llm.arrays import extend, slices
 from tillstream.llm.corpus import filter_by_keys, frugal_execution, texts
 from tillstream.llm.minhash import MinHash
 from tillstream.plans.scratch import Scratch, materialize
@@ -32,6 +35,9 @@ from tillstream.plans.skew import Profile, skew_join
 PART_DOCS = 256
 PART_SHINGLES = 500_000
 
+# With up to this many parts outside its largest group, a crowd is cheaper to compare than to thin out first.
+FEW_PARTS = 4
+
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), part_docs: int = PART_DOCS) -> DataFrame:
     """Each row's ``doc_id`` and ``n_shingles``, its group's lowest id as ``component_id``, and if it is ``kept``.
@@ -53,7 +59,8 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), part_doc
         groups = connected_components(_verify(cells, rows, minhash))
         unsettled = scratch.keep(_unsettled(members, groups))
         if not unsettled.isEmpty():
-            links = _verify(scratch.keep(_tiles(unsettled, part_docs)), rows, minhash)
+            tiles = _tiles(_within_reach(unsettled, rows, minhash, part_docs, scratch), part_docs)
+            links = _verify(scratch.keep(tiles), rows, minhash)
             groups = connected_components(links.union(groups))
 
         lowest = sets.join(groups, "node", "left").selectExpr("digest", "coalesce(component, node) AS component_id")
@@ -121,23 +128,102 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     return mixed.select("crowd", "node", "size", "component").distinct()
 
 
+def _within_reach(
+    unsettled: DataFrame, rows: DataFrame, minhash: MinHash, part_docs: int, scratch: Scratch
+) -> DataFrame:
+    """The members that may still be linked, and whether each ``is_remote``: no two of those can be.
+
+    A document's ``own`` shingles, which no other in a large crowd has, are in each of its unions and in none of its
+    intersections. Counting them is linear, and is done only for crowds that would take many tiles.
+    """
+    unmeasured = unsettled.withColumn("is_remote", F.lit(False))
+    large = scratch.keep(_layouts(unmeasured, part_docs).where(F.col("open") > FEW_PARTS).select("crowd", "smallest"))
+    if large.isEmpty():
+        return unmeasured
+    crowded = scratch.keep(skew_join(unsettled, large, ["crowd"], spread_by="node"))
+    counted = crowded.join(_own_shingles(crowded.select("node").distinct(), rows, minhash), "node")
+
+    def reaches(union: str) -> Column:
+        return F.expr(f"(size - own) * {minhash.ratio.denominator}BD >= ({union}) * {minhash.ratio.numerator}BD")
+
+    hopeful = counted.where(reaches("greatest(size, smallest + own)")).withColumn("is_remote", ~reaches("size + own"))
+    others = skew_join(unmeasured, large, ["crowd"], "left_anti", spread_by="node")
+    return scratch.keep(others.unionByName(hopeful.select(*others.columns)))
+
+
+def _own_shingles(nodes: DataFrame, rows: DataFrame, minhash: MinHash) -> DataFrame:
+    """How many shingles each of the ``nodes`` has to itself. Of several texts under one id, the lowest number."""
+    wanted = narrow(rows.withColumnRenamed("doc_id", "node"), nodes).join(nodes, "node", "left_semi")
+    owners = wanted.mapInArrow(partial(_owners, minhash), "shingle long, node long, low long, high long")
+    ends = owners.groupBy("shingle").agg(*map(F.expr, ("min(node) AS node", "min(low) AS low", "max(high) AS high")))
+    per_text = ends.where("low = high").groupBy("node", "low").count()
+    return per_text.groupBy("node").agg(F.expr("min(count) - 1 AS own"))
+
+
+def _owners(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shingle of a slice once, with the lowest and highest tag of the texts that have it.
+
+    A text also owns its tag as one more shingle, so that it is counted even if it shares all the others.
+    """
+    for batch in slices(batches):
+        sets, nodes = minhash.shingle_sets(batch["text"]), batch["node"].to_numpy()
+        tags = extend(np.fromiter(map(xxhash.xxh3_64_intdigest, sets), np.uint64), nodes.view(np.uint64))
+        shingles = np.concatenate([tags, *sets]).view(np.int64)
+        numbers, order = np.arange(len(sets)), np.argsort(shingles)
+        owner = np.append(numbers, np.repeat(numbers, [len(each) for each in sets]))[order]
+        distinct, starts = np.unique(shingles[order], return_index=True)
+        low, high = (end.reduceat(tags.view(np.int64)[owner], starts) for end in (np.minimum, np.maximum))
+        yield pa.record_batch({"shingle": distinct, "node": nodes[owner[starts]], "low": low, "high": high})
+
+
+def _layouts(unsettled: DataFrame, part_docs: int) -> DataFrame:
+    """Each crowd's ``smallest`` set and its largest group, the ``core``; and into how many parts to cut the members
+    ``inside`` that group, the ``remote`` others, and the ``open`` rest."""
+    sizes = unsettled.groupBy("crowd", "component").agg(
+        F.expr("count(*) AS docs"),
+        F.expr("sum(size) AS shingles"),
+        F.expr("count_if(is_remote) AS remote_docs"),
+        F.expr("sum(if(is_remote, size, 0)) AS remote_shingles"),
+        F.expr("min(size) AS smallest"),
+    )
+
+    def of_core(value: str) -> str:
+        return f"max_by({value}, struct(docs, shingles, component))"
+
+    def of_others(value: str) -> str:
+        return f"sum({value}) - {of_core(value)}"
+
+    return sizes.groupBy("crowd").agg(
+        F.min("smallest").alias("smallest"),
+        F.expr(of_core("component")).alias("core"),
+        _parts(part_docs, of_core("docs"), of_core("shingles")).alias("inside"),
+        _parts(part_docs, of_others("remote_docs"), of_others("remote_shingles")).alias("remote"),
+        _parts(part_docs, of_others("docs - remote_docs"), of_others("shingles - remote_shingles")).alias("open"),
+    )
+
+
 def _tiles(unsettled: DataFrame, part_docs: int) -> DataFrame:
-    """A cell for every two parts of a crowd. Its largest group has the last parts, which do not meet each other."""
-    sizes = unsettled.groupBy("crowd", "component").agg(F.expr("count(*) AS docs"), F.expr("sum(size) AS shingles"))
-    core, core_docs, core_shingles = (
-        f"max(struct(docs, shingles, component)).{name}" for name in ("component", "docs", "shingles")
+    """A cell for every two parts of a crowd, unless both are of its core or both are remote.
+
+    The open parts are numbered first, then the remote ones, then those of the core.
+    """
+
+    def by_kind(in_core: str, if_remote: str, otherwise: str) -> str:
+        return f"CASE WHEN component = core THEN {in_core} WHEN is_remote THEN {if_remote} ELSE {otherwise} END"
+
+    first, width = by_kind("open + remote", "open", "0"), by_kind("inside", "remote", "open")
+    placed = skew_join(unsettled, _layouts(unsettled, part_docs), ["crowd"], spread_by="node").selectExpr(
+        "*",
+        f"{first} AS first",
+        f"CAST({first} + pmod(xxhash64(node), {width}) AS int) AS part",
+        f"{by_kind('inside', 'remote', '0')} AS skipped",
     )
-    layouts = sizes.groupBy("crowd").agg(
-        F.expr(core).alias("core"),
-        _parts(part_docs, core_docs, core_shingles).alias("inside"),
-        _parts(part_docs, f"sum(docs) - {core_docs}", f"sum(shingles) - {core_shingles}").alias("outside"),
+    turns = placed.where("open + remote > 0").selectExpr(
+        "*", "explode(sequence(0, open + remote + inside - skipped - 1)) AS turn"
     )
-    part = "if(component = core, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
-    partners = "explode(sequence(0, outside - 1 + if(component = core, 0, inside)))"
-    placed = skew_join(unsettled, layouts, ["crowd"], spread_by="node")
-    placed = placed.selectExpr("*", f"CAST({part} AS int) AS part", f"{partners} AS partner")
+    paired = turns.selectExpr("*", "if(turn < first, turn, turn + skipped) AS partner")
     cell = "xxhash64(crowd, least(part, partner), greatest(part, partner)) AS cell"
-    return placed.selectExpr(cell, "node", "component", "part")
+    return paired.selectExpr(cell, "node", "component", "part")
 
 
 def _verify(cells: DataFrame, rows: DataFrame, minhash: MinHash) -> DataFrame:
