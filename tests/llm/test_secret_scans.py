@@ -91,6 +91,11 @@ def test_odd_rows_and_no_rows(spark, forest, odd_docs, no_docs):
     assert sorted(row.start for row in found if row.is_secret) == [9 + n * len(line) for n in range(300)]
 
 
+def test_candidates_do_not_each_carry_their_text(forest, odd_docs):
+    (carried,) = re.findall(r"Generate .*, \[(.*?)\], true,", physical_plan(scan_secrets(odd_docs, forest)))
+    assert re.findall(r"(\w+)#", carried) == ["doc_id", "version"]
+
+
 def test_findings_without_labels_are_refused(spark):
     with pytest.raises(ValueError, match="no labelled findings"):
         fit_forest(example_findings(spark, 1).withColumn("is_secret", F.lit(None).cast("boolean")))

@@ -60,9 +60,10 @@ def scan_secrets(docs: DataFrame, forest: Forest, path: Column | None = None) ->
     A null or empty text has no candidates. Repeated rows count once; rows without an id are scanned too.
     """
     rows = texts(docs, _path(path).alias("path")).where(F.col("text").rlike(CANDIDATE))
-    found = _with_candidates(rows, forest).selectExpr(
+    # Hashed before the candidates become rows, or each of them would carry and hash the whole text.
+    found = _with_candidates(rows.withColumn("version", F.xxhash64("text", "path")), forest).selectExpr(
         "doc_id",
-        "xxhash64(text, path) AS version",
+        "version",
         "posexplode_outer(arrays_zip(transform(values, v -> length(v)), transform(gaps, g -> length(g)), scores))",
     )
     sizes = found.selectExpr("doc_id", "version", "pos", "col.`0` AS length", "col.`1` AS gap", "col.scores AS score")
