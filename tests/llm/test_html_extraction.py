@@ -51,6 +51,13 @@ LAYOUTS = {
     "misleading names": f"""<div class=content-sidebar-wrap><article class="post comments-open">{STORY}</article></div>
         <footer>{wrapped("p", [COMMENT] * 3)}</footer>""",
     "much text beside the article": f"<article>{STORY}</article><div>{wrapped('p', [COMMENT] * 99)}</div>",
+    "form around a page without h1": f"""<form><ul>{LINKS}</ul><div class=content><h2>{TITLE}</h2>{wrapped("p")}</div>
+        <div class=footer>{ASIDE}</div></form>""",
+    "frame named after its sidebar": f"""<div class="layout sidebar-right"><article><h2>{TITLE}</h2>{wrapped("p")}
+        </article><aside><p>{ASIDE}</p></aside></div>""",
+    "long comments as articles": f"""<main><article>{STORY}</article><section>
+        {wrapped("article", [f"<p>{COMMENT * 12}</p>"] * 2)}</section></main>""",
+    "comments without a box": f"<div>{STORY}<h3>2 Comments</h3>{wrapped('p', [COMMENT] * 2)}</div>",
 }
 
 
@@ -84,6 +91,28 @@ def test_article_is_found_in_layouts_that_were_not_trained_on(classifiers, layou
         assert content(page, classifier) == [TITLE, *PARAGRAPHS]
 
 
+@pytest.mark.parametrize("paragraph", ["{}", "<p>{}</p>"])
+def test_paragraphs_in_plain_boxes_need_no_headline(paragraph):
+    boxes = wrapped("div", [paragraph.format(text) for text in PARAGRAPHS])
+    assert content(f"<div><ul>{LINKS}</ul></div><div>{boxes}</div><div>{ASIDE}</div>") == PARAGRAPHS
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    sidebar = f"<div class=sidebar><article><h2>More</h2><p>{COMMENT}</p></article></div>"
+    assert content(f"<nav><ul>{LINKS}</ul></nav>{sidebar}<form><p>{ASIDE}</p></form>") == []
+
+
+def test_names_that_spell_a_heading_are_no_marks():
+    parts = f"""<h2 id=related-work>Related work</h2><section id=side-effects><h2>Side effects</h2><p>{ASIDE}</p>
+        </section><section id=related-posts><h2>Related posts</h2><p>{COMMENT}</p></section>"""
+    assert content(f"<article>{STORY}{parts}</article>") == [TITLE, *PARAGRAPHS, "Related work", "Side effects", ASIDE]
+
+
+def test_an_advert_in_mid_sentence_goes():
+    page = "<article><p>One <span class=inline-ad>buy now</span> <span class=lead>two</span>.</p></article>"
+    assert content(page) == ["One two."]
+
+
 def test_neighbours_keep_a_link_that_would_go_on_its_own():
     link = "<div><a href=/x>the report</a></div>"
     assert "the report" in content(f"<article><div>{ASIDE}</div>{link}<div>{COMMENT}</div></article>")

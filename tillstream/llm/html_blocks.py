@@ -28,6 +28,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s="'/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ADVERT_CLASS = re.compile(r"(?<![^\s_-])(?:ads?|advert|advertisement|sponsored)(?![^\s_-])", re.IGNORECASE)
 
 
 @dataclass(eq=False)
@@ -129,11 +130,13 @@ class _Page:
             tag not in ("html", "body")
             and ("hidden" in values or ("style" in values and bool(_HIDING_STYLE.search(values["style"]))))
         )
+        # An advert in mid-sentence is no block of its own, so no label could remove it later.
+        is_advert = tag == "span" and self._holder().tag == "p" and bool(_ADVERT_CLASS.search(values.get("class", "")))
         self._current = Element(
             tag,
             parent,
             names=" ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values),
-            is_hidden=parent.is_hidden or hides,
+            is_hidden=parent.is_hidden or hides or is_advert,
             is_link=parent.is_link or (tag == "a" and "href" in values),
             holder=None if tag in _BLOCK_TAGS else self._holder(),
         )

@@ -23,6 +23,14 @@ _FURNITURE_WORDS = frozenset(
 _HEADER_WORDS = frozenset("head header".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
+# Those of the marks that are also everyday words of headings, as in "Side effects".
+_EVERYDAY_WORDS = frozenset("foot head rail related search side social".split())
+
+# Headings after which the rest of their box is reader comments.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+|readers?'?) (?:comments?|replies)|(?:comments|replies) \(\d+\)|leave a (?:comment|reply)", re.IGNORECASE
+)
+
 # Headings that open a box of furniture, whatever the box is named.
 _FURNITURE_HEADING = re.compile(
     r"(?:\d+ |readers?'? )?(?:comments?|replies|responses)(?: \(\d+\))?|leave a (?:comment|reply)|advertisement"
@@ -50,6 +58,8 @@ class Zone(Enum):
 def zones(blocks: Sequence[Block], elements: Sequence[Element]) -> list[Zone]:
     """The zone of each block. ``elements`` are in page order, so parents come before their children."""
     words = {element: _name_words(element) for element in elements}
+    for element in _named_after_headings(blocks):
+        words[element] -= _EVERYDAY_WORDS
     is_marked = {e: e.tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words[e]) for e in elements}
     furniture = _furniture(blocks, elements, words, is_marked)
     eligible = [block for block in blocks if block.element not in furniture]
@@ -72,6 +82,14 @@ def _name_words(element: Element) -> frozenset[str]:
     return frozenset(word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", element.names)))
 
 
+def _named_after_headings(blocks: Sequence[Block]) -> Iterator[Element]:
+    """The headings and sections whose name just spells the heading, so that links can point at it."""
+    for block in blocks:
+        if block.holder.tag in HEADINGS and " " in block.text and not _FURNITURE_HEADING.fullmatch(block.text):
+            anchor = "-".join(re.findall(r"\w+", block.text.lower()))
+            yield from (element for element in (block.holder, block.holder.parent) if element.names == anchor)
+
+
 def _furniture(
     blocks: Sequence[Block],
     elements: Sequence[Element],
@@ -91,7 +109,8 @@ def _furniture(
             with_article.add(element)
         if element in with_article and element.parent and element.parent.tag not in ("aside", "footer", "nav"):
             with_article.add(element.parent)
-    unnamed = _headed_boxes(blocks) | _signed_boxes(blocks)
+    unnamed = _headed_boxes(blocks) | _signed_boxes(blocks) | _trailing_comments(blocks, elements)
+    around_article = with_headline | _frames(elements, words, is_marked)
     with_heading = with_headline | {block.holder.parent for block in blocks if block.holder.tag == "h2"}
 
     furniture, in_article = set(), set()
@@ -102,12 +121,41 @@ def _furniture(
         has_mark = element.tag in _FURNITURE_TAGS or element in unnamed or bool(_FURNITURE_WORDS & words[element])
         # An article's own header holds its headline.
         has_mark = has_mark or (is_header and not (element.parent in in_article and element in with_heading))
-        is_wrapper = element in with_headline and 2 * sizes[element] > sizes[None] and not is_header
+        is_wrapper = element in around_article and 2 * sizes[element] > sizes[None] and not is_header
         if element.parent in furniture or (has_mark and not is_wrapper and element not in with_article):
             furniture.add(element)
     return furniture
 
 
+def _frames(
+    elements: Sequence[Element], words: dict[Element, frozenset[str]], is_marked: dict[Element, bool]
+) -> set[Element]:
+    """The forms, and the boxes with a sidebar of their own, that hold all that is marked as the article."""
+    marks: Counter[Element | None] = Counter()
+    for element in reversed(elements):
+        marks[element.parent] += marks[element] + (is_marked[element] and _FURNITURE_WORDS.isdisjoint(words[element]))
+    frames = {e for e in elements if e.tag == "form"} | {e.parent for e in elements if e.tag == "aside"}
+    return {frame for frame in frames if marks[frame] == marks[None] > 0}
+
+
+def _trailing_comments(blocks: Sequence[Block], elements: Sequence[Element]) -> set[Element]:
+    """Each heading such as "3 comments" that follows a paragraph of its box, and its later siblings."""
+    comments, with_paragraph, boxes = set(), set(), set()
+    for block in blocks:
+        holder = block.holder
+        if holder.tag == "p":
+            with_paragraph.add(holder.parent)
+        elif holder.tag in HEADINGS and holder.parent in with_paragraph and _COMMENTS_HEADING.fullmatch(block.text):
+            comments.add(holder)
+    for element in elements if comments else ():
+        if element.tag in ("h1", "main"):
+            boxes.discard(element.parent)
+        elif element in comments or element.parent in boxes:
+            comments.add(element)
+            boxes.add(element.parent)
+    return comments
+
+
 def _headed_boxes(blocks: Sequence[Block]) -> set[Element]:
     """The boxes whose first block is a heading such as "3 comments"."""
     boxes, started = set(), set()
@@ -143,6 +191,8 @@ def _article_roots(
     # A site's name is often an h1 too, but then a link, or the first of two.
     headlines = [block for block in blocks if block.holder.tag == "h1" and block.link_share < 0.5][:2]
     headline = max(map(_container, reversed(headlines)), key=weights.get, default=None)
+    if len(headlines) == 1 and headline.tag == "article" and weights[headline] > len(headlines[0].text):
+        return [headline]
     around_headline = set(_upward(headline))
 
     def promise(element: Element) -> float:
@@ -164,7 +214,14 @@ def _article_roots(
     roots = [next(filter(is_marked.get, above[:2]), best)]
     if best.names or best.tag == "section":
         roots += [e for e in elements if (e.parent, e.tag, e.names) == (best.parent, best.tag, best.names)]
-    return roots
+    return roots + _paragraph_boxes(blocks, best)
+
+
+def _paragraph_boxes(blocks: Sequence[Block], best: Element) -> list[Element]:
+    """Three or more plain sibling boxes, ``best`` among them, that each hold one paragraph of the same text."""
+    sizes = Counter(_container(block) for block in blocks if block.link_share < 0.5)
+    boxes = [box for box in sizes if (box.parent, box.tag, box.names, sizes[box]) == (best.parent, "div", "", 1)]
+    return boxes if best in boxes and len(boxes) > 2 and not _is_page(best.parent) else []
 
 
 def _outer_headline(blocks: Sequence[Block], region: set[Element]) -> list[Element]:
