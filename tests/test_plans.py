@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows_of, settings
 from tillstream.plans.concurrent import together
-from tillstream.plans.scratch import CHECKPOINT_SETTING, Scratch, materialize, scratch_folder
+from tillstream.plans.scratch import CHECKPOINT_SETTING, Scratch, materialize, scratch_folder, scratch_scope
 from tillstream.plans.skew import SLICE_ROWS_SETTING, Profile, skew_join
 from tillstream.plans.windows import (
     following,
@@ -109,6 +109,32 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_when_done(spark):
     assert Path(spark.conf.get(CHECKPOINT_SETTING)).exists()
 
 
+def stored_file(rows) -> Path:
+    return Path(rows.inputFiles()[0].removeprefix("file://"))
+
+
+def test_a_kept_result_outlives_the_tables_that_led_to_it(spark):
+    earlier, steps = materialize(spark.range(2), "test"), []
+
+    def compute():
+        steps.extend([materialize(earlier, "test"), *together(spark, lambda: materialize(spark.range(2, 3), "test"))])
+        return steps[0].union(steps[1])
+
+    result = Scratch(spark, "test").keep_result(compute)
+    assert rows_of(result) == [(0,), (1,), (2,)]
+    assert [stored_file(rows).exists() for rows in (earlier, *steps)] == [True, False, False]
+
+
+def test_scopes_nest_and_clean_up_after_a_failure(spark):
+    with scratch_scope():
+        with pytest.raises(ZeroDivisionError), scratch_scope():
+            inner = materialize(spark.range(1), "test")
+            raise ZeroDivisionError
+        outer = materialize(spark.range(1), "test")
+        assert stored_file(outer).exists() and not stored_file(inner).exists()
+    assert not stored_file(outer).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr("tillstream.plans.scratch.CHECKPOINT_SETTING", "spark.tillstream.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.analytics.graphs import connected_components
 from tillstream.functions.text import card_number, folded
-from tillstream.plans.scratch import materialize
+from tillstream.plans.scratch import Scratch, materialize
 from tillstream.plans.skew import skew_join
 
 
@@ -15,23 +15,26 @@ def linked_emails(sales: DataFrame) -> DataFrame:
     """Each cleaned email with the identity that it belongs to through chains of shared cards.
 
     A card links each of its emails to its smallest one only, so a card that thousands share costs no more
-    links than it has emails.
+    links than it has emails. No card number is left in the shared folder when this returns.
     """
+    emails = Scratch(sales.sparkSession, "identities").keep_result(lambda: _identities(sales))
+    identities = emails.groupBy("identity_email").agg(
+        F.expr("count(*) AS identity_size"), F.expr("sum(purchases) AS identity_purchases")
+    )
+    sized = skew_join(emails, identities, ["identity_email"], spread_by="email")
+    return sized.select("email", "identity_email", "identity_size", "identity_purchases")
+
+
+def _identities(sales: DataFrame) -> DataFrame:
     uses = sales.select(folded("email").alias("email"), card_number("credit_card_number").alias("card"))
     uses = materialize(uses.where("email IS NOT NULL").groupBy("email", "card").count(), "card-holders")
     shared = uses.groupBy("card").agg(F.expr("min(email) AS other"), F.expr("count(*) AS holders")).where("holders > 1")
     links = skew_join(uses, shared, ["card"], spread_by="email")
     components = connected_components(links.selectExpr("email AS node", "other"))
 
-    emails = (
+    return (
         uses.groupBy("email")
         .agg(F.expr("sum(count) AS purchases"))
         .join(components.withColumnRenamed("node", "email"), "email", "left")
         .selectExpr("email", "coalesce(component, email) AS identity_email", "purchases")
     )
-    emails = materialize(emails, "identities")
-    identities = emails.groupBy("identity_email").agg(
-        F.expr("count(*) AS identity_size"), F.expr("sum(purchases) AS identity_purchases")
-    )
-    sized = skew_join(emails, identities, ["identity_email"], spread_by="email")
-    return sized.select("email", "identity_email", "identity_size", "identity_purchases")

@@ -6,8 +6,9 @@ Writing rows out cuts their lineage, and gives the optimizer true sizes and prun
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from tillstream.sources.folders import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new, empty folder under ``spark.checkpoint.dir``. Only in local mode may that setting be missing.
@@ -41,6 +44,8 @@ class Scratch:
         self._folder = scratch_folder(spark, purpose)
         self._numbers = count()
         self._newest = newest
+        if scope := _SCOPE.get():
+            scope.push(self)
 
     def __enter__(self) -> Scratch:
         return self
@@ -54,6 +59,11 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep_result(self, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Keep the rows that ``compute`` returns, and remove the scratch tables that it made on the way."""
+        with scratch_scope():
+            return self.keep(compute())
+
     def keep_parts(self, rows: DataFrame, column: str, names: Sequence[str]) -> dict[str, DataFrame]:
         """Like ``keep``, but as one table, of its own size, for each of the plain ``names`` in ``column``."""
         folder = self._next_folder()
@@ -72,10 +82,21 @@ class Scratch:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table that lasts as long as the application."""
+    """Compute ``rows`` once into a scratch table that lasts as long as the ``scratch_scope``, else the application."""
     return Scratch(rows.sparkSession, purpose).keep(rows)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables of every ``Scratch`` begun in this block when it ends, also after a failure.
+
+    Results read those tables, so write or collect them inside the block.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for a few actions. Lost blocks are recomputed from the lineage."""
