@@ -10,6 +10,7 @@ others. No stage fails on nulls, empty or huge texts, repeated rows or an empty
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,11 +72,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table of the folder, and return what the last one wrote."""
+    """Apply the stages to the ``documents`` table of the folder, and return what the last one wrote.
+
+    A stage's intermediate tables are removed as soon as its output is written.
+    """
     outputs = Scratch(spark, "corpus", newest=1)
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = outputs.keep(stage(spark, docs, sf_dir))
+        docs = outputs.keep_result(partial(stage, spark, docs, sf_dir))
     return docs
 
 
