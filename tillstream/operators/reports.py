@@ -15,7 +15,7 @@ from tillstream.schemas import PRICES
 AMOUNTS = {
     "total_sales_amount": "CAST(sum(sale_price) AS double)",
     "total_cost_price": "CAST(sum(cost_price) AS double)",
-    "total_profit": "CAST(sum(sale_price - cost_price) AS double)",
+    "total_profit": "CAST(sum(profit) AS double)",
     "average_purchase_amount": "try_divide(CAST(sum(sale_price) AS double), count(sale_price))",
 }
 
@@ -82,13 +82,13 @@ def with_profit(sales: DataFrame) -> DataFrame:
 
 
 def aggregates(*measures: str) -> list[Column]:
-    """The named measures over sales whose prices are money. A name that is no amount counts the sales."""
+    """The named measures over sales as ``with_profit`` gives them. A name that is no amount counts the sales."""
     return [F.expr(f"{AMOUNTS.get(name, 'count(*)')} AS {name}") for name in measures]
 
 
 def summarize(sales: DataFrame, report: Report) -> DataFrame:
     """One report with its own columns."""
-    return cast_prices(sales).groupBy(*report.keys).agg(*aggregates(*report.measures))
+    return with_profit(sales).groupBy(*report.keys).agg(*aggregates(*report.measures))
 
 
 def stacked_reports(sales: DataFrame, reports: Sequence[Report] = REPORTS) -> DataFrame:
@@ -96,10 +96,19 @@ def stacked_reports(sales: DataFrame, reports: Sequence[Report] = REPORTS) -> Da
 
     An amount that a report does not have is null in its rows.
     """
-    groups = ", ".join(f"'{report.name}', CAST({report.group or 'NULL'} AS string)" for report in reports)
+
+    def share_of(report: Report) -> str:
+        """What a sale adds to one report. Values that the report does not sum are null, and so are skipped."""
+        cost = "cost_price" if "total_cost_price" in report.measures else "NULL"
+        profit = "profit" if "total_profit" in report.measures else "NULL"
+        group = f"CAST({report.group or 'NULL'} AS string)"
+        return f"'{report.name}', {group}, CAST({cost} AS {types['cost_price']}), CAST({profit} AS {types['profit']})"
+
+    priced = with_profit(sales)
+    types = dict(priced.dtypes)
+    shares = f"stack({len(reports)}, {', '.join(map(share_of, reports))}) AS (report, group_key, cost_price, profit)"
     totals = (
-        cast_prices(sales)
-        .selectExpr(f"stack({len(reports)}, {groups}) AS (report, group_key)", *PRICES)
+        priced.selectExpr(shares, "sale_price")
         .groupBy("report", "group_key")
         .agg(*aggregates("sales_count", *AMOUNTS))
     )

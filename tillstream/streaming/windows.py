@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.operators.reports import aggregates, cast_prices
+from tillstream.operators.reports import aggregates, with_profit
 from tillstream.plans.windows import top_rows
 from tillstream.sources.folders import Location
 from tillstream.sources.store import Table, TableStore, Transaction
@@ -36,7 +36,7 @@ def start_hourly_sales(
 ) -> StreamingQuery:
     """Keep ``HOURLY_SALES`` at ``output`` current by upserting the hours and categories that a batch touches."""
     hours = (
-        cast_prices(_with_lateness(sales, lateness))
+        with_profit(_with_lateness(sales, lateness))
         .groupBy(F.window("sent_at", "1 hour"), "category")
         .agg(*aggregates("number_of_sales", "total_sales_amount", "total_profit"))
         .selectExpr("window.start AS hour_start", "* EXCEPT (window)")
