@@ -59,7 +59,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), part_doc
         groups = connected_components(_verify(cells, rows, minhash))
         unsettled = scratch.keep(_unsettled(members, groups))
         if not unsettled.isEmpty():
-            tiles = _tiles(_within_reach(unsettled, rows, minhash, part_docs, scratch), part_docs)
+            tiles = _tiles(_within_reach(unsettled, rows, minhash, part_docs, scratch), part_docs, scratch)
             links = _verify(scratch.keep(tiles), rows, minhash)
             groups = connected_components(links.union(groups))
 
@@ -202,7 +202,7 @@ def _layouts(unsettled: DataFrame, part_docs: int) -> DataFrame:
     )
 
 
-def _tiles(unsettled: DataFrame, part_docs: int) -> DataFrame:
+def _tiles(unsettled: DataFrame, part_docs: int, scratch: Scratch) -> DataFrame:
     """A cell for every two parts of a crowd, unless both are of its core or both are remote.
 
     The open parts are numbered first, then the remote ones, then those of the core.
@@ -212,7 +212,9 @@ def _tiles(unsettled: DataFrame, part_docs: int) -> DataFrame:
         return f"CASE WHEN component = core THEN {in_core} WHEN is_remote THEN {if_remote} ELSE {otherwise} END"
 
     first, width = by_kind("open + remote", "open", "0"), by_kind("inside", "remote", "open")
-    placed = skew_join(unsettled, _layouts(unsettled, part_docs), ["crowd"], spread_by="node").selectExpr(
+    # Once stored, the layouts have a known size, and are broadcast while that is small.
+    layouts = scratch.keep(_layouts(unsettled, part_docs))
+    placed = skew_join(unsettled, layouts, ["crowd"], spread_by="node").selectExpr(
         "*",
         f"{first} AS first",
         f"CAST({first} + pmod(xxhash64(node), {width}) AS int) AS part",
