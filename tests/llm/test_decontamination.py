@@ -51,6 +51,21 @@ def test_planted_cases(spark, monkeypatch, broadcast_limit):
     assert found["inconsistent slots"].coverage == 1
 
 
+@pytest.mark.parametrize("broadcast_limit", [10**6, 0])
+def test_copies_of_number_heavy_items_leak(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("tillstream.llm.decontamination.MAX_BROADCAST_WINDOWS", broadcast_limit)
+    monkeypatch.setattr("tillstream.plans.sizes.NARROW_ABOVE_BYTES", 0)
+    # The questions are made up for the test.
+    numbers = " ".join(str(number) for number in range(100, 113))
+    median, convert = "Find the median of 12, 7, 33, 41, 5, 18, 27, 9, 64, 50, 21, 3", "Convert 5 miles to kilometers"
+    texts = [median, convert.upper(), numbers, numbers.replace("1", "2"), "Convert 8 cups to liters"]
+    docs = frame(spark, [(n, f"{prose(n, 10)} {text} {prose(9, 10)}") for n, text in enumerate(texts)])
+    benchmark = frame(spark, enumerate([median, convert, f"{prose(20, 39)} {numbers}"]), ITEMS)
+    found = find_leaks(docs, benchmark).select("doc_id", "item_id", "coverage", "verbatim_run", "is_leak")
+    assert sorted(found.collect()) == [(0, 0, 1, 16, True), (1, 1, 1, 5, True), (2, 2, 0.25, 13, True)]
+    assert sorted(row.doc_id for row in drop_contaminated(docs, benchmark).collect()) == [3, 4]
+
+
 def test_stock_phrases_pair_nothing_but_still_count_towards_a_leak(spark, monkeypatch, as_if_large):
     stock, preamble = "which of the following statements is not true of", prose(2, 13)
     items = [f"{stock} {prose(100 + n, 9)}" for n in range(40)] + [f"{preamble} {prose(n, 30)}" for n in range(3, 23)]

@@ -54,8 +54,9 @@ class LeakRule:
 
     It has if it repeats ``verbatim_words`` of the item in a row. It also has if matching template windows of
     ``window`` words cover ``min_coverage`` of the item, and ``min_consistency`` of their slots are filled
-    consistently. Up to ``max_drift`` words may be inserted or left out between two windows. A window needs
-    ``min_literals`` words that are no slot, and an item that is shorter than a window is one window.
+    consistently. Up to ``max_drift`` words may be inserted or left out between two windows. A window with fewer
+    than ``min_literals`` words that are no slot would fit too many texts, so it matches only word for word. An item
+    that is shorter than a window is one window, and needs more than ``min_literals`` words.
     """
 
     window: int = 6
@@ -133,14 +134,15 @@ def _window_hash(view: str, width: int) -> Column:
 def _item_windows(items: DataFrame, rule: LeakRule) -> DataFrame:
     sized = items.withColumn("width", F.least(F.size("words"), F.lit(rule.window)))
     places = sized.where(f"width > {rule.min_literals}").selectExpr("*", "explode(sequence(0, size(words) - width)) at")
-    hashes = [
+    plain, named = [
         F.when(
             F.expr(f"size(filter(slice({view}, at + 1, width), token -> token NOT LIKE '<%')) >= {rule.min_literals}"),
             _window_hash(view, rule.window),
         )
         for view in ("plain", "named")
     ]
-    windows = F.explode(F.array_distinct(F.array_compact(F.array(*hashes))))
+    hashes = F.array(plain.otherwise(_window_hash("words", rule.window)), named)
+    windows = F.explode(F.array_distinct(F.array_compact(hashes)))
     columns = (F.size("words").alias("item_words"), F.col("at").alias("item_at"), "width", windows.alias("window"))
     return places.select("item", *columns)
 
@@ -150,7 +152,11 @@ def _doc_windows(docs: DataFrame, item_windows: DataFrame, rule: LeakRule) -> Da
     widths = dict(item_windows.groupBy("width").count().collect())
     # The outer form keeps Spark from computing the templates a second time, to filter out empty ones.
     places = _templates(texts(docs)).selectExpr("*", "posexplode_outer(words) AS (at, word)")
-    hashes = [_window_hash(view, width) for width in sorted(widths) or [rule.window] for view in ("plain", "named")]
+    hashes = []
+    for width in sorted(widths) or [rule.window]:
+        plain, named, literal = (_window_hash(view, width) for view in ("plain", "named", "words"))
+        # Without a slot the words are their own template, and would only be counted once more.
+        hashes += [plain, named, F.when(literal != plain, literal)]
     windows = places.select("doc_id", "at", "words", F.stack(F.lit(len(hashes)), *hashes).alias("window"))
     if sum(widths.values()) <= MAX_BROADCAST_WINDOWS:
         windows = windows.join(F.broadcast(item_windows.select("window")), "window", "left_semi")
