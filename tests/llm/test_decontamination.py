@@ -66,6 +66,36 @@ def test_copies_of_number_heavy_items_leak(spark, monkeypatch, broadcast_limit):
     assert sorted(row.doc_id for row in drop_contaminated(docs, benchmark).collect()) == [3, 4]
 
 
+def test_a_list_is_judged_by_one_alignment(spark):
+    # The questions are made up for the test.
+    question = "{} has {} apples, {} has {} apples, {} has {} apples. How many apples do they have in total?"
+    rows = [
+        (1, question.format("Joe", 4, "Sue", 6, "Max", 9)),
+        (None, question.format("Joe", 4, "Sue", 6, "and Max", 9)),
+        (3, question.format("Joe", 4, "Joe", 6, "Joe", 9)),
+    ]
+    found = find_leaks(frame(spark, rows), frame(spark, [(1, question.format("Tom", 3, "Ann", 5, "Bob", 7))], ITEMS))
+    found = found.select("doc_id", "last_word", "coverage", "n_slots", "consistency", "is_leak")
+    expected = [(1, 19, 1, 6, 1, True), (None, 20, 1, 6, 1, True), (3, 19, 1, 6, 0.5, False)]
+    assert set(found.collect()) == set(expected)
+
+
+def test_rival_alignments_neither_make_nor_hide_a_leak(spark):
+    def steps(*numbers):
+        return " ".join(f"add {number} to it," for number in numbers)
+
+    rows = [
+        (1, steps(21, 22)),
+        (2, f"{steps(21, 22, 23, 24, 25)} then {steps(21, 22, 23, 24, 25)}"),
+        (3, steps(2, 3, 4, 5, *range(30, 50))),
+    ]
+    benchmark = frame(spark, [(1, steps(1, 2, 3, 4, 5, 1, 2, 3, 4, 5))], ITEMS)
+    fragment, interrupted, excerpt = sorted(find_leaks(frame(spark, rows), benchmark).collect())
+    assert (fragment.coverage, fragment.is_leak) == (0.2, False)
+    assert (interrupted.coverage, interrupted.consistency, interrupted.is_leak) == (1, 1, True)
+    assert (excerpt.verbatim_run, excerpt.is_leak) == (17, True)
+
+
 def test_stock_phrases_pair_nothing_but_still_count_towards_a_leak(spark, monkeypatch, as_if_large):
     stock, preamble = "which of the following statements is not true of", prose(2, 13)
     items = [f"{stock} {prose(100 + n, 9)}" for n in range(40)] + [f"{preamble} {prose(n, 30)}" for n in range(3, 23)]

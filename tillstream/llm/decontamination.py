@@ -80,11 +80,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     items = materialize(items.withColumn("item", F.xxhash64("item_id", "words", "named")), "benchmark")
     item_windows = materialize(_item_windows(items, rule), "benchmark-windows")
     doc_windows = materialize(_doc_windows(docs, item_windows, rule), "document-windows")
-    occurrences = materialize(_occurrences(_matches(doc_windows, item_windows, rule), rule), "occurrences")
-    occurrences = skew_join(occurrences, items, ["item"], spread_by="doc_id")
+    diagonals = materialize(_diagonals(_matches(doc_windows, item_windows, rule), rule), "diagonals")
+    alignments = skew_join(materialize(_alignments(diagonals), "alignments"), items, ["item"], spread_by="doc_id")
 
-    best = "max_by(struct(* EXCEPT (doc_id, item_id)), struct(is_leak, coverage, -first_word, -last_word)) AS best"
-    found = _judge(occurrences, rule).groupBy("doc_id", "item_id").agg(F.expr(best))
+    rank = "struct(is_leak, coverage, -first_word, -last_word, verbatim_run, consistency, -n_changed, n_slots)"
+    best = f"max_by(struct(* EXCEPT (doc_id, item_id)), {rank}) AS best"
+    found = _judge(alignments, rule).groupBy("doc_id", "item_id").agg(F.expr(best))
     return found.select("doc_id", "item_id", "best.*")
 
 
@@ -205,31 +206,83 @@ def _longest_run(places: str) -> str:
         run -> run.longest)"""
 
 
-def _occurrences(matches: DataFrame, rule: LeakRule) -> DataFrame:
-    """Windows of one occurrence lie on nearly the same diagonal. Each gives ``pairs`` of a place and what fills it."""
+def _diagonals(matches: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each diagonal's ``pairs`` of an item's place and what fills it. Those of one ``occurrence`` lie close by."""
     pairs = "transform(slice(found, 1, width), (word, step) -> struct(item_at + step AS place, word)) AS pairs"
     by_diagonal = "OVER (PARTITION BY doc_id, item ORDER BY diagonal)"
     return (
-        matches.selectExpr("doc_id", "item", "at", "width", "at - item_at AS diagonal", pairs)
+        matches.selectExpr("doc_id", "item", "at - item_at AS diagonal", pairs)
+        .groupBy("doc_id", "item", "diagonal")
+        .agg(F.expr("array_sort(array_distinct(flatten(collect_set(pairs)))) AS pairs"))
         .selectExpr("*", f"diagonal - lag(diagonal) {by_diagonal} > {rule.max_drift} AS is_new")
-        .selectExpr("*", f"count_if(is_new) {by_diagonal} AS occurrence")
+        .selectExpr("* EXCEPT (is_new)", f"count_if(is_new) {by_diagonal} AS occurrence")
+    )
+
+
+def _alignments(diagonals: DataFrame) -> DataFrame:
+    """The ways to line an item up with a document, each with one word per place in its ``pairs``.
+
+    Every diagonal also counts alone, so that a neighbour that covers more cannot hide a leak on it.
+    """
+    alone = diagonals.selectExpr(
+        "doc_id",
+        "item",
+        "CAST(array_min(pairs.place) + diagonal AS bigint) AS first_word",
+        "CAST(array_max(pairs.place) + diagonal AS bigint) AS last_word",
+        "pairs",
+    )
+    fillings = diagonals.selectExpr("* EXCEPT (pairs)", "inline(pairs)").alias("filling")
+    same = " AND ".join(f"filling.{key} <=> chosen.{key}" for key in ("doc_id", "item", "diagonal", "place"))
+    spliced = (
+        fillings.join(_spliced_places(diagonals).alias("chosen"), F.expr(same), "left_semi")
         .groupBy("doc_id", "item", "occurrence")
         .agg(
-            F.expr("CAST(min(at) AS bigint) AS first_word"),
-            F.expr("CAST(max(at + width - 1) AS bigint) AS last_word"),
-            F.expr("array_sort(array_distinct(flatten(collect_set(pairs)))) AS pairs"),
+            F.expr("CAST(min(place + diagonal) AS bigint) AS first_word"),
+            F.expr("CAST(max(place + diagonal) AS bigint) AS last_word"),
+            F.expr("array_sort(collect_list(struct(place, word))) AS pairs"),
+        )
+    )
+    return alone.unionByName(spliced.drop("occurrence"))
+
+
+def _spliced_places(diagonals: DataFrame) -> DataFrame:
+    """For each occurrence on several diagonals, the one ``diagonal`` that fills each ``place``.
+
+    The diagonal that covers most comes first. The others only fill gaps, and only with words that keep the order, so
+    no word of the document counts twice. A list matches itself shifted either way, so ties go to the middle.
+    """
+
+    def ranked(near: str) -> str:
+        return f"""array_sort(transform(lines, line -> struct(
+            -size(line.places) AS rank, abs(line.diagonal - {near}) AS away, line.diagonal AS diagonal,
+            line.places AS places)))"""
+
+    in_order = "sign(place - old.place) * sign(place + next.diagonal - old.place - old.diagonal) > 0"
+    chosen = f"""aggregate({ranked("best")}, CAST(array() AS array<struct<place int, diagonal int>>),
+        (taken, next) -> concat(taken, transform(
+            filter(next.places, place -> forall(taken, old -> {in_order})),
+            place -> struct(place AS place, next.diagonal AS diagonal))))"""
+    places = (
+        diagonals.groupBy("doc_id", "item", "occurrence")
+        .agg(
+            F.expr("collect_list(struct(diagonal, pairs.place AS places)) AS lines"),
+            F.expr("(min(diagonal) + max(diagonal)) / 2 AS middle"),
         )
+        .where("size(lines) > 1")
+        .withColumn("best", F.expr(f"{ranked('middle')}[0].diagonal"))
+        .selectExpr("doc_id", "item", f"inline({chosen})")
     )
+    return materialize(places, "spliced-places")
 
 
-def _judge(occurrences: DataFrame, rule: LeakRule) -> DataFrame:
+def _judge(alignments: DataFrame, rule: LeakRule) -> DataFrame:
     slots = """filter(
         transform(pairs, pair -> struct(named[pair.place] AS kind, words[pair.place] AS old, pair.word AS new)),
         slot -> slot.kind IN ('<number>', '<name>', '<unit>'))"""
     # One value may not turn into two, and two people may not turn into one.
     clash = "a.kind = b.kind AND if(a.old = b.old, a.new != b.new, a.new = b.new AND a.kind = '<name>')"
     unchanged = "transform(filter(pairs, pair -> pair.word = words[pair.place]), pair -> pair.place)"
-    measured = occurrences.withColumn("slots", F.expr(slots)).selectExpr(
+    measured = alignments.withColumn("slots", F.expr(slots)).selectExpr(
         "doc_id",
         "item_id",
         "first_word",
