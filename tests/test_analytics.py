@@ -11,7 +11,9 @@ import numpy as np
 import pytest
 
 from tests.builders import facts, frame, in_order, rows_of, sale, stored_rows
-from tillstream.analytics import baskets, identities, name_matching, product_graph, sketches
+from tillstream.analytics import baskets, graphs, identities, name_matching, product_graph, sketches
+from tillstream.plans.scratch import Scratch
+from tillstream.plans.skew import Profile
 from tillstream.queries import analysis
 
 
@@ -200,6 +202,23 @@ def test_planted_communities_are_found_despite_a_hub_and_a_guest(spark):
     assert all(size == sizes[community] for _, community, size in found)
 
 
+def test_a_proposed_label_is_weighed_over_all_groups_of_a_node(spark, as_if_large):
+    rng = random.Random(12)
+    groups = [rng.sample(range(30), size) for size in (1, 2, 3, 5, 6, 7, 7, 8, 9, 12, 20, 30)]
+    rows = [(group, len(nodes), node, node % 10, group + 1) for group, nodes in enumerate(groups) for node in nodes]
+    exact, found = Counter(), Counter()
+    for group, _, node, _, tie in rows:
+        for other in set(groups[group]) - {node}:
+            exact[node, other % 10] += tie
+    members = spark.createDataFrame(rows, "group bigint, size bigint, node bigint, community bigint, tie bigint")
+    with Scratch(spark, "votes") as scratch:
+        labelled = scratch.keep(members.selectExpr("*", "1 AS degree", "3 AS volume"))
+        for vote in graphs._votes(labelled, 0.0, Profile(labelled), scratch).collect():
+            found[vote.node, vote.community] += vote.tally * vote.tie
+    assert dict(found) == {key: exact[key] for key in found}
+    assert all((node, node % 10) in found for node in range(30)) and len(found) > 30 * graphs.LEADERS
+
+
 def test_buyer_estimates_are_close(spark, data_root, awkward_dir):
     for data_dir in (str(data_root / "sf0.1"), awkward_dir):
         emails = defaultdict(list)

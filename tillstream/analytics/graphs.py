@@ -91,10 +91,11 @@ def membership_communities(members: DataFrame, resolution: float = 2.0, min_gain
 
     ``members`` has each ``node`` of each ``group`` once, with the group's ``size``. A group ties every two of its
     nodes with the weight 1 / sqrt(size - 1), but those pairs are never made. In a pass each group tallies the labels
-    of all its nodes, and tells each node the count of its own label and of the leading ones. The node takes the label
-    with the most weight beyond ``resolution`` times chance, so a hub cannot swallow the graph. A hashed quarter of
-    the nodes sits each pass out, as two neighbours would otherwise swap labels for ever. The passes end when one
-    raises the modularity by less than the share ``min_gain``.
+    of all its nodes and proposes the leading ones. A node weighs its own label and each proposed one exactly, over
+    all of its groups, also those in which the label does not lead. It takes the label with the most weight beyond
+    ``resolution`` times chance, so a hub cannot swallow the graph. A hashed quarter of the nodes sits each pass out,
+    as two neighbours would otherwise swap labels for ever. The passes end when one raises the modularity by less
+    than the share ``min_gain``.
     """
     spark, profile = members.sparkSession, Profile(members)
     passes = Scratch(spark, "communities", newest=1)
@@ -133,19 +134,27 @@ def membership_communities(members: DataFrame, resolution: float = 2.0, min_gain
 
 
 def _votes(labelled: DataFrame, chance: float, profile: Profile, scratch: Scratch) -> DataFrame:
-    """For each node of a group, the ``tally`` of the others under its own label and under the group's leaders."""
+    """For each node of a group, the ``tally`` of the others under its own label and each one proposed to it."""
     tallies = scratch.keep(labelled.groupBy("group", "size", "community", "volume").agg(F.expr("count(*) AS tally")))
     # Among nearly equal labels all groups lean the same way, which lets communities form quickly.
     lead = f"tally - {chance!r}d * size * volume + xxhash64(community) / 6e19 DESC"
     leaders = top_rows(tallies, by=["group"], order=[lead, "community"], count=LEADERS)
-    leaders = leaders.groupBy("group").agg(F.expr("collect_list(struct(community, volume, tally)) AS leaders"))
+    leaders = leaders.groupBy("group").agg(F.expr("collect_list(community) AS leaders"))
     told = skew_join(labelled, leaders, ["group"], spread_by="node", profile=profile)
-    by_label = Profile(labelled, profile.count)
-    told = skew_join(told, tallies.drop("size", "volume"), ["group", "community"], spread_by="node", profile=by_label)
-    own = "struct(community, volume, tally - 1 AS tally)"
-    heard = f"inline(array_append(filter(leaders, leader -> leader.community != community), {own}))"
-    votes = told.selectExpr("node", "degree", "tie", "community AS own", heard)
-    return votes.selectExpr("*", "community = own AS is_own")
+    proposed = scratch.keep(told.selectExpr("node", "explode(array_append(leaders, community)) community").distinct())
+
+    counts = proposed.groupBy("node").agg(F.expr("count(*) AS n_proposed"))
+    members = labelled.selectExpr("group", "size", "node", "degree", "tie", "community AS own")
+    members = skew_join(members, counts, ["node"], spread_by="group", profile=profile)
+    tallies = tallies.drop("size")
+    # A member of a small group goes through the group's labels, and one of a large group through its own proposals,
+    # so that neither a hub nor a huge group multiplies the rows.
+    small = skew_join(members.where("size <= n_proposed"), tallies, ["group"], spread_by="node", profile=profile)
+    small = skew_join(small, proposed, ["node", "community"], "left_semi", spread_by="group")
+    large = skew_join(members.where("size > n_proposed"), proposed, ["node"], spread_by="group", profile=profile)
+    large = skew_join(large, tallies, ["group", "community"], spread_by="node")
+    votes = small.unionByName(large).withColumn("is_own", F.expr("community = own"))
+    return votes.selectExpr("node", "degree", "tie", "community", "volume", "is_own", "tally - int(is_own) AS tally")
 
 
 def _with_out_weights(edges: DataFrame) -> tuple[DataFrame, Profile]:
