@@ -3,8 +3,10 @@ from __future__ import annotations
 import pytest
 
 from tests.builders import START, frame, message, rows_of, sale, settings
+from tillstream.cli import main
+from tillstream.jobs.publishing import publish_archive
 from tillstream.schemas import MESSAGE_SCHEMA
-from tillstream.sources.kafka import OPTION_PREFIX, from_records, to_records
+from tillstream.sources.kafka import OPTION_PREFIX, KafkaBroker, from_records, to_records
 from tillstream.sources.replay import in_batches, in_equal_batches
 from tillstream.sources.topics import open_topic, spread_by_key
 
@@ -68,6 +70,22 @@ def test_kafka_records_become_messages_and_back(spark):
     assert rows_of(from_records(resent).selectExpr("bigint(headers.seq)")) == rows_of(messages, "seq")
 
 
+def test_publishing_to_kafka_needs_the_number_of_partitions(spark, tmp_path, monkeypatch):
+    # The address is made up for the test, and nothing connects to it.
+    topic, sent = "kafka://one.example:9092/sales", []
+    monkeypatch.setattr(KafkaBroker, "publish", lambda _, messages, label: sent.extend(to_records(messages).collect()))
+    sales = frame(spark, "sale_events", [sale(seq) for seq in range(40)])
+    with pytest.raises(ValueError, match="number of partitions"):
+        publish_archive(sales, topic)
+    common = ["--topic", topic, "--inbox", f"{tmp_path}/inbox", "--set-aside", f"{tmp_path}/aside"]
+    for command in (["publish-files", "--warehouse"], ["watch-files", "--once", "--checkpoint"]):
+        with pytest.raises(ValueError, match="number of partitions"):
+            main([*command, f"{tmp_path}/state", *common], spark)
+    assert not sent and not list(tmp_path.iterdir())
+    publish_archive(sales, topic, partitions=4)
+    assert len(sent) == 40 and {record.partition for record in sent} == {0, 1, 2, 3}
+
+
 def test_one_task_sends_each_partition_in_order(spark):
     messages = spark.range(3000).selectExpr("'sales' AS topic", "id AS seq", "string(id) AS msg_key", "'' AS msg_value")
     records = to_records(spread_by_key(messages, 8).repartition(7)).selectExpr("*", "spark_partition_id() AS task")

@@ -147,7 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
     details = {
         "name": {"choices": list(all_queries())},
         "job": {"choices": list(TRACKING_JOBS)},
-        "partitions": {"type": int, "default": 1},
+        "partitions": {"type": int},
     }
     for name, command in COMMANDS.items():
         summary = inspect.getdoc(command.run).splitlines()[0]

@@ -17,6 +17,7 @@ from tillstream.plans.scratch import Scratch, cached
 from tillstream.schemas import SALE_FIELDS
 from tillstream.sources.exports import read_export_files, read_pieces, watch_export_files
 from tillstream.sources.folders import Location
+from tillstream.sources.kafka import KafkaBroker
 from tillstream.sources.store import Snapshot, Table, TableStore, Transaction
 from tillstream.sources.topics import Topic, open_topic
 from tillstream.sources.warehouse import REJECTED, create_warehouse
@@ -47,16 +48,19 @@ def publish_files(
     topic: Location | Topic,
     warehouse: Location,
     set_aside: Location,
-    partitions: int = 1,
+    partitions: int | None = None,
 ) -> None:
     """Create the warehouse if it is missing, and publish one keyed message per sale in the export files.
 
     Each of the topic's ``partitions`` gets its messages in file order. Every call publishes the whole folder,
     after what the topic has already. ``start_file_publisher`` remembers which files it has taken.
+    A Kafka topic needs its number of ``partitions``; a folder has one unless told otherwise.
     """
+    target = open_topic(spark, topic)
+    partitions = _partition_count(target, partitions)
     create_warehouse(spark, warehouse)
     change = set_aside_store(spark, set_aside).begin()
-    _publish_files(inbox, open_topic(spark, topic), partitions, None, read_export_files(spark, inbox), change)
+    _publish_files(inbox, target, partitions, None, read_export_files(spark, inbox), change)
     change.commit()
 
 
@@ -66,11 +70,12 @@ def start_file_publisher(
     topic: Location | Topic,
     set_aside: Location,
     checkpoint: Location,
-    partitions: int = 1,
+    partitions: int | None = None,
     **trigger: Any,
 ) -> StreamingQuery:
     """Publish each export file once, as it arrives in ``inbox``."""
     target, store = open_topic(spark, topic), set_aside_store(spark, set_aside)
+    partitions = _partition_count(target, partitions)
 
     def handle(files: DataFrame, batch_id: int) -> None:
         publish = partial(_publish_files, inbox, target, partitions, batch_label(files, batch_id))
@@ -79,9 +84,10 @@ def start_file_publisher(
     return start_query(watch_export_files(spark, inbox), handle, checkpoint, **trigger)
 
 
-def publish_archive(sales: DataFrame, topic: Location | Topic, partitions: int = 1) -> None:
+def publish_archive(sales: DataFrame, topic: Location | Topic, partitions: int | None = None) -> None:
     """Publish archived flat sales in bulk, keeping their ``seq`` and ``sent_at``."""
     target = open_topic(sales.sparkSession, topic)
+    partitions = _partition_count(target, partitions)
     first_free = target.next_seq()
     if first_free and not sales.where(f"seq < {first_free}").isEmpty():
         raise ValueError(f"Consumers of {target.name} would pass over sales with a seq below {first_free}.")
@@ -95,6 +101,13 @@ def screen_messages(messages: DataFrame, output: Location) -> Snapshot:
         return store.replace({"accepted": checked.where(ACCEPTED), "rejected": checked.where(f"NOT {ACCEPTED}")})
 
 
+def _partition_count(topic: Topic, partitions: int | None) -> int:
+    """One task sends all of a Kafka partition, so a default of one would put every sale through a single task."""
+    if partitions is None and isinstance(topic.broker, KafkaBroker):
+        raise ValueError(f"Give the number of partitions of the Kafka topic {topic.name}.")
+    return 1 if partitions is None else partitions
+
+
 def _split(files: DataFrame, inbox: Location, scratch: Scratch) -> DataFrame:
     """The keyed elements of all files, whether read whole or in pieces, kept in ``scratch``."""
     items = scratch.keep(key_items(split_files(files)))
