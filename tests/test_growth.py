@@ -8,7 +8,8 @@ from collections import Counter
 
 import pytest
 
-from tillstream.analytics import graphs
+from tests.builders import facts
+from tillstream.analytics import graphs, product_graph
 from tillstream.plans.scratch import Scratch
 from tillstream.plans.skew import Profile
 
@@ -44,3 +45,26 @@ def test_votes_leave_out_only_rivals_that_lose(spark, as_if_large, monkeypatch):
         best = max(rivals, key=lambda label: exact[node, label] - chance * degrees[node] * volumes[label])
         weighed = {label for voter, label in few if voter == node}
         assert weighed == {node % 25} if node % 4 == 1 else weighed >= {node % 25, best}
+
+
+@pytest.fixture
+def stored_sizes(monkeypatch) -> list[int]:
+    """The number of rows of each intermediate table."""
+    sizes, keep = [], Scratch.keep
+
+    def counted(scratch, rows):
+        kept = keep(scratch, rows)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", counted)
+    return sizes
+
+
+def test_communities_store_no_row_per_proposed_label(spark, stored_sizes):
+    rng = random.Random(5)
+    purchases = [(n, n % 4 * 20 + offset) for n in range(32) for offset in rng.sample(range(20), 5 + n // 4)]
+    found = product_graph.product_communities(facts(spark, purchases)).collect()
+    assert {row.product_id for row in found} == {product for _, product in purchases}
+    assert all(product // 20 == community // 20 for product, community, _ in found)
+    assert max(stored_sizes) <= len(purchases)
