@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from tests.builders import facts
-from tillstream.analytics import graphs, product_graph
+from tillstream.analytics import baskets, graphs, product_graph
 from tillstream.plans.scratch import Scratch
 from tillstream.plans.skew import Profile
 
@@ -68,3 +68,15 @@ def test_communities_store_no_row_per_proposed_label(spark, stored_sizes):
     assert {row.product_id for row in found} == {product for _, product in purchases}
     assert all(product // 20 == community // 20 for product, community, _ in found)
     assert max(stored_sizes) <= len(purchases)
+
+
+def grid_purchases() -> list[tuple[int, int]]:
+    """Baskets are lines in a grid of products, so two products share one buyer at most. Product -1 sells like 0."""
+    lines = [(23 * tilt + (x + tilt * y) % 23, 23 * x + y) for tilt in range(5) for x in range(23) for y in range(23)]
+    return lines + [(customer, -1) for customer, product in lines if product == 0]
+
+
+def test_similar_products_store_no_pairs_that_are_settled(spark, stored_sizes):
+    purchases = grid_purchases()
+    assert baskets.similar_products(facts(spark, purchases)).collect() == [(-1, 0, 5, 1.0)]
+    assert max(stored_sizes) <= len(purchases)

@@ -3,9 +3,10 @@
 Pairing up every basket is hopeless once guest accounts have bought most of the catalogue. Two things keep the work
 in hand without changing any count:
 
-* Baskets are ordered by size. A pair that needs k common buyers has them all still to come at its first, so a basket
-  pairs two products only if both have k buyers left from there on (positional filtering; Xiao et al., 2008). Every
-  product thus sits out its own biggest buyers. For the pairs that were found, those are added back by a join.
+* Baskets are ordered by size. A pair that needs k common buyers has them all still to come at its first, so a big
+  basket pairs two products only if both have k buyers left from there on (positional filtering; Xiao et al., 2008).
+  Every product thus sits out its own biggest buyers. Small baskets are never sat out, so most pairs are settled by
+  their count alone. A join adds the big buyers back for the few pairs that may qualify with them.
 * In a big basket, like products are put into blocks. A task pairs two blocks, and only if they may hold a pair.
 """
 
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 from tillstream.analytics.customers import HAS_EMAIL
 from tillstream.plans.scratch import materialize
 from tillstream.plans.skew import Profile, skew_join
-from tillstream.plans.windows import group_sum, row_number, sliced_window
+from tillstream.plans.windows import row_number, sliced_window
 
 # A block holds about this many products; a basket with more counts as big.
 BLOCK_SIZE = 128
 # A pair's sat-out buyers are looked up in stretches of this many, so that those of best sellers spread over tasks.
 STRETCH = 4096
+# A task pairs up this many slices of purchases, which bounds its table of counts.
+SLICES_PER_TASK = 8
 
 
 def distinct_purchases(facts: DataFrame) -> DataFrame:
@@ -32,21 +35,30 @@ def distinct_purchases(facts: DataFrame) -> DataFrame:
     return materialize(pairs.distinct(), "purchases")
 
 
-def rank_buyers(purchases: DataFrame) -> DataFrame:
-    """Add the product's number of ``buyers``, and how many are ``to_come`` from this one on, the biggest last."""
+def rank_buyers(purchases: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Add the product's numbers of ``buyers`` and of ``big_buyers``, and how many are ``to_come`` from this one on.
+
+    The biggest come last. Small baskets need no order: at each of them, all buyers count as still to come.
+    """
     profile = Profile(purchases)
     sizes = purchases.groupBy("customer_id").agg(F.expr("count(*) AS basket"))
     sized = materialize(skew_join(purchases, sizes, ["customer_id"], spread_by="product_id", profile=profile), "sized")
-    ranked = sliced_window(
-        sized, by=["product_id"], order=["-basket", "customer_id"], to_come=row_number(), buyers=group_sum("1L")
-    )
-    return materialize(ranked, "buyers")
+    sized = sized.selectExpr("*", f"basket > {block_size} AS is_big")
+    counts = sized.groupBy("product_id").agg(F.expr("count(*) AS buyers"), F.expr("count_if(is_big) AS big_buyers"))
+    order = ["-basket", "customer_id"]
+    big = sliced_window(sized.where("is_big"), by=["product_id"], order=order, to_come=row_number())
+    placed = big.unionByName(sized.where("NOT is_big"), allowMissingColumns=True)
+    ranked = skew_join(placed, materialize(counts, "counts"), ["product_id"], spread_by="customer_id", profile=profile)
+    return materialize(ranked.withColumn("to_come", F.coalesce("to_come", "buyers")), "buyers")
 
 
 def candidate_pairs(items: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """One row for each two ``items`` of a basket if neither has more ``buyers`` than the other's ``reach``."""
-    packed = items.selectExpr("*", "struct(product_id AS id, buyers, reach) AS product")
-    small = packed.where(f"basket <= {block_size}").groupBy("customer_id").agg(F.expr("collect_list(product) AS near"))
+    packed = items.selectExpr("*", "struct(product_id AS id, buyers, big_buyers, reach) AS product")
+    # A basket grows into many more pairs than its bytes suggest, so the tasks are sized by rows.
+    tasks = max(Profile(items).slices // SLICES_PER_TASK, items.sparkSession.sparkContext.defaultParallelism)
+    small = packed.where(f"basket <= {block_size}").repartition(tasks, "customer_id")
+    small = small.groupBy("customer_id").agg(F.expr("collect_list(product) AS near"))
     tiles = small.selectExpr("near", "near AS far", "false AS apart")
     return (
         tiles.union(_tiles(packed.where(f"basket > {block_size}"), block_size))
@@ -54,7 +66,8 @@ def candidate_pairs(items: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
         .selectExpr("one", "explode(far) AS other", "apart")
         .where("(apart OR one.id < other.id) AND one.buyers <= other.reach AND other.buyers <= one.reach")
         .selectExpr("if(one.id < other.id, one, other) AS a", "if(one.id < other.id, other, one) AS b")
-        .selectExpr("a.id AS product_a", "b.id AS product_b", "a.buyers AS customers_a", "b.buyers AS customers_b")
+        .selectExpr("a.id", "b.id", "a.buyers", "b.buyers", "a.big_buyers", "b.big_buyers")
+        .toDF("product_a", "product_b", "customers_a", "customers_b", "big_a", "big_b")
     )
 
 
@@ -64,16 +77,20 @@ def common_buyers(ranked: DataFrame, candidates: DataFrame, needed: str) -> Data
     ``needed`` is SQL on ``customers_a`` and ``customers_b``. A pair must be a candidate in exactly those baskets in
     which both products have that many buyers to come.
     """
-    pair = candidates.columns
-    counted = materialize(candidates.groupBy(*pair).count().selectExpr("*", f"{needed} AS needed"), "pairs")
+    pair = ["product_a", "product_b", "customers_a", "customers_b"]
+    counted = candidates.groupBy(*pair, "big_a", "big_b").count().selectExpr("*", f"{needed} AS needed")
+    # The buyers that a pair sat out are big buyers of both products, and fewer than it needs.
+    counted = materialize(counted.where("count + least(big_a, big_b) >= needed"), "pairs")
+    sides = "stack(2, product_a, product_b, big_a, product_b, product_a, big_b) AS (product_id, partner, big)"
     sat_out = (
-        counted.where("needed > 1")
-        .selectExpr(*pair, "needed", f"explode(sequence(1L, needed - 1, {STRETCH})) AS start")
+        counted.where("least(big_a, big_b, needed - 1) > 0")
+        .selectExpr("*", sides)
+        .selectExpr(*pair, "needed", "product_id", "partner", "least(big, needed - 1) AS last")
+        .selectExpr("*", f"explode(sequence(1L, last, {STRETCH})) AS start")
         .hint("rebalance", "product_a", "product_b", "start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {STRETCH}, needed) - 1)) AS to_come")
-        .selectExpr("*", "stack(2, product_a, product_b, product_b, product_a) AS (product_id, partner)")
+        .selectExpr("*", f"explode(sequence(start, least(start + {STRETCH - 1}, last))) AS to_come")
     )
-    buyers = ranked.select("product_id", "to_come", "customer_id")
+    buyers = materialize(ranked.where("is_big").select("product_id", "to_come", "customer_id"), "big-buyers")
     partners = buyers.toDF("partner", "partner_to_come", "customer_id")
     # A buyer whom both products sat out is found from both sides, and counted from the first.
     added = (
@@ -82,13 +99,14 @@ def common_buyers(ranked: DataFrame, candidates: DataFrame, needed: str) -> Data
         .where("product_id = product_a OR partner_to_come >= needed")
         .selectExpr(*pair, "1L AS count", "needed")
     )
-    totals = counted.union(added).groupBy(*pair, "needed").agg(F.expr("sum(count) AS customers_both"))
+    shares = counted.select(added.columns).union(added)
+    totals = shares.groupBy(*pair, "needed").agg(F.expr("sum(count) AS customers_both"))
     return totals.where("customers_both >= needed").select(*pair[:2], "customers_both", *pair[2:])
 
 
 def bought_together(facts: DataFrame, min_customers: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
     """All pairs of products that at least ``min_customers`` of the same customers bought, with their lift."""
-    ranked = rank_buyers(distinct_purchases(facts))
+    ranked = rank_buyers(distinct_purchases(facts), block_size)
     items = ranked.where(f"to_come >= {min_customers}").withColumn("reach", F.lit(1 << 62))
     pairs = common_buyers(ranked, candidate_pairs(items, block_size), needed=f"{min_customers}L")
     customers = ranked.selectExpr("count(DISTINCT customer_id)").scalar()
@@ -103,7 +121,7 @@ def similar_products(
     # With a and b buyers a pair needs p * (a + b) / (100 + p) common ones. Solved for b, that is a product's reach.
     needed = f"({min_percent} * (customers_a + customers_b) + {99 + min_percent}) DIV {100 + min_percent}"
     reach = f"{100 + min_percent} * to_come DIV {min_percent} - buyers AS reach"
-    ranked = rank_buyers(distinct_purchases(facts))
+    ranked = rank_buyers(distinct_purchases(facts), block_size)
     items = ranked.selectExpr("*", reach).where(f"least(buyers, reach) >= {min_buyers}")
     similarity = "customers_both / (customers_a + customers_b - customers_both) AS similarity"
     pairs = common_buyers(ranked, candidate_pairs(items, block_size), needed)
