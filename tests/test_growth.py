@@ -80,3 +80,9 @@ def test_similar_products_store_no_pairs_that_are_settled(spark, stored_sizes):
     purchases = grid_purchases()
     assert baskets.similar_products(facts(spark, purchases)).collect() == [(-1, 0, 5, 1.0)]
     assert max(stored_sizes) <= len(purchases)
+
+
+def test_products_bought_together_store_no_pairs_that_a_guest_cannot_lift(spark, stored_sizes):
+    purchases = grid_purchases() + [(-1, product) for product in range(-1, 23 * 23)]
+    assert [row[:5] for row in baskets.bought_together(facts(spark, purchases)).collect()] == [(-1, 0, 6, 6, 6)]
+    assert max(stored_sizes) <= len(purchases)
