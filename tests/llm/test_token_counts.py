@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.samples import ODD_ROWS, frame, in_any_order, prose, stored
-from tillstream.llm import queries
+from tillstream.llm import queries, vocabularies
 from tillstream.llm.token_counts import count_tokens
 from tillstream.llm.vocabularies import SharedTokenizer, tokenizer_path
 
@@ -72,6 +72,20 @@ def test_remembered_words_give_the_ids_of_the_whole_text(spark):
     check()
 
 
+def test_spellings_of_a_word_do_not_crowd_the_memo(spark, monkeypatch):
+    monkeypatch.setattr(vocabularies, "MEMO_WORDS", 12)
+    tokenizer = SharedTokenizer(spark, tokenizer_path("word_bpe_49k.json")).load()
+    encode, merge, merged = whole_encoder("word_bpe_49k.json"), tokenizer._memo._merge, []
+    monkeypatch.setattr(tokenizer._memo, "_merge", lambda word: merged.append(word) or merge(word))
+    words, cases = ("till", "stream", "café"), (str.lower, str.upper, str.title)
+    spellings = " ".join(case(word) + mark for mark in ("", ".", ",", "?!") for case in cases for word in words)
+    for _ in range(2):
+        assert tokenizer.encode(pa.array([spellings]))[0].tolist() == encode(spellings)
+    assert len(merged) == len(words)
+    for text in (prose(1, 200), spellings, ""):
+        assert tokenizer.encode(pa.array([text]))[0].tolist() == encode(text)
+
+
 def test_unknown_kind_of_tokenizer_is_refused(no_docs):
     with pytest.raises(ValueError, match="neither"):
         count_tokens(no_docs, "vocabulary.txt")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from pathlib import Path
 
 import numpy as np
@@ -39,10 +38,13 @@ _WORDWISE_STEPS = {
         {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
     ],
 }
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_LETTERS = f"^[{_LETTERS}]+$"
+_MARKS = '!"#$%&()*+,-./:;?'
 
 # Byte-level vocabularies spell the bytes that are no visible Latin-1 character with the characters from 256 on.
 _INVISIBLE_BYTES = {byte: 256 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_BYTE_SPELLINGS = [_INVISIBLE_BYTES.get(byte, byte) for byte in range(256)]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -100,7 +102,7 @@ class JsonTokenizer:
             encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
             return [np.array(encoding.ids, np.uint32) for encoding in encodings]
         words, counts = split_words(texts)
-        distinct = pa.array(list(map(self._memo.__getitem__, words.dictionary.to_pylist())), pa.large_binary())
+        distinct = self._memo.encode(words.dictionary)
         by_text = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(counts)), distinct.take(words.indices))
         joined = pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
         return [np.frombuffer(ids, np.uint32) for ids in joined.to_pylist()]
@@ -116,27 +118,55 @@ class JsonTokenizer:
         return encoded.ids, spans, [word != before for before, word in zip([None, *words], words)]
 
 
-class _WordMemo(dict):
-    """Each word's ids as bytes. Plain Latin words skip the tokenizer's costly splitting and go to its model."""
+class _WordMemo:
+    """The ids of words, as bytes. Whole arrays are looked up at once, so Python handles only new words.
+
+    A plain Latin word is encoded as its lower-case letters and its closing marks, so all its spellings share one entry.
+    Such letters skip the tokenizer's costly splitting and go to its model.
+    """
 
     def __init__(self, tokenizer: tokenizers.Tokenizer):
-        super().__init__()
         self._tokenizer = tokenizer
         self._merge = tokenizer.model.tokenize
-
-    def __missing__(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if plain is None:
-            ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        elif (letters := plain[1].lower()) != word:
-            ids = self[letters] + self[plain[2]]
-        else:
-            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_INVISIBLE_BYTES)
-            ids = array("I", [token.id for token in self._merge(spelled)]).tobytes()
-        if len(self) >= MEMO_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
+        self._forget()
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        words = words.cast(pa.large_string())
+        letters = pc.ascii_rtrim(words, _MARKS)
+        is_plain = pc.match_substring_regex(letters, _PLAIN_LETTERS)
+        marks = pc.utf8_ltrim(words, _LETTERS)
+        heads = pc.if_else(is_plain, pc.utf8_lower(letters), words)
+        parts = pa.concat_arrays([heads, pc.if_else(is_plain, marks, pa.scalar("", words.type))]).dictionary_encode()
+        ids = self._look_up(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], pa.scalar(b"", ids.type))
+
+    def _look_up(self, parts: pa.Array) -> pa.Array:
+        if len(self._parts) >= MEMO_WORDS:
+            self._forget()
+        # Searching this way round hashes the few parts at hand into a table, not the many that are remembered.
+        wanted = pc.index_in(self._parts, parts).fill_null(-1).to_numpy()
+        places = np.full(len(parts), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = parts.filter(places < 0)
+        places[places < 0] = len(self._parts) + np.arange(len(new))
+        self._parts = pa.concat_arrays([self._parts, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(new)])
+        return self._ids.take(places)
+
+    def _encode_new(self, parts: pa.Array) -> pa.Array:
+        ids, ends = [], [0]
+        for part, is_plain in zip(parts.to_pylist(), pc.match_substring_regex(parts, _PLAIN_LETTERS).to_pylist()):
+            if is_plain:
+                spelled = part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
+                ids += [token.id for token in self._merge(spelled)]
+            else:
+                ids += self._tokenizer.encode(part, add_special_tokens=False).ids
+            ends.append(len(ids))
+        buffers = [None, pa.py_buffer(4 * np.array(ends, np.int64)), pa.py_buffer(np.array(ids, np.uint32))]
+        return pa.Array.from_buffers(pa.large_binary(), len(parts), buffers)
+
+    def _forget(self) -> None:
+        self._parts, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
 
 def _is_wordwise(definition: dict) -> bool:
