@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
-from tests.builders import facts
+from tests.builders import facts, rows_of
 from tillstream.analytics import baskets, graphs, product_graph
 from tillstream.plans.scratch import Scratch
 from tillstream.plans.skew import Profile
@@ -86,3 +87,44 @@ def test_products_bought_together_store_no_pairs_that_a_guest_cannot_lift(spark,
     purchases = grid_purchases() + [(-1, product) for product in range(-1, 23 * 23)]
     assert [row[:5] for row in baskets.bought_together(facts(spark, purchases)).collect()] == [(-1, 0, 6, 6, 6)]
     assert max(stored_sizes) <= len(purchases)
+
+
+def rows_per_shuffle(plan) -> list[int]:
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return rows_per_shuffle(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return rows_per_shuffle(plan.plan())
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if kind == "ShuffleExchangeExec" else []
+    children = plan.children()
+    return own + [rows for n in range(children.size()) for rows in rows_per_shuffle(children.apply(n))]
+
+
+@pytest.fixture
+def shuffled_sizes(monkeypatch) -> list[int]:
+    """The number of rows of each shuffle on the way to an intermediate table."""
+    sizes, keep = [], Scratch.keep
+
+    def counted(scratch, rows):
+        rows.collect()
+        sizes.extend(rows_per_shuffle(rows._jdf.queryExecution().executedPlan()))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", counted)
+    return sizes
+
+
+def test_products_bought_together_shuffle_no_row_per_pair(spark, shuffled_sizes):
+    purchases = grid_purchases()
+    assert [row[:5] for row in baskets.bought_together(facts(spark, purchases)).collect()] == [(-1, 0, 5, 5, 5)]
+    assert max(shuffled_sizes) <= len(purchases)
+
+
+def test_a_pair_adds_up_its_counts_from_all_stretches_of_buyers(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "STRETCH", 9)
+    rng = random.Random(7)
+    contents = [sorted(rng.sample(range(30), rng.randrange(1, 9))) for _ in range(80)]
+    purchases = [(customer, product) for customer, products in enumerate(contents) for product in products]
+    counts = Counter(pair for products in contents for pair in combinations(products, 2))
+    expected = sorted((*pair, count) for pair, count in counts.items() if count >= 3)
+    assert expected and [row[:3] for row in rows_of(baskets.bought_together(facts(spark, purchases)))] == expected

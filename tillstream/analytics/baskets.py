@@ -1,6 +1,6 @@
 """What the same customers buy: pairs of products and sets of categories.
 
-Pairing up every basket is hopeless once guest accounts have bought most of the catalogue. Two things keep the work
+Pairing up every basket is hopeless once guest accounts have bought most of the catalogue. Three things keep the work
 in hand without changing any count:
 
 * Baskets are ordered by size. A pair that needs k common buyers has them all still to come at its first, so a big
@@ -8,6 +8,8 @@ in hand without changing any count:
   Every product thus sits out its own biggest buyers. Small baskets are never sat out, so most pairs are settled by
   their count alone. A join adds the big buyers back for the few pairs that may qualify with them.
 * In a big basket, like products are put into blocks. A task pairs two blocks, and only if they may hold a pair.
+* A pair is counted at its anchor, the product with fewer buyers. Each purchase brings its partners there as a list,
+  so the many pairs that fall short are counted and dropped within one task, and never shuffled as rows.
 """
 
 from __future__ import annotations
@@ -23,10 +25,10 @@ from tillstream.plans.windows import row_number, sliced_window
 
 # A block holds about this many products; a basket with more counts as big.
 BLOCK_SIZE = 128
-# A pair's sat-out buyers are looked up in stretches of this many, so that those of best sellers spread over tasks.
+# A product's buyers are counted and looked up in stretches of this many, so that best sellers spread over tasks.
 STRETCH = 4096
-# A task pairs up this many slices of purchases, which bounds its table of counts.
-SLICES_PER_TASK = 8
+# A task makes or counts about this many pairs, which bounds its table of counts.
+TASK_PAIRS = 1 << 19
 
 
 def distinct_purchases(facts: DataFrame) -> DataFrame:
@@ -53,21 +55,38 @@ def rank_buyers(purchases: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame
 
 
 def candidate_pairs(items: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """One row for each two ``items`` of a basket if neither has more ``buyers`` than the other's ``reach``."""
-    packed = items.selectExpr("*", "struct(product_id AS id, buyers, big_buyers, reach) AS product")
-    # A basket grows into many more pairs than its bytes suggest, so the tasks are sized by rows.
-    tasks = max(Profile(items).slices // SLICES_PER_TASK, items.sparkSession.sparkContext.defaultParallelism)
-    small = packed.where(f"basket <= {block_size}").repartition(tasks, "customer_id")
-    small = small.groupBy("customer_id").agg(F.expr("collect_list(product) AS near"))
-    tiles = small.selectExpr("near", "near AS far", "false AS apart")
+    """One row for each two ``items`` of a basket if neither has more ``buyers`` than the other's ``reach``.
+
+    The rows are partitioned by the pair's ``anchor`` and the ``stretch`` of its buyers that the basket falls in.
+    """
+    packed = items.selectExpr("*", "struct(buyers, product_id AS id, big_buyers, reach) AS product")
+    small, big = packed.where(f"basket <= {block_size}"), _tiles(packed.where(f"basket > {block_size}"), block_size)
+    # A basket grows into many more pairs than its bytes suggest, so the tasks are sized by pairs.
+    work = small.selectExpr("basket DIV 2 AS pairs").union(big.selectExpr("bigint(size(near)) * size(far)"))
+    pairs = work.selectExpr("coalesce(sum(pairs), 0)").first()[0]
+    tasks = max(pairs // TASK_PAIRS, items.sparkSession.sparkContext.defaultParallelism)
+    small = small.repartition(tasks, "customer_id").groupBy("customer_id").agg(F.expr("collect_list(product) AS near"))
+    is_partner = "one < other AND one.buyers <= other.reach AND other.buyers <= one.reach"
+    # Spark would work a plain column out again for each of its uses; an exploded one only once.
+    partners = f"explode(array(filter(if(place < size(near), far, near), other -> {is_partner}))) AS partners"
     return (
-        tiles.union(_tiles(packed.where(f"basket > {block_size}"), block_size))
-        .selectExpr("explode(near) AS one", "far", "apart")
-        .selectExpr("one", "explode(far) AS other", "apart")
-        .where("(apart OR one.id < other.id) AND one.buyers <= other.reach AND other.buyers <= one.reach")
-        .selectExpr("if(one.id < other.id, one, other) AS a", "if(one.id < other.id, other, one) AS b")
-        .selectExpr("a.id", "b.id", "a.buyers", "b.buyers", "a.big_buyers", "b.big_buyers")
-        .toDF("product_a", "product_b", "customers_a", "customers_b", "big_a", "big_b")
+        small.selectExpr("customer_id", "near", "near AS far", "false AS apart")
+        .union(big)
+        .selectExpr("*", "posexplode(if(apart, near || far, near)) AS (place, one)")
+        .selectExpr("one", f"pmod(xxhash64(customer_id), ceil(one.buyers / {STRETCH})) AS stretch", partners)
+        .where("size(partners) > 0")
+        .selectExpr("*", "one.id AS anchor", "one.buyers AS anchor_buyers", "one.big_buyers AS anchor_big")
+        .selectExpr("* EXCEPT (one, partners)", "partners.id", "partners.buyers", "partners.big_buyers")
+        .repartition(tasks, "anchor", "stretch")
+        .selectExpr(
+            "anchor",
+            "stretch",
+            "struct(anchor AS id, anchor_buyers AS buyers, anchor_big AS big_buyers) AS one",
+            "explode(arrays_zip(id, buyers, big_buyers)) AS other",
+        )
+        .selectExpr("*", "if(one.id < other.id, one, other) AS a", "if(one.id < other.id, other, one) AS b")
+        .selectExpr("a.id", "b.id", "a.buyers", "b.buyers", "a.big_buyers", "b.big_buyers", "anchor", "stretch")
+        .toDF("product_a", "product_b", "customers_a", "customers_b", "big_a", "big_b", "anchor", "stretch")
     )
 
 
@@ -78,9 +97,17 @@ def common_buyers(ranked: DataFrame, candidates: DataFrame, needed: str) -> Data
     which both products have that many buyers to come.
     """
     pair = ["product_a", "product_b", "customers_a", "customers_b"]
-    counted = candidates.groupBy(*pair, "big_a", "big_b").count().selectExpr("*", f"{needed} AS needed")
+    keys = [*pair, "big_a", "big_b"]
     # The buyers that a pair sat out are big buyers of both products, and fewer than it needs.
-    counted = materialize(counted.where("count + least(big_a, big_b) >= needed"), "pairs")
+    may_qualify = f"count + least(big_a, big_b) >= {needed}"
+    counted = (
+        candidates.groupBy(*keys, "anchor", "stretch")
+        .count()
+        .where(f"least(customers_a, customers_b) > {STRETCH} OR {may_qualify}")
+        .groupBy(*keys)
+        .agg(F.expr("sum(count) AS count"))
+    )
+    counted = materialize(counted.where(may_qualify).selectExpr("*", f"{needed} AS needed"), "pairs")
     sides = "stack(2, product_a, product_b, big_a, product_b, product_a, big_b) AS (product_id, partner, big)"
     sat_out = (
         counted.where("least(big_a, big_b, needed - 1) > 0")
@@ -177,5 +204,5 @@ def _tiles(items: DataFrame, block_size: int) -> DataFrame:
         .join(blocks, [*keys, "block"])
         .selectExpr("*", "explode(sequence(if(kind = far_kind, block, 0L), other.blocks - 1)) AS far_block")
         .join(blocks.toDF("customer_id", "far_kind", "far_block", "far"), ["customer_id", "far_kind", "far_block"])
-        .selectExpr("near", "far", "kind != far_kind OR block != far_block AS apart")
+        .selectExpr("customer_id", "near", "far", "kind != far_kind OR block != far_block AS apart")
     )
