@@ -6,10 +6,11 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 
-from tests.builders import facts, rows_of
+from tests.builders import facts, rows_of, settings
 from tillstream.analytics import baskets, graphs, product_graph
 from tillstream.plans.scratch import Scratch
 from tillstream.plans.skew import Profile
@@ -114,6 +115,16 @@ def shuffled_sizes(monkeypatch) -> list[int]:
     return sizes
 
 
+def test_communities_shuffle_memberships_once_a_pass_without_any_broadcast(spark, shuffled_sizes, monkeypatch):
+    seats = [(group, f"{'abc'[group % 3]}{n}", 5) for group in range(300) for n in range(5)]
+    members, votes = spark.createDataFrame(seats, ["group", "node", "size"]), Mock(wraps=graphs._votes)
+    monkeypatch.setattr(graphs, "_votes", votes)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = graphs.membership_communities(members).collect()
+    assert len(found) == 15 and all(node[0] == community[0] for node, community in found)
+    assert sum(rows > len(seats) / 2 for rows in shuffled_sizes) == votes.call_count
+
+
 def test_products_bought_together_shuffle_no_row_per_pair(spark, shuffled_sizes):
     purchases = grid_purchases()
     assert [row[:5] for row in baskets.bought_together(facts(spark, purchases)).collect()] == [(-1, 0, 5, 5, 5)]
