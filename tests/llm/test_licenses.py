@@ -71,3 +71,38 @@ def test_odd_rows_and_no_rows(spark, odd_docs, no_docs):
         (None, 3, 0, None, None, "", "all-rights-reserved", 1.0),
         (None, 6, 2, 0, 3, "cc-by-nc", "cc-by-nc", 1.0),
     ]
+
+
+def test_each_text_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    rows = [(1, "Released under the MIT License."), (2, prose(2, 50)), (3, None)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "doc_id bigint, text string")
+    assert {row.doc_id: row.labels for row in scan_licenses(docs).collect()} == {1: "mit", 2: "", 3: ""}
+    assert reads.value == len(rows)
+
+
+@pytest.mark.parametrize(
+    "phrases", [{}, {"cc": "a", "CC BY": "a", "cc-by": "b", "cc by cc": "b", "ok mit": "c", "École 漢字 🙂": "d"}]
+)
+def test_phrases_are_counted_per_row_whatever_its_id_case_and_gaps(spark, phrases):
+    # Made-up texts. Unicode would lower-case the Kelvin sign to "k", but only A to Z may change.
+    odd = ["CC by CC\x00BY_cc", "...cc", "OK\nMIT!", "oK mit ok MİT ok", "ÉCOLE 漢字 🙂 école 漢字 🙂", "-", "", None]
+    rows = [(doc_id, text) for doc_id in (1, 1, None, None) for text in odd]
+    expected = []
+    for doc_id, text in rows:
+        words = words_of(text)
+        hits = [
+            (at, label)
+            for phrase, label in phrases.items()
+            for at in range(len(words))
+            if words[at : at + len(words_of(phrase))] == words_of(phrase)
+        ]
+        places, labels = [at for at, _ in hits], ",".join(sorted({label for _, label in hits}))
+        first, last = min(places, default=None), max(places, default=None)
+        expected.append((doc_id, len(words), len(hits), first, last, labels, labels, float(bool(hits))))
+    assert in_any_order(scan_licenses(frame(spark, rows), phrases=phrases).collect()) == in_any_order(expected)

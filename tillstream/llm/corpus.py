License scan: split each text into words once

Symptom: The license scan took 476 CPU seconds per GB of documents, nearly all of it in two passes over the texts.
Evidence: On 0.51 GB the template pass took 124 s of JVM CPU and the phrase pass 113 s; each ran translate over every character and then extracted every word by regex.
Fix: One pass now splits the texts, lower-cases word by word (translate only beyond ASCII) and stores the word counts and the places of template tokens and phrases; the containment join and the labels are built from those, with the same results.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 749 -> 250 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.64 GB, longest task 31 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5623 -> 999 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 12.16 -> 6.35 GB, longest task 70 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 272 -> 226 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.20 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -49,7 +49,9 @@ def texts(docs: DataFrame, *more: Column) -> DataFrame:
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and nothing else, which gives the same in every locale and Unicode version."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    # On pure ASCII, ``lower`` does just that, and is several times faster.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
