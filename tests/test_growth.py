@@ -10,8 +10,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.builders import facts, rows_of, settings
+from tests.builders import facts, frame, rows_of, sale, settings
 from tillstream.analytics import baskets, graphs, product_graph
+from tillstream.model import CUSTOMERS
+from tillstream.operators.dimensions import Load
 from tillstream.plans.scratch import Scratch
 from tillstream.plans.skew import Profile
 
@@ -139,3 +141,11 @@ def test_a_pair_adds_up_its_counts_from_all_stretches_of_buyers(spark, monkeypat
     counts = Counter(pair for products in contents for pair in combinations(products, 2))
     expected = sorted((*pair, count) for pair, count in counts.items() if count >= 3)
     assert expected and [row[:3] for row in rows_of(baskets.bought_together(facts(spark, purchases)))] == expected
+
+
+def test_new_members_do_not_shuffle_the_sales_that_add_none(spark, as_if_large):
+    sales = [sale(seq, email=f"buyer {seq % 30}") for seq in range(600)]
+    with Scratch(spark, "members") as scratch:
+        added = Load(frame(spark, "sale_events", sales), {}, {}, scratch, [CUSTOMERS]).new_members(CUSTOMERS)
+        assert sorted(row.first_seq for row in added.collect()) == list(range(30))
+        assert max(rows_per_shuffle(added._jdf.queryExecution().executedPlan())) <= 60

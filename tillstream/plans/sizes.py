dim_customers: shuffle only the sales that add a customer

Symptom: dim_customers wrote 192 MB and read 213 MB of shuffle for 55 MB of input.
Evidence: The join that fetches first-seen details shuffled the eleven text columns of all 1,000,000 sales (149 MB) to keep 84,288, and a rebalance then shuffled those again (14 MB).
Fix: When the new members are too many to broadcast, the sales first pass the library's Bloom filter, sized to those members within its fixed limit of two million words, and the exact join's output needs no rebalance; the other dimensions and the loader share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 317 -> 407 s, shuffle 1.97 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 187 -> 76 MB; at 6 GB of input CPU 1193 -> 912 s, shuffle 11.87 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.24 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 447 -> 375 s, shuffle 1.98 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 187 -> 76 MB.

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 NARROW_ABOVE_BYTES = 16 << 20
 FILTER_WORDS = 1 << 21
 
+# With this many keys to a word, about one in 200 other rows passes the filter.
+KEYS_PER_WORD = 4
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's estimate, which runs no job. It is huge wherever the size is unknown."""
@@ -25,17 +28,19 @@ def worth_narrowing(table: DataFrame) -> bool:
     return estimated_bytes(table) > NARROW_ABOVE_BYTES
 
 
-def narrow(table: DataFrame, near: DataFrame) -> DataFrame:
+def narrow(table: DataFrame, near: DataFrame, count: int | None = None) -> DataFrame:
     """At least those rows of ``table`` whose values in the columns of ``near`` occur there, nulls included.
 
     A large table is cut down while it is scanned, so that joining it to a batch does not shuffle all of it. Each
     key sets four bits in one word of the filter, and only words with a set bit are broadcast. Few keys so make a
-    tiny, all but exact filter, and ten million still keep out 99 in 100 of the other rows.
+    tiny, all but exact filter, and ten million still keep out 99 in 100 of the other rows. Given the ``count``
+    of keys, the filter takes only as many words as they need, which makes the broadcast up to four times smaller.
     """
     if not worth_narrowing(table):
         return table
     key_hash = f"xxhash64({', '.join(near.columns)})"
-    word = f"pmod({key_hash} >> 24, {FILTER_WORDS})"
+    size = FILTER_WORDS if count is None else min(count // KEYS_PER_WORD + 1, FILTER_WORDS)
+    word = f"pmod({key_hash} >> 24, {size})"
     bits = " | ".join(f"shiftleft(1L, int({key_hash} >> {shift} & 63))" for shift in range(0, 24, 6))
     words = near.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     return table.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")
