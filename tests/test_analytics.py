@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tests.builders import facts, frame, in_order, rows_of, sale, stored_rows
-from tillstream.analytics import baskets, graphs, identities, name_matching, product_graph, sketches
+from tillstream.analytics import baskets, graphs, identities, name_matching, product_graph, revenue, sketches
 from tillstream.plans.scratch import Scratch
 from tillstream.plans.skew import Profile
 from tillstream.queries import analysis
@@ -244,3 +244,26 @@ def test_price_quantiles_are_close_in_rank(spark):
         assert n == len(ordered)
         for q, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert estimate in ordered[max(math.floor((q - 0.001) * n) - 1, 0) : math.ceil((q + 0.001) * n) + 1]
+
+
+def test_geo_rollup_counts_a_buyer_once_per_group_with_nulls_and_repeats(spark):
+    # Made-up sales: buyers move, cities share names across states, and any field may be null or empty.
+    rng, places = random.Random(3), ("state", "city", "zipcode")
+    values = {
+        **dict.fromkeys(places, (None, "", "a", "A")),
+        "email": [*[None, "", "guest"] * 8, *map(str, range(40))],
+        "sale_price": (None, "n/a", "10.00"),
+    }
+    sales = [sale(seq, **{name: rng.choice(some) for name, some in values.items()}) for seq in range(300)]
+    sales += sales[:50]
+    groups = defaultdict(list)
+    for event in sales:
+        for depth, level in enumerate(("all", "state", "city", "zip")):
+            groups[level, *(event[name] if n < depth else None for n, name in enumerate(places))].append(event)
+    expected = []
+    for group, events in groups.items():
+        buyers = {event["email"] for event in events} - {None, ""}
+        priced = sum(event["sale_price"] == "10.00" for event in events)
+        expected.append((*group, len(events), len(buyers), 10.0 * priced or None, 6.0 * priced or None))
+    assert rows_of(revenue.geo_rollup(frame(spark, "sale_events", sales).repartition(5))) == in_order(expected)
+    assert revenue.geo_rollup(frame(spark, "sale_events", [])).collect() == []

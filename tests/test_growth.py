@@ -11,7 +11,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.builders import facts, frame, rows_of, sale, settings
-from tillstream.analytics import baskets, graphs, product_graph
+from tillstream.analytics import baskets, graphs, product_graph, revenue
 from tillstream.model import CUSTOMERS
 from tillstream.operators.dimensions import Load
 from tillstream.plans.scratch import Scratch
@@ -149,3 +149,10 @@ def test_new_members_do_not_shuffle_the_sales_that_add_none(spark, as_if_large):
         added = Load(frame(spark, "sale_events", sales), {}, {}, scratch, [CUSTOMERS]).new_members(CUSTOMERS)
         assert sorted(row.first_seq for row in added.collect()) == list(range(30))
         assert max(rows_per_shuffle(added._jdf.queryExecution().executedPlan())) <= 60
+
+
+def test_geo_rollup_does_not_shuffle_a_buyer_once_per_level(spark):
+    sales = [sale(seq, email=f"buyer {seq}", zipcode=str(seq % 2)) for seq in range(200)]
+    rollup = revenue.geo_rollup(frame(spark, "sale_events", sales))
+    assert sorted(row.buyers for row in rollup.collect()) == [100, 100, 200, 200, 200]
+    assert max(rows_per_shuffle(rollup._jdf.queryExecution().executedPlan())) <= len(sales)

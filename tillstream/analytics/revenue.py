geo_sales_rollup: stop shuffling each buyer once per level

Symptom: geo_sales_rollup wrote and read 75 MB of shuffle for 49 MB of input.
Evidence: To count distinct buyers, each buyer's sums were copied to all four levels and shuffled with the email, which made 579,676 rows and 42 MB.
Fix: One window per email marks the buyer's first address overall, in each state and in each city, so a plain rollup adds up exact buyer counts along with the sales; rows without an email are spread by place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 304 -> 251 s, shuffle 0.71 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 155 -> 84 MB; at 6 GB of input CPU 695 -> 608 s, shuffle 4.36 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 487 -> 203 MB; with hot keys, at 1 GB of input CPU 194 -> 270 s, shuffle 0.72 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 155 -> 84 MB.

@@ -15,20 +15,29 @@ from tillstream.plans.windows import group_sum, row_number, running_sum, sliced_
 def geo_rollup(sales: DataFrame) -> DataFrame:
     """Sales, exact distinct buyers, revenue and profit at the levels all, state, city and zip.
 
-    Each buyer's sales at one address are summed first, so only those sums are copied to the four levels.
+    Each buyer's sales at one address are summed first. A buyer then counts at just the first of their addresses in
+    each group, so buyers add up like sales, and no email is shuffled once per level. However much one email buys, its
+    window has no more rows than the zip level of the result.
     """
     places = ["state", "city", "zipcode"]
     sums = [F.expr(f"sum({name}) AS {name}") for name in ("sales", "sale_price", "profit")]
     per_address = with_profit(sales).withColumn("sales", F.lit(1)).groupBy("email", *places).agg(*sums)
-    levels = [["email", *places[:depth]] for depth in range(len(places) + 1)]
-    level = "CASE grouping_id() WHEN 0 THEN 'zip' WHEN 1 THEN 'city' WHEN 3 THEN 'state' ELSE 'all' END AS level"
-    per_buyer = per_address.groupingSets(levels, "email", *places).agg(F.expr(level), *sums)
-    return per_buyer.groupBy("level", *places).agg(
+    # Sales without an email count no buyer, so they are spread by place instead of meeting in one task.
+    by_place = "OVER (PARTITION BY email, if(email != '', 0, hash(state, city, zipcode)) ORDER BY state, city)"
+    marked = per_address.selectExpr(
+        "*", *(f"{name} IS DISTINCT FROM lag({name}) {by_place} AS new_{name}" for name in ("email", "state", "city"))
+    )
+    level = "CASE grouping_id() WHEN 0 THEN 'zip' WHEN 1 THEN 'city' WHEN 3 THEN 'state' ELSE 'all' END"
+    is_first = f"""CASE {level} WHEN 'all' THEN new_email WHEN 'state' THEN new_email OR new_state
+                   WHEN 'city' THEN new_email OR new_state OR new_city ELSE true END"""
+    totals = marked.rollup(*places).agg(
+        F.expr(f"{level} AS level"),
         F.expr("sum(sales) AS number_of_sales"),
-        F.expr("count_if(email != '') AS buyers"),
+        F.expr(f"count_if(email != '' AND {is_first}) AS buyers"),
         money_sum("sale_price", "total_sales_amount"),
         money_sum("profit", "total_profit"),
     )
+    return totals.select("level", *places, "number_of_sales", "buyers", "total_sales_amount", "total_profit")
 
 
 def top_products(sales: DataFrame, places: int = 10) -> DataFrame:
